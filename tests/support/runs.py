@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.batches import PART_BYTES_SETTING, PART_RECORDS_SETTING
 from waybill.plans.ordered import BLOCK_ROWS_SETTING
+from waybill.queries.common import REPLAY_SLICES_SETTING
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +24,7 @@ SHARED, AWKWARD, EMPTY = "sf0.001", "awkward", "empty"
 
 # With these, a few hundred rows take the paths meant for busy producers and oversized batches.
 TINY_LIMITS = {BLOCK_ROWS_SETTING: "40", PART_RECORDS_SETTING: "4", PART_BYTES_SETTING: "20000"}
+_AWKWARD_SETTINGS = {**TINY_LIMITS, REPLAY_SLICES_SETTING: "4", "spark.sql.session.timeZone": "Asia/Kolkata"}
 
 
 @dataclass(frozen=True)
@@ -58,5 +60,5 @@ class Results:
         self._pool.shutdown(cancel_futures=True)
 
     def _run(self, run: Run) -> pa.Table:
-        settings = {**TINY_LIMITS, "spark.sql.session.timeZone": "Asia/Kolkata"} if run.tables == AWKWARD else {}
+        settings = _AWKWARD_SETTINGS if run.tables == AWKWARD else {}
         return run.query(session_with(self._spark, settings), self.folder(run)).toArrow()

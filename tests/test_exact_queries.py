@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.runs import AWKWARD, SHARED, Run
+from tests.support.runs import AWKWARD, EMPTY, SHARED, Run
 from waybill.queries import (
     applications,
     audits,
@@ -58,3 +58,8 @@ def test_agrees_with_its_sql(run, results):
     assert expected or run.tables != AWKWARD, "the made-up tables should give every query something to find"
     assert results[run].column_names == columns
     assert_same_rows(results[run], expected)
+
+
+@pytest.mark.parametrize("run", [Run(query, EMPTY) for query in QUERIES])
+def test_empty_tables_give_an_empty_result(run, results):
+    assert results[run].num_rows == (15 if run.query is operations.gap_window_sweep else 0)

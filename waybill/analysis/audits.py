@@ -107,7 +107,7 @@ def deliveries_of_foreign_records(messages: DataFrame, timing: Timing = JOIN_TIM
         numbered.where("owner IS NOT NULL").select(*_SESSION, "owner", "pos"), allowMissingColumns=True
     )
     return (
-        ordered(timeline, [*_SESSION, "owner"], ["pos"])
+        ordered(timeline, [*_SESSION, "owner"], ["pos", "manifest_seq"])
         .forward(own=running_sum("if(manifest_seq IS NULL, 1, 0)"))
         .rows.where("manifest_seq IS NOT NULL AND own < pos")
         .selectExpr(*_MANIFEST, "start_ms", "pos AS record_count", "pos - own AS foreign_records", "first_foreign_seq")
@@ -127,7 +127,7 @@ def records_not_delivered_once(messages: DataFrame, timing: Timing = JOIN_TIMING
     )
     timeline = numbered.select(*_SESSION, "pos", "seq").unionByName(ends, allowMissingColumns=True)
     return (
-        ordered(timeline, _SESSION, ["pos"], numbered.count())
+        ordered(timeline, _SESSION, ["pos", "ending_here"], numbered.count())
         .backward(deliveries=running_sum("coalesce(ending_here, 0)"))
         .rows.where("seq IS NOT NULL AND deliveries != 1")
         .selectExpr(

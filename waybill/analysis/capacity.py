@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import latency, utc_day
 from waybill.operators.matching import eager_matches
 from waybill.operators.routing import PRODUCER, data_records, manifests
-from waybill.operators.sessions import PAYLOAD_BYTES, cell_of, label_pieces, number_records
+from waybill.operators.sessions import cell_of, label_pieces, number_records
 from waybill.plans.ranges import explode_range
 from waybill.settings import JOIN_TIMING, MINUTE, Timing
 
@@ -29,7 +29,12 @@ def state_per_minute(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataF
     growth = (
         data_records(messages)
         .groupBy(*PRODUCER, F.expr(f"ceil(ts_ms / {MINUTE})").alias("seen_at"), cell_of("ts_ms", timing.gap_ms))
-        .agg(*map(F.expr, ("min(ts_ms) AS start_ms", "max(ts_ms) AS end_ms", "count(*) AS records", PAYLOAD_BYTES)))
+        .agg(
+            F.expr("min(ts_ms) AS start_ms"),
+            F.expr("max(ts_ms) AS end_ms"),
+            F.expr("count(*) AS records"),
+            F.expr("coalesce(sum(octet_length(payload)), 0) AS payload_bytes"),
+        )
     )
     in_session = "OVER (PARTITION BY producer_id, session_ms ORDER BY start_ms)"
     states = label_pieces(growth, timing.gap_ms).selectExpr(

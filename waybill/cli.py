@@ -1,0 +1,184 @@
+"""Command line for the applications. Run ``python -m waybill --help`` for the list."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+from dataclasses import fields, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.functions.json_wire import TRUSTED_PREFIX
+from waybill.jobs import applications, backfill, conversion, sending, state
+from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
+from waybill.operators.lookups import lookups_for
+from waybill.operators.routing import by_arrival_time, by_send_time
+from waybill.session import build_session
+from waybill.settings import CONSUME_TIMING, JOIN_TIMING, SECOND, Timing
+from waybill.sources import kafka
+from waybill.sources.output import Output
+from waybill.sources.tables import read_as, read_log, stream_as
+
+_APPLICATIONS = {
+    "json-join": (applications.json_join, "json", "json", JOIN_TIMING),
+    "protobuf-join": (applications.protobuf_join, "proto", "proto", JOIN_TIMING),
+    "json-consume": (applications.json_consume, "json", "json_v1", CONSUME_TIMING),
+    "wall-clock-join": (applications.wall_clock_join, "json", "json", JOIN_TIMING),
+}
+_RULES = {
+    "eager": (backfill.deliver_eagerly, JOIN_TIMING),
+    "final": (backfill.deliver_finished, JOIN_TIMING),
+    "consume": (backfill.deliver_and_consume, CONSUME_TIMING),
+}
+_CLOCKS = {"send": by_send_time, "arrival": by_arrival_time}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    args.run(build_session(f"waybill {args.command}"), args)
+
+
+def _receive(spark: SparkSession, args: argparse.Namespace) -> None:
+    build, _, _, timing = _APPLICATIONS[args.command]
+    application = build(
+        spark,
+        _entry_stream(spark, args),
+        args.output,
+        args.checkpoint,
+        timing=_timing(args, timing),
+        on_error=args.on_error,
+        topic=args.topic,
+        wire=_wire(args),
+    )
+    if args.every:
+        application.start(processingTime=args.every).awaitTermination()
+    else:
+        application.catch_up()
+
+
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    requests = read_as(spark, args.requests, "batch_requests")
+    sending.send_requests(requests, args.topic, _wire(args), args.log, args.rejects)
+
+
+def _frame(spark: SparkSession, args: argparse.Namespace) -> None:
+    sending.write_framed_log(spark.read.parquet(args.outbox), _output(args))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    conversion.ingest(read_log(spark, args.log), _wire(args), _output(args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    deliver, timing = _RULES[args.rule]
+    deliver(_CLOCKS[args.clock](read_as(spark, args.messages, "message_log")), _output(args), _timing(args, timing))
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    entries = read_log(spark, args.log).where(F.col("topic") == args.topic)
+    asked = lookups_for(read_as(spark, args.lookups, "state_lookups"), args.topic)
+    state.answer_lookups(entries, asked, _wire(args), _output(args), _timing(args, JOIN_TIMING))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    changes = read_as(spark, args.changelog, "store_changelog")
+    conversion.restore_store(changes, _output(args), JsonFormat(args.trusted_prefix))
+
+
+def _entry_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.kafka:
+        return kafka.stream_topics(spark, args.kafka, [args.topic])
+    return stream_as(spark, args.log, "json_log", args.max_bytes_per_step)
+
+
+def _wire(args: argparse.Namespace) -> WireFormat:
+    return JsonFormat(args.trusted_prefix) if args.format == "json" else ProtobufFormat(args.schema_id)
+
+
+def _output(args: argparse.Namespace) -> Output:
+    return Output(args.output, "overwrite" if args.overwrite else "errorifexists")
+
+
+def _timing(args: argparse.Namespace, defaults: Timing) -> Timing:
+    given = {field.name: getattr(args, field.name) for field in fields(Timing)}
+    return replace(defaults, **{name: round(value * SECOND) for name, value in given.items() if value is not None})
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waybill", description="Assemble batches and verify them against manifests.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run, summary: str, **locations: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(run=run)
+        for location, meaning in locations.items():
+            options.add_argument(f"--{location}", required=True, help=meaning)
+        return options
+
+    def batch_command(name: str, run, summary: str, **locations: str) -> argparse.ArgumentParser:
+        options = command(name, run, summary, **locations, output="folder for the job's tables")
+        options.add_argument("--overwrite", action="store_true", help="replace the job's tables if they exist")
+        return options
+
+    for name, (build, wire_format, topic, _) in _APPLICATIONS.items():
+        summary = build.__doc__.splitlines()[0]
+        options = command(name, _receive, summary, output="folder for the job's tables", checkpoint="restart folder")
+        _add_stream_options(options, topic)
+        _add_wire_options(options, wire_format)
+        _add_timing_options(options)
+
+    options = command(
+        "send",
+        _send,
+        "Append a batch to a keyed log for each request that is not in it yet.",
+        requests="table of batch requests",
+        topic="the topic whose requests are sent",
+        log="folder of that topic's log",
+        rejects="folder for invalid requests",
+    )
+    _add_wire_options(options)
+
+    batch_command("frame", _frame, "Frame outgoing records as data and manifests.", outbox="table of outgoing records")
+    _add_wire_options(batch_command("ingest", _ingest, "Decode a raw log into typed messages.", log="raw log"))
+
+    options = batch_command("backfill", _backfill, "Verify a stored message log.", messages="typed message table")
+    options.add_argument("--rule", choices=_RULES, default="final")
+    options.add_argument("--clock", choices=_CLOCKS, default="send")
+    _add_timing_options(options)
+
+    options = batch_command(
+        "lookup",
+        _lookup,
+        "Answer state lookups from a raw log.",
+        log="raw log",
+        lookups="table of lookups",
+        topic="the topic, which also names its store",
+    )
+    _add_wire_options(options)
+    _add_timing_options(options)
+
+    options = batch_command("restore", _restore, "Rebuild a session store.", changelog="the store's change log")
+    options.add_argument("--trusted-prefix", default=TRUSTED_PREFIX)
+    return parser
+
+
+def _add_stream_options(options: argparse.ArgumentParser, topic: str) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", help="folder in which raw log files land")
+    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers to read the topic from")
+    options.add_argument("--topic", default=topic)
+    options.add_argument("--on-error", choices=("fail", "quarantine"), default="fail")
+    options.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '30 seconds'; otherwise catch up and stop")
+    options.add_argument("--max-bytes-per-step", type=int, help="limit on the log files taken in one step")
+
+
+def _add_wire_options(options: argparse.ArgumentParser, wire_format: str = "json") -> None:
+    options.add_argument("--format", choices=("json", "proto"), default=wire_format)
+    options.add_argument("--trusted-prefix", default=TRUSTED_PREFIX, help="JSON type names must start with this")
+    options.add_argument("--schema-id", type=int, default=1, help="id written in Protobuf frames")
+
+
+def _add_timing_options(options: argparse.ArgumentParser) -> None:
+    for field in fields(Timing):
+        options.add_argument(f"--{field.name.removesuffix('_ms')}", dest=field.name, type=float, metavar="SECONDS")

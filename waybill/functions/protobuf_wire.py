@@ -102,7 +102,7 @@ def write_manifest(producer_id: str, total_records: str, created_ms: str) -> Col
 def write_envelope(is_record: str, encoded: str) -> Column:
     """An envelope around one ``encoded`` record or manifest."""
     tags = (_tag("Envelope", field, _LENGTH_DELIMITED) for field in ("data", "metadata"))
-    return F.expr(_delimited(f"if({is_record}, {', '.join(tags)})", encoded))
+    return F.expr(_inner_message(f"if({is_record}, {', '.join(tags)})", encoded))
 
 
 def write_batch(records: str, manifest: str) -> Column:
@@ -162,7 +162,8 @@ def _manifest(message) -> tuple:
 
 
 def _record_sql(producer_id: str, payload: str) -> str:
-    return f"concat({_text_field('DataRecord', 'producerId', producer_id)}, {_text_field('DataRecord', 'payload', payload)})"
+    fields = (_text_field("DataRecord", "producerId", producer_id), _text_field("DataRecord", "payload", payload))
+    return f"concat({', '.join(fields)})"
 
 
 def _manifest_sql(producer_id: str, total_records: str, created_ms: str) -> str:
@@ -175,21 +176,24 @@ def _manifest_sql(producer_id: str, total_records: str, created_ms: str) -> str:
 
 
 def _text_field(message: str, field: str, text: str) -> str:
-    return f"if({text} != '', {_delimited(_tag(message, field, _LENGTH_DELIMITED), f'binary({text})')}, X'')"
+    tag, size = _tag(message, field, _LENGTH_DELIMITED), _varint(f"octet_length({text})")
+    return f"if({text} != '', concat({tag}, {size}, binary({text})), X'')"
 
 
 def _number_field(message: str, field: str, number: str) -> str:
-    return f"if({number} != 0, concat({_tag(message, field, _VARINT)}, {_varint(f'bigint({number})', 10)}), X'')"
+    tag, value = _tag(message, field, _VARINT), _varint(f"bigint({number})")
+    return f"if({number} != 0, concat({tag}, {value}), X'')"
 
 
 def _repeated_field(field: str, encoded_items: str) -> str:
     """Spark joins a list of strings in one pass but not a list of bytes, hence the way through hex."""
-    item = _delimited(_tag("BatchRecord", field, _LENGTH_DELIMITED), "encoded")
+    item = _inner_message(_tag("BatchRecord", field, _LENGTH_DELIMITED), "encoded")
     return f"unhex(array_join(transform({encoded_items}, encoded -> hex({item})), ''))"
 
 
-def _delimited(tag: str, content: str) -> str:
-    return f"concat({tag}, {_varint(f'length({content})', 5)}, {content})"
+def _inner_message(tag: str, encoded: str) -> str:
+    size = _varint(f"length({encoded})")
+    return f"concat({tag}, {size}, {encoded})"
 
 
 def _tag(message: str, field: str, wire_type: int) -> str:
@@ -197,9 +201,12 @@ def _tag(message: str, field: str, wire_type: int) -> str:
     return f"X'{number << 3 | wire_type:02x}'"
 
 
-def _varint(number: str, most_bytes: int) -> str:
-    """Seven bits to a byte, lowest first, with the top bit set in all bytes but the last."""
-    leading = f"int((length(bin({number})) - 1) div 7)"
-    continued = ", ".join(f"hex(shiftrightunsigned({number}, {7 * at}) & 127 | 128)" for at in range(most_bytes - 1))
-    last = f"lpad(hex(shiftrightunsigned({number}, 7 * {leading})), 2, '0')"
-    return f"unhex(if({number} BETWEEN 0 AND 127, hex({number}), left(concat({continued}), 2 * {leading}) || {last}))"
+def _varint(number: str) -> str:
+    """Seven bits to a byte, lowest first, with the top bit set in all bytes but the last.
+
+    Unrolling the loop would make the generated method too large for the JVM to compile.
+    """
+    rest = f"shiftrightunsigned({number}, done)"
+    byte = f"lpad(hex({rest} & 127 | if(({rest} & -128) = 0, 0, 128)), 2, '0')"
+    several = f"array_join(transform(sequence(0, length(bin({number})) - 1, 7), done -> {byte}), '')"
+    return f"unhex(if({number} BETWEEN 0 AND 127, hex({number}), {several}))"

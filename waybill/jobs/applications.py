@@ -60,7 +60,7 @@ def protobuf_join(
     topic: str = "proto",
     wire: WireFormat = ProtobufFormat(),
 ) -> Application:
-    """Like :func:`json_join`, but give notice of each complete batch with its manifest alone."""
+    """Give notice, with the manifest alone, as soon as a session reaches a manifest's count."""
     job = JoinJob(spark, output, checkpoint, timing, PARTITION_AND_PRODUCER, notices_only=True)
     return Application(job, decode_stream(_entries(spark, log), topic, wire, timing, on_error))
 
@@ -90,7 +90,7 @@ def wall_clock_join(
     topic: str = "json",
     wire: WireFormat = JsonFormat(),
 ) -> Application:
-    """:func:`json_join` on processing time, for logs whose own times cannot be trusted.
+    """Deliver batches on processing time, for logs whose own times cannot be trusted.
 
     A record's time is when it is read, and a session's updates are coalesced before they meet
     manifests. The output depends on when the job runs, so a replay does not reproduce it.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from waybill.operators import framing, routing
 from waybill.operators.batches import with_records
 from waybill.operators.consuming import COMPLETE, consume, number_consumed
 from waybill.operators.formats import RAW_COLUMNS, WireFormat, accepted
+from waybill.plans.concurrent import together
 from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.staging import stage
 from waybill.settings import CONSUME_TIMING, Timing
@@ -33,6 +34,8 @@ def send_requests(requests: DataFrame, topic: str, wire: WireFormat, log_locatio
     rejects.append(rejects.without_known(invalid, ["request_id"]))
 
     sent = log.read()
+    if sent is not None and not sent.where(F.col("topic") != topic).isEmpty():
+        raise ValueError(f"{log_location} is the log of another topic than {topic!r}")
     unsent = valid if sent is None else valid.join(sent.select("request_id").distinct(), "request_id", "left_anti")
     messages = framing.expand_requests(stage(framing.number_requests(unsent, sent)))
     log.append(as_entries(messages, wire, keep=["request_id", "kind"]))
@@ -70,14 +73,16 @@ def ship_and_receive(
 
     Deliveries are numbered per ``wire_format`` and producer in ``delivery_no``.
     """
-    framed, keys = write_framed_log(outbox, output), ("wire_format", "producer_id")
-    received = []
-    for wire in formats:
-        log = KeyedLog(Folder(outbox.sparkSession, output.location_of(f"{wire.name}_log")))
+    spark, keys = outbox.sparkSession, ("wire_format", "producer_id")
+    framed = write_framed_log(outbox, output)
+
+    def send_and_decode(wire: WireFormat) -> DataFrame:
+        log = KeyedLog(Folder(spark, output.location_of(f"{wire.name}_log")))
         log.append(as_entries(framed.withColumn("topic", F.lit(wire.name)), wire))
-        received.append(accepted(wire.decode(log.read().select(*RAW_COLUMNS))))
+        return accepted(wire.decode(log.read().select(*RAW_COLUMNS))).withColumnRenamed("topic", "wire_format")
 
-    messages = stage(routing.by_send_time(reduce(DataFrame.unionByName, received)).withColumnRenamed("topic", "wire_format"))
+    received = together(spark, *(partial(send_and_decode, wire) for wire in formats))
+    messages = stage(routing.by_send_time(reduce(DataFrame.unionByName, received)))
     complete = stage(consume(messages, timing, report=[COMPLETE], keys=keys))
     in_order = ordered(complete, keys, ("manifest_seq", "start_ms")).forward(delivery_no=running_sum("1")).rows
     numbered = number_consumed(routing.data_records(messages), complete, timing.gap_ms, keys)

@@ -29,7 +29,9 @@ def with_stream_time(records: DataFrame, earlier: DataFrame | None = None, size:
 
     ``earlier`` holds each ``log_partition``'s stream time before these records.
     """
-    timed = ordered(records, ["log_partition"], ["seq"], size).forward(stream_time_ms=running_max("ts_ms")).rows
+    # Should records share an offset, the newest is passed first, so that all of them see it.
+    in_order = ordered(records.withColumn("_age", -F.col("ts_ms")), ["log_partition"], ["seq", "_age"], size)
+    timed = in_order.forward(stream_time_ms=running_max("ts_ms")).rows.drop("_age")
     if earlier is None:
         return timed
     before = earlier.selectExpr("log_partition", "stream_time_ms AS _earlier")

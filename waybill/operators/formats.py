@@ -39,11 +39,11 @@ class JsonFormat:
     def decode(self, entries: DataFrame) -> DataFrame:
         """Also adds ``type_name``. Rejects are ``malformed``, ``untyped``, ``untrusted`` or ``bad_field``."""
         value, type_name = F.col("_value"), F.col("type_name")
-        named = F.coalesce(json_wire.header_type(F.col("headers")), json_wire.declared_type(value))
-        parsed = json_wire.with_parsed(entries, F.col("msg_value"), "_value").withColumn(
-            "_is_object", json_wire.is_object(value)
-        )
-        typed = bind(parsed, "type_name", F.when(F.col("_is_object"), named))
+        labelled = entries.withColumn("_header_type", json_wire.header_type(F.col("headers")))
+        parsed = json_wire.with_parsed(labelled, F.col("msg_value"), "_value")
+        checked = parsed.withColumn("_is_object", json_wire.is_object(value))
+        named = F.coalesce("_header_type", json_wire.declared_type(value))
+        typed = bind(checked, "type_name", F.when(F.col("_is_object"), named))
         body = F.struct(
             F.when(type_name == self.types.record, json_wire.read_record(value)).alias("record"),
             F.when(type_name == self.types.manifest, json_wire.read_manifest(value)).alias("manifest"),
@@ -57,7 +57,7 @@ class JsonFormat:
             .when(type_name.isin(self.types.record, self.types.manifest) & unread, "bad_field")
             .otherwise("ok")
         )
-        return _route_by_presence(bind(typed, "_body", body), status).drop("_value", "_is_object")
+        return _route_by_presence(bind(typed, "_body", body), status).drop("_header_type", "_value", "_is_object")
 
     def encode(self, messages: DataFrame) -> DataFrame:
         is_data, fields = F.expr("kind = 'data'"), F.struct(*MESSAGE_FIELDS)

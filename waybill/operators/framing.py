@@ -12,6 +12,7 @@ from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.ranges import explode_range
 
 OUTBOX_BATCH = ("producer_id", "batch_id")
+_SEQUENCE = ["topic", *PRODUCER]
 
 # Places within a batch that follow every 32-bit line number.
 _UNNUMBERED_LINE = 2**31
@@ -63,20 +64,20 @@ def frame(outbox: DataFrame, size: int | None = None) -> DataFrame:
 def number_requests(requests: DataFrame, already_sent: DataFrame | None = None) -> DataFrame:
     """Give each request the ``manifest_seq`` at which its messages end in its producer's sequence.
 
-    Numbering continues after the messages in ``already_sent``. It is done before the requests are
-    expanded, so its cost does not depend on their sizes.
+    Each topic has its own sequences, which continue after the messages in ``already_sent``.
+    Numbering is done before the requests are expanded, so its cost does not depend on their sizes.
     """
     timed = requests.withColumn("requested_ms", F.unix_millis("requested_at"))
     numbered = (
-        ordered(timed, PRODUCER, ("requested_ms", "request_id"))
+        ordered(timed, _SEQUENCE, ("requested_ms", "request_id"))
         .forward(manifest_seq=running_sum("greatest(record_count, 0) + 1L"))
         .rows
     )
     if already_sent is None:
         return numbered
-    sent = already_sent.groupBy(*PRODUCER).agg(F.max("seq").alias("_sent"))
+    sent = already_sent.groupBy(*_SEQUENCE).agg(F.max("seq").alias("_sent"))
     continued = F.expr("manifest_seq + coalesce(_sent, 0)")
-    return numbered.join(sent, list(PRODUCER), "left").withColumn("manifest_seq", continued).drop("_sent")
+    return numbered.join(sent, _SEQUENCE, "left").withColumn("manifest_seq", continued).drop("_sent")
 
 
 def expand_requests(numbered: DataFrame) -> DataFrame:

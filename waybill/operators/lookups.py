@@ -54,8 +54,10 @@ def latest_as_of(lookups: DataFrame, numbered: DataFrame, retention_ms: int, siz
     newest_last = "struct(end_ms, record_count, start_ms, first_seq, last_seq)"
     snapshots = snapshot_summaries(numbered).selectExpr(*PRODUCER, "end_ms AS asked_ms", f"{newest_last} AS _snapshot")
     timeline = lookups.where("producer_id IS NOT NULL").unionByName(snapshots, allowMissingColumns=True)
+    # A snapshot has nulls in a lookup's own columns, and so comes before the lookups of its instant.
+    own = [name for name in lookups.columns if name not in (*PRODUCER, "asked_ms")]
     return (
-        ordered(timeline, PRODUCER, ["asked_ms"], size)
+        ordered(timeline, PRODUCER, ["asked_ms", *own, "_snapshot"], size)
         .forward(_seen=running_max("_snapshot"))
         .rows.where(f"_snapshot IS NULL AND asked_ms - _seen.end_ms < {retention_ms}")
         .select(*lookups.columns, "_seen.*")

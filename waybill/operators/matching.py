@@ -96,6 +96,13 @@ def first_matches(matches: DataFrame, keys: Sequence[str] = PRODUCER) -> DataFra
     )
 
 
+def completion_notices(matches: DataFrame, keys: Sequence[str] = PRODUCER) -> DataFrame:
+    """One row per manifest, with its earliest ``completed_ms`` and the number of matching ``sessions``."""
+    return matches.groupBy(*keys, *MANIFEST).agg(
+        F.count("*").alias("sessions"), F.min("completed_ms").alias("completed_ms")
+    )
+
+
 def attach_manifests(sessions: DataFrame, manifests: DataFrame, window_ms: int) -> DataFrame:
     """Every session, with its earliest matching manifest nested in ``manifest``, or null."""
     session = [*PRODUCER, "start_ms"]

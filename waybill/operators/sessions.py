@@ -8,7 +8,7 @@ from :mod:`waybill.plans.ordered`, which cuts a busy key into blocks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,6 @@ SUMMARY = ("start_ms", "end_ms", "first_seq", "last_seq", "record_count")
 # With its keys, a session's first record identifies it for as long as it grows forward in time.
 SESSION_ID = ("start_ms", "first_seq")
 
-PAYLOAD_BYTES = "coalesce(sum(octet_length(payload)), 0) AS payload_bytes"
-
 
 def cell_of(time_ms: str, gap_ms: int) -> Column:
     return F.expr(f"floor({time_ms} / {gap_ms})").alias("cell")
@@ -79,6 +77,24 @@ def sessions(records: DataFrame, gap_ms: int, keys: Sequence[str] = PRODUCER, ex
     return merge_pieces(cells(records, gap_ms, keys, extra), gap_ms, keys, extra)
 
 
+def extend(
+    known: DataFrame | None,
+    records: DataFrame,
+    gap_ms: int,
+    keys: Sequence[str] = PRODUCER,
+    sums: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The summaries of the ``known`` sessions after ``records`` extend or bridge them, and of new ones.
+
+    ``sums`` names further columns of the summaries, each the total of a SQL expression over records.
+    """
+    sums = sums or {}
+    pieces = cells(records, gap_ms, keys, [f"sum({value}) AS {name}" for name, value in sums.items()]).drop("cell")
+    if known is not None:
+        pieces = pieces.unionByName(known.select(*pieces.columns))
+    return merge_pieces(pieces, gap_ms, keys, [f"sum({name}) AS {name}" for name in sums])
+
+
 def sessions_per_gap(records: DataFrame, gaps_ms: Sequence[int]) -> DataFrame:
     """Each producer's sessions under several gaps, in column ``gap_ms``, from one pass over the records."""
     finest = cells(records, min(gaps_ms)).withColumn("gap_ms", F.explode(F.lit(sorted(set(gaps_ms)))))
@@ -116,40 +132,48 @@ def number_records(
     gap_ms: int,
     keys: Sequence[str] = PRODUCER,
     order: Sequence[str] = ("ts_ms", "seq"),
+    earlier: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add each record's session (``start_ms``, ``first_seq``) and its position ``pos`` there, from 1.
 
     A numbered record doubles as a *snapshot*: its session as it stood just after that record.
-    ``previous_ms`` is the time of the key's record before it, in whatever session.
+    ``previous_ms`` is the time of the key's record before it, in whatever session. ``earlier`` has
+    summaries of sessions that end before these records; they are continued without their records.
     """
-    opening = f"if(previous_ms IS NULL OR ts_ms - previous_ms > {gap_ms}, struct(_rank, ts_ms, seq), NULL)"
-    return (
-        ordered(records, keys, order)
-        .forward(_rank=running_sum("1"), previous_ms=running_max("ts_ms", exclusive=True))
-        .forward(_first=running_max(opening))
-        .rows.selectExpr(
-            "* EXCEPT (_rank, _first)",
-            "_first.ts_ms AS start_ms",
-            "_first.seq AS first_seq",
-            "_rank - _first._rank + 1 AS pos",
+    timeline = records.selectExpr("*", "1L AS _weight", "struct(ts_ms AS start_ms, seq AS first_seq) AS _opens")
+    begins = f"previous_ms IS NULL OR ts_ms - previous_ms > {gap_ms}"
+    if earlier is not None:
+        stand_ins = earlier.selectExpr(
+            *keys, "end_ms AS ts_ms", "last_seq AS seq", "record_count AS _weight", "struct(start_ms, first_seq) AS _opens"
         )
+        timeline = timeline.unionByName(stand_ins.withColumn("_stands_in", F.lit(True)), allowMissingColumns=True)
+    scanned = (
+        ordered(timeline, keys, order, size)
+        .forward(_through=running_sum("_weight"), previous_ms=running_max("ts_ms", exclusive=True))
+        .forward(_session=running_max(f"if({begins}, struct(_through - _weight AS before, _opens AS id), NULL)"))
+        .rows
+    )
+    own = scanned if earlier is None else scanned.where("_stands_in IS NULL").drop("_stands_in")
+    return own.selectExpr(
+        "* EXCEPT (_weight, _opens, _through, _session)", "_session.id.*", "_through - _session.before AS pos"
     )
 
 
-def number_new_records(
+def number_from_ends(
     records: DataFrame, grown: DataFrame, keys: Sequence[str] = PRODUCER, size: int | None = None
 ) -> DataFrame:
     """Number records that are the newest of known sessions, counting back from each session's end.
 
-    ``grown`` has the summaries of the sessions with these records already counted in. Their older
-    records are not needed, so a stream never reads a long session again to continue it.
+    ``grown`` has the summaries of the sessions with these records already counted in. This serves
+    where pauses alone do not tell sessions apart, because a delivery ends one too.
     """
     ends = grown.selectExpr(
         *keys, "end_ms AS ts_ms", "last_seq AS seq", "struct(start_ms, first_seq, record_count) AS _ends"
     )
     timeline = records.unionByName(ends, allowMissingColumns=True)
     return (
-        ordered(timeline, keys, ("ts_ms", "seq"), size)
+        ordered(timeline, keys, ("ts_ms", "seq", "_ends"), size)
         .backward(_rank=running_sum("if(_ends IS NULL, 1, 0)"))
         .backward(_last=running_min("if(_ends IS NULL, NULL, struct(ts_ms, seq, _rank, _ends))"))
         .rows.where("_ends IS NULL")
@@ -157,7 +181,7 @@ def number_new_records(
             "* EXCEPT (_ends, _rank, _last)",
             "_last._ends.start_ms",
             "_last._ends.first_seq",
-            "_last._ends.record_count - (_rank - _last._rank) AS pos",
+            "_last._ends.record_count - (_rank - _last._rank) + 1 AS pos",
         )
     )
 

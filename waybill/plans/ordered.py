@@ -30,10 +30,9 @@ _IS_CUT = "_is_cut"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows passed so far; nulls are skipped.
+    """An aggregate of a SQL expression over the rows up to the current one, or with ``exclusive`` before it.
 
-    It covers the current row and its ties, or with ``exclusive`` only the rows before the current
-    one. An exclusive aggregate needs an order without ties.
+    Nulls are skipped. Rows that tie in the order are passed in no particular order.
     """
 
     function: str
@@ -98,8 +97,8 @@ class OrderedGroups:
         return self._scan(aggregates, F.desc)
 
     def _scan(self, aggregates: dict[str, Running], direction) -> OrderedGroups:
-        through = Window.partitionBy(*self.block_keys).orderBy(*map(direction, self.order))
-        before = through.rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*self.block_keys).orderBy(*map(direction, self.order))
+        through, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
         scanned = self.by_block.withColumns(
             {name: each.aggregate().over(before if each.exclusive else through) for name, each in aggregates.items()}
         )

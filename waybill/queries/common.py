@@ -17,7 +17,7 @@ from waybill.streaming.job import StreamJob
 
 # A replayed table comes in this many slices, and the job is stopped and resumed between them.
 REPLAY_SLICES_SETTING = "spark.waybill.replaySlices"
-DEFAULT_REPLAY_SLICES = 3
+DEFAULT_REPLAY_SLICES = 2
 
 ARRIVAL = "unix_millis(arrived_at)"
 
@@ -72,7 +72,8 @@ def replay_messages(
     job_class: type[Job],
     position: str = ARRIVAL,
     prepare: Callable[[DataFrame], DataFrame] = by_arrival_time,
+    **job_options,
 ) -> Job:
     """Stream the message log through a job in the order of ``position``, and return the finished job."""
     run = ReplayedRun.of(read_table(spark, tables_dir, "message_log"), position, job_class.__name__)
-    return run.drive(job_class(spark, run.output, run.checkpoint), prepare(run.stream("message_log")))
+    return run.drive(job_class(spark, run.output, run.checkpoint, **job_options), prepare(run.stream("message_log")))

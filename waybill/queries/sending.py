@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.jobs import sending
+from waybill.operators import framing
 from waybill.operators.batches import flatten_records
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
 from waybill.operators.routing import PRODUCER
@@ -35,6 +36,14 @@ def produce_protobuf_v2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _send(spark, tables_dir, "proto_v2", wire).selectExpr(*MESSAGE_ID, "request_id", "kind", VALUE_HEX)
 
 
+def expand_batch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed messages that the requests of all topics call for, before any encoding, as a dry run."""
+    valid, _ = framing.validate_requests(read_table(spark, tables_dir, "batch_requests"))
+    return framing.expand_requests(framing.number_requests(valid)).select(
+        "topic", *MESSAGE_ID, "request_id", "kind", "payload", "total_records", "created_ms"
+    )
+
+
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One manifest per batch of outgoing records."""
     return sending.write_manifests(read_table(spark, tables_dir, "outbox_records"), Output.scratch(spark, "manifests"))

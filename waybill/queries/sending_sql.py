@@ -10,6 +10,21 @@ WITH outbox AS (
     FROM outbox GROUP BY producer_id, batch_id
 )"""
 
+EXPAND_BATCH_REQUESTS = f"""
+WITH requests AS (
+    SELECT DISTINCT *, {epoch_ms("requested_at")} AS requested_ms FROM batch_requests
+    WHERE producer_id IS NOT NULL AND record_count IS NOT NULL
+), messages AS (
+    SELECT *, 'data' AS kind, unnest(range(record_count)) AS position FROM requests
+    UNION ALL BY NAME
+    SELECT *, 'manifest' AS kind, record_count AS total_records, requested_ms AS created_ms FROM requests
+)
+SELECT topic, producer_id,
+       row_number() OVER (PARTITION BY topic, producer_id ORDER BY requested_ms, request_id, kind, position) AS seq,
+       request_id, kind, 'Data ' || position AS payload, total_records, created_ms
+FROM messages
+"""
+
 BUILD_MANIFESTS = f"""{_OUTBOX}
 SELECT producer_id, batch_id, total_records, created_ms FROM batches
 """

@@ -8,7 +8,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.batches import headers, payload_bytes
+from waybill.operators.batches import flatten_records, headers, payload_bytes
 from waybill.operators.routing import by_arrival_time, by_send_time, data_records
 from waybill.operators.sessions import SUMMARY, cells
 from waybill.queries.common import ARRIVAL, ReplayedRun, replay_messages
@@ -23,6 +23,7 @@ from waybill.streaming.hot_producers import HotProducersJob
 from waybill.streaming.joining import BACKFILL_STEP, FinalJoinJob, JoinJob, OverdueManifestsJob, SnapshotJoinJob
 from waybill.streaming.landing import LandingJob, StampingJob, from_sources
 from waybill.streaming.sessions import ClosedSessionsJob, CurrentBatchJob, SessionTableJob
+from waybill.streaming.windows import WindowedJob, closed_session_counts, final_notices
 
 CUTOVER_MS = int(datetime(2025, 3, 18, 0, 5, tzinfo=timezone.utc).timestamp()) * SECOND
 
@@ -74,6 +75,24 @@ def stream_closed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emit each closed session's bounds and size from Spark's session windows, without keeping records."""
+    return replay_messages(spark, tables_dir, WindowedJob, result=closed_session_counts).written()
+
+
+def stream_final_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give notice of each closed session that a manifest verifies, from a watermarked join of the two streams."""
+    notices = replay_messages(spark, tables_dir, WindowedJob, result=final_notices).written()
+    return notices.select(*_MANIFEST, *SUMMARY, "created_ms")
+
+
+def materialize_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the live join job's store holds when the log ends, read from outside the job."""
+    finished = replay_messages(spark, tables_dir, JoinJob, notices_only=True)
+    store = JoinJob(spark, finished.output.location, finished.checkpoint.location).store
+    return flatten_records(store.batches()).select(*_BOUNDS, "record_count", "pos", "seq", "payload")
+
+
 def stream_session_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the puts and deletes of sessions by send time, as records arrive out of order."""
     return replay_messages(spark, tables_dir, SessionChangelogJob, "seq", by_send_time).changes.read()

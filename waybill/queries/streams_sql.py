@@ -26,6 +26,22 @@ SELECT producer_id, start_ms, max(ts_ms) AS end_ms, count(*) AS record_count,
 FROM numbered GROUP BY producer_id, start_ms HAVING (SELECT max(ts_ms) FROM records) - max(ts_ms) > 130000
 """
 
+STREAM_SESSION_COUNTS = f"""{BY_ARRIVAL_TIME}
+SELECT producer_id, start_ms, end_ms, first_seq, last_seq, record_count
+FROM sessions WHERE (SELECT max(ts_ms) FROM records) - end_ms > 130000
+"""
+
+# Spark's watermark follows the slower of the two streams.
+STREAM_FINAL_NOTICES = f"""{BY_ARRIVAL_TIME}
+SELECT producer_id, manifest_seq, start_ms, end_ms, first_seq, last_seq, record_count, created_ms
+FROM verified WHERE least((SELECT max(ts_ms) FROM records), (SELECT max(manifest_ms) FROM manifests)) - end_ms > 130000
+"""
+
+MATERIALIZE_SESSIONS = f"""{BY_ARRIVAL_TIME}
+SELECT producer_id, start_ms, end_ms, record_count, pos, seq, payload
+FROM sessions JOIN numbered USING (producer_id, start_ms) WHERE (SELECT max(ts_ms) FROM messages) - end_ms < 600000
+"""
+
 STREAM_INTERVAL_JOIN = f"""{BY_ARRIVAL_TIME}
 SELECT producer_id, manifest_seq, last_seq AS snapshot_seq, record_count, total_records,
        record_count = total_records AS is_complete, completed_ms AS joined_ms

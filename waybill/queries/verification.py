@@ -8,7 +8,13 @@ from waybill.functions.clock import latency
 from waybill.jobs import backfill
 from waybill.operators.batches import flatten_records, headers
 from waybill.operators.consuming import COMPLETE, INCOMPLETE, consume, explain_unanswered
-from waybill.operators.matching import eager_matches, first_matches, snapshot_pairs, snapshot_summaries
+from waybill.operators.matching import (
+    completion_notices,
+    eager_matches,
+    first_matches,
+    snapshot_pairs,
+    snapshot_summaries,
+)
 from waybill.operators.routing import data_records, manifests
 from waybill.operators.sessions import SUMMARY, number_records
 from waybill.plans.staging import stage
@@ -55,6 +61,13 @@ def attach_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def complete_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notice per manifest that the eager rule completes: when it first did, and with how many sessions."""
+    return completion_notices(_eager_deliveries(spark, tables_dir)).select(
+        *_MANIFEST, "total_records", "created_ms", "sessions", "completed_ms"
+    )
+
+
 def suppress_manifest_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each of the eager rule's batches once, with its earliest manifest and the number of later ones."""
     return first_matches(_eager_deliveries(spark, tables_dir)).selectExpr(

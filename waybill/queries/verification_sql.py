@@ -25,6 +25,11 @@ FROM sessions LEFT JOIN verified USING (producer_id, start_ms, end_ms, record_co
 QUALIFY row_number() OVER (PARTITION BY producer_id, start_ms ORDER BY manifest_ms, manifest_seq) = 1
 """
 
+COMPLETE_MANIFESTS = f"""{BY_SEND_TIME}
+SELECT producer_id, manifest_seq, total_records, created_ms, count(*) AS sessions, min(completed_ms) AS completed_ms
+FROM eager GROUP BY producer_id, manifest_seq, total_records, created_ms
+"""
+
 SUPPRESS_MANIFEST_RETRIES = f"""{BY_SEND_TIME}
 SELECT producer_id, first_seq, last_seq, record_count,
        first(manifest_seq ORDER BY manifest_ms, manifest_seq) AS manifest_seq, count(*) - 1 AS suppressed

@@ -44,7 +44,7 @@ def table_location(tables_dir: str, name: str) -> str:
 
 
 def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read the Parquet files at or below ``location`` with the layout of the standard table ``name``."""
+    """Read a Parquet file or table with the layout of the standard table ``name``."""
     return _declared(spark.read, location, name)
 
 
@@ -53,6 +53,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_location(tables_dir, name), name)
 
 
+def read_log(spark: SparkSession, location: str) -> DataFrame:
+    """Read the raw log files at any depth below ``location``. Folder names are not read as columns."""
+    return spark.read.option("recursiveFileLookup", True).schema(RAW_LOG).parquet(location)
+
+
 def stream_as(spark: SparkSession, location: str, name: str, max_bytes_per_step: int | None = None) -> DataFrame:
     """Stream the Parquet files that land below ``location``, oldest first.
 

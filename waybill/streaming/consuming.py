@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import latency
 from waybill.operators import routing
 from waybill.operators.consuming import COMPLETE, INCOMPLETE, STORED, check_report, consume
-from waybill.operators.sessions import SUMMARY
+from waybill.operators.sessions import SUMMARY, number_from_ends
+from waybill.plans.concurrent import together
 from waybill.plans.staging import stage
 from waybill.settings import CONSUME_TIMING, Timing
 from waybill.sources.stepwise import StepTable
@@ -45,20 +46,24 @@ class ConsumeJob(ClockedJob):
         self.expired = StepTable(self.output / "expired")
 
     def process(self, step: Step) -> None:
-        store, status = self.store, F.col("status")
-        held = store.sessions(before=step.number)
+        store, number, status = self.store, step.number, F.col("status")
+        held = store.sessions(before=number)
         outcomes = stage(
             consume(step.messages, self.timing, keys=self.keys, order=("ts_ms", "seq"), stored=held, size=step.size)
         )
-        left = store.save(step.number, outcomes.where(status == STORED).select(*self.keys, *SUMMARY))
-        store.record(step, outcomes.where(status != INCOMPLETE))
+        grown = outcomes.where(status != INCOMPLETE)
+        store.record(number, number_from_ends(routing.data_records(step.messages), grown, self.keys, step.size), step.messages)
 
         checks = check_report(routing.manifests(step.messages, self.keys), outcomes, self.keys)
         complete = checks.where(status == COMPLETE).withColumn("latency_ms", latency("manifest_ms"))
-        orphans = left.withColumn("expired_ms", F.col("end_ms") + self.timing.retention_ms).where(
-            f"expired_ms <= {step.now_ms}"
+        left = outcomes.where(status == STORED).select(*self.keys, *SUMMARY)
+        dated = left.withColumn("expired_ms", F.col("end_ms") + self.timing.retention_ms)
+        orphans = dated.where(f"expired_ms <= {step.now_ms}")
+        together(
+            self.spark,
+            lambda: store.save(number, left),
+            lambda: self.deliveries.write(number, store.with_records(complete, number)),
+            lambda: self.warnings.write(number, checks.where(status != COMPLETE)),
+            lambda: self.expired.write(number, store.with_records(orphans, number)),
         )
-        self.deliveries.write(step.number, store.with_records(complete, step.number))
-        self.warnings.write(step.number, checks.where(status != COMPLETE))
-        self.expired.write(step.number, store.with_records(orphans, step.number))
         store.forget(step)

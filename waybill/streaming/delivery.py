@@ -20,7 +20,6 @@ from waybill.operators.matching import delivery_id, first_matches
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
-from waybill.streaming.job import Step
 from waybill.streaming.joining import JoinJob
 
 # What a receiver is called with, as a dict. A batch too large for one call comes in several, told
@@ -87,9 +86,8 @@ class DeliveryJob(JoinJob):
         self.retries = retries
         self.receipts = StepTable(self.output / "receipts")
 
-    def _deliver(self, step: Step, matches: DataFrame) -> None:
-        parts = self.store.with_records(first_matches(matches), step.number)
-        self.receipts.write(step.number, call_receiver(parts, self.receiver, self.retries))
+    def _deliver(self, number: int, matches: DataFrame, add_records: Callable[[DataFrame], DataFrame]) -> None:
+        self.receipts.write(number, call_receiver(add_records(first_matches(matches)), self.receiver, self.retries))
 
 
 class FolderReceiver:

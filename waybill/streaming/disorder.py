@@ -7,7 +7,6 @@ and load only those near each step's records.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from waybill.operators import routing
 from waybill.operators.disorder import changes_on_arrival, split_late, too_late, with_stream_time
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import cells, merge_pieces
+from waybill.operators.sessions import extend
+from waybill.plans.concurrent import together
 from waybill.plans.staging import stage, stage_and_measure, staging_scope
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable, UpsertTable
@@ -54,12 +54,6 @@ class SendTimeJob(StreamJob):
         near = stored.where(f"end_ms >= {oldest_ms - gap_ms}").join(reach, list(PRODUCER))
         return stage(near.where("end_ms >= _from AND start_ms <= _to").drop("_from", "_to"))
 
-    def _absorb(self, number: int, pieces: DataFrame, near: DataFrame | None, sums: Sequence[str] = ()) -> None:
-        """Replace the ``near`` sessions with their merge with the new ``pieces``."""
-        both = pieces.drop("cell") if near is None else pieces.drop("cell").unionByName(near)
-        merged = merge_pieces(both, self.timing.gap_ms, extra=[f"sum({name}) AS {name}" for name in sums])
-        self.sessions.apply(number, merged, deletes=near)
-
 
 class SessionChangelogJob(SendTimeJob):
     """Append to :attr:`changes` a put for every record, and a delete for each session it replaces."""
@@ -69,8 +63,12 @@ class SessionChangelogJob(SendTimeJob):
         self.changes = StepTable(self.output / "changes")
 
     def process(self, number: int, records: DataFrame, size: int, near: DataFrame | None) -> None:
-        self.changes.write(number, changes_on_arrival(records, self.timing.gap_ms, near, size))
-        self._absorb(number, cells(records, self.timing.gap_ms), near)
+        gap_ms = self.timing.gap_ms
+        together(
+            self.spark,
+            lambda: self.changes.write(number, changes_on_arrival(records, gap_ms, near, size)),
+            lambda: self.sessions.apply(number, extend(near, records, gap_ms), deletes=near),
+        )
 
 
 class LateSessionsJob(SendTimeJob):
@@ -89,13 +87,17 @@ class LateSessionsJob(SendTimeJob):
         earlier = self._stream_times.latest(before=number)
         timed = stage(with_stream_time(records, earlier, size))
         kept, dropped = split_late(timed, too_late(timed, self.timing, near, size))
-        self.dropped.write(number, dropped)
-        late_records = "count_if(ts_ms < stream_time_ms) AS late_records"
-        self._absorb(number, cells(kept, self.timing.gap_ms, extra=[late_records]), near, sums=["late_records"])
-        self._save_stream_times(number, records, earlier)
+        merged = extend(near, kept, self.timing.gap_ms, sums={"late_records": "int(ts_ms < stream_time_ms)"})
+        together(
+            self.spark,
+            lambda: self.dropped.write(number, dropped),
+            lambda: self.sessions.apply(number, merged, deletes=near),
+            lambda: self._save_stream_times(number, records, earlier),
+        )
 
     def _save_stream_times(self, number: int, records: DataFrame, earlier: DataFrame | None) -> None:
         times = records.selectExpr("log_partition", "ts_ms AS stream_time_ms")
         both = times if earlier is None else times.unionByName(earlier)
-        self._stream_times.write(number, both.groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms")))
+        reached = both.groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
+        self._stream_times.write(number, reached)
         self._stream_times.discard(before=number - 1)

@@ -10,8 +10,9 @@ published once under the step's number, so a step that runs again changes nothin
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ from waybill.sources.stepwise import StepTable
 # A stream of messages may carry unusable entries in this struct column; they go to quarantine.
 REJECTED = "rejected"
 
-_EMPTY_STEPS_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 class StreamJob(ABC):
     """A streaming query with a folder for its tables and a folder from which it restarts."""
 
+    # Session settings for this query alone. Time only moves with the input, so steps without input are not needed.
+    settings: ClassVar[Mapping[str, str]] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.spark = spark
         self.output = Folder(spark, output)
@@ -40,14 +42,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", (self.checkpoint / "query").location)
-        # Time only moves with the input, so steps without input would only cost time.
         # The query copies the session's settings when it starts.
-        earlier = self.spark.conf.get(_EMPTY_STEPS_SETTING)
-        self.spark.conf.set(_EMPTY_STEPS_SETTING, "false")
+        earlier = {name: self.spark.conf.get(name) for name in self.settings}
         try:
+            self._configure(self.settings)
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            self.spark.conf.set(_EMPTY_STEPS_SETTING, earlier)
+            self._configure(earlier)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that is there, then stop."""
@@ -57,6 +58,10 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The query, without its trigger and checkpoint."""
 
+    def _configure(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
+
 
 @dataclass(frozen=True)
 class Step:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from waybill.operators.lookups import sessions_as_of
 from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import number_records, records_of, sessions
+from waybill.plans.concurrent import together
 from waybill.plans.staging import staging_scope
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable
@@ -51,8 +53,8 @@ class JoinJob(ClockedJob):
         self.deliveries = StepTable(self.output / ("notices" if notices_only else "deliveries"))
 
     def process(self, step: Step) -> None:
-        self.store.record(step, self.store.grow(step))
-        self._deliver(step, self._new_matches(step))
+        self.store.grow_and_record(step)
+        self._deliver(step.number, self._new_matches(step), partial(self.store.with_records, through=step.number))
         self.store.forget(step, self.timing.window_ms)
 
     def backfill(self, history: DataFrame, cutover_ms: int) -> None:
@@ -61,21 +63,24 @@ class JoinJob(ClockedJob):
         The stream is left only the sessions and manifests that can still match, and must begin
         with the messages after the cutover.
         """
-        timing, keys = self.timing, self.keys
-        past = routing.keyed(history).where(f"ts_ms <= {cutover_ms}")
-        records = past.where("kind = 'data'")
+        if self.clock.last_step() not in (None, BACKFILL_STEP):
+            raise RuntimeError("the stream has already run; a backfill must come first")
+        past = history.where(f"ts_ms <= {cutover_ms}")
         with staging_scope():
-            numbered = number_records(records, timing.gap_ms, keys)
-            found = eager_matches(numbered, routing.manifests(past, keys), timing.window_ms, keys)
-            found = found.withColumn("latency_ms", latency())
-            self.deliveries.write(
-                BACKFILL_STEP, found if self.notices_only else with_records(found, numbered, keys, STORED_RECORD)
-            )
-            now_ms = self.clock.advance(BACKFILL_STEP, cutover_ms)
-            held = sessions(records, timing.gap_ms, keys).where(f"end_ms > {now_ms - self.store.keep_ms}")
-            held_records = records_of(records, self.store.save(BACKFILL_STEP, held), timing.gap_ms, keys)
-            waiting = past.where(f"kind = 'manifest' AND ts_ms >= {now_ms - timing.window_ms}")
-            self.store.record_numbered(BACKFILL_STEP, number_records(held_records, timing.gap_ms, keys), waiting)
+            together(self.spark, lambda: self._deliver_history(past), lambda: self._hand_over(past, cutover_ms))
+
+    def _deliver_history(self, past: DataFrame) -> None:
+        numbered = number_records(routing.data_records(past), self.timing.gap_ms, self.keys)
+        matches = eager_matches(numbered, routing.manifests(past, self.keys), self.timing.window_ms, self.keys)
+        self._deliver(BACKFILL_STEP, matches, partial(with_records, numbered=numbered, keys=self.keys, fields=STORED_RECORD))
+
+    def _hand_over(self, past: DataFrame, cutover_ms: int) -> None:
+        records, gap_ms = routing.data_records(past), self.timing.gap_ms
+        now_ms = self.clock.advance(BACKFILL_STEP, cutover_ms)
+        held = sessions(records, gap_ms, self.keys).where(f"end_ms > {now_ms - self.store.keep_ms}")
+        held_records = records_of(records, self.store.save(BACKFILL_STEP, held), gap_ms, self.keys)
+        recent = past.where(f"ts_ms >= {now_ms - self.timing.window_ms}")
+        self.store.record(BACKFILL_STEP, number_records(held_records, gap_ms, self.keys), recent)
 
     def _new_matches(self, step: Step) -> DataFrame:
         recent = self.store.messages_since(step.previous_ms - self.timing.window_ms, step.number)
@@ -89,12 +94,11 @@ class JoinJob(ClockedJob):
             final_matches(snapshots, manifests, self.timing.window_ms, self.keys)
             .where(f"{step.number} IN (step_no, manifest_step_no)")
             .drop("step_no", "manifest_step_no")
-            .withColumn("latency_ms", latency())
         )
 
-    def _deliver(self, step: Step, matches: DataFrame) -> None:
-        batches = matches if self.notices_only else self.store.with_records(matches, step.number)
-        self.deliveries.write(step.number, batches)
+    def _deliver(self, number: int, matches: DataFrame, add_records: Callable[[DataFrame], DataFrame]) -> None:
+        timed = matches.withColumn("latency_ms", latency())
+        self.deliveries.write(number, timed if self.notices_only else add_records(timed))
 
 
 class SnapshotJoinJob(ClockedJob):
@@ -107,7 +111,7 @@ class SnapshotJoinJob(ClockedJob):
 
     def process(self, step: Step) -> None:
         window_ms = self.timing.window_ms
-        self.store.record(step, self.store.grow(step), payloads=False)
+        self.store.grow_and_record(step, payloads=False)
         recent = self.store.messages_since(step.previous_ms - window_ms, step.number)
         snapshots = snapshot_summaries(routing.data_records(recent), [*PRODUCER, "step_no"])
         manifests = routing.manifests(recent, [*PRODUCER, "step_no AS manifest_step_no"])
@@ -130,8 +134,7 @@ class FinalJoinJob(ClockedJob):
     def process(self, step: Step) -> None:
         if self._finished.exists():
             raise RuntimeError("this job's input was declared finished; start again with a new checkpoint")
-        grown = self.store.grow(step)
-        self.store.record(step, grown)
+        grown = self.store.grow_and_record(step)
         verified = self._verified(grown, step.number, step.previous_ms, step.now_ms, new_step=step.number)
         self.deliveries.write(step.number, verified)
         self.store.forget(step, self._lookback_ms)
@@ -167,8 +170,7 @@ class OverdueManifestsJob(ClockedJob):
 
     def process(self, step: Step) -> None:
         window_ms = self.timing.window_ms
-        grown = self.store.grow(step)
-        self.store.record(step, grown, payloads=False)
+        grown = self.store.grow_and_record(step, payloads=False)
         recent = self.store.messages_since(step.previous_ms - 2 * window_ms, step.number)
         numbered, manifest = routing.data_records(recent), [*PRODUCER, "manifest_seq"]
 
@@ -178,7 +180,7 @@ class OverdueManifestsJob(ClockedJob):
         overdue = due.join(eager_matches(numbered, due, window_ms).select(*manifest), manifest, "left_anti")
         at_deadline = due.selectExpr(*manifest, "deadline_ms AS asked_ms")
         best = (
-            sessions_as_of(at_deadline, numbered, grown, 2 * window_ms + 1)
+            sessions_as_of(at_deadline, numbered, grown, 2 * window_ms + 1, size=recent.count())
             .groupBy(*manifest)
             .agg(F.max("record_count").alias("best_count"))
         )

@@ -10,7 +10,7 @@ from waybill.operators import routing
 from waybill.operators.lookups import latest
 from waybill.operators.matching import MANIFEST
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import SUMMARY, cells, merge_pieces
+from waybill.operators.sessions import extend
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable, UpsertTable
 from waybill.streaming.job import ClockedJob, Step
@@ -29,8 +29,7 @@ class ClosedSessionsJob(ClockedJob):
         self.closed = StepTable(self.output / "closed_sessions")
 
     def process(self, step: Step) -> None:
-        grown = self.store.grow(step)
-        self.store.record(step, grown)
+        grown = self.store.grow_and_record(step)
         closing = grown.where(f"end_ms < {step.now_ms - self.timing.close_ms}")
         self.closed.write(step.number, self.store.with_records(closing, step.number))
         self.store.forget(step)
@@ -48,7 +47,8 @@ class SessionTableJob(ClockedJob):
         self.table = UpsertTable(self.output / "sessions", [*PRODUCER, "start_ms"])
 
     def process(self, step: Step) -> None:
-        self.table.apply(step.number, self.store.grow(step).where(f"end_ms >= {step.previous_ms}"))
+        grown = self.store.grow(step, sums={"payload_bytes": "coalesce(octet_length(payload), 0)"})
+        self.table.apply(step.number, grown.where(f"end_ms >= {step.previous_ms}"))
         self.store.forget(step)
 
 
@@ -61,18 +61,18 @@ class CurrentBatchJob(ClockedJob):
 
     def process(self, step: Step) -> None:
         messages = routing.keyed(step.messages)
-        pieces = cells(routing.data_records(messages), self.timing.gap_ms).drop("cell")
         manifests = routing.manifests(messages).select(*PRODUCER, F.struct(*MANIFEST).alias("manifest"))
-        current = self.table.read(before=step.number)
+        current, known = self.table.read(before=step.number), None
         if current is not None:
             touched = current.join(messages.select(*PRODUCER).distinct(), list(PRODUCER), "left_semi")
-            pieces = pieces.unionByName(touched.where("record_count > 0").select(*PRODUCER, *SUMMARY))
+            known = touched.where("record_count > 0")
             manifests = manifests.unionByName(touched.select(*PRODUCER, "manifest"))
 
         last_manifests = manifests.groupBy(*PRODUCER).agg(F.max("manifest").alias("manifest"))
-        agree = f"record_count = manifest.total_records AND abs(manifest.manifest_ms - end_ms) <= {self.timing.window_ms}"
+        in_window = f"abs(manifest.manifest_ms - end_ms) <= {self.timing.window_ms}"
+        agree = f"record_count = manifest.total_records AND {in_window}"
         changed = (
-            latest(merge_pieces(pieces, self.timing.gap_ms))
+            latest(extend(known, routing.data_records(messages), self.timing.gap_ms))
             .join(last_manifests, list(PRODUCER), "full")
             .withColumn("is_complete", F.expr(f"coalesce({agree}, false)"))
             .fillna({"record_count": 0})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import END_OF_TIME_MS
 from waybill.operators import routing
 from waybill.operators.batches import with_records
-from waybill.operators.sessions import PAYLOAD_BYTES, cells, merge_pieces, number_new_records
+from waybill.operators.sessions import SESSION_ID, extend, number_records
+from waybill.plans.concurrent import together
 from waybill.plans.staging import stage_and_measure
 from waybill.sources.stepwise import StepTable
 from waybill.streaming.job import ClockedJob, Step
@@ -44,39 +45,41 @@ class SessionStore:
 
     def batches(self, producers: Sequence[str] | None = None) -> DataFrame | None:
         """The sessions held now, of all or of some producers, with their records."""
-        journaled = self._journal.steps()
-        if not journaled:
+        last = max(set(self._summaries.steps()) & set(self._journal.steps()), default=None)
+        if last is None:
             return None
-        held = self.sessions(before=journaled[-1] + 1)
+        held = self.sessions(before=last + 1)
         asked = held if producers is None else held.where(F.col("producer_id").isin(list(producers)))
-        return self.with_records(asked, journaled[-1])
+        return self.with_records(asked, last)
 
     def save(self, number: int, sessions: DataFrame) -> DataFrame:
         """Make ``sessions`` the summaries after a step, and read them back."""
         self._summaries.write(number, sessions)
         return self._summaries.read([number])
 
-    def grow(self, step: Step) -> DataFrame:
+    def grow(self, step: Step, sums: Mapping[str, str] | None = None) -> DataFrame:
         """Add the step's records to the sessions; the result includes those that expire in this step."""
-        pieces = cells(routing.data_records(step.messages), self._gap_ms, self.keys, [PAYLOAD_BYTES]).drop("cell")
         held = self.sessions(before=step.number)
-        if held is not None:
-            pieces = pieces.unionByName(held, allowMissingColumns=True)
-        merged = merge_pieces(pieces, self._gap_ms, self.keys, ["sum(payload_bytes) AS payload_bytes"])
-        return self.save(step.number, merged)
-
-    def record(self, step: Step, grown: DataFrame, payloads: bool = True) -> None:
-        """Journal the step's messages; ``grown`` has the sessions that its records ended up in."""
-        messages = step.messages if payloads else step.messages.withColumn("payload", F.lit(None).cast("string"))
-        messages = routing.keyed(messages).select(*self.keys, *_JOURNAL_COLUMNS)
-        numbered = number_new_records(messages.where("kind = 'data'"), grown, self.keys, step.size)
-        self.record_numbered(step.number, numbered, messages.where("kind = 'manifest'"))
-
-    def record_numbered(self, number: int, numbered: DataFrame, manifests: DataFrame) -> None:
-        entries = numbered.unionByName(manifests, allowMissingColumns=True).select(
-            *self.keys, *_JOURNAL_COLUMNS, "start_ms", "first_seq", "pos", F.lit(number).cast("bigint").alias("step_no")
-        )
-        self._journal.write(number, entries)
+        return self.save(step.number, extend(held, routing.data_records(step.messages), self._gap_ms, self.keys, sums))
+
+    def grow_and_record(self, step: Step, payloads: bool = True) -> DataFrame:
+        """Like :meth:`grow`, and journal the step's messages too."""
+
+        def record() -> None:
+            messages = step.messages if payloads else step.messages.withColumn("payload", F.lit(None).cast("string"))
+            held = self.sessions(before=step.number)
+            records = routing.data_records(messages)
+            numbered = number_records(records, self._gap_ms, self.keys, earlier=held, size=step.size)
+            self.record(step.number, numbered, messages)
+
+        return together(step.messages.sparkSession, lambda: self.grow(step), record)[0]
+
+    def record(self, number: int, numbered: DataFrame, messages: DataFrame) -> None:
+        """Journal numbered records, and the manifests among ``messages``, as a step."""
+        manifests = routing.keyed(messages).where("kind = 'manifest'")
+        entries = numbered.withColumn("kind", F.lit("data")).unionByName(manifests, allowMissingColumns=True)
+        placed = (*SESSION_ID, "pos", f"{number}L AS step_no")
+        self._journal.write(number, entries.selectExpr(*self.keys, *_JOURNAL_COLUMNS, *placed))
 
     def messages_since(self, time_ms: int, through: int) -> DataFrame:
         """The journaled messages from a time on, with the ``step_no`` in which each came."""
