@@ -3,7 +3,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.runs import AWKWARD, EMPTY, TINY_LIMITS, Results, Run, session_with
@@ -27,8 +26,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    # Streams that start side by side would race to set up Spark's way back into Python.
-    ensure_callback_server_started(session.sparkContext._gateway)
     return session
 
 

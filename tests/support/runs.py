@@ -7,19 +7,18 @@ in a Spark session of its own, and a test waits only for its own.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from waybill.operators.batches import PART_BYTES_SETTING, PART_RECORDS_SETTING
-from waybill.plans.ordered import BLOCK_ROWS_SETTING
+from waybill.plans.skew import BLOCK_ROWS_SETTING
+from waybill.queries.catalog import Query
 from waybill.queries.common import REPLAY_SLICES_SETTING
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 SHARED, AWKWARD, EMPTY = "sf0.001", "awkward", "empty"
 
 # With these, a few hundred rows take the paths meant for busy producers and oversized batches.

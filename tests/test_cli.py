@@ -2,43 +2,116 @@
 
 from __future__ import annotations
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support.awkward import START_MS, write_tables
-from tests.support.scripts import tuples
-from waybill.cli import main
+from tests.support.scripts import Inbox, script_rows, tuples
+from waybill.cli import build_parser, main
+from waybill.sources.folders import Folder
+from waybill.streaming.delivery import FolderReceiver
 
 TEN_RECORDS = [([f"Data {index}" for index in range(10)],)]
 
 
+def run(command: str) -> None:
+    main(command.split())
+
+
+@pytest.fixture
+def home(spark, tmp_path):
+    """Tables with one complete and one short batch, and a stored session just before them."""
+    stored = {"producer_id": "p", "start_ms": -5, "end_ms": -5, "records": [{"ts_ms": -5, "seq": 0, "payload": "S"}]}
+    return write_tables(tmp_path, {"message_log": script_rows("D0 D1 M2:2 D900 M901:2"), "stored_sessions": [stored]})
+
+
 @pytest.mark.parametrize("wire, application", [("json", "json-join"), ("proto", "protobuf-join")])
-def test_ten_requested_records_are_delivered_and_can_be_looked_up(spark, tmp_path, wire, application):
+def test_ten_requested_records_are_delivered_and_can_be_looked_up(spark, tmp_path, monkeypatch, wire, application):
     asked = {"producer_id": "demo", "requested_at": START_MS * 1000, "asked_at": (START_MS + 1) * 1000}
     tables = {
         "batch_requests": [{**asked, "request_id": 1, "record_count": 10, "topic": wire}],
         "state_lookups": [{**asked, "lookup_id": 1, "store_name": wire}],
     }
     home = write_tables(tmp_path, tables)
-    log = f"--log {home}/log --format {wire}"
+    log, receiver = f"--log {home}/log --format {wire}", FolderReceiver(Folder(spark, f"{home}/received"))
+    monkeypatch.setitem(sys.modules, "warehouse", SimpleNamespace(receive=receiver))
 
-    main(f"send {log} --topic {wire} --requests {home}/batch_requests.parquet --rejects {home}/rejects".split())
-    main(f"{application} {log} --output {home}/live --checkpoint {home}/restart --gap 30".split())
-    main(f"lookup {log} --topic {wire} --lookups {home}/state_lookups.parquet --output {home}/asked".split())
-    main(f"ingest {log} --output {home}/typed".split())
-    main(f"backfill --rule consume --messages {home}/typed/messages --output {home}/past".split())
+    run(f"send {log} --topic {wire} --requests {home}/batch_requests.parquet --rejects {home}/rejects")
+    run(f"{application} {log} --output {home}/live --checkpoint {home}/restart --gap 30 --receiver warehouse:receive")
+    run(f"store --checkpoint {home}/restart --producers demo nobody --latest --output {home}/held")
+    run(f"lookup {log} --topic {wire} --lookups {home}/state_lookups.parquet --output {home}/asked")
+    run(f"ingest {log} --output {home}/typed")
+    run(f"backfill consume --messages {home}/typed/messages --output {home}/past")
 
     live = spark.read.parquet(f"{home}/live/{'deliveries' if wire == 'json' else 'notices'}")
     assert tuples(live, "producer_id", "total_records") == [("demo", 10)]
-    assert tuples(spark.read.parquet(f"{home}/asked/answers"), "records.payload") == TEN_RECORDS
-    assert tuples(spark.read.parquet(f"{home}/past/deliveries"), "records.payload") == TEN_RECORDS
+    assert tuples(receiver.held(spark), "manifest.total_records", "size(records)") == [(10, 10 if wire == "json" else 0)]
+    for table in ("held/sessions", "asked/answers", "past/deliveries"):
+        assert tuples(spark.read.parquet(f"{home}/{table}"), "records.payload") == TEN_RECORDS
 
 
 def test_restoring_twice_gives_the_same_store_and_records_the_offsets(spark, folders, tmp_path):
     changelog = f"{folders['sf0.001']}/store_changelog.parquet"
     stores = []
-    for _ in range(2):
-        main(f"restore --changelog {changelog} --output {tmp_path} --overwrite".split())
-        stores.append(tuples(spark.read.parquet(f"{tmp_path}/store"), "*"))
+    for output in (tmp_path / "first", tmp_path / "second"):
+        run(f"restore --changelog {changelog} --output {output}")
+        stores.append(tuples(spark.read.parquet(f"{output}/store"), "*"))
     assert stores[0] == stores[1] != []
     last_offsets = spark.read.parquet(changelog).groupBy("log_partition").max("log_offset")
-    assert tuples(spark.read.parquet(f"{tmp_path}/offsets"), "*") == tuples(last_offsets, "*")
+    assert tuples(spark.read.parquet(f"{tmp_path}/first/offsets"), "*") == tuples(last_offsets, "*")
+
+
+def test_messages_survive_export_transcoding_and_landing(spark, home):
+    run(f"export --messages {home}/message_log.parquet --topics orders --output {home}/json")
+    run(f"transcode --log {home}/json/log --to proto --output {home}/proto")
+    run(f"land --log {home}/proto/log --topics orders --output {home}/landed --checkpoint {home}/restart")
+    run(f"ingest --log {home}/landed --format proto --output {home}/typed")
+    sent = spark.read.parquet(f"{home}/message_log.parquet")
+    assert tuples(spark.read.parquet(f"{home}/typed/messages"), *sent.columns) == tuples(sent, "*")
+
+
+@pytest.mark.parametrize("wire", ["json", "proto"])
+def test_an_archive_can_be_reloaded(spark, home, wire):
+    run(f"archive --sessions {home}/stored_sessions.parquet --format {wire} --output {home}/cold")
+    run(f"reload --archive {home}/cold/archive --format {wire} --output {home}/warm")
+    assert tuples(spark.read.parquet(f"{home}/warm/messages"), "body_producer_id", "payload") == [("p", "S")]
+
+
+def test_a_load_is_merged_once(spark, home):
+    inputs = f"--sessions {home}/stored_sessions.parquet --messages {home}/message_log.parquet"
+    for _ in range(2):
+        run(f"merge {inputs} --table {home}/merged --load 2")
+    reports = spark.read.parquet(f"{home}/merged/reports")
+    assert tuples(reports, "outcome", "record_count") == [("extended", 3), ("inserted", 1)]
+    with pytest.raises(ValueError, match="never applied"):
+        run(f"merge {inputs} --table {home}/merged --load 1")
+
+
+def test_reports_models_and_queries_write_their_tables(spark, home):
+    messages = f"--messages {home}/message_log.parquet"
+    run(f"report reconcile {messages} --output {home}/reconciled")
+    run(f"report rules {messages} --window 1000 --output {home}/compared")
+    run(f"train batch-size {messages} --model {home}/model")
+    run(f"score batch-size {messages} --model {home}/model --output {home}/scored")
+    run(f"query incomplete_batches --tables {home} --output {home}/asked")
+
+    assert tuples(spark.read.parquet(f"{home}/reconciled/report"), "status") == [("complete",), ("short",)]
+    assert tuples(spark.read.parquet(f"{home}/compared/report"), "final_deliveries") == [(1,), (1,)]
+    assert tuples(spark.read.parquet(f"{home}/scored/scores"), "expected_total") == [(2.0,), (2.0,)]
+    assert tuples(spark.read.parquet(f"{home}/asked/incomplete_batches"), "problem") == [("short",)]
+
+
+def test_a_live_job_runs_over_typed_messages(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.send("D0 M1:2 D12")
+    run(f"stream overdue --messages {inbox.location} --output {inbox.output} --checkpoint {inbox.checkpoint} --window 10")
+    assert tuples(spark.read.parquet(f"{inbox.output}/alerts"), "deadline_ms", "best_count") == [(11_000, 1)]
+
+
+@pytest.mark.parametrize("command", ["", "json-join", "stream", "backfill", "report", "train", "query"])
+def test_help_is_plain_text(capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        build_parser().parse_args(f"{command} --help".split())
+    assert "`" not in capsys.readouterr().out

@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.runs import AWKWARD, EMPTY, SHARED, Run
 from waybill.queries import (
-    applications,
-    audits,
     audits_sql,
     operations,
     operations_sql,
-    sending,
     sending_sql,
-    sessions,
     sessions_sql,
-    streams,
     streams_sql,
-    verification,
     verification_sql,
-    wire,
     wire_sql,
 )
+from waybill.queries.catalog import all_queries
 
-QUERIES = [
-    query
-    for module in (applications, streams, sending, wire, sessions, verification, audits, operations)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-]
+QUERIES = list(all_queries().values())
 STATEMENTS = {
     name.lower(): sql
     for module in (streams_sql, sending_sql, wire_sql, sessions_sql, verification_sql, audits_sql, operations_sql)

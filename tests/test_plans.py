@@ -20,8 +20,9 @@ from waybill.operators.sessions import number_records, sessions
 from waybill.plans import ordered as ordered_module
 from waybill.plans.concurrent import together
 from waybill.plans.folds import fold_groups
-from waybill.plans.ordered import BLOCK_ROWS_SETTING, ordered, running_max, running_min, running_sum
+from waybill.plans.ordered import ordered, running_max, running_min, running_sum
 from waybill.plans.ranges import STRETCH, explode_range, join_within
+from waybill.plans.skew import BLOCK_ROWS_SETTING
 from waybill.plans.staging import CHECKPOINT_SETTING, scratch_folder, stage, staging_scope
 from waybill.queries import audits, operations, verification
 from waybill.queries import sessions as session_queries

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -142,10 +143,10 @@ def test_a_receiver_that_was_down_gets_every_batch_once(spark, inbox, tmp_path):
 def test_an_application_stops_at_a_bad_entry_until_told_to_quarantine_it(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "json_log")
 
-    def run(on_error: str) -> JoinJob:
+    def run(on_error: str) -> applications.Application:
         application = applications.json_join(spark, inbox.location, inbox.output, inbox.checkpoint, on_error=on_error)
         application.catch_up()
-        return application.job
+        return application
 
     record = entry(1, 10, {"@class": RECORD, "payload": "x"})
     inbox.land([record])
@@ -154,10 +155,40 @@ def test_an_application_stops_at_a_bad_entry_until_told_to_quarantine_it(spark,
     inbox.land([record, entry(2, 11, b'{"@cl'), entry(3, 12, {"@class": MANIFEST, "totalRecords": 1})])
     with pytest.raises(StreamingQueryException, match="malformed entry in topic json, partition 0, at offset 2"):
         run("fail")
-    job = run("quarantine")
-    assert tuples(job.quarantine.read(), "log_offset", "msg_value", "reason") == [(2, b'{"@cl', "malformed")]
-    assert tuples(job.deliveries.read(), "records.payload") == [(["x"],)]
-    assert tuples(job.store.sessions(), "record_count") == [(1,)]
+    resumed = run("quarantine")
+    assert tuples(resumed.quarantine.read(), "log_offset", "msg_value", "reason") == [(2, b'{"@cl', "malformed")]
+    assert tuples(resumed.job.deliveries.read(), "records.payload") == [(["x"],)]
+    assert tuples(resumed.job.store.sessions(), "record_count") == [(1,)]
+
+
+def test_an_entry_counts_once_however_late_its_copy_and_no_late_entry_vanishes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "json_log")
+    application = applications.json_join(spark, inbox.location, inbox.output, inbox.checkpoint, on_error="quarantine")
+    # The cut value is made up for the test.
+    first = [entry(1, 10, {"@class": RECORD, "payload": "x"}), entry(2, 11, b"{"), entry(3, 100, {"@class": RECORD})]
+    for entries in (first, [*first, entry(0, -9_000, {"@class": RECORD}), entry(4, 100, {"@class": RECORD})]):
+        inbox.land(entries)
+        application.catch_up()
+    assert tuples(application.job.store.batches(), "records.seq") == [([1, 3, 4],)]
+    assert tuples(application.quarantine.read(), "log_offset") == [(2,)]
+    assert tuples(application.job.out_of_order.read(), "seq") == [(0,)]
+
+
+def test_a_job_resumes_without_the_folders_that_it_calls_obsolete(spark, inbox):
+    def restarted() -> JoinJob:
+        return JoinJob(spark, inbox.output, inbox.checkpoint)
+
+    for script in ("D0", "D1000", "D1100"):
+        inbox.send(script)
+        restarted().catch_up(inbox.messages)
+    obsolete = [Path(folder.location) for folder in restarted().store.obsolete_folders()]
+    assert [folder.parent.name for folder in obsolete] == ["sessions", "clock", "journal"]
+    for folder in obsolete:
+        shutil.rmtree(folder)
+
+    inbox.send("M1101:2")
+    restarted().catch_up(inbox.messages)
+    assert tuples(restarted().deliveries.read(), "records.payload") == [(["D1000", "D1100"],)]
 
 
 def test_a_copy_lands_once_however_late_it_comes(spark, tmp_path):

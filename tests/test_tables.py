@@ -134,8 +134,10 @@ def test_a_rerun_replaces_only_the_days_it_covers(spark, tmp_path):
     assert tuples(report((2, 21), (3, 30)), "day(day)", "n") == [(1, 10), (2, 21), (3, 30)]
 
 
-def test_existing_tables_are_replaced_only_on_request(spark, tmp_path):
+def test_an_existing_table_is_never_replaced(spark, tmp_path):
     Output(str(tmp_path)).write("table", spark.range(1))
     with pytest.raises(AnalysisException, match="already exists"):
         Output(str(tmp_path)).write("table", spark.range(2))
-    assert Output(str(tmp_path), "overwrite").write("table", spark.range(2)).count() == 2
+    with pytest.raises(AnalysisException, match="already exists"):
+        Output(str(tmp_path)).write_all(other=spark.range(3), table=spark.range(2))
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1

@@ -7,6 +7,7 @@ rows for all of them that unseen producers fall back on. Training is aggregation
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from waybill.operators.matching import attach_manifests
 from waybill.operators.routing import PRODUCER, data_records, manifests
 from waybill.operators.sessions import sessions
+from waybill.plans.skew import join_details
 from waybill.plans.staging import stage_and_measure
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.output import Output
@@ -21,15 +23,23 @@ from waybill.sources.output import Output
 
 @dataclass(frozen=True)
 class ProducerModel:
+    """A trained model.
+
+    Attributes:
+        producers: One row per producer seen in training.
+        shared: A fixed number of rows that hold for all producers.
+    """
+
     producers: DataFrame
     shared: DataFrame
 
     def save(self, output: Output) -> None:
-        output.write("producers", self.producers)
-        output.write("shared", self.shared)
+        """Write the model as the tables ``producers`` and ``shared``."""
+        output.write_all(producers=self.producers, shared=self.shared)
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str):
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """Read the model that :meth:`save` wrote to ``location``."""
         return cls(spark.read.parquet(f"{location}/producers"), spark.read.parquet(f"{location}/shared"))
 
 
@@ -57,6 +67,7 @@ class CompletionModel(ProducerModel):
 
     @classmethod
     def train(cls, labelled: DataFrame) -> CompletionModel:
+        """Learn from the result of :func:`labelled_sessions`."""
         labelled, overall = stage_and_measure(labelled, rate=F.expr("(count_if(completed) + 0.5D) / (count(*) + 1)"))
         prior = f"{cls.PRIOR_SESSIONS * overall['rate']}D"
         history = labelled.groupBy(*PRODUCER).agg(F.expr("count(*) AS seen"), F.expr("count_if(completed) AS verified"))
@@ -77,6 +88,7 @@ class CompletionModel(ProducerModel):
 
     def score(self, opening: DataFrame) -> DataFrame:
         """Add ``p_complete`` to rows that have a ``producer_id`` and a ``pause_class``."""
+        # The shared table has exactly one row per class.
         return (
             opening.join(self.producers, list(PRODUCER), "left")
             .join(F.broadcast(self.shared), "pause_class")
@@ -87,7 +99,8 @@ class CompletionModel(ProducerModel):
 
 def declared_sizes(messages: DataFrame) -> DataFrame:
     """The manifests that declare at least one record."""
-    return manifests(messages).where("total_records >= 1").select(*PRODUCER, "manifest_seq", "manifest_ms", "total_records")
+    declared = manifests(messages).where("total_records >= 1")
+    return declared.select(*PRODUCER, "manifest_seq", "manifest_ms", "total_records")
 
 
 class BatchSizeModel(ProducerModel):
@@ -104,7 +117,8 @@ class BatchSizeModel(ProducerModel):
 
     @classmethod
     def train(cls, sizes: DataFrame) -> BatchSizeModel:
-        logs = sizes.selectExpr(*PRODUCER, "ln(total_records) AS size")
+        """Learn from the result of :func:`declared_sizes`."""
+        logs = sizes.selectExpr(*PRODUCER, "manifest_seq", "ln(total_records) AS size")
         history, typical = stage_and_measure(
             logs.groupBy(*PRODUCER).agg(
                 F.expr("count(*) AS seen"),
@@ -121,7 +135,7 @@ class BatchSizeModel(ProducerModel):
 
         miss = "((size - mean) * seen / (seen - 1))"
         others_spread = spread(f"greatest(squares - {miss} * (size - mean), 0)", "seen - 1")
-        misses = logs.join(history.where("seen > 1"), list(PRODUCER))
+        misses = join_details(logs, history.where("seen > 1"), PRODUCER, salt="manifest_seq")
         width = misses.agg(F.percentile_approx(F.expr(f"abs({miss}) / {others_spread}"), cls.COVERAGE)).first()[0]
         reach = f"{width or cls.NORMAL_WIDTH}D * {spread('squares', 'seen')}"
         producers = history.selectExpr(
@@ -134,14 +148,13 @@ class BatchSizeModel(ProducerModel):
     def score(self, sizes: DataFrame) -> DataFrame:
         """Add ``expected_total``, ``low_total``, ``high_total`` and ``is_unusual`` to manifests."""
         return (
-            sizes.join(self.producers, list(PRODUCER), "left")
+            join_details(sizes, self.producers, PRODUCER, salt="manifest_seq", how="left")
             .withColumn("sizes", F.coalesce("sizes", self.shared.scalar()))
             .selectExpr(
                 *sizes.columns,
                 "round(exp(sizes[1]), 6) AS expected_total",
-                "round(exp(sizes[0]), 6) AS low_total",
-                "round(exp(sizes[2]), 6) AS high_total",
+                "greatest(round(exp(sizes[0]), 6), 1) AS low_total",
+                f"least(round(exp(sizes[2]), 6), {2**31}) AS high_total",
             )
-            .withColumns({"low_total": F.expr("greatest(low_total, 1)"), "high_total": F.expr(f"least(high_total, {2**31})")})
             .withColumn("is_unusual", F.expr("total_records NOT BETWEEN low_total AND high_total"))
         )

@@ -7,14 +7,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.batches import RECORD_FIELDS, with_records
+from waybill.operators.batches import RECORD_FIELDS, stage_batches, with_shared_records
 from waybill.operators.matching import MANIFEST, final_matches, join_window
 from waybill.operators.routing import PRODUCER, data_records, manifests
-from waybill.operators.sessions import SESSION_ID, number_records, records_of, sessions
+from waybill.operators.sessions import SESSION_ID, number_chosen, sessions
 from waybill.plans.folds import fold_groups
 from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.ranges import explode_range
-from waybill.plans.staging import stage
+from waybill.plans.staging import stage, stage_and_measure
 from waybill.settings import JOIN_TIMING, Timing
 
 _SESSION = [*PRODUCER, *SESSION_ID]
@@ -26,17 +26,22 @@ def repair_resent(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFram
     records, declared = data_records(messages).select(*PRODUCER, *RECORD_FIELDS), manifests(messages)
     finished = sessions(records, timing.gap_ms)
     unmatched = stage(finished.join(final_matches(finished, declared, timing.window_ms), _SESSION, "left_anti"))
-    numbered = stage(number_records(records_of(records, unmatched, timing.gap_ms), timing.gap_ms))
+    numbered, found = stage_and_measure(
+        number_chosen(records, unmatched, timing.gap_ms), size=F.count("*"), largest=F.expr("coalesce(max(pos), 0)")
+    )
 
     record, with_payload = [*PRODUCER, "seq"], numbered.where("payload IS NOT NULL")
     originals = with_payload.groupBy(*_SESSION, "payload").agg(F.expr("min_by(seq, pos) AS seq")).select(*record)
     resent = stage(with_payload.select(*_SESSION, "seq").join(originals, record, "left_anti"))
-    removed = resent.groupBy(*_SESSION).agg(F.expr("count(*) AS removed_records"), F.expr("min(seq) AS first_removed_seq"))
+    removed = resent.groupBy(*_SESSION).agg(
+        F.expr("count(*) AS removed_records"), F.expr("min(seq) AS first_removed_seq")
+    )
     repaired = unmatched.join(removed, _SESSION).withColumn("record_count", F.expr("record_count - removed_records"))
 
-    kept = ordered(numbered.join(resent, record, "left_anti"), _SESSION, ("ts_ms", "seq"), numbered.count())
+    kept = numbered.join(resent, record, "left_anti")
+    renumbered = ordered(kept, _SESSION, ("ts_ms", "seq"), found["size"], largest=found["largest"])
     matches = final_matches(repaired.drop("last_seq"), declared, timing.window_ms)
-    return with_records(matches, kept.forward(pos=running_sum("1")).rows)
+    return with_shared_records(matches, renumbered.forward(pos=running_sum("1")).rows)
 
 
 def recover_split(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFrame:
@@ -74,14 +79,14 @@ def recover_split(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFram
     )
 
     run = "struct(start_ms, end_ms, last_no - first_no + 1L AS sessions, bigint(total_records) AS record_count) AS run"
-    members = stage(
+    members, size = stage_batches(
         explode_range(runs, "session_no", "first_no", "last_no")
         .selectExpr(*PRODUCER, *MANIFEST, run, "total_before", "session_no")
         .join(loose, [*PRODUCER, "session_no"])
     )
-    numbered = number_records(records_of(records, members, timing.gap_ms), timing.gap_ms)
+    parts = with_shared_records(members, number_chosen(records, members, timing.gap_ms), size=size)
     first_pos = "first_pos + total_through - record_count - total_before AS first_pos"
-    return with_records(members, numbered).selectExpr(*PRODUCER, *MANIFEST, "run.*", first_pos, "records")
+    return parts.selectExpr(*PRODUCER, *MANIFEST, "run.*", first_pos, "records")
 
 
 def completed_late(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFrame:
@@ -92,14 +97,15 @@ def completed_late(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFra
     records = data_records(messages)
     finished = sessions(records, timing.gap_ms, extra=["max(arrived_ms) AS arrived_ms"])
     declared = manifests(messages, [*PRODUCER, "arrived_ms AS manifest_arrived_ms"])
-    late = stage(
+    late, size = stage_batches(
         final_matches(finished, declared, timing.window_ms)
         .selectExpr("* EXCEPT (arrived_ms)", "arrived_ms - manifest_arrived_ms AS waited_ms")
         .where(f"waited_ms > {timing.window_ms}")
     )
-    numbered = number_records(records_of(records, late, timing.gap_ms), timing.gap_ms)
+    numbered = number_chosen(records, late, timing.gap_ms)
     stragglers = f"size(filter(records, record -> record.arrived_ms - manifest_arrived_ms > {timing.window_ms}))"
-    return with_records(late, numbered, fields=[*RECORD_FIELDS, "arrived_ms"]).withColumn("stragglers", F.expr(stragglers))
+    parts = with_shared_records(late, numbered, fields=[*RECORD_FIELDS, "arrived_ms"], size=size)
+    return parts.withColumn("stragglers", F.expr(stragglers))
 
 
 def one_to_one(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.formats import IS_REJECTED, ProtobufFormat, WireFormat, each_entry_once
-from waybill.plans.staging import stage
+from waybill.plans.skew import join_details
+from waybill.plans.staging import stage, stage_and_count
 
 
 def verdicts(entries: DataFrame, wire: WireFormat, tombstones_pass: bool) -> DataFrame:
@@ -22,14 +23,14 @@ def verdicts(entries: DataFrame, wire: WireFormat, tombstones_pass: bool) -> Dat
 def halting_points(judged: DataFrame, partition: Sequence[str] = ("topic", "log_partition")) -> DataFrame:
     """Per partition, the first refused entry among :func:`verdicts`, and what waits behind it."""
     judged = stage(judged)
-    stops = (
+    stops, halted = stage_and_count(
         judged.where("reason IS NOT NULL")
         .groupBy(*partition)
         .agg(F.expr("min(log_offset) AS stop_offset"), F.expr("min_by(reason, log_offset) AS stop_reason"))
     )
     is_blocked = "log_offset >= stop_offset"
     return (
-        judged.join(stops, list(partition), "left")
+        join_details(judged, stops, partition, salt="log_offset", how="left", details_size=halted)
         .groupBy(*partition, "stop_offset", "stop_reason")
         .agg(
             F.expr(f"count(*) - count_if({is_blocked}) AS passed_entries"),

@@ -1,38 +1,62 @@
-"""The receiving applications: from a stream of raw log entries to verified batches."""
+"""The receiving applications: from a stream of raw log entries to verified batches.
+
+Each function takes the raw ``log``, a folder for the ``output`` tables and a ``checkpoint`` folder
+to restart from. Further ``options`` are those of :class:`Application`.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
-from waybill.operators.routing import with_wall_clock
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
-from waybill.sources.tables import stream_as
+from waybill.sources.tables import stream_log
 from waybill.streaming.consuming import ConsumeJob
+from waybill.streaming.delivery import Receiver, Retries, forward_deliveries
 from waybill.streaming.joining import JoinJob
-from waybill.streaming.raw_log import PARTITION_AND_PRODUCER, OnError, decode_stream
+from waybill.streaming.raw_log import PARTITION_AND_PRODUCER, OnError, TopicReader
 
 # A folder in which raw log files land, or a stream in the raw log layout such as Kafka topics.
 RawLog = str | DataFrame
 
 
-@dataclass(frozen=True)
 class Application:
-    """A job with its input. Its tables and its session store can be read while it runs."""
+    """A job with its input. Its tables and its session store can be read while it runs.
+
+    Args:
+        on_error: Whether an unusable entry stops the application or goes to :attr:`quarantine`.
+        receiver: An external system to call with each delivery, after it has been written.
+        retries: How failed calls are repeated.
+        wall_clock: Clock messages by the moment they are read instead of their arrival.
+    """
 
-    job: JoinJob | ConsumeJob
-    messages: DataFrame
+    def __init__(
+        self,
+        job: JoinJob | ConsumeJob,
+        log: RawLog,
+        topic: str,
+        wire: WireFormat,
+        on_error: OnError = "fail",
+        receiver: Receiver | None = None,
+        retries: Retries = Retries(),
+        wall_clock: bool = False,
+    ) -> None:
+        self.job = job
+        self._entries = log if isinstance(log, DataFrame) else stream_log(job.spark, log)
+        self._reader = TopicReader(job, topic, wire, on_error, wall_clock)
+        self.quarantine = self._reader.quarantine
+        self.receipts = None if receiver is None else forward_deliveries(job, receiver, retries)
 
     def start(self, **trigger) -> StreamingQuery:
-        """Run until stopped."""
-        return self.job.start(self.messages, **trigger)
+        """Run until stopped; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        return self._reader.start(self._entries, **trigger)
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.job.catch_up(self.messages)
+        self._reader.catch_up(self._entries)
 
 
 def json_join(
@@ -41,13 +65,13 @@ def json_join(
     output: str,
     checkpoint: str,
     timing: Timing = JOIN_TIMING,
-    on_error: OnError = "fail",
     topic: str = "json",
     wire: WireFormat = JsonFormat(),
+    **options,
 ) -> Application:
     """Deliver each batch with its records as soon as its session reaches a manifest's count."""
     job = JoinJob(spark, output, checkpoint, timing, PARTITION_AND_PRODUCER)
-    return Application(job, decode_stream(_entries(spark, log), topic, wire, timing, on_error))
+    return Application(job, log, topic, wire, **options)
 
 
 def protobuf_join(
@@ -56,13 +80,13 @@ def protobuf_join(
     output: str,
     checkpoint: str,
     timing: Timing = JOIN_TIMING,
-    on_error: OnError = "fail",
     topic: str = "proto",
     wire: WireFormat = ProtobufFormat(),
+    **options,
 ) -> Application:
     """Give notice, with the manifest alone, as soon as a session reaches a manifest's count."""
     job = JoinJob(spark, output, checkpoint, timing, PARTITION_AND_PRODUCER, notices_only=True)
-    return Application(job, decode_stream(_entries(spark, log), topic, wire, timing, on_error))
+    return Application(job, log, topic, wire, **options)
 
 
 def json_consume(
@@ -71,13 +95,13 @@ def json_consume(
     output: str,
     checkpoint: str,
     timing: Timing = CONSUME_TIMING,
-    on_error: OnError = "fail",
     topic: str = "json_v1",
     wire: WireFormat = JsonFormat(),
+    **options,
 ) -> Application:
     """Deliver each batch once, deleting its session, and warn of manifests that find none complete."""
     job = ConsumeJob(spark, output, checkpoint, timing, PARTITION_AND_PRODUCER)
-    return Application(job, decode_stream(_entries(spark, log), topic, wire, timing, on_error))
+    return Application(job, log, topic, wire, **options)
 
 
 def wall_clock_join(
@@ -86,9 +110,9 @@ def wall_clock_join(
     output: str,
     checkpoint: str,
     timing: Timing = JOIN_TIMING,
-    on_error: OnError = "fail",
     topic: str = "json",
     wire: WireFormat = JsonFormat(),
+    **options,
 ) -> Application:
     """Deliver batches on processing time, for logs whose own times cannot be trusted.
 
@@ -97,8 +121,4 @@ def wall_clock_join(
     """
     unlagged = replace(timing, lag_ms=0)
     job = JoinJob(spark, output, checkpoint, unlagged, PARTITION_AND_PRODUCER, coalesce_updates=True)
-    return Application(job, with_wall_clock(decode_stream(_entries(spark, log), topic, wire, timing, on_error)))
-
-
-def _entries(spark: SparkSession, log: RawLog) -> DataFrame:
-    return log if isinstance(log, DataFrame) else stream_as(spark, log, "json_log")
+    return Application(job, log, topic, wire, wall_clock=True, **options)

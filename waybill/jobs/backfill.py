@@ -5,35 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.batches import with_records
-from waybill.operators.consuming import COMPLETE, STORED, consume, number_consumed
+from waybill.operators import disorder
+from waybill.operators.batches import with_records, with_shared_records
+from waybill.operators.consuming import STORED, consume_and_number
 from waybill.operators.matching import attach_manifests, eager_matches, final_matches
-from waybill.operators.routing import data_records, latest_time, manifests
-from waybill.operators.sessions import number_records, sessions
-from waybill.plans.staging import cached, stage
+from waybill.operators.routing import PRODUCER, data_records, latest_time, manifests
+from waybill.operators.sessions import SUMMARY, number_records, sessions
+from waybill.plans.staging import cached
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
 from waybill.sources.output import Output
 
 
 def deliver_eagerly(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
-    """Write the eager rule's ``deliveries``."""
+    """Write the eager rule's ``deliveries``: a session's first n records for each manifest that declares n."""
     numbered = number_records(data_records(messages), timing.gap_ms)
     matches = eager_matches(numbered, manifests(messages), timing.window_ms)
-    return output.write("deliveries", with_records(matches, numbered))
+    return output.write("deliveries", with_shared_records(matches, numbered))
 
 
 def deliver_finished(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
-    """Write the final rule's ``deliveries``."""
+    """Write the final rule's ``deliveries``: the whole sessions whose size a manifest declares."""
     records = data_records(messages)
     matches = final_matches(sessions(records, timing.gap_ms), manifests(messages), timing.window_ms)
-    return output.write("deliveries", with_records(matches, number_records(records, timing.gap_ms)))
+    return output.write("deliveries", with_shared_records(matches, number_records(records, timing.gap_ms)))
 
 
 def deliver_and_consume(messages: DataFrame, output: Output, timing: Timing = CONSUME_TIMING) -> DataFrame:
-    """Write the consuming rule's ``deliveries``."""
-    complete = stage(consume(messages, timing, report=[COMPLETE]))
-    numbered = number_consumed(data_records(messages), complete, timing.gap_ms)
-    return output.write("deliveries", with_records(complete.drop("status"), numbered))
+    """Write the consuming rule's ``deliveries``, in which no record comes twice."""
+    return output.write("deliveries", with_records(*consume_and_number(messages, timing)))
 
 
 def write_all_batches(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
@@ -43,16 +42,24 @@ def write_all_batches(messages: DataFrame, output: Output, timing: Timing = JOIN
     return output.write("batches", with_records(attached, number_records(records, timing.gap_ms)))
 
 
-def purge_orphans(messages: DataFrame, output: Output, timing: Timing = CONSUME_TIMING) -> tuple[DataFrame, DataFrame]:
+def purge_orphans(messages: DataFrame, output: Output, timing: Timing = CONSUME_TIMING) -> dict[str, DataFrame]:
     """Split what the consuming rule leaves undelivered into ``orphans``, past retention, and the ``store``."""
-    outcomes = stage(consume(messages, timing, report=[COMPLETE, STORED]))
+    undelivered, numbered = consume_and_number(messages, timing, STORED)
     left = (
-        outcomes.where(F.col("status") == STORED)
-        .selectExpr("producer_id", "start_ms", "end_ms", "first_seq", "last_seq", "record_count")
+        undelivered.select(*PRODUCER, *SUMMARY)
         .withColumn("expired_ms", F.col("end_ms") + timing.retention_ms)
         .withColumn("is_orphan", F.col("expired_ms") <= latest_time(messages))
     )
-    numbered = number_consumed(data_records(messages), outcomes, timing.gap_ms, undelivered_only=True)
     with cached(with_records(left, numbered)) as parts:
-        orphans = output.write("orphans", parts.where("is_orphan").drop("is_orphan"))
-        return orphans, output.write("store", parts.where("NOT is_orphan").drop("is_orphan", "expired_ms"))
+        return {
+            "orphans": output.write("orphans", parts.where("is_orphan").drop("is_orphan")),
+            "store": output.write("store", parts.where("NOT is_orphan").drop("is_orphan", "expired_ms")),
+        }
+
+
+def set_aside_late_records(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> dict[str, DataFrame]:
+    """Write the data records that reach an open session to ``kept``, and those that come too late to ``dropped``."""
+    records = data_records(messages)
+    size = records.count()
+    late = disorder.too_late(disorder.with_stream_time(records, size=size), timing, size=size, sample_from=records)
+    return output.write_all(kept=disorder.kept_records(records, late), dropped=disorder.dropped_records(records, late))

@@ -70,10 +70,8 @@ def route(messages: DataFrame, output: Output) -> dict[str, DataFrame]:
         "manifest": ["coalesce(total_records, 0) AS total_records", "coalesce(created_ms, 0) AS created_ms"],
     }
     branches = routing.split(routing.keyed(messages), {kind: F.col("kind") == kind for kind in own_fields})
-    return {
-        kind: output.write(kind, rows.selectExpr("producer_id", "seq", "ts_ms", *own_fields[kind]))
-        for kind, rows in branches.items()
-    }
+    tables = {kind: rows.selectExpr("producer_id", "seq", "ts_ms", *own_fields[kind]) for kind, rows in branches.items()}
+    return output.write_all(**tables)
 
 
 def archive(stored_sessions: DataFrame, wire: WireFormat, output: Output) -> DataFrame:
@@ -88,7 +86,9 @@ def reload(batch_archive: DataFrame, wire: WireFormat, output: Output) -> DataFr
         return output.write("messages", archives.archived_messages(read))
 
 
-def restore_store(store_changelog: DataFrame, output: Output, wire: JsonFormat = JsonFormat()) -> tuple[DataFrame, DataFrame]:
+def restore_store(
+    store_changelog: DataFrame, output: Output, wire: JsonFormat = JsonFormat()
+) -> tuple[DataFrame, DataFrame]:
     """Rebuild a session store from its change log alone; return the ``store`` and the ``quarantine``.
 
     ``offsets``, each partition's last restored offset, is written last and so marks a finished restore.
@@ -110,4 +110,5 @@ def _decoded(entries: DataFrame, wire: WireFormat, output: Output) -> Iterator[D
 
 def _write_log(entries: DataFrame, output: Output) -> DataFrame:
     foldered = entries.withColumn("topic_folder", F.col("topic"))
-    return output.write("log", foldered, ["topic_folder"], sorted_by=["log_partition", "log_offset"]).drop("topic_folder")
+    written = output.write("log", foldered, ["topic_folder"], sorted_by=["log_partition", "log_offset"])
+    return written.drop("topic_folder")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import framing, routing
 from waybill.operators.batches import with_records
-from waybill.operators.consuming import COMPLETE, consume, number_consumed
+from waybill.operators.consuming import consume_and_number
 from waybill.operators.formats import RAW_COLUMNS, WireFormat, accepted
 from waybill.plans.concurrent import together
 from waybill.plans.ordered import ordered, running_sum
@@ -22,7 +22,9 @@ from waybill.sources.output import Output
 from waybill.sources.stepwise import StepTable
 
 
-def send_requests(requests: DataFrame, topic: str, wire: WireFormat, log_location: str, rejects_location: str) -> KeyedLog:
+def send_requests(
+    requests: DataFrame, topic: str, wire: WireFormat, log_location: str, rejects_location: str
+) -> KeyedLog:
     """Send a batch for each of a topic's requests that is not in the log yet.
 
     The log is the only record of what was sent, and an append is all or nothing, so the job can be
@@ -62,8 +64,7 @@ def write_manifests(outbox: DataFrame, output: Output) -> DataFrame:
 
 def write_framed_log(outbox: DataFrame, output: Output) -> DataFrame:
     """Write ``framed``, each batch's data and then its manifest, and ``rejected``."""
-    framed = framing.frame(_validated(outbox, output), size=outbox.count())
-    return output.write("framed", framed, sorted_by=["producer_id", "seq"])
+    return output.write("framed", framing.frame(_validated(outbox, output)), sorted_by=["producer_id", "seq"])
 
 
 def ship_and_receive(
@@ -83,9 +84,8 @@ def ship_and_receive(
 
     received = together(spark, *(partial(send_and_decode, wire) for wire in formats))
     messages = stage(routing.by_send_time(reduce(DataFrame.unionByName, received)))
-    complete = stage(consume(messages, timing, report=[COMPLETE], keys=keys))
+    complete, numbered = consume_and_number(messages, timing, keys=keys)
     in_order = ordered(complete, keys, ("manifest_seq", "start_ms")).forward(delivery_no=running_sum("1")).rows
-    numbered = number_consumed(routing.data_records(messages), complete, timing.gap_ms, keys)
     return output.write("delivered", with_records(in_order, numbered, keys))
 
 

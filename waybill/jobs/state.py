@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from waybill.jobs.conversion import ingest
@@ -9,16 +11,17 @@ from waybill.operators import lookups as asking
 from waybill.operators.archives import STORE_KEY
 from waybill.operators.batches import RECORD_FIELDS, flatten_records, headers, with_records
 from waybill.operators.formats import WireFormat
-from waybill.operators.merging import as_parts, merge_load
+from waybill.operators.merging import PART_KEY, as_parts, merge_load
 from waybill.operators.routing import PRODUCER, by_arrival_time, data_records, latest_time
-from waybill.operators.sessions import SUMMARY, changelog, number_records, records_of, sessions
-from waybill.plans.staging import stage, staging_scope
+from waybill.operators.sessions import SESSION_ID, changelog, number_chosen, number_records, sessions
+from waybill.plans.staging import stage, stage_and_count, staging_scope
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.output import Output
 from waybill.sources.stepwise import StepTable, UpsertTable
 
 _BY_PRODUCER = ("producer_id", "start_ms", "first_pos")
+_ANSWER_FIELDS = (*RECORD_FIELDS, "body_producer_id")
 
 
 def write_sessions(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
@@ -29,11 +32,13 @@ def write_sessions(messages: DataFrame, output: Output, timing: Timing = JOIN_TI
 
 
 def write_changelog(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
-    """Write ``changes``, the change log that leads to the session table."""
+    """Write ``changes``, the append-only log of puts and deletes that leads to the session table."""
     return output.write("changes", changelog(number_records(data_records(messages), timing.gap_ms)))
 
 
-def write_retained(messages: DataFrame, output: Output, name: str, timing: Timing = JOIN_TIMING) -> DataFrame:
+def write_retained(
+    messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING, name: str = "retained_sessions"
+) -> DataFrame:
     """Write the store as it stands at the end of the log as table ``name``, and make it a view of that name."""
     records = data_records(messages)
     held = asking.retained(sessions(records, timing.gap_ms), latest_time(messages), timing)
@@ -54,41 +59,68 @@ def write_current_batches(stored_sessions: DataFrame, output: Output) -> DataFra
     return output.write("current_batches", asking.latest(as_parts(stored_sessions)), sorted_by=PRODUCER)
 
 
+def list_retained(messages: DataFrame, lookups: DataFrame, timing: Timing = JOIN_TIMING) -> DataFrame:
+    """For each lookup, the summaries of the sessions that the store held for its producer, with their ``recency``."""
+    records = data_records(messages).select(*PRODUCER, "ts_ms", "seq")
+    numbered, size = stage_and_count(number_records(records, timing.gap_ms))
+    finished = asking.final_snapshots(numbered)
+    found = asking.sessions_as_of(lookups, numbered, finished, timing.retention_ms, size + lookups.count())
+    return asking.with_recency(found)
+
+
+def answer_from_messages(
+    messages: DataFrame,
+    lookups: DataFrame,
+    output: Output,
+    timing: Timing = JOIN_TIMING,
+    order: Sequence[str] = ("ts_ms", "seq"),
+) -> DataFrame:
+    """Write ``sessions``, and from it ``answers``: each lookup's newest retained session, or an empty batch."""
+    records = data_records(messages)
+    size = records.count()
+    numbered = number_records(records, timing.gap_ms, order=order, size=size)
+    parts = with_records(asking.final_snapshots(numbered), numbered, fields=_ANSWER_FIELDS)
+    table = output.write("sessions", parts, sorted_by=_BY_PRODUCER)
+
+    stored = flatten_records(table).select(*PRODUCER, *SESSION_ID, "pos", *_ANSWER_FIELDS)
+    answers = asking.answers(lookups, stored, timing.retention_ms, _ANSWER_FIELDS, size + lookups.count())
+    return output.write("answers", answers)
+
+
 def answer_lookups(
     entries: DataFrame, lookups: DataFrame, wire: WireFormat, output: Output, timing: Timing = JOIN_TIMING
 ) -> DataFrame:
-    """From one topic's raw entries, write ``answers``: each lookup's newest retained session, or an empty batch.
+    """Like :func:`answer_from_messages`, from one topic's raw entries and clocked by their arrival.
 
-    The decoded ``messages``, the ``quarantine`` and the ``sessions`` are written on the way. A key's
-    records count together, whichever partition they came through.
+    The decoded ``messages`` and the ``quarantine`` are written on the way. A key's records count
+    together, whichever partition they came through.
     """
-    records = data_records(by_arrival_time(ingest(entries, wire, output)))
-    numbered = number_records(records, timing.gap_ms, order=("ts_ms", "log_partition", "seq"))
-    fields = (*RECORD_FIELDS, "body_producer_id")
-    table = output.write(
-        "sessions", with_records(asking.final_snapshots(numbered), numbered, fields=fields), sorted_by=_BY_PRODUCER
-    )
-    stored = flatten_records(table).select(*PRODUCER, "start_ms", "first_seq", "pos", *fields)
-    found = asking.latest_as_of(lookups, stored, timing.retention_ms, size=records.count() + lookups.count())
-    answers = with_records(found, stored, fields=fields).select("lookup_id", *SUMMARY, "first_pos", "records")
-    return output.write("answers", asking.or_empty(lookups, answers, ["lookup_id"]))
+    messages = by_arrival_time(ingest(entries, wire, output))
+    return answer_from_messages(messages, lookups, output, timing, order=("ts_ms", "log_partition", "seq"))
 
 
 class MergedSessions:
-    """A session table that numbered loads of new records extend, each of them at most once."""
+    """A session table that numbered loads of new records extend, each of them at most once.
+
+    Attributes:
+        table: The sessions with their records, as parts.
+        reports: For each load, the sessions that it made or changed.
+    """
 
     def __init__(self, folder: Folder, timing: Timing = JOIN_TIMING) -> None:
         self.timing = timing
-        self.table = UpsertTable(folder / "sessions", [*STORE_KEY, "first_pos"])
+        self.table = UpsertTable(folder / "sessions", PART_KEY)
         self.reports = StepTable(folder / "reports")
 
     def start_from(self, stored_sessions: DataFrame) -> None:
-        """Begin with a copy of ``stored_sessions``, less those that end before they start."""
+        """Begin with a copy of ``stored_sessions``, less those that end before they start, unless begun already."""
         self.table.apply(0, as_parts(stored_sessions.where("start_ms <= end_ms")))
 
     def merge(self, load: int, messages: DataFrame) -> None:
-        """Apply load number ``load``, counting from 1, unless the table has it."""
+        """Apply load number ``load``, unless the table has it. Numbers must ascend from 1."""
         if self.table.has(load):
+            if not self.reports.has(load):
+                raise ValueError(f"load {load} was never applied, and the table has moved past that number")
             return
         with staging_scope():
             merged = merge_load(self.table.read(), data_records(messages), self.timing.gap_ms)
@@ -105,4 +137,4 @@ class MergedSessions:
 def _chosen_with_records(chosen: DataFrame, records: DataFrame, timing: Timing) -> DataFrame:
     """Number and nest only the records of a few sessions."""
     chosen = stage(chosen)
-    return with_records(chosen, number_records(records_of(records, chosen, timing.gap_ms), timing.gap_ms))
+    return with_records(chosen, number_chosen(records, chosen, timing.gap_ms))

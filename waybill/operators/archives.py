@@ -11,7 +11,10 @@ STORE_KEY = ("producer_id", "start_ms", "end_ms")
 
 
 def archive_sessions(stored_sessions: DataFrame, wire: WireFormat) -> DataFrame:
-    """One ``stored_value`` per stored session, holding its records in order and its manifest."""
+    """One ``stored_value`` per stored session, holding its records in order and its manifest.
+
+    The result has the columns of an archive, and its ``archive_id`` is unique within it.
+    """
     return (
         stored_sessions.selectExpr(
             *STORE_KEY,
@@ -23,6 +26,8 @@ def archive_sessions(stored_sessions: DataFrame, wire: WireFormat) -> DataFrame:
         .selectExpr(
             *STORE_KEY,
             "bigint(size(records)) AS record_count",
+            "monotonically_increasing_id() AS archive_id",
+            "current_timestamp() AS archived_at",
             f"'{wire.name}' AS wire_format",
             "'batch' AS shape",
             "stored_value",

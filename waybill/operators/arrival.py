@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import SUMMARY, cell_of, merge_pieces, summary_of_records
+from waybill.operators.sessions import SUMMARY, cell_of, merge_pieces, summary_of_pieces, summary_of_records
 from waybill.plans.folds import fold_groups
-from waybill.plans.ordered import BLOCK, OrderedGroups
+from waybill.plans.ordered import BLOCK, IS_CUT, UNCUT, OrderedGroups
 
 SUMMARY_SCHEMA = ", ".join(f"{name} BIGINT" for name in SUMMARY)
 
@@ -56,6 +56,7 @@ class SessionSet:
         return merged, replaced
 
     def ending_after(self, time_ms: int) -> list[tuple]:
+        """The sessions whose last record is newer than ``time_ms``."""
         return self.sessions[bisect_right(self._ends, time_ms) :]
 
     def remove(self, session: tuple) -> None:
@@ -87,6 +88,12 @@ def after_stored(events: DataFrame, stored: DataFrame | None, keys: Sequence[str
     return events.unionByName(leading, allowMissingColumns=True)
 
 
+def sessions_per_block(events: DataFrame, block_keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """The sessions that the events of each block of a busy key would form on their own."""
+    celled = events.where(IS_CUT).groupBy(*block_keys, cell_of("start_ms", gap_ms)).agg(*summary_of_pieces())
+    return merge_pieces(celled, gap_ms, block_keys)
+
+
 def with_starting_sessions(
     events: DataFrame, added: DataFrame, stored: DataFrame | None, groups: OrderedGroups, gap_ms: int
 ) -> DataFrame:
@@ -101,7 +108,7 @@ def with_starting_sessions(
 
     def per_block(pieces: DataFrame, asks: bool) -> DataFrame:
         turn = f"2L * {BLOCK} + {int(not asks)} AS turn"
-        merged = merge_pieces(pieces, gap_ms, groups.block_keys)
+        merged = sessions_per_block(pieces, groups.block_keys, gap_ms)
         return merged.selectExpr(*PRODUCER, *SUMMARY, turn, f"{asks} AS decides")
 
     def touched(timeline: Iterator[tuple]) -> Iterator[tuple]:
@@ -112,7 +119,11 @@ def with_starting_sessions(
             else:
                 held.add(piece)
 
-    timeline = after_stored(per_block(events, True).unionByName(per_block(added, False)), stored, PRODUCER)
+    timeline = per_block(events, True).unionByName(per_block(added, False))
+    if stored is not None:
+        of_busy_keys = stored.join(F.broadcast(groups.cut_keys), list(PRODUCER), "left_semi")
+        timeline = after_stored(timeline, of_busy_keys, PRODUCER)
+        events = after_stored(events, stored.withColumn(BLOCK, F.lit(UNCUT)), groups.block_keys)
     starting = fold_groups(
         timeline, PRODUCER, ["turn"], ["turn", "decides", *SUMMARY], touched, f"{BLOCK} INT, {SUMMARY_SCHEMA}"
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SESSION_ID
 from waybill.plans.ranges import explode_range
+from waybill.plans.skew import busy_keys, join_salted
+from waybill.plans.staging import stage_and_measure
 
 PART_RECORDS_SETTING = "spark.waybill.partRecords"
 PART_BYTES_SETTING = "spark.waybill.partBytes"
@@ -22,11 +24,7 @@ DEFAULT_PART_RECORDS = 8_192
 DEFAULT_PART_BYTES = 8 << 20
 
 RECORD_FIELDS = ("ts_ms", "seq", "payload")
-
-
-def nest_records(numbered: DataFrame, batch: Sequence[str], fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Gather records that have a ``pos`` into the parts of the batches that ``batch`` identifies."""
-    return _nest_pages(_with_page(numbered), batch, fields).drop("_page")
+TOTAL_RECORDS = "coalesce(sum(record_count), 0)"
 
 
 def with_records(
@@ -34,24 +32,42 @@ def with_records(
     numbered: DataFrame,
     keys: Sequence[str] = PRODUCER,
     fields: Sequence[str] = RECORD_FIELDS,
-    selective: bool = False,
+    session_id: Sequence[str] = SESSION_ID,
 ) -> DataFrame:
     """Give each batch the first ``record_count`` records of its session, as parts.
 
-    The join runs per page of a session, and a page is assembled once however many batches use it.
-    With ``selective`` the pages that no batch uses are dropped first, which reads ``batches`` twice.
+    The join runs per *page*, a fixed range of a session's positions, so a huge session is spread
+    over many tasks. If many batches can come from one session, use :func:`with_shared_records`.
     """
-    session = [*keys, *SESSION_ID]
-    pages = explode_range(batches, "_page", "0", f"(record_count - 1) div {_part_records(batches)}")
-    wanted = F.expr("slice(records, 1, int(least(size(records), record_count - first_pos + 1)))")
-    page = [*session, "_page"]
-    paged = _with_page(numbered).join(pages.select(*page), page, "left_semi") if selective else _with_page(numbered)
-    return (
-        pages.join(_nest_pages(paged, session, fields), page)
-        .where("first_pos <= record_count")
-        .withColumn("records", wanted)
-        .drop("_page")
-    )
+    page = [*keys, *session_id, "_page"]
+    return _cut_to_size(_pages_of(batches).join(_nest_pages(_with_page(numbered), page, fields), page))
+
+
+def with_shared_records(
+    batches: DataFrame,
+    numbered: DataFrame,
+    keys: Sequence[str] = PRODUCER,
+    fields: Sequence[str] = RECORD_FIELDS,
+    size: int | None = None,
+) -> DataFrame:
+    """Like :func:`with_records`, for deliveries and answers, any number of which may copy one session.
+
+    Only the pages in use are assembled, each of them once, and the copying of a page in heavy
+    demand is shared among tasks. A caller that has used :func:`stage_batches` passes on its ``size``.
+    """
+    if size is None:
+        batches, size = stage_batches(batches)
+    page, pages, full = [*keys, *SESSION_ID, "_page"], _pages_of(batches), _part_records(batches)
+    in_demand = busy_keys(pages, page, size, weight=f"least(record_count - _page * {full}, {full})")
+    used = pages.select(*page) if in_demand is None else pages.select(*page).distinct()
+    nested = _nest_pages(_with_page(numbered).join(used, page, "left_semi"), page, fields)
+    return _cut_to_size(join_salted(pages, nested, page, in_demand, salt=", ".join(batches.columns)))
+
+
+def stage_batches(batches: DataFrame) -> tuple[DataFrame, int]:
+    """Stage batches that have no records yet, and tell how many records they will hold in all."""
+    staged, measured = stage_and_measure(batches, size=F.expr(TOTAL_RECORDS))
+    return staged, measured["size"]
 
 
 def flatten_records(parts: DataFrame) -> DataFrame:
@@ -79,17 +95,27 @@ def _with_page(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("_page", F.expr(f"(pos - 1) div {_part_records(numbered)}"))
 
 
-def _nest_pages(paged: DataFrame, batch: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """A page is a fixed range of positions; one with bulky payloads is cut again by size."""
+def _pages_of(batches: DataFrame) -> DataFrame:
+    return explode_range(batches, "_page", "0", f"(record_count - 1) div {_part_records(batches)}")
+
+
+def _nest_pages(paged: DataFrame, page: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """A part per page, or several if the page's payloads are bulky."""
     part_bytes = int(paged.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-    in_page = Window.partitionBy(*batch, "_page").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    in_page = Window.partitionBy(*page).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     record = f"struct({', '.join(fields)}) AS record"
     return (
         paged.withColumn("_bytes", F.expr("sum(coalesce(octet_length(string(payload)), 0))").over(in_page))
-        .groupBy(*batch, "_page", F.expr(f"_bytes div {part_bytes}").alias("_cut"))
+        .groupBy(*page, F.expr(f"_bytes div {part_bytes}").alias("_cut"))
         .agg(
             F.min("pos").alias("first_pos"),
             F.expr(f"sort_array(collect_list(struct(pos, {record}))).record AS records"),
         )
         .drop("_cut")
     )
+
+
+def _cut_to_size(parts: DataFrame) -> DataFrame:
+    """Drop the records that lie beyond a batch's ``record_count``."""
+    wanted = F.expr("slice(records, 1, int(least(size(records), record_count - first_pos + 1)))")
+    return parts.where("first_pos <= record_count").withColumn("records", wanted).drop("_page")

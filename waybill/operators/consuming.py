@@ -6,19 +6,22 @@ the next batch starts a new session even without a pause. Manifests are not kept
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators import routing
 from waybill.operators.arrival import COUNT, SUMMARY_SCHEMA, SessionSet, after_stored, runs_between
+from waybill.operators.islands import CLOSING_BLOCK, ISLAND, split_into_islands, starting_sessions
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import SESSION_ID, SUMMARY, cell_of, label_pieces
+from waybill.operators.sessions import SESSION_ID, SUMMARY, cell_of, cells_covered
 from waybill.plans.folds import fold_groups
-from waybill.plans.ordered import BLOCK, ordered, running_max, running_min, running_sum
-from waybill.plans.ranges import explode_range
-from waybill.plans.staging import stage
+from waybill.plans.ordered import BLOCK, UNCUT, OrderedGroups, ordered, running_max, running_min, running_sum
+from waybill.plans.skew import busy_keys
+from waybill.plans.staging import stage, stage_and_count, stage_and_measure
 from waybill.settings import Timing
 
 COMPLETE, INCOMPLETE, NO_DATA, STORED = "complete", "incomplete", "no_data", "stored"
@@ -31,6 +34,8 @@ _OUTCOME_SCHEMA = (
 _NO_MANIFEST = (None,) * 5
 _NEVER = 2**63 - 1
 
+_log = logging.getLogger(__name__)
+
 
 def consume(
     messages: DataFrame,
@@ -48,148 +53,145 @@ def consume(
     ``incomplete`` with the manifest that checked it, or ``stored`` for what remains at the end.
     Without ``delete`` manifests only look, and every session remains.
     """
-    declared = routing.keyed(messages).fillna({"total_records": 0, "created_ms": 0})
-    groups = ordered(declared, keys, order, size)
-    events = after_stored(runs_between(groups, "kind = 'manifest'", timing.gap_ms, _DECLARED), stored, keys)
-    lanes = list(keys)
-    if groups.has_cuts:
-        events, lanes = _split_busy_keys(stage(events), keys, timing), [*keys, "_island"]
+    return _outcomes(_in_order(messages, keys, order, size), stored, _Rule(timing, tuple(report), delete))
 
-    def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
-        held = SessionSet(timing.gap_ms)
-        for is_manifest, start_ms, end_ms, first_seq, last_seq, count, body_id, total, created_ms in arrivals:
-            if not is_manifest:
-                held.add((start_ms, end_ms, first_seq, last_seq, count))
-                continue
-            for session in held.ending_after(start_ms - timing.retention_ms):
-                status = COMPLETE if session[COUNT] == total else INCOMPLETE
-                if delete and status == COMPLETE:
-                    held.remove(session)
-                if status in report:
-                    yield (status, *session, start_ms, first_seq, body_id, total, created_ms)
-        if STORED in report:
-            yield from ((STORED, *session, *_NO_MANIFEST) for session in held.sessions)
 
-    inputs = ["decides", *SUMMARY, *_DECLARED]
-    return fold_groups(events, lanes, ["turn"], inputs, rule, _OUTCOME_SCHEMA).drop("_island")
+def consume_and_number(
+    messages: DataFrame, timing: Timing, status: str = COMPLETE, keys: Sequence[str] = PRODUCER
+) -> tuple[DataFrame, DataFrame]:
+    """Apply the rule in ``seq`` order, and return the sessions of one ``status`` and their numbered records.
 
-
-def unanswered(manifests: DataFrame, outcomes: DataFrame, keys: Sequence[str] = PRODUCER) -> DataFrame:
-    """The manifests that found no session to check."""
-    return manifests.join(outcomes.select(*keys, "manifest_seq"), [*keys, "manifest_seq"], "left_anti")
+    ``status`` is ``complete`` for the deliveries, or ``stored`` for what is never delivered.
+    """
+    size = routing.keyed(messages).count()
+    groups = _in_order(messages, keys, ["seq"], size)
+    outcomes, measured = stage_and_measure(
+        _outcomes(groups, None, _Rule(timing, (COMPLETE, status))),
+        largest=F.expr(f"coalesce(max(if(status = '{status}', record_count, NULL)), 0)"),
+    )
+    placed = (
+        _with_taker(routing.data_records(messages), ["seq"], outcomes, timing.gap_ms, groups, size)
+        .where(f"_taker.seq {'=' if status == STORED else '<'} {_NEVER}")
+        .selectExpr("* EXCEPT (_taker)", "_taker.start_ms", "_taker.first_seq")
+    )
+    per_session = ordered(placed, [*keys, *SESSION_ID], ("ts_ms", "seq"), size, largest=measured["largest"])
+    return outcomes.where(F.col("status") == status).drop("status"), per_session.forward(pos=running_sum("1")).rows
 
 
 def check_report(manifests: DataFrame, outcomes: DataFrame, keys: Sequence[str] = PRODUCER) -> DataFrame:
     """Every check with its ``session_no``, oldest first, and a ``no_data`` row per unanswered manifest."""
     manifest = [*keys, "manifest_seq"]
-    checks = outcomes.where(F.col("status") != STORED).select(*manifest, "status", *SUMMARY)
-    oldest_first = Window.partitionBy(*manifest).orderBy("start_ms")
-    return (
-        manifests.join(checks, manifest, "left")
-        .withColumn("session_no", F.count("start_ms").over(oldest_first).cast("int"))
-        .fillna({"status": NO_DATA, "record_count": 0})
+    checks = outcomes.where(F.col("status") != STORED)
+    numbered = checks.withColumn("session_no", F.row_number().over(Window.partitionBy(*manifest).orderBy("start_ms")))
+    unanswered = manifests.join(checks, manifest, "left_anti").selectExpr(
+        "*", f"'{NO_DATA}' AS status", "0L AS record_count", "0 AS session_no"
     )
+    return numbered.unionByName(unanswered, allowMissingColumns=True)
 
 
-def explain_unanswered(messages: DataFrame, outcomes: DataFrame, gap_ms: int) -> DataFrame:
-    """The unanswered manifests with a ``reason``, judged by the last record sent before each.
+def unanswered_manifests(messages: DataFrame, timing: Timing) -> DataFrame:
+    """The manifests that find no session, with a ``reason`` judged by the last record sent before each.
 
     It is ``nothing_sent`` without such a record, ``already_delivered`` if an earlier manifest took
     that record, and otherwise ``expired``.
     """
-    last_record = running_max("if(kind = 'data', struct(seq, ts_ms), NULL)")
-    in_order = ordered(routing.keyed(messages), PRODUCER, ["seq"]).forward(_last=last_record).rows
-    waiting = unanswered(routing.manifests(in_order, [*PRODUCER, "_last.seq", "_last.ts_ms"]), outcomes)
-    traced = _with_taker(stage(waiting), outcomes.where(F.col("status") == COMPLETE), gap_ms, PRODUCER)
+    groups, manifest = _in_order(messages, PRODUCER, ["seq"]), [*PRODUCER, "manifest_seq"]
+    checks = stage(_outcomes(groups, None, _Rule(timing, (COMPLETE, INCOMPLETE))))
+    preceded = groups.forward(_last=running_max("if(kind = 'data', struct(seq, ts_ms), NULL)")).rows
+    last_record = ("_last.seq", "coalesce(_last.ts_ms, 0) AS ts_ms")
+    waiting, size = stage_and_count(
+        routing.manifests(preceded, [*PRODUCER, *last_record]).join(checks, manifest, "left_anti")
+    )
+    delivered = checks.where(F.col("status") == COMPLETE)
+    traced = _with_taker(waiting, ["seq", "manifest_seq"], delivered, timing.gap_ms, groups, size)
     reason = """CASE WHEN seq IS NULL THEN 'nothing_sent' WHEN _taker.seq < manifest_seq THEN 'already_delivered'
         ELSE 'expired' END AS reason"""
     return traced.selectExpr("* EXCEPT (seq, ts_ms, _taker)", reason)
 
 
-def number_consumed(
-    records: DataFrame, outcomes: DataFrame, gap_ms: int, keys: Sequence[str] = PRODUCER, undelivered_only: bool = False
-) -> DataFrame:
-    """Add each record's session and ``pos`` under the rule applied in ``seq`` order.
-
-    ``outcomes`` must have all ``complete`` rows. Records that were never delivered are kept only if
-    it has the ``stored`` rows too.
-    """
-    size = records.count()
-    placed = (
-        _with_taker(records, outcomes.where(F.col("status") != INCOMPLETE), gap_ms, keys, size)
-        .where(f"_taker.seq = {_NEVER}" if undelivered_only else "_taker IS NOT NULL")
-        .selectExpr("* EXCEPT (_taker)", "_taker.start_ms", "_taker.first_seq")
-    )
-    return ordered(placed, [*keys, *SESSION_ID], ("ts_ms", "seq"), size).forward(pos=running_sum("1")).rows
+@dataclass(frozen=True)
+class _Rule:
+    timing: Timing
+    report: tuple[str, ...]
+    delete: bool = True
+
+    def fold(self, events: DataFrame, lane: Sequence[str]) -> DataFrame:
+        """Take the events that agree in the columns ``lane`` one after another."""
+        timing, report, delete = self.timing, self.report, self.delete
+
+        def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
+            held = SessionSet(timing.gap_ms)
+            for is_manifest, start_ms, end_ms, first_seq, last_seq, count, body_id, total, created_ms in arrivals:
+                if not is_manifest:
+                    held.add((start_ms, end_ms, first_seq, last_seq, count))
+                    continue
+                for session in held.ending_after(start_ms - timing.retention_ms):
+                    status = COMPLETE if session[COUNT] == total else INCOMPLETE
+                    if delete and status == COMPLETE:
+                        held.remove(session)
+                    if status in report:
+                        yield (status, *session, start_ms, first_seq, body_id, total, created_ms)
+            if STORED in report:
+                yield from ((STORED, *session, *_NO_MANIFEST) for session in held.sessions)
+
+        return fold_groups(events, lane, ["turn"], ["decides", *SUMMARY, *_DECLARED], rule, _OUTCOME_SCHEMA)
+
+
+def _in_order(messages: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> OrderedGroups:
+    return ordered(routing.keyed(messages).fillna({"total_records": 0, "created_ms": 0}), keys, order, size)
+
+
+def _outcomes(groups: OrderedGroups, stored: DataFrame | None, rule: _Rule) -> DataFrame:
+    """Fold each key's events in one task, unless it is still busy once its records have shrunk to runs."""
+    keys = list(groups.keys)
+    runs = runs_between(groups, "kind = 'manifest'", rule.timing.gap_ms, _DECLARED)
+    events = after_stored(runs.drop(BLOCK), stored, keys)
+    if not groups.has_cuts:
+        return rule.fold(events, keys)
+    events, size = stage_and_count(events)
+    busy = busy_keys(events, keys, size)
+    if busy is None:
+        return rule.fold(events, keys)
+    of_busy, of_others = (events.join(F.broadcast(busy), keys, how) for how in ("left_semi", "left_anti"))
+    return rule.fold(of_others, keys).unionByName(_fold_busy_keys(of_busy, keys, rule, size))
+
+
+def _fold_busy_keys(events: DataFrame, keys: Sequence[str], rule: _Rule, size: int) -> DataFrame:
+    island = [*keys, ISLAND]
+    placed, placed_size = stage_and_count(split_into_islands(events, keys, rule.timing, size))
+    blocks = ordered(placed, island, ["turn"], placed_size, sample_from=placed.where("decides"))
+    if not blocks.has_cuts:
+        return rule.fold(placed, island).drop(ISLAND)
+
+    def sessions_left(some: DataFrame) -> DataFrame:
+        return replace(rule, report=(STORED,)).fold(some, blocks.block_keys).select(*blocks.block_keys, *SUMMARY)
+
+    starts = starting_sessions(blocks, sessions_left, rule.timing)
+    if starts is None:
+        _log.warning("The blocks of a producer that never pauses did not settle, so each island is folded whole.")
+        return rule.fold(placed, island).drop(ISLAND)
+    outcomes = rule.fold(after_stored(blocks.blocked, starts, blocks.block_keys), blocks.block_keys)
+    return outcomes.where(f"status != '{STORED}' OR {BLOCK} IN ({UNCUT}, {CLOSING_BLOCK})").drop(ISLAND, BLOCK)
 
 
 def _with_taker(
-    records: DataFrame, taken: DataFrame, gap_ms: int, keys: Sequence[str], size: int | None = None
+    records: DataFrame, order: Sequence[str], taken: DataFrame, gap_ms: int, groups: OrderedGroups, size: int
 ) -> DataFrame:
     """Add ``_taker``: the session in which each record left the store, and the ``seq`` at which it did.
 
     All stored records of a cell are in one session, so a record leaves with the first session that
     covers its cell and is taken after it arrived.
     """
-    covered = explode_range(taken, "cell", f"floor(start_ms / {gap_ms})", f"floor(end_ms / {gap_ms})")
-    takings = covered.withColumn("seq", F.expr(f"coalesce(manifest_seq, {_NEVER})")).selectExpr(
-        *keys, "cell", "seq", "struct(seq, start_ms, first_seq) AS _taking"
+    keys = groups.keys
+    takings = (
+        cells_covered(taken, gap_ms)
+        .withColumn("seq", F.expr(f"coalesce(manifest_seq, {_NEVER})"))
+        .selectExpr(*keys, "cell", "seq", "struct(seq, start_ms, first_seq) AS _taking")
     )
     timeline = records.select("*", cell_of("ts_ms", gap_ms)).unionByName(takings, allowMissingColumns=True)
-    return (
-        ordered(timeline, [*keys, "cell"], ["seq"], size)
-        .backward(_taker=running_min("_taking"))
-        .rows.where("_taking IS NULL")
-        .drop("cell", "_taking")
-    )
-
-
-def _split_busy_keys(events: DataFrame, keys: Sequence[str], timing: Timing) -> DataFrame:
-    """Spread the events of each busy key over its ``_island``s; other keys keep a single one.
-
-    An island is a session as it would be if nothing were ever deleted. Records of different islands
-    never meet, and a manifest treats every session on its own, so islands are folded independently,
-    each with the manifests that can see it.
-    """
-    busy = events.where(f"{BLOCK} > 0").select(*keys).distinct()
-    ordinary = events.join(busy, list(keys), "left_anti").withColumn("_island", F.lit(0).cast("bigint"))
-    celled = events.join(busy, list(keys), "left_semi").select("*", cell_of("start_ms", timing.gap_ms))
-    runs, manifests, cell = celled.where("NOT decides"), celled.where("decides"), [*keys, "cell"]
-
-    bounds = runs.groupBy(*cell).agg(
-        F.expr("min(start_ms) AS start_ms"), F.expr("max(end_ms) AS end_ms"), F.expr("min(turn) AS turn")
-    )
-    labelled = stage(label_pieces(bounds, timing.gap_ms, keys, "_island"))
-    islands = labelled.groupBy(*keys, "_island").agg(F.expr("max(end_ms) AS _ends"), F.expr("min(turn) AS _begins"))
-    placed_runs = runs.join(labelled.select(*cell, "_island"), cell)
-    placed_manifests = (
-        manifests.join(_islands_in_sight(manifests, islands, keys, timing.retention_ms), cell)
-        .where(f"_begins < turn AND start_ms - _ends < {timing.retention_ms}")
-        .drop("_begins", "_ends")
-    )
-    return placed_runs.unionByName(placed_manifests).drop("cell").unionByName(ordinary)
-
-
-def _islands_in_sight(manifests: DataFrame, islands: DataFrame, keys: Sequence[str], retention_ms: int) -> DataFrame:
-    """For each cell of manifests, the islands that had begun by its last one and not expired by its first.
-
-    Islands are numbered in time order, which makes the candidates one range of numbers per cell.
-    """
-    cells = manifests.groupBy(*keys, "cell").agg(
-        F.expr(f"min(start_ms) - {retention_ms} AS _ends"), F.expr("max(turn) AS _begins")
-    )
-    per_key = Window.partitionBy(*keys)
-    numbered = (
-        islands.unionByName(cells, allowMissingColumns=True)
-        .withColumn("_number", F.count("_island").over(per_key.orderBy("_ends")))
-        .withColumn("_newest", F.expr("max(if(cell IS NULL, _number, NULL))").over(per_key.orderBy("_begins")))
-    )
-    reach = numbered.where("cell IS NOT NULL").selectExpr(
-        *keys, "cell", "_begins AS _last_turn", "_number AS _expired", "_newest"
-    )
-    return (
-        explode_range(reach, "_number", "_expired + 1", "_newest")
-        .join(numbered.where("cell IS NULL").drop("cell", "_newest"), [*keys, "_number"])
-        .where("_begins < _last_turn")
-        .select(*keys, "cell", "_island", "_begins", "_ends")
-    )
+    if groups.has_cuts:
+        per_cell = ordered(timeline, [*keys, "cell"], order, size)
+    else:
+        # No key is busy, so no cell is, and one shuffle by key also serves the steps that follow.
+        per_cell = ordered(timeline.repartition(*keys), [*keys, "cell"], order, size, largest=0)
+    return per_cell.backward(_taker=running_min("_taking")).rows.where("_taking IS NULL").drop("cell", "_taking")

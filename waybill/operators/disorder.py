@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ from waybill.operators.arrival import (
     FIRST_SEQ,
     START,
     SessionSet,
+    after_stored,
     runs_between,
     with_starting_sessions,
 )
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SUMMARY
 from waybill.plans.folds import fold_groups
-from waybill.plans.ordered import BLOCK, ordered, running_max
+from waybill.plans.ordered import BLOCK, IS_CUT, ordered, running_max
 from waybill.plans.staging import stage, stage_and_measure
 from waybill.settings import Timing
 
@@ -29,68 +30,62 @@ def with_stream_time(records: DataFrame, earlier: DataFrame | None = None, size:
 
     ``earlier`` holds each ``log_partition``'s stream time before these records.
     """
-    # Should records share an offset, the newest is passed first, so that all of them see it.
-    in_order = ordered(records.withColumn("_age", -F.col("ts_ms")), ["log_partition"], ["seq", "_age"], size)
-    timed = in_order.forward(stream_time_ms=running_max("ts_ms")).rows.drop("_age")
-    if earlier is None:
-        return timed
-    before = earlier.selectExpr("log_partition", "stream_time_ms AS _earlier")
-    return (
-        timed.join(before, "log_partition", "left")
-        .withColumn("stream_time_ms", F.greatest("stream_time_ms", "_earlier"))
-        .drop("_earlier")
-    )
-
-
-def too_late(timed: DataFrame, timing: Timing, stored: DataFrame | None = None, size: int | None = None) -> DataFrame:
+    timeline = records
+    if earlier is not None:
+        stand_ins = earlier.selectExpr("log_partition", "stream_time_ms AS ts_ms")
+        timeline = records.unionByName(stand_ins, allowMissingColumns=True)
+    # A stand-in has no offset and so comes first. Should records share an offset, the newest is
+    # passed first, so that all of them see it.
+    in_order = ordered(timeline.withColumn("_age", -F.col("ts_ms")), ["log_partition"], ["seq", "_age"], size)
+    return in_order.forward(stream_time_ms=running_max("ts_ms")).rows.where("seq IS NOT NULL").drop("_age")
+
+
+def too_late(
+    timed: DataFrame,
+    timing: Timing,
+    stored: DataFrame | None = None,
+    size: int | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """The records to drop, as ``producer_id``, ``seq``, ``stream_time_ms`` and ``merged_end_ms``.
 
     A record is dropped if the session it would form with the records kept before it, ``stored``
     ones included, has closed by its stream time. Only a record that is itself that old needs a
-    decision.
+    decision. ``size`` and ``sample_from`` are as for :func:`waybill.plans.ordered.ordered`.
 
     A busy producer's blocks are folded side by side, at first as if no old record of an earlier
     block were kept. Keeping one can only save others, so the fold is repeated with the saved
     records until none is added, and that is the result of taking all records in order.
     """
-    groups = ordered(timed, PRODUCER, ["seq"], size)
+    groups = ordered(timed, PRODUCER, ["seq"], size, sample_from=sample_from)
     events = runs_between(groups, f"stream_time_ms - ts_ms > {timing.close_ms}", timing.gap_ms, ["stream_time_ms"])
-    if groups.has_cuts:
-        events = stage(events)
+    if not groups.has_cuts:
+        return _dropped(_judge_old_records(after_stored(events, stored, PRODUCER), PRODUCER, timing))
 
-    def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
-        held = SessionSet(timing.gap_ms)
-        for is_old, stream_time_ms, *piece in arrivals:
-            kept = True
-            if is_old:
-                merged_end_ms = max(part[END] for part in (piece, *held.touching(piece)))
-                kept = stream_time_ms - merged_end_ms <= timing.close_ms
-                yield piece[FIRST_SEQ], stream_time_ms, merged_end_ms, kept
-            if kept:
-                held.add(piece)
-
-    on_time = added = events.where("NOT decides")
+    events = stage(events)
+    ordinary = _judge_old_records(after_stored(events.where(f"NOT {IS_CUT}"), stored, PRODUCER), PRODUCER, timing)
+    busy = events.where(IS_CUT)
+    on_time = added = busy.where("NOT decides")
     saved = 0
     while True:
-        folded = fold_groups(
-            with_starting_sessions(events, added, stored, groups, timing.gap_ms),
-            groups.block_keys,
-            ["turn"],
-            ["decides", "stream_time_ms", *SUMMARY],
-            rule,
-            "first_seq BIGINT, stream_time_ms BIGINT, merged_end_ms BIGINT, kept BOOLEAN",
+        led = with_starting_sessions(busy, added, stored, groups, timing.gap_ms)
+        verdicts, measured = stage_and_measure(
+            _judge_old_records(led, groups.block_keys, timing), saved=F.count_if("kept")
         )
-        verdicts, measured = stage_and_measure(folded, saved=F.count_if("kept"))
-        if not groups.has_cuts or measured["saved"] == saved:
-            return verdicts.where("NOT kept").withColumnRenamed("first_seq", "seq").drop(BLOCK, "kept")
+        if measured["saved"] == saved:
+            return _dropped(ordinary.unionByName(verdicts.drop(BLOCK)))
         saved = measured["saved"]
-        added = on_time.unionByName(events.join(verdicts.where("kept"), [*PRODUCER, "first_seq"], "left_semi"))
+        added = on_time.unionByName(busy.join(verdicts.where("kept"), [*PRODUCER, "first_seq"], "left_semi"))
+
+
+def kept_records(records: DataFrame, late: DataFrame) -> DataFrame:
+    """The records that are not among ``late``, the result of :func:`too_late`."""
+    return records.join(late, [*PRODUCER, "seq"], "left_anti")
 
 
-def split_late(records: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The kept and the dropped records, given the result of :func:`too_late`."""
-    record = [*PRODUCER, "seq"]
-    return records.join(late, record, "left_anti"), records.drop("stream_time_ms").join(late, record)
+def dropped_records(records: DataFrame, late: DataFrame) -> DataFrame:
+    """The other records, each with the ``stream_time_ms`` and ``merged_end_ms`` by which it was too late."""
+    return records.join(late, [*PRODUCER, "seq"])
 
 
 def changes_on_arrival(
@@ -132,3 +127,25 @@ def changes_on_arrival(
         rule,
         "seq BIGINT, change_kind STRING, start_ms BIGINT, end_ms BIGINT, record_count BIGINT",
     ).drop(BLOCK)
+
+
+def _judge_old_records(events: DataFrame, lanes: Sequence[str], timing: Timing) -> DataFrame:
+    """For each old record, whether it is ``kept``, because it touches a session that is still open."""
+
+    def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
+        held = SessionSet(timing.gap_ms)
+        for is_old, stream_time_ms, *piece in arrivals:
+            kept = True
+            if is_old:
+                merged_end_ms = max(part[END] for part in (piece, *held.touching(piece)))
+                kept = stream_time_ms - merged_end_ms <= timing.close_ms
+                yield piece[FIRST_SEQ], stream_time_ms, merged_end_ms, kept
+            if kept:
+                held.add(piece)
+
+    verdict = "first_seq BIGINT, stream_time_ms BIGINT, merged_end_ms BIGINT, kept BOOLEAN"
+    return fold_groups(events, lanes, ["turn"], ["decides", "stream_time_ms", *SUMMARY], rule, verdict)
+
+
+def _dropped(verdicts: DataFrame) -> DataFrame:
+    return stage(verdicts.where("NOT kept").withColumnRenamed("first_seq", "seq").drop("kept"))

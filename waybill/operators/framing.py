@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from waybill.operators.routing import PRODUCER
 from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.ranges import explode_range
+from waybill.plans.skew import busy_keys, join_salted
+from waybill.plans.staging import stage_and_measure
 
 OUTBOX_BATCH = ("producer_id", "batch_id")
 _SEQUENCE = ["topic", *PRODUCER]
 
-# Places within a batch that follow every 32-bit line number.
+# A place within a batch that follows every 32-bit line number.
 _UNNUMBERED_LINE = 2**31
-_MANIFEST_LINE = 2**31 + 1
 
 
 def require_filled(rows: DataFrame, identity: str, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -28,10 +29,12 @@ def require_filled(rows: DataFrame, identity: str, required: Sequence[str]) -> t
 
 
 def validate_outbox(outbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outgoing records that name a producer and a batch, and the rest."""
     return require_filled(outbox, "record_id", OUTBOX_BATCH)
 
 
 def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that name a producer and a count, and the rest."""
     return require_filled(requests, "request_id", ("producer_id", "record_count"))
 
 
@@ -42,24 +45,32 @@ def batch_manifests(outbox: DataFrame) -> DataFrame:
     )
 
 
-def frame(outbox: DataFrame, size: int | None = None) -> DataFrame:
+def frame(outbox: DataFrame) -> DataFrame:
     """One keyed log: each producer's batches oldest first, each batch's data in order and then its manifest.
 
     ``seq`` numbers a producer's messages from 1 and ``ts`` is their batch's time. The payload may
-    be of any type. ``size`` is the approximate number of records, if it is known.
+    be of any type. Batches are placed by their sizes alone, so records are only sorted within a batch.
     """
-    manifests = batch_manifests(outbox).withColumn("ts", F.timestamp_millis("created_ms"))
-    data = outbox.join(manifests.select(*OUTBOX_BATCH, "ts"), list(OUTBOX_BATCH)).selectExpr(
-        *OUTBOX_BATCH, "ts", "'data' AS kind", f"coalesce(line_no, {_UNNUMBERED_LINE}) AS _line", "record_id", "payload"
+    manifests, found = stage_and_measure(
+        batch_manifests(outbox),
+        batches=F.count("*"),
+        records=F.expr("coalesce(sum(total_records), 0)"),
+        largest=F.expr("coalesce(max(total_records), 0)"),
     )
-    closing = manifests.selectExpr("*", "'manifest' AS kind", f"{_MANIFEST_LINE} AS _line")
-    messages = data.unionByName(closing, allowMissingColumns=True)
-    return (
-        ordered(messages, PRODUCER, ("ts", "batch_id", "_line", "record_id"), size)
-        .forward(seq=running_sum("1"))
-        .rows.selectExpr("* EXCEPT (_line)", "producer_id AS body_producer_id")
+    closing = (
+        ordered(manifests, PRODUCER, ("created_ms", "batch_id"), found["batches"])
+        .forward(seq=running_sum("total_records + 1L"))
+        .rows.selectExpr("*", "timestamp_millis(created_ms) AS ts", "'manifest' AS kind")
     )
 
+    lines = outbox.selectExpr(*OUTBOX_BATCH, f"coalesce(line_no, {_UNNUMBERED_LINE}) AS _line", "record_id", "payload")
+    in_batch = ordered(lines, OUTBOX_BATCH, ("_line", "record_id"), found["records"], largest=found["largest"])
+    huge = busy_keys(manifests, OUTBOX_BATCH, found["records"], "total_records") if in_batch.has_cuts else None
+    places = closing.selectExpr(*OUTBOX_BATCH, "ts", "seq - total_records - 1 AS _before")
+    placed = join_salted(in_batch.forward(_pos=running_sum("1")).rows, places, OUTBOX_BATCH, huge, salt="record_id")
+    data = placed.selectExpr(*OUTBOX_BATCH, "_before + _pos AS seq", "ts", "'data' AS kind", "record_id", "payload")
+    return data.unionByName(closing, allowMissingColumns=True).withColumn("body_producer_id", F.col("producer_id"))
+
 
 def number_requests(requests: DataFrame, already_sent: DataFrame | None = None) -> DataFrame:
     """Give each request the ``manifest_seq`` at which its messages end in its producer's sequence.

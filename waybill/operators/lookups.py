@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.batches import stage_batches, with_shared_records
 from waybill.operators.matching import snapshot_summaries
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SESSION_ID, SUMMARY
 from waybill.plans.ordered import ordered, running_max
 from waybill.plans.ranges import join_within
+from waybill.plans.skew import join_details
 from waybill.settings import Timing
 
 
@@ -83,12 +85,20 @@ def with_recency(found: DataFrame) -> DataFrame:
     return found.withColumn("recency", F.row_number().over(Window.partitionBy("lookup_id").orderBy(F.desc("end_ms"))))
 
 
-def or_empty(lookups: DataFrame, answers: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every lookup with the parts of its answer; one that has none gets an empty batch."""
-    defaults = {
-        "found": F.expr("first_pos IS NOT NULL"),
-        "record_count": F.expr("coalesce(record_count, 0)"),
-        "first_pos": F.expr("coalesce(first_pos, 1)"),
-        "records": F.expr("coalesce(records, array())"),
-    }
-    return lookups.join(answers, list(on), "left").withColumns(defaults)
+def answers(
+    lookups: DataFrame, numbered: DataFrame, retention_ms: int, fields: Sequence[str], size: int | None = None
+) -> DataFrame:
+    """Every lookup with the parts of its producer's newest retained session, or else with an empty batch."""
+    found, found_size = stage_batches(latest_as_of(lookups, numbered, retention_ms, size))
+    batches = with_shared_records(found, numbered, fields=fields, size=found_size)
+    empty = lookups.join(found, "lookup_id", "left_anti").selectExpr(
+        "*", "false AS found", "0L AS record_count", "1L AS first_pos", "array() AS records"
+    )
+    return batches.withColumn("found", F.lit(True)).unionByName(empty, allowMissingColumns=True)
+
+
+def point_lookups(lookups: DataFrame, current: DataFrame) -> DataFrame:
+    """Every lookup with its producer's row of ``current``; ``found`` is false and the size 0 where there is none."""
+    marked = current.select(*PRODUCER, F.lit(True).alias("found"), *current.drop(*PRODUCER).columns)
+    joined = join_details(lookups, marked, PRODUCER, salt="lookup_id", how="left")
+    return joined.fillna({"found": False, "record_count": 0})

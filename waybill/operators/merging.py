@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.archives import STORE_KEY
-from waybill.operators.batches import RECORD_FIELDS, flatten_records, headers, nest_records
+from waybill.operators.batches import RECORD_FIELDS, TOTAL_RECORDS, flatten_records, headers, with_records
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import cells
+from waybill.operators.sessions import cell_of, cells
 from waybill.plans.ordered import ordered, running_max, running_sum
-from waybill.plans.staging import stage
+from waybill.plans.skew import busy_keys, join_salted
+from waybill.plans.staging import stage, stage_and_measure
+
+PART_KEY = (*STORE_KEY, "first_pos")
 
 _MERGED = [*PRODUCER, "session_ms"]
+_CELL = [*PRODUCER, "cell"]
 
 
 @dataclass(frozen=True)
@@ -45,19 +49,24 @@ def merge_load(stored: DataFrame, records: DataFrame, gap_ms: int) -> Merge:
     The merge is worked out on summaries. Only the records of sessions that change are moved.
     """
     pieces = stage(_label_pieces(stored, records, gap_ms))
-    changed = stage(_changed_sessions(pieces))
+    changed, found = stage_and_measure(
+        _changed_sessions(pieces), size=F.expr(TOTAL_RECORDS), largest=F.expr("coalesce(max(record_count), 0)")
+    )
 
     old_pieces = pieces.where("cell IS NULL").join(changed, _MERGED, "left_semi").select(*STORE_KEY, "session_ms")
-    superseded = stored.join(old_pieces, list(STORE_KEY))
-    old = flatten_records(superseded).selectExpr(*_MERGED, *RECORD_FIELDS, "struct(start_ms, end_ms, pos) AS _origin")
-    new_pieces = pieces.where("cell IS NOT NULL").select(*_MERGED, "cell")
-    new = records.withColumn("cell", F.expr(f"floor(ts_ms / {gap_ms})")).join(new_pieces, [*PRODUCER, "cell"])
-    members = old.unionByName(new.select(*_MERGED, *RECORD_FIELDS), allowMissingColumns=True)
+    superseded = stored.select(*PART_KEY).join(old_pieces, list(STORE_KEY))
+    old = flatten_records(stored.join(superseded, list(PART_KEY))).selectExpr(
+        *_MERGED, *RECORD_FIELDS, "struct(start_ms, end_ms, pos) AS _origin"
+    )
+    new_pieces = pieces.where("cell IS NOT NULL")
+    crowded = busy_keys(new_pieces, _CELL, found["size"], weight="record_count")
+    celled = records.select("*", cell_of("ts_ms", gap_ms))
+    new = join_salted(celled, new_pieces.select(*_CELL, "session_ms"), _CELL, crowded, salt="seq")
 
-    size = changed.agg(F.sum("record_count")).first()[0] or 0
-    numbered = ordered(members, _MERGED, ("ts_ms", "seq", "_origin"), size).forward(pos=running_sum("1")).rows
-    upserts = nest_records(numbered, _MERGED).join(changed, _MERGED).select(*stored.columns)
-    return Merge(changed.drop("session_ms", "manifest"), upserts, superseded.select(*STORE_KEY, "first_pos"))
+    members = old.unionByName(new.select(*_MERGED, *RECORD_FIELDS), allowMissingColumns=True)
+    in_order = ordered(members, _MERGED, ("ts_ms", "seq", "_origin"), found["size"], largest=found["largest"])
+    upserts = with_records(changed, in_order.forward(pos=running_sum("1")).rows, session_id=["session_ms"])
+    return Merge(changed.drop("session_ms", "manifest"), upserts.select(*stored.columns), superseded.select(*PART_KEY))
 
 
 def _label_pieces(stored: DataFrame, records: DataFrame, gap_ms: int) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.operators.routing import PRODUCER
-from waybill.plans.ordered import ordered, running_max, running_min, running_sum
+from waybill.plans.ordered import BLOCK, OrderedGroups, ordered, running_min, running_sum
 from waybill.plans.ranges import explode_range
+from waybill.plans.skew import join_details
 
 # A summary describes a session or any piece of one: the time and seq of its first and last record
 # in (ts_ms, seq) order, and its size.
@@ -24,11 +25,19 @@ SUMMARY = ("start_ms", "end_ms", "first_seq", "last_seq", "record_count")
 # With its keys, a session's first record identifies it for as long as it grows forward in time.
 SESSION_ID = ("start_ms", "first_seq")
 
+_OPENS = "struct(start_ms, first_seq) AS _opens"
+
 
 def cell_of(time_ms: str, gap_ms: int) -> Column:
+    """The ``cell`` in which a time lies."""
     return F.expr(f"floor({time_ms} / {gap_ms})").alias("cell")
 
 
+def cells_covered(summaries: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per summary and ``cell`` from its start to its end."""
+    return explode_range(summaries, "cell", f"floor(start_ms / {gap_ms})", f"floor(end_ms / {gap_ms})")
+
+
 def summary_of_records() -> list[Column]:
     """Aggregates that turn records into a summary."""
     return _summary("ts_ms", "seq", "ts_ms", "seq", "count(*)")
@@ -113,20 +122,13 @@ def aggregate_sessions(
     bounds = [F.min("_ms").alias("start_ms"), F.max("_ms").alias("end_ms")]
     labels = label_pieces(timed.groupBy(*keys, "_cell").agg(*bounds), gap_ms, keys, "_session")
     return (
-        timed.join(labels.select(*keys, "_cell", "_session"), [*keys, "_cell"])
+        join_details(timed, labels.select(*keys, "_cell", "_session"), [*keys, "_cell"], salt="_ms")
         .groupBy(*keys, "_session")
         .agg(*bounds, F.count("*").alias("record_count"), *aggregates)
         .drop("_session")
     )
 
 
-def records_of(records: DataFrame, chosen: DataFrame, gap_ms: int, keys: Sequence[str] = PRODUCER) -> DataFrame:
-    """The records of the ``chosen`` sessions. Sessions never share a cell, so their cells select them."""
-    covered = explode_range(chosen, "cell", f"floor(start_ms / {gap_ms})", f"floor(end_ms / {gap_ms})")
-    cell = [*keys, "cell"]
-    return records.select("*", cell_of("ts_ms", gap_ms)).join(covered.select(*cell), cell, "left_semi").drop("cell")
-
-
 def number_records(
     records: DataFrame,
     gap_ms: int,
@@ -140,24 +142,36 @@ def number_records(
     A numbered record doubles as a *snapshot*: its session as it stood just after that record.
     ``previous_ms`` is the time of the key's record before it, in whatever session. ``earlier`` has
     summaries of sessions that end before these records; they are continued without their records.
+
+    The records are shuffled once. Whatever precedes them is represented by *stand-ins*, single rows
+    that weigh as much as a session: one per earlier session, and one for the session that is open
+    where a busy key's block begins.
     """
-    timeline = records.selectExpr("*", "1L AS _weight", "struct(ts_ms AS start_ms, seq AS first_seq) AS _opens")
-    begins = f"previous_ms IS NULL OR ts_ms - previous_ms > {gap_ms}"
-    if earlier is not None:
-        stand_ins = earlier.selectExpr(
-            *keys, "end_ms AS ts_ms", "last_seq AS seq", "record_count AS _weight", "struct(start_ms, first_seq) AS _opens"
-        )
-        timeline = timeline.unionByName(stand_ins.withColumn("_stands_in", F.lit(True)), allowMissingColumns=True)
-    scanned = (
-        ordered(timeline, keys, order, size)
-        .forward(_through=running_sum("_weight"), previous_ms=running_max("ts_ms", exclusive=True))
-        .forward(_session=running_max(f"if({begins}, struct(_through - _weight AS before, _opens AS id), NULL)"))
-        .rows
-    )
-    own = scanned if earlier is None else scanned.where("_stands_in IS NULL").drop("_stands_in")
-    return own.selectExpr(
-        "* EXCEPT (_weight, _opens, _through, _session)", "_session.id.*", "_through - _session.before AS pos"
+    timeline = records.selectExpr(
+        "*", "true AS _is_record", "1L AS _weight", "struct(ts_ms AS start_ms, seq AS first_seq) AS _opens"
     )
+    if earlier is not None:
+        stand_ins = earlier.selectExpr(*keys, "end_ms AS ts_ms", "record_count AS _weight", _OPENS)
+        timeline = timeline.unionByName(stand_ins, allowMissingColumns=True)
+    groups = ordered(timeline, keys, order, size)
+    if groups.has_cuts:
+        groups = groups.including(_open_where_blocks_begin(groups, gap_ms))
+    stand_ins_first = Window.partitionBy(*groups.block_keys).orderBy("_is_record", *order)
+    return _with_positions(groups.by_block, stand_ins_first, gap_ms).where("_is_record").drop("_is_record", BLOCK)
+
+
+def number_chosen(records: DataFrame, chosen: DataFrame, gap_ms: int, keys: Sequence[str] = PRODUCER) -> DataFrame:
+    """Like :func:`number_records`, for just the records of the ``chosen`` sessions, which should be staged.
+
+    Sessions never share a cell, so their cells select their records.
+    """
+    cell = [*keys, "cell"]
+    size, most_cells = chosen.selectExpr(
+        "coalesce(sum(record_count), 0)", f"coalesce(sum((end_ms - start_ms) div {gap_ms} + 2), 0)"
+    ).first()
+    celled, wanted = records.select("*", cell_of("ts_ms", gap_ms)), cells_covered(chosen, gap_ms).select(*cell)
+    own = join_details(celled, wanted, cell, salt="seq", how="left_semi", details_size=most_cells)
+    return number_records(own.drop("cell"), gap_ms, keys, size=size)
 
 
 def number_from_ends(
@@ -198,6 +212,35 @@ def changelog(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _with_positions(timeline: DataFrame, in_order: WindowSpec, gap_ms: int) -> DataFrame:
+    """Number rows that each stand for ``_weight`` records, from the record ``_opens`` to time ``ts_ms``."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    begins = f"previous_ms IS NULL OR _opens.start_ms - previous_ms > {gap_ms}"
+    opening = F.expr(f"if({begins}, struct(_through - _weight AS before, _opens AS id), NULL)")
+    return (
+        timeline.withColumns({"previous_ms": F.lag("ts_ms").over(in_order), "_through": F.sum("_weight").over(so_far)})
+        .withColumn("_session", F.last(opening, ignorenulls=True).over(so_far))
+        .selectExpr(
+            "* EXCEPT (_weight, _opens, _through, _session)", "_session.id.*", "_through - _session.before AS pos"
+        )
+    )
+
+
+def _open_where_blocks_begin(groups: OrderedGroups, gap_ms: int) -> DataFrame:
+    """A stand-in for the last session before each block, worked out on cells instead of records."""
+    pieces = groups.cut_rows.groupBy(*groups.block_keys, cell_of("ts_ms", gap_ms)).agg(
+        F.max("ts_ms").alias("ts_ms"),
+        F.sum("_weight").alias("_weight"),
+        F.min_by("_opens", F.struct(*groups.order)).alias("_opens"),
+    )
+    in_order = Window.partitionBy(*groups.keys).orderBy(BLOCK, "cell")
+    return (
+        _with_positions(pieces.withColumn("_next", F.lead(BLOCK).over(in_order)), in_order, gap_ms)
+        .where(f"_next > {BLOCK}")
+        .selectExpr(*groups.keys, f"_next AS {BLOCK}", "ts_ms", "pos AS _weight", _OPENS)
+    )
+
+
 def _summary(start: str, first: str, end: str, last: str, size: str) -> list[Column]:
     return [
         F.expr(f"min({start}) AS start_ms"),

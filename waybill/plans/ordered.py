@@ -8,24 +8,23 @@ wherever the cuts fall. Without a large group the plan is the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.plans.skew import SAMPLES_PER_BLOCK, Limits
 from waybill.plans.staging import stage_and_measure
 
+# The blocks of a cut group are numbered from 0. A group that is not cut has the one block UNCUT.
 BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.waybill.blockRows"
-DEFAULT_BLOCK_ROWS = 65_536
+UNCUT = -1
+IS_CUT = f"{BLOCK} != {UNCUT}"
 
 # Blocks grow with the input so that there are never more cuts than this. That bounds both tables
 # broadcast below: one entry per cut, and one row per block of a cut group.
 MAX_CUTS = 65_536
-SAMPLES_PER_BLOCK = 24
-
-_IS_CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -66,17 +65,26 @@ class OrderedGroups:
 
     Attributes:
         blocked: The rows with a :data:`BLOCK` number that never decreases along a group's order.
-        has_cuts: Whether any group has more than one block.
+        cut_keys: The keys of the groups that were cut, at most :data:`MAX_CUTS`; None if none was.
     """
 
     blocked: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    cut_keys: DataFrame | None
+
+    @property
+    def has_cuts(self) -> bool:
+        return self.cut_keys is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocked.drop(BLOCK, _IS_CUT)
+        return self.blocked.drop(BLOCK)
+
+    @property
+    def cut_rows(self) -> DataFrame:
+        """The blocked rows of the groups that were cut."""
+        return self.blocked.where(IS_CUT)
 
     @property
     def block_keys(self) -> tuple[str, ...]:
@@ -88,6 +96,10 @@ class OrderedGroups:
         """The blocked rows, shuffled by block even if an earlier step left them partitioned by key."""
         return self.blocked.repartition(*self.block_keys) if self.has_cuts else self.blocked
 
+    def including(self, rows: DataFrame) -> OrderedGroups:
+        """Add rows that name their own block; columns that they lack are null."""
+        return replace(self, blocked=self.blocked.unionByName(rows, allowMissingColumns=True))
+
     def forward(self, **aggregates: Running) -> OrderedGroups:
         """Add aggregates that run from each group's first row."""
         return self._scan(aggregates, F.asc)
@@ -96,7 +108,7 @@ class OrderedGroups:
         """Add aggregates that run from each group's last row."""
         return self._scan(aggregates, F.desc)
 
-    def _scan(self, aggregates: dict[str, Running], direction) -> OrderedGroups:
+    def _scan(self, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> OrderedGroups:
         in_order = Window.partitionBy(*self.block_keys).orderBy(*map(direction, self.order))
         through, before = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
         scanned = self.by_block.withColumns(
@@ -111,12 +123,11 @@ class OrderedGroups:
             )
         return replace(self, blocked=scanned)
 
-    def _carried(self, aggregates: dict[str, Running], direction) -> DataFrame:
+    def _carried(self, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
         """For each block of a cut group, the aggregates over the blocks before it."""
         earlier = Window.partitionBy(*self.keys).orderBy(direction(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self.blocked.where(_IS_CUT)
-            .groupBy(*self.block_keys)
+            self.cut_rows.groupBy(*self.block_keys)
             .agg(*(each.aggregate().alias(name) for name, each in aggregates.items()))
             .select(
                 *self.block_keys,
@@ -125,26 +136,41 @@ class OrderedGroups:
         )
 
 
-def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> OrderedGroups:
+def ordered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    size: int | None = None,
+    *,
+    largest: int | None = None,
+    sample_from: DataFrame | None = None,
+) -> OrderedGroups:
     """Prepare ``rows`` for running aggregates.
 
-    This counts the rows, unless their approximate ``size`` is given, and samples their key and
-    order columns. Stage an input that is costly to compute.
+    This counts the rows and, if there are many, samples their key and order columns. The optional
+    arguments save those passes where ``rows`` are costly to compute.
+
+    Args:
+        size: The approximate number of rows.
+        largest: The most rows that any group can have.
+        sample_from: Rows with the same key and order columns to count and sample instead. Every
+            block but a group's last then ends at one of them.
     """
     keys, order = tuple(keys), tuple(order)
-    size = rows.count() if size is None else size
-    smallest_block = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if size > 2 * smallest_block:
-        cuts, most = _sample_cuts(rows, keys, order, max(smallest_block, 2 * size // MAX_CUTS))
+    source = rows if sample_from is None else sample_from
+    size = source.count() if size is None else size
+    limits = Limits.of(rows.sparkSession, size)
+    if (size if largest is None else largest) > limits.busy_rows:
+        cuts, most = _sample_cuts(source, keys, order, max(limits.block_rows, 2 * size // MAX_CUTS), limits.busy_rows)
         if most:
-            return OrderedGroups(_assign_blocks(rows, keys, order, cuts, most), keys, order, True)
-    return OrderedGroups(rows.withColumn(BLOCK, F.lit(0)), keys, order, False)
+            return OrderedGroups(_assign_blocks(rows, keys, order, cuts, most), keys, order, cuts.select(*keys))
+    return OrderedGroups(rows.withColumn(BLOCK, F.lit(UNCUT)), keys, order, None)
 
 
 def _sample_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], block_rows: int
+    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], block_rows: int, busy_rows: int
 ) -> tuple[DataFrame, int | None]:
-    """The sorted cut points of each large group, and the most that any group has."""
+    """The sorted cut points of each busy group, and the most that any group has."""
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     cuts, measured = stage_and_measure(
         rows.select(*keys, F.struct(*order).alias("_cut"))
@@ -152,12 +178,13 @@ def _sample_cuts(
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(f"_rank % {stride} = 0")
         .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts")),
+        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+        .where(f"size(_cuts) >= {busy_rows // block_rows}"),
         most=F.expr("max(size(_cuts))"),
         total=F.expr("coalesce(sum(size(_cuts)), 0)"),
     )
     if measured["total"] > MAX_CUTS:
-        return _sample_cuts(rows, keys, order, 2 * block_rows * measured["total"] // MAX_CUTS)
+        return _sample_cuts(rows, keys, order, 2 * block_rows * measured["total"] // MAX_CUTS, busy_rows)
     return cuts, measured["most"]
 
 
@@ -166,10 +193,11 @@ def _assign_blocks(
 ) -> DataFrame:
     """Number each row by the cut points below it, with a binary search unrolled into projections."""
     place = f"struct({', '.join(order)})"
-    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(BLOCK, F.lit(0))
+    searched = rows.join(F.broadcast(cuts), list(keys), "left")
+    searched = searched.withColumn(BLOCK, F.expr(f"if(_cuts IS NULL, {UNCUT}, 0)"))
     for bit in reversed(range(most.bit_length())):
         step = 1 << bit
         searched = searched.withColumn(
             BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) < {place}, {step}, 0)")
         )
-    return searched.withColumn(_IS_CUT, F.expr("_cuts IS NOT NULL")).drop("_cuts")
+    return searched.drop("_cuts")

@@ -49,6 +49,12 @@ def stage_and_measure(
     return stage(observed, reader), observation.get
 
 
+def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count them in the same pass."""
+    staged, measured = stage_and_measure(rows, size=F.count("*"))
+    return staged, measured["size"]
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove, on leaving, the tables staged inside, so that a long-lived stream does not pile them up."""

@@ -13,7 +13,7 @@ from waybill.jobs.state import answer_lookups
 from waybill.operators.batches import flatten_records, headers
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
 from waybill.operators.lookups import lookups_for
-from waybill.queries.common import ARRIVAL, ReplayedRun
+from waybill.queries.common import ARRIVAL, ReplayedRun, answered_records
 from waybill.sources.output import Output
 from waybill.sources.tables import read_table
 
@@ -22,7 +22,7 @@ _MANIFEST = ("log_partition", "producer_id", "manifest_seq AS manifest_offset")
 
 def json_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the JSON log through the join application, and list the records of every delivery."""
-    job = _run(applications.json_join, read_table(spark, tables_dir, "json_log")).job
+    job = _run(applications.json_join, read_table(spark, tables_dir, "json_log"), "json").job
     return flatten_records(job.deliveries.read().drop("body_producer_id")).selectExpr(
         *_MANIFEST, "seq AS record_offset", "pos", "payload", "total_records", "latency_ms"
     )
@@ -30,7 +30,7 @@ def json_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def protobuf_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the Protobuf log through the join application, and list its completion notices."""
-    job = _run(applications.protobuf_join, read_table(spark, tables_dir, "proto_log")).job
+    job = _run(applications.protobuf_join, read_table(spark, tables_dir, "proto_log"), "proto").job
     return job.deliveries.read().selectExpr(
         *_MANIFEST, "last_seq AS last_offset", "body_producer_id", "total_records", "created_ms", "latency_ms"
     )
@@ -38,7 +38,7 @@ def protobuf_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_consume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the JSON log through the consuming application, and list its deliveries and warnings."""
-    job = _run(applications.json_consume, read_table(spark, tables_dir, "json_log")).job
+    job = _run(applications.json_consume, read_table(spark, tables_dir, "json_log"), "json_v1").job
     checks = headers(job.deliveries.read()).unionByName(job.warnings.read(), allowMissingColumns=True)
     return checks.selectExpr(
         *_MANIFEST,
@@ -54,7 +54,7 @@ def json_consume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_wall_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the JSON log through the join application on processing time, and list its deliveries."""
-    job = _run(applications.wall_clock_join, read_table(spark, tables_dir, "json_log")).job
+    job = _run(applications.wall_clock_join, read_table(spark, tables_dir, "json_log"), "json").job
     return headers(job.deliveries.read()).selectExpr(
         *_MANIFEST,
         "first_seq AS first_offset",
@@ -76,19 +76,17 @@ def protobuf_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answer(spark, tables_dir, "proto_log", ProtobufFormat())
 
 
-def _run(build: Callable[..., Application], entries: DataFrame) -> Application:
-    run = ReplayedRun.of(entries, ARRIVAL, build.__name__)
-    application = build(entries.sparkSession, run.input, run.output, run.checkpoint, on_error="quarantine")
+def _run(build: Callable[..., Application], entries: DataFrame, topic: str) -> Application:
+    """Replay a topic through an application, which is stopped and resumed after each slice."""
+    run = ReplayedRun.of(entries.where(F.col("topic") == topic), ARRIVAL, build.__name__)
+    application = build(entries.sparkSession, run.input, run.output, run.checkpoint, topic=topic, on_error="quarantine")
     for _ in run.replay:
         application.catch_up()
     return application
 
 
 def _answer(spark: SparkSession, tables_dir: str, log: str, wire: WireFormat) -> DataFrame:
-    """An application's topic and store bear its format's name. An empty answer is one row at position 0."""
+    """An application's topic and store bear its format's name."""
     entries = read_table(spark, tables_dir, log).where(F.col("topic") == wire.name)
     asked = lookups_for(read_table(spark, tables_dir, "state_lookups"), wire.name)
-    answers = answer_lookups(entries, asked, wire, Output.scratch(spark, "state-query"))
-    return answers.selectExpr("*", "posexplode_outer(records.payload) AS (index, payload)").selectExpr(
-        "lookup_id", "producer_id", "coalesce(first_pos + index, 0) AS pos", "payload", "start_ms", "end_ms"
-    )
+    return answered_records(answer_lookups(entries, asked, wire, Output.scratch(spark, "state-query")))

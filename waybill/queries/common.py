@@ -29,6 +29,13 @@ def sent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_send_time(read_table(spark, tables_dir, "message_log"))
 
 
+def answered_records(answers: DataFrame) -> DataFrame:
+    """One row per record of each lookup's answer; an empty batch is one row at position 0."""
+    return answers.selectExpr("*", "posexplode_outer(records.payload) AS (index, payload)").selectExpr(
+        "lookup_id", "producer_id", "coalesce(first_pos + index, 0) AS pos", "payload", "start_ms", "end_ms"
+    )
+
+
 @dataclass(frozen=True)
 class ReplayedRun:
     """The locations of one run of a streaming job over a replayed table."""
@@ -38,6 +45,7 @@ class ReplayedRun:
 
     @classmethod
     def of(cls, rows: DataFrame, position: str, purpose: str, cuts: Sequence[int] | None = None) -> ReplayedRun:
+        """Slice ``rows`` by the SQL expression ``position``, evenly unless ``cuts`` are given."""
         spark = rows.sparkSession
         if cuts is None:
             cuts = even_cuts(rows, position, int(spark.conf.get(REPLAY_SLICES_SETTING, str(DEFAULT_REPLAY_SLICES))))
@@ -46,17 +54,21 @@ class ReplayedRun:
 
     @property
     def input(self) -> str:
+        """The folder in which the slices land."""
         return self.replay.inbox.location
 
     @property
     def output(self) -> str:
+        """The folder for the job's tables."""
         return (self.folder / "output").location
 
     @property
     def checkpoint(self) -> str:
+        """The folder from which the job resumes."""
         return (self.folder / "checkpoint").location
 
     def stream(self, table: str) -> DataFrame:
+        """The slices as a stream in the layout of the standard ``table``."""
         return stream_as(self.folder.spark, self.input, table)
 
     def drive(self, job: Job, stream: DataFrame) -> Job:

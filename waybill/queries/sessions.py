@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.jobs import state
-from waybill.operators import disorder, lookups
+from waybill.jobs import backfill, state
+from waybill.operators import lookups
 from waybill.operators.batches import flatten_records
 from waybill.operators.routing import PRODUCER, data_records
-from waybill.operators.sessions import aggregate_sessions, number_records, sessions, sessions_per_gap
+from waybill.operators.sessions import aggregate_sessions, sessions_per_gap
 from waybill.plans.staging import scratch_folder
-from waybill.queries.common import sent_messages
+from waybill.queries.common import answered_records, sent_messages
 from waybill.settings import CONSUME_TIMING, HOUR, JOIN_TIMING, SECOND
 from waybill.sources.output import Output
 from waybill.sources.tables import read_table
@@ -64,36 +64,21 @@ def session_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the records that come in time and those that do not to separate tables, and list the latter."""
-    output = Output.scratch(spark, "late-records")
-    records = data_records(sent_messages(spark, tables_dir))
-    size = records.count()
-    late = disorder.too_late(disorder.with_stream_time(records, size=size), JOIN_TIMING, size=size)
-    kept, dropped = disorder.split_late(records, late)
-    output.write("kept", kept)
-    return output.write("dropped", dropped).select(
-        *PRODUCER, "seq", "log_partition", "ts_ms", "stream_time_ms", "merged_end_ms"
-    )
+    tables = backfill.set_aside_late_records(sent_messages(spark, tables_dir), Output.scratch(spark, "late-records"))
+    return tables["dropped"].select(*PRODUCER, "seq", "log_partition", "ts_ms", "stream_time_ms", "merged_end_ms")
 
 
 def session_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the sessions that the store still holds at the end of the log as ``retained_sessions``."""
-    table = state.write_retained(sent_messages(spark, tables_dir), Output.scratch(spark, "retention"), "retained_sessions")
+    table = state.write_retained(sent_messages(spark, tables_dir), Output.scratch(spark, "retention"))
     return table.where("first_pos = 1").select(*_BOUNDS, "record_count", "expires_ms", "is_open")
 
 
 def sessions_for_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each lookup, the sessions that the store held for its producer at that moment."""
-    records = data_records(sent_messages(spark, tables_dir))
     asked = lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"), "typed")
-    gap_ms = JOIN_TIMING.gap_ms
-    found = lookups.sessions_as_of(
-        asked,
-        number_records(records, gap_ms),
-        sessions(records, gap_ms),
-        JOIN_TIMING.retention_ms,
-        size=records.count() + asked.count(),
-    )
-    return lookups.with_recency(found).select("lookup_id", *_BOUNDS, "record_count", "recency")
+    found = state.list_retained(sent_messages(spark, tables_dir), asked)
+    return found.select("lookup_id", *_BOUNDS, "record_count", "recency")
 
 
 def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +87,13 @@ def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_records(table).select(*_BOUNDS, "record_count", "pos", "seq", "payload")
 
 
+def latest_session_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the typed store's lookups with each producer's newest retained session, or else an empty batch."""
+    asked = lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"), "typed")
+    output = Output.scratch(spark, "state-query")
+    return answered_records(state.answer_from_messages(sent_messages(spark, tables_dir), asked, output))
+
+
 def lookup_current_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every lookup from a table of each producer's newest stored session."""
     stored = read_table(spark, tables_dir, "stored_sessions")
@@ -112,9 +104,5 @@ def lookup_current_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "try_element_at(records, -1).payload AS last_payload",
         "manifest.total_records",
     )
-    return (
-        lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"))
-        .join(current, list(PRODUCER), "left")
-        .selectExpr("lookup_id", *PRODUCER, "start_ms IS NOT NULL AS found", *current.columns[1:])
-        .fillna({"record_count": 0})
-    )
+    asked = lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"))
+    return lookups.point_lookups(asked, current).select("lookup_id", *PRODUCER, "found", *current.columns[1:])

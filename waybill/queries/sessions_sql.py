@@ -84,6 +84,22 @@ FROM sessions JOIN numbered USING (producer_id, start_ms)
 QUALIFY end_ms = max(end_ms) OVER (PARTITION BY producer_id)
 """
 
+LATEST_SESSION_OR_EMPTY = f"""{BY_SEND_TIME}, lookups AS (
+    SELECT DISTINCT lookup_id, producer_id, {epoch_ms("asked_at")} AS asked_ms
+    FROM state_lookups WHERE store_name = 'typed'
+), newest AS (
+    SELECT lookup_id, producer_id, max(start_ms) AS start_ms, max(ts_ms) AS end_ms
+    FROM lookups JOIN numbered USING (producer_id)
+    WHERE ts_ms <= asked_ms AND asked_ms - ts_ms < 600000
+    GROUP BY lookup_id, producer_id
+), answers AS (
+    SELECT lookup_id, pos, payload, start_ms, end_ms
+    FROM newest JOIN numbered USING (producer_id, start_ms) WHERE ts_ms <= end_ms
+)
+SELECT lookup_id, producer_id, coalesce(pos, 0) AS pos, payload, start_ms, end_ms
+FROM lookups LEFT JOIN answers USING (lookup_id)
+"""
+
 LOOKUP_CURRENT_BATCH = """
 WITH newest AS (
     SELECT * FROM stored_sessions

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.functions.clock import latency
 from waybill.jobs import backfill
 from waybill.operators.batches import flatten_records, headers
-from waybill.operators.consuming import COMPLETE, INCOMPLETE, consume, explain_unanswered
+from waybill.operators.consuming import COMPLETE, INCOMPLETE, consume, unanswered_manifests
 from waybill.operators.matching import (
     completion_notices,
     eager_matches,
@@ -17,7 +17,6 @@ from waybill.operators.matching import (
 )
 from waybill.operators.routing import data_records, manifests
 from waybill.operators.sessions import SUMMARY, number_records
-from waybill.plans.staging import stage
 from waybill.queries.common import sent_messages
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING
 from waybill.sources.output import Output
@@ -112,17 +111,14 @@ def incomplete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifests_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The manifests that find no session under the consuming rule, and why."""
-    messages = sent_messages(spark, tables_dir)
-    checks = stage(consume(messages, CONSUME_TIMING, report=[COMPLETE, INCOMPLETE]))
-    return explain_unanswered(messages, checks, CONSUME_TIMING.gap_ms).select(
-        *_MANIFEST, "manifest_ms", "total_records", "reason"
-    )
+    unanswered = unanswered_manifests(sent_messages(spark, tables_dir), CONSUME_TIMING)
+    return unanswered.select(*_MANIFEST, "manifest_ms", "total_records", "reason")
 
 
 def expire_orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purge the sessions that no manifest claimed within their retention, and list them."""
-    orphans, _ = backfill.purge_orphans(sent_messages(spark, tables_dir), Output.scratch(spark, "orphans"))
-    return headers(orphans).select("producer_id", "start_ms", "end_ms", "record_count", "expired_ms")
+    tables = backfill.purge_orphans(sent_messages(spark, tables_dir), Output.scratch(spark, "orphans"))
+    return headers(tables["orphans"]).select("producer_id", "start_ms", "end_ms", "record_count", "expired_ms")
 
 
 def _eager_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.plans.concurrent import together
 from waybill.plans.staging import scratch_folder
 
 
 @dataclass(frozen=True)
 class Output:
-    """Where a job puts its tables. Existing tables are an error unless ``mode`` says otherwise."""
+    """Where a job puts its tables. A table that exists is an error, so a run never destroys another's results."""
 
     location: str
-    mode: str = "errorifexists"
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Output:
+        """A new folder under ``spark.checkpoint.dir``."""
         return cls(scratch_folder(spark, purpose).location)
 
     def location_of(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return f"{self.location}/{name}"
 
     def write(
@@ -33,9 +36,15 @@ class Output:
         statistics let a filter on those columns skip most of it.
         """
         arranged = rows.sortWithinPartitions(*folders, *sorted_by) if sorted_by else rows
-        arranged.write.mode(self.mode).partitionBy(*folders).parquet(self.location_of(name))
+        arranged.write.partitionBy(*folders).parquet(self.location_of(name))
         return self._read_back(name, rows)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write tables that do not depend on each other side by side, and read them back."""
+        spark = next(iter(tables.values())).sparkSession
+        written = together(spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
+        return dict(zip(tables, written))
+
     def replace_folders(self, name: str, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """Replace the partitions that ``rows`` cover, keep the others, and read the table back."""
         writer = rows.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -27,9 +27,15 @@ class StepTable:
         self._made_in_this_run: set[int] = set()
 
     def steps(self, before: int | None = None) -> list[int]:
+        """The numbers of all steps, or of those before one, ascending."""
         return [step for step in self.folder.numbers(STEP) if before is None or step < before]
 
+    def folders(self, before: int | None = None) -> list[Folder]:
+        """Where those steps lie."""
+        return [self._folder_of(step) for step in self.steps(before)]
+
     def has(self, step: int) -> bool:
+        """Whether ``step`` has been written."""
         return self._folder_of(step).exists()
 
     def write(self, step: int, rows: DataFrame, folders: Sequence[str] = ()) -> None:
@@ -38,8 +44,12 @@ class StepTable:
         if self.has(step):
             return
         draft = self.folder.draft()
-        rows.write.partitionBy(*folders).parquet(draft.location)
-        draft.publish_as(self._folder_of(step))
+        try:
+            rows.write.partitionBy(*folders).parquet(draft.location)
+            draft.publish_as(self._folder_of(step))
+        except Exception:
+            draft.remove()
+            raise
         self._made_in_this_run.add(step)
 
     def append(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
@@ -64,6 +74,7 @@ class StepTable:
         return self.read(steps[-1:]) if steps else None
 
     def can_discard(self, before: int) -> bool:
+        """Whether :meth:`discard` would remove anything."""
         return any(made < before for made in self._made_in_this_run)
 
     def discard(self, before: int) -> None:

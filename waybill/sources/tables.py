@@ -40,6 +40,7 @@ LAYOUTS = {
 
 
 def table_location(tables_dir: str, name: str) -> str:
+    """Where a folder of the standard tables keeps the table ``name``."""
     return f"{tables_dir}/{name}.parquet"
 
 
@@ -69,5 +70,10 @@ def stream_as(spark: SparkSession, location: str, name: str, max_bytes_per_step:
     return _declared(reader, location, name)
 
 
+def stream_log(spark: SparkSession, location: str, max_bytes_per_step: int | None = None) -> DataFrame:
+    """Stream the raw log files, of either wire format, that land below ``location``."""
+    return stream_as(spark, location, "json_log", max_bytes_per_step)
+
+
 def _declared(reader, location: str, name: str) -> DataFrame:
     return reader.schema(LAYOUTS[name]).parquet(str(location))

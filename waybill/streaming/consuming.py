@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import latency
@@ -40,30 +40,37 @@ class ConsumeJob(ClockedJob):
     ) -> None:
         super().__init__(spark, output, checkpoint, timing)
         self.keys = tuple(keys)
-        self.store = SessionStore(self, timing.retention_ms, keys)
+        self.store = SessionStore(self, timing.retention_ms, keys=keys)
         self.deliveries = StepTable(self.output / "deliveries")
         self.warnings = StepTable(self.output / "warnings")
         self.expired = StepTable(self.output / "expired")
 
     def process(self, step: Step) -> None:
-        store, number, status = self.store, step.number, F.col("status")
-        held = store.sessions(before=number)
+        held = self.store.sessions(before=step.number)
         outcomes = stage(
             consume(step.messages, self.timing, keys=self.keys, order=("ts_ms", "seq"), stored=held, size=step.size)
         )
-        grown = outcomes.where(status != INCOMPLETE)
-        store.record(number, number_from_ends(routing.data_records(step.messages), grown, self.keys, step.size), step.messages)
-
+        status = F.col("status")
         checks = check_report(routing.manifests(step.messages, self.keys), outcomes, self.keys)
-        complete = checks.where(status == COMPLETE).withColumn("latency_ms", latency("manifest_ms"))
         left = outcomes.where(status == STORED).select(*self.keys, *SUMMARY)
+        together(
+            self.spark,
+            lambda: self._journal(step, outcomes.where(status != INCOMPLETE)),
+            lambda: self.store.save(step.number, left),
+            lambda: self.warnings.write(step.number, checks.where(status != COMPLETE)),
+        )
+
+        complete = checks.where(status == COMPLETE).withColumn("latency_ms", latency("manifest_ms"))
         dated = left.withColumn("expired_ms", F.col("end_ms") + self.timing.retention_ms)
         orphans = dated.where(f"expired_ms <= {step.now_ms}")
         together(
             self.spark,
-            lambda: store.save(number, left),
-            lambda: self.deliveries.write(number, store.with_records(complete, number)),
-            lambda: self.warnings.write(number, checks.where(status != COMPLETE)),
-            lambda: self.expired.write(number, store.with_records(orphans, number)),
+            lambda: self.deliveries.write(step.number, self.store.with_records(complete, step.number)),
+            lambda: self.expired.write(step.number, self.store.with_records(orphans, step.number)),
         )
-        store.forget(step)
+        self.store.forget(step)
+
+    def _journal(self, step: Step, sessions: DataFrame) -> None:
+        """Journal the step's records with their places in ``sessions``, delivered or still stored."""
+        numbered = number_from_ends(routing.data_records(step.messages), sessions, self.keys, step.size)
+        self.store.record(step.number, numbered, step.messages)

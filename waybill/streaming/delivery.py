@@ -9,25 +9,31 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.operators.matching import delivery_id, first_matches
+from waybill.operators.routing import PRODUCER
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
+from waybill.streaming.consuming import ConsumeJob
 from waybill.streaming.joining import JoinJob
 
+_RECORDS = "ARRAY<STRUCT<ts_ms: BIGINT, seq: BIGINT, body_producer_id: STRING, payload: STRING>>"
+
 # What a receiver is called with, as a dict. A batch too large for one call comes in several, told
 # apart by ``first_pos``.
 DELIVERY_LAYOUT = (
     "delivery_id STRING, producer_id STRING, first_seq BIGINT, last_seq BIGINT, "
     "manifest STRUCT<manifest_seq: BIGINT, body_producer_id: STRING, total_records: INT, created_ms: BIGINT>, "
-    "first_pos BIGINT, records ARRAY<STRUCT<ts_ms: BIGINT, seq: BIGINT, body_producer_id: STRING, payload: STRING>>"
+    f"first_pos BIGINT, records {_RECORDS}"
 )
 
 # Called on the executors. It signals failure by raising.
@@ -53,22 +59,43 @@ class Retries:
         return self.attempts
 
 
-def call_receiver(parts: DataFrame, receiver: Receiver, retries: Retries = Retries()) -> DataFrame:
-    """One receipt per call. The calls are made when the result is computed."""
+def call_receiver(
+    parts: DataFrame, receiver: Receiver, retries: Retries = Retries(), keys: Sequence[str] = PRODUCER
+) -> DataFrame:
+    """One receipt per call. The calls are made when the result is computed.
+
+    ``parts`` are the deliveries of any rule. Notices, which have no records, are sent with an empty list.
+    """
 
     def call_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             attempts = [retries.call(receiver, row.as_py()) for row in batch.to_struct_array()]
             yield batch.select(["delivery_id", "first_pos"]).append_column("attempts", pa.array(attempts, pa.int32()))
 
+    if "records" not in parts.columns:
+        parts = parts.selectExpr("*", "1L AS first_pos", f"CAST(array() AS {_RECORDS}) AS records")
     manifest = "struct(manifest_seq, body_producer_id, total_records, created_ms) AS manifest"
     return (
-        parts.withColumn("delivery_id", delivery_id())
+        parts.withColumn("delivery_id", delivery_id(keys))
         .selectExpr("delivery_id", "producer_id", "first_seq", "last_seq", manifest, "first_pos", "records")
         .mapInArrow(call_all, "delivery_id STRING, first_pos BIGINT, attempts INT")
     )
 
 
+def forward_deliveries(job: JoinJob | ConsumeJob, receiver: Receiver, retries: Retries = Retries()) -> StepTable:
+    """Make ``job`` call ``receiver`` with what each step delivers, and return the table of receipts.
+
+    A step is not done until all of its calls have succeeded.
+    """
+    receipts = StepTable(job.output / "receipts")
+
+    def forward(number: int) -> None:
+        receipts.write(number, call_receiver(job.deliveries.read([number]), receiver, retries, job.keys))
+
+    job.after_step.append(forward)
+    return receipts
+
+
 class DeliveryJob(JoinJob):
     """The join rule with a receiver in place of the delivery table; :attr:`receipts` logs the calls."""
 
@@ -91,7 +118,13 @@ class DeliveryJob(JoinJob):
 
 
 class FolderReceiver:
-    """A receiver that keeps each delivery as one JSON file, named by its id, in a shared folder."""
+    """A receiver that keeps each delivery as one JSON file, named by its id, in a shared folder.
+
+    The files lie on 256 *shelves*, sub-folders named by the first two digits of the id.
+    """
+
+    _SHELVES = 256
+    _FILES_PER_ARROW_BATCH = 32
 
     def __init__(self, folder: Folder) -> None:
         folder.create()
@@ -99,8 +132,8 @@ class FolderReceiver:
         self._connection: tuple[fs.FileSystem, str] | None = None
 
     def __call__(self, delivery: dict) -> None:
-        self._connection = files, root = self._connection or fs.FileSystem.from_uri(self.uri)
-        shelf = f"{root}/{delivery['delivery_id'][0]}"
+        files, root = self._connect()
+        shelf = f"{root}/{delivery['delivery_id'][:2]}"
         target = f"{shelf}/{delivery['delivery_id']}-{delivery['first_pos']}.json"
         if files.get_file_info(target).type != fs.FileType.NotFound:
             return
@@ -111,4 +144,23 @@ class FolderReceiver:
         files.move(draft, target)
 
     def held(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(DELIVERY_LAYOUT).option("recursiveFileLookup", True).json(self.uri)
+        """Every delivery in the folder. There is a file for each, so the tasks list the shelves themselves."""
+
+        def read_shelves(numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts = (text for batch in numbers for shelf in batch["id"].to_pylist() for text in self._texts_on(shelf))
+            for some in batched(texts, self._FILES_PER_ARROW_BATCH):
+                yield pa.record_batch([pa.array(some, pa.string())], ["text"])
+
+        texts = spark.range(self._SHELVES).mapInArrow(read_shelves, "text STRING")
+        return texts.select(F.from_json("text", DELIVERY_LAYOUT, {"mode": "FAILFAST"}).alias("held")).select("held.*")
+
+    def _texts_on(self, shelf: int) -> Iterator[bytes]:
+        files, root = self._connect()
+        for file in files.get_file_info(fs.FileSelector(f"{root}/{shelf:02x}", allow_not_found=True)):
+            if file.extension == "json":
+                with files.open_input_stream(file.path) as stored:
+                    yield stored.read()
+
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        self._connection = self._connection or fs.FileSystem.from_uri(self.uri)
+        return self._connection

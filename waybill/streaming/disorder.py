@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.operators import routing
-from waybill.operators.disorder import changes_on_arrival, split_late, too_late, with_stream_time
+from waybill.operators.disorder import changes_on_arrival, dropped_records, kept_records, too_late, with_stream_time
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import extend
 from waybill.plans.concurrent import together
-from waybill.plans.staging import stage, stage_and_measure, staging_scope
+from waybill.plans.staging import stage, staging_scope
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable, UpsertTable
-from waybill.streaming.job import StreamJob
+from waybill.streaming.job import Intake, StreamJob
+
+# All that the rules need to know of a record.
+_PLACE = (*PRODUCER, "log_partition", "seq", "ts_ms")
 
 
 class SendTimeJob(StreamJob):
@@ -40,8 +43,9 @@ class SendTimeJob(StreamJob):
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
         with staging_scope():
-            records, seen = stage_and_measure(batch, self.spark, size=F.count("*"), oldest_ms=F.min("ts_ms"))
-            self.process(number, records, seen["size"], self._sessions_near(records, seen["oldest_ms"] or 0, number))
+            intake, _ = Intake.stage(batch, self.spark)
+            near = self._sessions_near(intake.messages, intake.oldest_ms or 0, number)
+            self.process(number, intake.messages, intake.size, near)
 
     def _sessions_near(self, records: DataFrame, oldest_ms: int, number: int) -> DataFrame | None:
         stored = self.sessions.read(before=number)
@@ -70,6 +74,9 @@ class SessionChangelogJob(SendTimeJob):
             lambda: self.sessions.apply(number, extend(near, records, gap_ms), deletes=near),
         )
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(stream.select(*_PLACE, "kind"))
+
 
 class LateSessionsJob(SendTimeJob):
     """Build sessions from the records that come in time, and append the others to :attr:`dropped`.
@@ -85,8 +92,9 @@ class LateSessionsJob(SendTimeJob):
 
     def process(self, number: int, records: DataFrame, size: int, near: DataFrame | None) -> None:
         earlier = self._stream_times.latest(before=number)
-        timed = stage(with_stream_time(records, earlier, size))
-        kept, dropped = split_late(timed, too_late(timed, self.timing, near, size))
+        timed = stage(with_stream_time(records.select(*_PLACE), earlier, size))
+        late = too_late(timed, self.timing, near, size)
+        kept, dropped = kept_records(timed, late), dropped_records(records, late)
         merged = extend(near, kept, self.timing.gap_ms, sums={"late_records": "int(ts_ms < stream_time_ms)"})
         together(
             self.spark,

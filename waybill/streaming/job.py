@@ -9,30 +9,35 @@ published once under the step's number, so a step that runs again changes nothin
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from waybill.functions.clock import BEGINNING_MS
+from waybill.operators import routing
 from waybill.plans.staging import stage_and_measure, staging_scope
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
+from waybill.streaming.clock import StreamClock
 
-# A stream of messages may carry unusable entries in this struct column; they go to quarantine.
-REJECTED = "rejected"
+_log = logging.getLogger(__name__)
+
+# A query copies the session's settings when it starts, so queries that have their own start one at a time.
+_starting = Lock()
 
 
 class StreamJob(ABC):
     """A streaming query with a folder for its tables and a folder from which it restarts."""
 
-    # Session settings for this query alone. Time only moves with the input, so steps without input are not needed.
-    settings: ClassVar[Mapping[str, str]] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    # Session settings for this query alone.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.spark = spark
@@ -41,14 +46,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self._writer(stream).option("checkpointLocation", (self.checkpoint / "query").location)
-        # The query copies the session's settings when it starts.
-        earlier = {name: self.spark.conf.get(name) for name in self.settings}
-        try:
-            self._configure(self.settings)
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self._configure(earlier)
+        with _starting:
+            writer = self._writer(stream).option("checkpointLocation", (self.checkpoint / "query").location)
+            earlier = {name: self.spark.conf.get(name) for name in self.settings}
+            try:
+                self._configure(self.settings)
+                return (writer.trigger(**trigger) if trigger else writer).start()
+            finally:
+                self._configure(earlier)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that is there, then stop."""
@@ -64,96 +69,83 @@ class StreamJob(ABC):
 
 
 @dataclass(frozen=True)
-class Step:
-    """One micro-batch of messages, and stream time before and after it."""
+class Intake:
+    """A staged micro-batch of messages, with its size and its span of ``ts_ms``, which is None if it is empty."""
 
-    number: int
     messages: DataFrame
     size: int
-    previous_ms: int
-    now_ms: int
-
-
-class StreamClock:
-    """The newest message time after each step, kept as the names of empty folders."""
+    oldest_ms: int | None
+    newest_ms: int | None
 
-    def __init__(self, folder: Folder, lag_ms: int) -> None:
-        self._folder = folder
-        self._lag_ms = lag_ms
-        self._made_in_this_run: dict[int, Folder] = {}
+    @classmethod
+    def stage(cls, batch: DataFrame, spark: SparkSession, **further: Column) -> tuple[Intake, dict]:
+        """Read a micro-batch from its source once, taking ``further`` whole-table aggregates on the way."""
+        messages, seen = stage_and_measure(
+            batch, spark, size=F.count("*"), oldest_ms=F.min("ts_ms"), newest_ms=F.max("ts_ms"), **further
+        )
+        return cls(messages, seen["size"], seen["oldest_ms"], seen["newest_ms"]), seen
 
-    def time(self, before: int | None = None) -> int:
-        """Stream time now, or before a step. No message older than this is still to come."""
-        newest = (time_ms for step, time_ms in self._history().items() if before is None or step < before)
-        return max(newest, default=BEGINNING_MS) - self._lag_ms
 
-    def advance(self, step: int, newest_ms: int | None) -> int:
-        """Record the newest time that ``step`` saw and return the stream time after it."""
-        reached = max(self.time(before=step) + self._lag_ms, BEGINNING_MS if newest_ms is None else newest_ms)
-        mark = self._folder / f"{step}_{reached}"
-        if not mark.exists():
-            mark.create()
-            self._made_in_this_run[step] = mark
-        return reached - self._lag_ms
-
-    def steps_since(self, time_ms: int, through: int) -> list[int]:
-        """The steps up to ``through``, and that one always, which may have seen a message this new."""
-        return sorted({through, *(step for step, seen in self._history().items() if seen >= time_ms and step < through)})
-
-    def last_step(self) -> int | None:
-        return max(self._history(), default=None)
-
-    def discard(self, before: int) -> None:
-        for step in [made for made in self._made_in_this_run if made < before]:
-            self._made_in_this_run.pop(step).remove()
+@dataclass(frozen=True)
+class Step:
+    """One micro-batch of about ``size`` messages, and stream time before and after it."""
 
-    def _history(self) -> dict[int, int]:
-        return dict(map(int, name.split("_")) for name in self._folder.names())
+    number: int
+    messages: DataFrame
+    size: int
+    previous_ms: int
+    now_ms: int
 
 
 class ClockedJob(StreamJob):
-    """A job over messages that come in the order of their ``ts_ms``, give or take ``timing.lag_ms``.
+    """A job over messages that come in the order of their ``ts_ms``.
+
+    Each producer's own messages must keep that order from step to step, while different producers
+    may be up to ``timing.lag_ms`` apart.
 
-    A message behind stream time could have changed results that are already out. It goes to
-    :attr:`out_of_order` instead. Unusable entries go to :attr:`quarantine`. The functions in
-    :attr:`after_step` are called with a step's number once its output is written.
+    Attributes:
+        out_of_order: The messages that came behind stream time. They could have changed results
+            that were already out, so they are set aside here.
+        after_step: Functions to call with a step's number once its output is written. They run
+            again if the step does.
     """
 
+    # A job that only counts leaves the payloads in its source.
+    reads_payloads: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint)
         self.timing = timing
         self.clock = StreamClock(self.checkpoint / "clock", timing.lag_ms)
         self.out_of_order = StepTable(self.output / "out_of_order")
-        self.quarantine = StepTable(self.output / "quarantine")
         self.after_step: list[Callable[[int], None]] = []
 
     @abstractmethod
     def process(self, step: Step) -> None:
         """Write the step's output and state."""
 
+    def take(self, number: int, intake: Intake) -> None:
+        """Run step ``number`` on staged messages."""
+        messages, previous_ms = intake.messages, self.clock.time(before=number)
+        if intake.size and intake.oldest_ms < previous_ms:
+            self._set_aside(number, routing.keyed(messages).where(f"ts_ms < {previous_ms}"))
+            messages = messages.where(f"ts_ms >= {previous_ms}")
+        now_ms = self.clock.advance(number, intake.newest_ms)
+        self.process(Step(number, messages, intake.size, previous_ms, now_ms))
+        for notify in self.after_step:
+            notify(number)
+        _log.info("%s: step %d took %d messages, to stream time %d", self.output, number, intake.size, now_ms)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._run_step)
+        needed = stream if self.reads_payloads else stream.withColumn("payload", F.lit(None).cast("string"))
+        return needed.writeStream.foreachBatch(self._run_step)
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
-        previous_ms = self.clock.time(before=number)
-        is_behind = F.expr(f"ts_ms < {previous_ms}")
-        is_rejected = F.isnotnull(REJECTED) if REJECTED in batch.columns else F.lit(False)
         with staging_scope():
-            messages, seen = stage_and_measure(
-                batch,
-                self.spark,
-                size=F.count("*"),
-                newest_ms=F.max("ts_ms"),
-                rejected=F.count_if(is_rejected),
-                behind=F.count_if(is_behind & ~is_rejected),
-            )
-            if seen["rejected"]:
-                self.quarantine.write(number, messages.where(is_rejected).select(f"{REJECTED}.*"))
-            messages = messages.where(~is_rejected).drop(REJECTED)
-            if seen["behind"]:
-                self.out_of_order.write(number, messages.where(is_behind))
-                messages = messages.where(~is_behind)
-            now_ms = self.clock.advance(number, seen["newest_ms"])
-            self.process(Step(number, messages, seen["size"], previous_ms, now_ms))
-        for notify in self.after_step:
-            notify(number)
+            intake, _ = Intake.stage(batch, self.spark)
+            self.take(number, intake)
+
+    def _set_aside(self, number: int, behind: DataFrame) -> None:
+        if count := behind.count():
+            self.out_of_order.write(number, behind)
+            _log.warning("%s: step %d set aside %d messages; consider a longer lag", self.output, number, count)

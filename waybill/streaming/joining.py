@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import END_OF_TIME_MS, latency
 from waybill.operators import routing
-from waybill.operators.batches import with_records
+from waybill.operators.batches import with_shared_records
 from waybill.operators.lookups import sessions_as_of
 from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import number_records, records_of, sessions
+from waybill.operators.sessions import number_chosen, number_records, sessions
 from waybill.plans.concurrent import together
 from waybill.plans.staging import staging_scope
 from waybill.settings import JOIN_TIMING, Timing
@@ -49,13 +49,13 @@ class JoinJob(ClockedJob):
         self.keys = tuple(keys)
         self.notices_only = notices_only
         self.coalesce_updates = coalesce_updates
-        self.store = SessionStore(self, max(timing.retention_ms, timing.window_ms + 1), keys)
+        self.store = SessionStore(self, max(timing.retention_ms, timing.window_ms + 1), timing.window_ms, keys)
         self.deliveries = StepTable(self.output / ("notices" if notices_only else "deliveries"))
 
     def process(self, step: Step) -> None:
         self.store.grow_and_record(step)
         self._deliver(step.number, self._new_matches(step), partial(self.store.with_records, through=step.number))
-        self.store.forget(step, self.timing.window_ms)
+        self.store.forget(step)
 
     def backfill(self, history: DataFrame, cutover_ms: int) -> None:
         """Process the messages up to ``cutover_ms`` as one batch, before the stream is first started.
@@ -72,18 +72,18 @@ class JoinJob(ClockedJob):
     def _deliver_history(self, past: DataFrame) -> None:
         numbered = number_records(routing.data_records(past), self.timing.gap_ms, self.keys)
         matches = eager_matches(numbered, routing.manifests(past, self.keys), self.timing.window_ms, self.keys)
-        self._deliver(BACKFILL_STEP, matches, partial(with_records, numbered=numbered, keys=self.keys, fields=STORED_RECORD))
+        add_records = partial(with_shared_records, numbered=numbered, keys=self.keys, fields=STORED_RECORD)
+        self._deliver(BACKFILL_STEP, matches, add_records)
 
     def _hand_over(self, past: DataFrame, cutover_ms: int) -> None:
         records, gap_ms = routing.data_records(past), self.timing.gap_ms
         now_ms = self.clock.advance(BACKFILL_STEP, cutover_ms)
         held = sessions(records, gap_ms, self.keys).where(f"end_ms > {now_ms - self.store.keep_ms}")
-        held_records = records_of(records, self.store.save(BACKFILL_STEP, held), gap_ms, self.keys)
-        recent = past.where(f"ts_ms >= {now_ms - self.timing.window_ms}")
-        self.store.record(BACKFILL_STEP, number_records(held_records, gap_ms, self.keys), recent)
+        numbered = number_chosen(records, self.store.save(BACKFILL_STEP, held), gap_ms, self.keys)
+        self.store.record(BACKFILL_STEP, numbered, past.where(f"ts_ms >= {now_ms - self.store.lookback_ms}"))
 
     def _new_matches(self, step: Step) -> DataFrame:
-        recent = self.store.messages_since(step.previous_ms - self.timing.window_ms, step.number)
+        recent = self.store.recent_messages(step)
         snapshots = snapshot_summaries(routing.data_records(recent), [*self.keys, "step_no"])
         if self.coalesce_updates:
             last = F.expr("max(struct(record_count, end_ms, last_seq)) AS last")
@@ -104,21 +104,22 @@ class JoinJob(ClockedJob):
 class SnapshotJoinJob(ClockedJob):
     """Append to :attr:`pairs` every manifest and snapshot within the window, complete or not."""
 
+    reads_payloads = False
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, timing.gap_ms + 1)
+        self.store = SessionStore(self, timing.gap_ms + 1, timing.window_ms)
         self.pairs = StepTable(self.output / "pairs")
 
     def process(self, step: Step) -> None:
-        window_ms = self.timing.window_ms
-        self.store.grow_and_record(step, payloads=False)
-        recent = self.store.messages_since(step.previous_ms - window_ms, step.number)
+        self.store.grow_and_record(step)
+        recent = self.store.recent_messages(step)
         snapshots = snapshot_summaries(routing.data_records(recent), [*PRODUCER, "step_no"])
         manifests = routing.manifests(recent, [*PRODUCER, "step_no AS manifest_step_no"])
         is_new = f"{step.number} IN (step_no, manifest_step_no)"
-        pairs = snapshot_pairs(snapshots, manifests, window_ms, tile_by=["step_no"], tile_filter=is_new)
+        pairs = snapshot_pairs(snapshots, manifests, self.timing.window_ms, tile_by=["step_no"], tile_filter=is_new)
         self.pairs.write(step.number, pairs.drop("step_no", "manifest_step_no"))
-        self.store.forget(step, window_ms)
+        self.store.forget(step)
 
 
 class FinalJoinJob(ClockedJob):
@@ -126,9 +127,8 @@ class FinalJoinJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, max(timing.close_ms, timing.window_ms) + 1)
+        self.store = SessionStore(self, max(timing.close_ms, timing.window_ms) + 1, timing.close_ms + timing.window_ms)
         self.deliveries = StepTable(self.output / "deliveries")
-        self._lookback_ms = timing.close_ms + timing.window_ms
         self._finished = self.checkpoint / "finished"
 
     def process(self, step: Step) -> None:
@@ -137,7 +137,7 @@ class FinalJoinJob(ClockedJob):
         grown = self.store.grow_and_record(step)
         verified = self._verified(grown, step.number, step.previous_ms, step.now_ms, new_step=step.number)
         self.deliveries.write(step.number, verified)
-        self.store.forget(step, self._lookback_ms)
+        self.store.forget(step)
 
     def finish(self) -> None:
         """Declare that the input has ended, which closes every open session. Call it after catching up."""
@@ -150,7 +150,7 @@ class FinalJoinJob(ClockedJob):
     def _verified(self, held: DataFrame, through: int, previous_ms: int, now_ms: int, new_step: int) -> DataFrame:
         """Matches whose session has just closed, or whose manifest has just come for a closed one."""
         close_ms = self.timing.close_ms
-        recent = self.store.messages_since(previous_ms - self._lookback_ms, through)
+        recent = self.store.messages_since(previous_ms - self.store.lookback_ms, through)
         closed = held.where(f"end_ms < {now_ms - close_ms}")
         matches = final_matches(closed, routing.manifests(recent, [*PRODUCER, "step_no"]), self.timing.window_ms)
         new = matches.where(f"end_ms >= {previous_ms - close_ms} OR step_no = {new_step}").drop("step_no")
@@ -163,15 +163,17 @@ class OverdueManifestsJob(ClockedJob):
     ``best_count`` is the furthest that any session of its producer got within the window.
     """
 
+    reads_payloads = False
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, max(timing.gap_ms, 2 * timing.window_ms) + 1)
+        self.store = SessionStore(self, max(timing.gap_ms, 2 * timing.window_ms) + 1, 2 * timing.window_ms)
         self.alerts = StepTable(self.output / "alerts")
 
     def process(self, step: Step) -> None:
         window_ms = self.timing.window_ms
-        grown = self.store.grow_and_record(step, payloads=False)
-        recent = self.store.messages_since(step.previous_ms - 2 * window_ms, step.number)
+        grown = self.store.grow_and_record(step)
+        recent = self.store.recent_messages(step)
         numbered, manifest = routing.data_records(recent), [*PRODUCER, "manifest_seq"]
 
         due = routing.manifests(recent, [*PRODUCER, f"ts_ms + {window_ms} AS deadline_ms"]).where(
@@ -185,4 +187,4 @@ class OverdueManifestsJob(ClockedJob):
             .agg(F.max("record_count").alias("best_count"))
         )
         self.alerts.write(step.number, overdue.join(best, manifest, "left").fillna({"best_count": 0}))
-        self.store.forget(step, 2 * window_ms)
+        self.store.forget(step)

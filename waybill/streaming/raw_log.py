@@ -1,40 +1,99 @@
-"""From a stream of raw log entries to the stream of messages that the live jobs take."""
+"""Feeding a live job from one topic of a raw log."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from waybill.operators.formats import ENTRY_ID, IS_REJECTED, MESSAGE_FIELDS, RAW_COLUMNS, WireFormat, stop_at_rejects
-from waybill.settings import Timing
-from waybill.streaming.job import REJECTED
+from waybill.operators.formats import (
+    IS_REJECTED,
+    MESSAGE_FIELDS,
+    RAW_COLUMNS,
+    WireFormat,
+    each_entry_once,
+    stop_at_rejects,
+)
+from waybill.operators.routing import with_wall_clock
+from waybill.plans.staging import stage, staging_scope
+from waybill.sources.stepwise import StepTable
+from waybill.streaming.consuming import ConsumeJob
+from waybill.streaming.job import Intake, StreamJob
+from waybill.streaming.joining import JoinJob
 
 # A consumer of a raw log keeps its state per partition, even for a key that strays into a second one.
 PARTITION_AND_PRODUCER = ("log_partition", "producer_id")
 
 OnError = Literal["fail", "quarantine"]
 
+_ENTRY = ["log_partition", "seq"]
 
-def decode_stream(entries: DataFrame, topic: str, wire: WireFormat, timing: Timing, on_error: OnError) -> DataFrame:
-    """One topic's entries, each once, as messages clocked by arrival.
 
-    A copy has the arrival time of its original, so Spark only needs to remember the entries of
-    the last retention period: any later copy is behind the watermark.
+class TopicReader(StreamJob):
+    """Decode a topic's entries, each once, and hand them to a job keyed by :data:`PARTITION_AND_PRODUCER`.
+
+    Messages are clocked by their arrival or, with ``wall_clock``, by the moment they are read.
+
+    Attributes:
+        quarantine: The unusable entries with their reason, unless ``on_error`` stops the job at them.
     """
-    if on_error not in ("fail", "quarantine"):
-        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
-    decoded = wire.decode(
-        entries.where(F.col("topic") == topic)
-        .withWatermark("arrived_at", f"{timing.retention_ms + timing.lag_ms} milliseconds")
-        .dropDuplicates([*ENTRY_ID, "arrived_at"])
-    )
-    checked = stop_at_rejects(decoded) if on_error == "fail" else decoded
-    return checked.selectExpr(
-        *PARTITION_AND_PRODUCER,
-        "log_offset AS seq",
-        "unix_millis(arrived_at) AS ts_ms",
-        *MESSAGE_FIELDS,
-        f"if({IS_REJECTED}, struct({', '.join(RAW_COLUMNS)}, status AS reason), NULL) AS {REJECTED}",
-    )
+
+    def __init__(
+        self, job: JoinJob | ConsumeJob, topic: str, wire: WireFormat, on_error: OnError, wall_clock: bool = False
+    ) -> None:
+        if on_error not in ("fail", "quarantine"):
+            raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+        super().__init__(job.spark, job.output.location, job.checkpoint.location)
+        self.job = job
+        self.topic = topic
+        self.wire = wire
+        self.on_error = on_error
+        self.wall_clock = wall_clock
+        self.quarantine = StepTable(self.output / "quarantine")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        entries = stream.where(F.col("topic") == self.topic)
+        timed = with_wall_clock(entries) if self.wall_clock else entries.withColumn("ts_ms", F.unix_millis("arrived_at"))
+        return timed.writeStream.foreachBatch(self._run_step)
+
+    def _run_step(self, entries: DataFrame, number: int) -> None:
+        with staging_scope():
+            intake, seen = Intake.stage(
+                self._decode(entries), self.spark, rejects=F.count("rejected"), first_arrival_ms=F.min("arrived_ms")
+            )
+            fresh = self._without_earlier_entries(intake.messages, seen["first_arrival_ms"], number)
+            if seen["rejects"]:
+                self.quarantine.write(number, fresh.where("rejected IS NOT NULL").select("rejected.*"))
+            self.job.take(number, replace(intake, messages=fresh.where("rejected IS NULL").drop("rejected")))
+
+    def _decode(self, entries: DataFrame) -> DataFrame:
+        """Dropping copies shuffles by offset, which also spreads a busy partition before it is decoded."""
+        decoded = self.wire.decode(each_entry_once(entries))
+        checked = stop_at_rejects(decoded) if self.on_error == "fail" else decoded
+        return checked.selectExpr(
+            *PARTITION_AND_PRODUCER,
+            "log_offset AS seq",
+            "ts_ms",
+            "unix_millis(arrived_at) AS arrived_ms",
+            *MESSAGE_FIELDS,
+            f"if({IS_REJECTED}, struct({', '.join(RAW_COLUMNS)}, status AS reason), NULL) AS rejected",
+        )
+
+    def _without_earlier_entries(self, decoded: DataFrame, first_arrival_ms: int | None, number: int) -> DataFrame:
+        """Drop the copies of entries that earlier steps read.
+
+        A copy bears its original's arrival time. So only entries that are no newer than those steps
+        are checked, against what the job has kept anyway, and most steps have nothing to check.
+        """
+        read_until_ms = self.job.clock.newest(before=number)
+        if first_arrival_ms is None or first_arrival_ms > read_until_ms:
+            return decoded
+        known = self.job.store.messages_since(first_arrival_ms, number - 1).select(*_ENTRY)
+        recent_steps = self.job.clock.steps_since(first_arrival_ms, number - 1)
+        if with_rejects := sorted(set(recent_steps) & set(self.quarantine.steps())):
+            known = known.unionByName(self.quarantine.read(with_rejects).selectExpr("log_partition", "log_offset AS seq"))
+        unknown = stage(decoded.where(f"arrived_ms <= {read_until_ms}").join(known, _ENTRY, "left_anti"))
+        return decoded.where(f"arrived_ms > {read_until_ms}").unionByName(unknown)

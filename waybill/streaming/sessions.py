@@ -41,20 +41,27 @@ class ClosedSessionsJob(ClockedJob):
 class SessionTableJob(ClockedJob):
     """Keep :attr:`table` at one summary per session, open ones included. Only open ones are state."""
 
+    reads_payloads = False
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
         self.store = SessionStore(self, timing.gap_ms + 1)
         self.table = UpsertTable(self.output / "sessions", [*PRODUCER, "start_ms"])
 
     def process(self, step: Step) -> None:
-        grown = self.store.grow(step, sums={"payload_bytes": "coalesce(octet_length(payload), 0)"})
+        grown = self.store.grow(step, sums={"payload_bytes": "payload_bytes"})
         self.table.apply(step.number, grown.where(f"end_ms >= {step.previous_ms}"))
         self.store.forget(step)
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super()._writer(stream.withColumn("payload_bytes", F.expr("coalesce(octet_length(payload), 0)")))
+
 
 class CurrentBatchJob(ClockedJob):
     """Keep :attr:`table` at one row per producer: its last session, its last manifest, and whether they match."""
 
+    reads_payloads = False
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
         self.table = UpsertTable(self.output / "current_batches", PRODUCER)

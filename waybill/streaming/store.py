@@ -9,26 +9,34 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import END_OF_TIME_MS
 from waybill.operators import routing
-from waybill.operators.batches import with_records
+from waybill.operators.batches import TOTAL_RECORDS, with_shared_records
+from waybill.operators.lookups import latest
 from waybill.operators.sessions import SESSION_ID, extend, number_records
 from waybill.plans.concurrent import together
 from waybill.plans.staging import stage_and_measure
+from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
 from waybill.streaming.job import ClockedJob, Step
 
-_JOURNAL_COLUMNS = ("ts_ms", "seq", "kind", "body_producer_id", "payload", "total_records", "created_ms")
 STORED_RECORD = ("ts_ms", "seq", "body_producer_id", "payload")
 
+_JOURNAL_COLUMNS = ("ts_ms", "seq", "kind", "body_producer_id", "payload", "total_records", "created_ms")
+_OLDEST_START = f"coalesce(min(start_ms), {END_OF_TIME_MS})"
+
 
 class SessionStore:
     """Sessions are kept for ``keep_ms`` of stream time after their last record.
 
     Each step rewrites only the summaries. Its messages are added to the journal once, already
-    numbered, so continuing a long session costs no more than continuing a short one.
+    numbered, so continuing a long session costs no more than continuing a short one. The journal
+    reaches back to the start of the oldest session, and at least ``lookback_ms`` behind stream time.
     """
 
-    def __init__(self, job: ClockedJob, keep_ms: int, keys: Sequence[str] = routing.PRODUCER) -> None:
+    def __init__(
+        self, job: ClockedJob, keep_ms: int, lookback_ms: int = 0, keys: Sequence[str] = routing.PRODUCER
+    ) -> None:
         self.keep_ms = keep_ms
+        self.lookback_ms = lookback_ms
         self.keys = tuple(keys)
         self._gap_ms = job.timing.gap_ms
         self._clock = job.clock
@@ -43,14 +51,14 @@ class SessionStore:
         now_ms = self._clock.time(before=saved[-1] + 1)
         return self._summaries.read(saved[-1:]).where(f"end_ms > {now_ms - self.keep_ms}")
 
-    def batches(self, producers: Sequence[str] | None = None) -> DataFrame | None:
-        """The sessions held now, of all or of some producers, with their records."""
+    def batches(self, producers: Sequence[str] | None = None, latest_only: bool = False) -> DataFrame | None:
+        """The sessions held now, of all or of some producers, with their records; None if no step has run."""
         last = max(set(self._summaries.steps()) & set(self._journal.steps()), default=None)
         if last is None:
             return None
         held = self.sessions(before=last + 1)
         asked = held if producers is None else held.where(F.col("producer_id").isin(list(producers)))
-        return self.with_records(asked, last)
+        return self.with_records(latest(asked) if latest_only else asked, last)
 
     def save(self, number: int, sessions: DataFrame) -> DataFrame:
         """Make ``sessions`` the summaries after a step, and read them back."""
@@ -62,17 +70,16 @@ class SessionStore:
         held = self.sessions(before=step.number)
         return self.save(step.number, extend(held, routing.data_records(step.messages), self._gap_ms, self.keys, sums))
 
-    def grow_and_record(self, step: Step, payloads: bool = True) -> DataFrame:
+    def grow_and_record(self, step: Step) -> DataFrame:
         """Like :meth:`grow`, and journal the step's messages too."""
 
         def record() -> None:
-            messages = step.messages if payloads else step.messages.withColumn("payload", F.lit(None).cast("string"))
-            held = self.sessions(before=step.number)
-            records = routing.data_records(messages)
+            records, held = routing.data_records(step.messages), self.sessions(before=step.number)
             numbered = number_records(records, self._gap_ms, self.keys, earlier=held, size=step.size)
-            self.record(step.number, numbered, messages)
+            self.record(step.number, numbered, step.messages)
 
-        return together(step.messages.sparkSession, lambda: self.grow(step), record)[0]
+        grown, _ = together(step.messages.sparkSession, lambda: self.grow(step), record)
+        return grown
 
     def record(self, number: int, numbered: DataFrame, messages: DataFrame) -> None:
         """Journal numbered records, and the manifests among ``messages``, as a step."""
@@ -85,22 +92,38 @@ class SessionStore:
         """The journaled messages from a time on, with the ``step_no`` in which each came."""
         return self._journal.read(self._clock.steps_since(time_ms, through)).where(f"ts_ms >= {time_ms}")
 
+    def recent_messages(self, step: Step) -> DataFrame:
+        """The journaled messages of a step and of the ``lookback_ms`` before it."""
+        return self.messages_since(step.previous_ms - self.lookback_ms, step.number)
+
     def with_records(self, batches: DataFrame, through: int) -> DataFrame:
         """Give batches their records, reading the journal no further back than their oldest start."""
-        staged, found = stage_and_measure(batches, oldest_ms=F.coalesce(F.min("start_ms"), F.lit(END_OF_TIME_MS)))
+        staged, found = stage_and_measure(batches, oldest_ms=F.expr(_OLDEST_START), size=F.expr(TOTAL_RECORDS))
         records = routing.data_records(self.messages_since(found["oldest_ms"], through))
-        return with_records(staged, records, self.keys, STORED_RECORD, selective=True)
-
-    def forget(self, step: Step, lookback_ms: int = 0) -> None:
-        """Drop the state that neither this step nor a later one can need.
-
-        ``lookback_ms`` is how far behind stream time the job reads the journal.
-        """
-        if not self._summaries.can_discard(before=step.number - 1):
-            return
-        oldest_ms = self.sessions(before=step.number).agg(F.min("start_ms")).first()[0]
-        needed_ms = min(step.previous_ms - lookback_ms, END_OF_TIME_MS if oldest_ms is None else oldest_ms)
-        first_needed = self._clock.steps_since(needed_ms, step.number - 1)[0]
-        self._summaries.discard(before=step.number - 1)
-        self._clock.discard(before=first_needed)
-        self._journal.discard(before=first_needed)
+        return with_shared_records(staged, records, self.keys, STORED_RECORD, found["size"])
+
+    def forget(self, step: Step) -> None:
+        """Remove the state that this run wrote and that neither this step nor a later one can need."""
+        if self._summaries.can_discard(before=step.number - 1):
+            first_needed = self._first_needed_step(step.number)
+            self._summaries.discard(before=step.number - 1)
+            self._clock.discard(before=first_needed)
+            self._journal.discard(before=first_needed)
+
+    def obsolete_folders(self) -> list[Folder]:
+        """The state that earlier runs left and that is no longer needed, in the order in which it can be deleted."""
+        last = self._clock.last_step()
+        if last is None or not self._summaries.steps(before=last):
+            return []
+        first_needed = self._first_needed_step(last)
+        return [
+            *self._summaries.folders(before=last - 1),
+            *self._clock.folders(before=first_needed),
+            *self._journal.folders(before=first_needed),
+        ]
+
+    def _first_needed_step(self, number: int) -> int:
+        """The oldest step of the journal that step ``number`` can read, should it run again."""
+        oldest_start_ms = self.sessions(before=number).selectExpr(_OLDEST_START).first()[0]
+        needed_ms = min(self._clock.time(before=number) - self.lookback_ms, oldest_start_ms)
+        return self._clock.steps_since(needed_ms, number - 1)[0]
