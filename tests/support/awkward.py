@@ -369,14 +369,16 @@ def _json_values(dice) -> dict[str, list]:
     """For each shape, a good value and then doubtful ones."""
     record = {"@class": RECORD, "producerId": dice.choice(PRODUCERS), "payload": dice.choice(PAYLOADS)}
     manifest = {"@class": MANIFEST, "producerId": "a", "totalRecords": dice.randrange(4), "creationTimestamp": START_MS}
-    records = [record, {"@class": RECORD}, {**record, "payload": 1}, {**record, "@class": MANIFEST}, None, "x", [record]]
+    records = [record, {"@class": RECORD}, {**record, "payload": 1}, {**record, "@class": MANIFEST}]
+    records += [None, "x", [record]]
     manifests = [manifest, None, {"@class": MANIFEST}, {**manifest, "totalRecords": 2**31}, {"totalRecords": 1}, 0]
     good = ["java.util.ArrayList", [{**record, "payload": dice.choice(PAYLOADS)} for _ in range(dice.randrange(4))]]
     lists = [good, None, [], good[1], good[:1], [*good, None], ["java.util.LinkedList", []], [good[0], None]]
     lists += [[good[0], json.dumps(good[1])], *([good[0], [record, odd]] for odd in records)]
     batch = {"@class": BATCH, "dataRecordList": good, "metadataRecord": manifest}
     batches = [batch, {"@class": BATCH}, {**batch, "@class": RECORD}, [batch]]
-    batches += [{**batch, "dataRecordList": odd} for odd in lists] + [{**batch, "metadataRecord": odd} for odd in manifests]
+    batches += [{**batch, "dataRecordList": odd} for odd in lists]
+    batches += [{**batch, "metadataRecord": odd} for odd in manifests]
     return {"record": records, "manifest": manifests, "list": lists, "batch": batches}
 
 
@@ -441,7 +443,9 @@ def _events(dice) -> list[dict]:
     return [
         {
             "event_id": dice.randrange(100),
-            "ts": dice.choice([None] + [_micros(dice, half_day_ms * dice.randrange(-20, 20) + dice.choice([0, 1]))] * 9),
+            "ts": dice.choice(
+                [None] + [_micros(dice, half_day_ms * dice.randrange(-20, 20) + dice.choice([0, 1]))] * 9
+            ),
             "user_id": dice.choice([None, 1, 1, 1, 2, 3, 4]),
             "event_type": dice.choice([None, "view", "View", "view "]),
             "value": dice.choice([None, float("nan"), float("inf"), float("-inf"), -1.5, 2.25, 8.0]),

@@ -208,7 +208,8 @@ def protobuf_state_query_job(folder):
 
 def requested_messages(folder: str, topic: str) -> Iterator[dict]:
     sent = Counter()
-    for request in sorted(table(folder, "batch_requests", ("request_id",)), key=itemgetter("requested_at", "request_id")):
+    requests = table(folder, "batch_requests", ("request_id",))
+    for request in sorted(requests, key=itemgetter("requested_at", "request_id")):
         producer, count = request["producer_id"], request["record_count"]
         if request["topic"] != topic or producer is None or count is None:
             continue

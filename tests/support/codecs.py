@@ -30,7 +30,8 @@ def envelope_bytes(message: dict) -> bytes:
     if message["kind"] == "data":
         inner = {"data": {"producerId": message["body_producer_id"], "payload": message["payload"]}}
     else:
-        inner = {"metadata": _manifest_fields(message["body_producer_id"], message["total_records"], message["created_ms"])}
+        declared = (message[name] for name in ("body_producer_id", "total_records", "created_ms"))
+        inner = {"metadata": _manifest_fields(*declared)}
     return Envelope(**inner).SerializeToString()
 
 
@@ -133,7 +134,8 @@ def _json_record(value: dict) -> tuple:
 
 
 def _json_manifest(value: dict) -> tuple:
-    return _json_text(value, "producerId"), _json_int(value, "totalRecords", 31), _json_int(value, "creationTimestamp", 63)
+    numbers = _json_int(value, "totalRecords", 31), _json_int(value, "creationTimestamp", 63)
+    return _json_text(value, "producerId"), *numbers
 
 
 def _json_text(value: dict, name: str) -> str | None:
@@ -165,7 +167,8 @@ def _as_data(producer_id, payload) -> dict:
 
 
 def _as_manifest(producer_id, total_records, created_ms) -> dict:
-    return {"kind": "manifest", "body_producer_id": producer_id, "total_records": total_records, "created_ms": created_ms}
+    declared = {"total_records": total_records, "created_ms": created_ms}
+    return {"kind": "manifest", "body_producer_id": producer_id, **declared}
 
 
 def _require(condition: bool) -> None:

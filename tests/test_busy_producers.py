@@ -47,39 +47,42 @@ NEVER_PAUSING = {
 }
 
 
-def outcomes_one_by_one(script: str) -> list[tuple]:
-    checks, left = brute_force.consume([{**row, "ts": row["ts"] // 1000} for row in script_rows(script)])
-    outcomes = [("stored", None, session[0]["seq"], len(session)) for session in left]
-    for manifest, sessions in checks:
-        for session in sessions:
-            status = "complete" if len(session) == manifest["total_records"] else "incomplete"
-            outcomes.append((status, manifest["seq"], session[0]["seq"], len(session)))
+def outcomes_one_by_one(scripts: dict[str, str]) -> list[tuple]:
+    outcomes = []
+    for producer, script in scripts.items():
+        checks, left = brute_force.consume([{**row, "ts": row["ts"] // 1000} for row in script_rows(script)])
+        outcomes += [(producer, "stored", None, session[0]["seq"], len(session)) for session in left]
+        for manifest, sessions in checks:
+            for session in sessions:
+                status = "complete" if len(session) == manifest["total_records"] else "incomplete"
+                outcomes.append((producer, status, manifest["seq"], session[0]["seq"], len(session)))
     return sorted(outcomes, key=repr)
 
 
-def outcomes_in_blocks(spark, script: str) -> list[tuple]:
-    messages = messages_of(session_with(spark, {BLOCK_ROWS_SETTING: "8"}), {"busy": script})
-    return tuples(consuming.consume(messages, CONSUME_TIMING), "status", "manifest_seq", "first_seq", "record_count")
+def outcomes_in_blocks(spark, scripts: dict[str, str]) -> list[tuple]:
+    outcomes = consuming.consume(messages_of(session_with(spark, {BLOCK_ROWS_SETTING: "8"}), scripts), CONSUME_TIMING)
+    return tuples(outcomes, "producer_id", "status", "manifest_seq", "first_seq", "record_count")
 
 
-@pytest.mark.parametrize("name", NEVER_PAUSING)
-def test_a_producer_that_never_pauses_is_consumed_in_blocks(spark, monkeypatch, name):
+def test_producers_that_never_pause_are_consumed_in_blocks(spark, monkeypatch):
     settled = []
 
-    def watched(*arguments):
-        settled.append(islands.starting_sessions(*arguments))
-        return settled[-1]
+    def watched(blocks, *others):
+        starts = islands.starting_sessions(blocks, *others)
+        if starts is not None:
+            settled.extend(row.producer_id for row in blocks.cut_keys.collect())
+        return starts
 
     monkeypatch.setattr(consuming, "starting_sessions", watched)
-    assert outcomes_in_blocks(spark, NEVER_PAUSING[name]) == outcomes_one_by_one(NEVER_PAUSING[name])
-    assert len(settled) == 1 and settled[0] is not None
+    assert outcomes_in_blocks(spark, NEVER_PAUSING) == outcomes_one_by_one(NEVER_PAUSING)
+    assert set(settled) == set(NEVER_PAUSING)
 
 
 def test_blocks_that_do_not_settle_are_consumed_in_one_piece(spark, monkeypatch, caplog):
     monkeypatch.setattr(islands, "MAX_PASSES", 1)
-    script = back_to_back(40, short=1)
+    scripts = {"busy": back_to_back(40, short=1)}
     with caplog.at_level(logging.WARNING, "waybill"):
-        assert outcomes_in_blocks(spark, script) == outcomes_one_by_one(script)
+        assert outcomes_in_blocks(spark, scripts) == outcomes_one_by_one(scripts)
     assert "did not settle" in caplog.text
 
 

@@ -47,7 +47,8 @@ def test_ten_requested_records_are_delivered_and_can_be_looked_up(spark, tmp_pat
 
     live = spark.read.parquet(f"{home}/live/{'deliveries' if wire == 'json' else 'notices'}")
     assert tuples(live, "producer_id", "total_records") == [("demo", 10)]
-    assert tuples(receiver.held(spark), "manifest.total_records", "size(records)") == [(10, 10 if wire == "json" else 0)]
+    received = tuples(receiver.held(spark), "manifest.total_records", "size(records)")
+    assert received == [(10, 10 if wire == "json" else 0)]
     for table in ("held/sessions", "asked/answers", "past/deliveries"):
         assert tuples(spark.read.parquet(f"{home}/{table}"), "records.payload") == TEN_RECORDS
 
@@ -106,7 +107,8 @@ def test_reports_models_and_queries_write_their_tables(spark, home):
 def test_a_live_job_runs_over_typed_messages(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     inbox.send("D0 M1:2 D12")
-    run(f"stream overdue --messages {inbox.location} --output {inbox.output} --checkpoint {inbox.checkpoint} --window 10")
+    locations = f"--messages {inbox.location} --output {inbox.output} --checkpoint {inbox.checkpoint}"
+    run(f"stream overdue {locations} --window 10")
     assert tuples(spark.read.parquet(f"{inbox.output}/alerts"), "deadline_ms", "best_count") == [(11_000, 1)]
 
 

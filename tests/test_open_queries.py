@@ -66,12 +66,14 @@ def test_stamps_are_current_and_never_go_back(run, results):
 
 @pytest.mark.parametrize("run", [Run(applications.live_wall_clock_job, "sf0.01")])
 def test_wall_clock_deliveries_are_runs_of_records_of_the_declared_size(run, results):
-    messages = grouped(brute_force.topic_messages(results.folder(run), "json_log", "json"), "log_partition", "producer_id")
+    of_topic = brute_force.topic_messages(results.folder(run), "json_log", "json")
+    messages = grouped(of_topic, "log_partition", "producer_id")
     assert results[run].num_rows
     for delivery in results[run].to_pylist():
         own = {message["seq"]: message for message in messages[delivery["log_partition"], delivery["producer_id"]]}
         within = [message for seq, message in own.items() if delivery["first_offset"] <= seq <= delivery["last_offset"]]
-        assert len(of_kind(within, "data")) == delivery["record_count"] == own[delivery["manifest_offset"]]["total_records"]
+        declared = own[delivery["manifest_offset"]]["total_records"]
+        assert len(of_kind(within, "data")) == delivery["record_count"] == declared
         assert STARTED_MS <= delivery["completed_ms"] <= time.time() * 1000
 
 
@@ -172,10 +174,17 @@ def test_each_kind_of_change_in_behaviour_is_flagged_and_steady_traffic_is_not(s
         for batch in range(8):
             start, own_size = number * 6 * 3600 + batch * 1800, size + (batch + number) % 2
             end = start + own_size * pause
-            words += [f"D{start + index * pause}" for index in range(own_size)] + [f"M{end}:{own_size + missing}"] * copies
+            words += [f"D{start + index * pause}" for index in range(own_size)]
+            words += [f"M{end}:{own_size + missing}"] * copies
         return " ".join(words)
 
-    changes = {"none": {}, "pace": {"size": 90}, "pause": {"pause": 30}, "failures": {"missing": 1}, "retries": {"copies": 3}}
+    changes = {
+        "none": {},
+        "pace": {"size": 90},
+        "pause": {"pause": 30},
+        "failures": {"missing": 1},
+        "retries": {"copies": 3},
+    }
     scripts = {
         signal: " ".join(period(number, **(change if number == 7 else {})) for number in range(12))
         for signal, change in changes.items()
@@ -184,3 +193,19 @@ def test_each_kind_of_change_in_behaviour_is_flagged_and_steady_traffic_is_not(s
     flagged = anomalies.flag_anomalies(signals, anomalies.learn_baselines(signals))
     wanted = sorted((signal, signal, 7 * 6 * HOUR, True) for signal in changes if signal != "none")
     assert tuples(flagged, "producer_id", "signal", "period_ms", "score > 0") == wanted
+
+
+@pytest.mark.parametrize("run", [Run(operations.detect_producer_anomalies, LARGE)])
+def test_anomalies_are_rare_and_describe_what_happened(run, results):
+    sessions = run_sql(ATTACH_MANIFEST, results.folder(run))[1]
+    dated = ({**session, "period_ms": session["start_ms"] // (6 * HOUR) * 6 * HOUR} for session in sessions)
+    periods = grouped(dated, "producer_id", "period_ms")
+    assert 0 < results[run].num_rows < 0.05 * len(periods)
+    for flag in results[run].to_pylist():
+        own = periods[flag["producer_id"], flag["period_ms"]]
+        assert (flag["score"] > 0) == (flag["observed"] > flag["expected"])
+        if flag["signal"] == "pace":
+            assert flag["observed"] == sum(session["record_count"] for session in own)
+        if flag["signal"] == "failures":
+            failed = [session["matching_manifests"] == 0 for session in own]
+            assert flag["observed"] == pytest.approx(statistics.mean(failed))

@@ -76,7 +76,9 @@ def test_a_huge_session_is_stored_in_bounded_parts(burst):
 
 
 def test_bulky_payloads_cut_a_part_short(tiny):
-    records = tiny.range(4).selectExpr("'p' AS producer_id", "0L AS ts_ms", "id AS seq", "repeat('x', 15000) AS payload")
+    records = tiny.range(4).selectExpr(
+        "'p' AS producer_id", "0L AS ts_ms", "id AS seq", "repeat('x', 15000) AS payload"
+    )
     parts = with_records(sessions(records, 1), number_records(records, 1))
     assert tuples(parts, "first_pos", "size(records)") == [(1, 1), (2, 1), (3, 1), (4, 1)]
 
@@ -96,7 +98,9 @@ def test_points_meet_exactly_the_spans_that_cover_them(spark):
 
 def test_a_fold_carries_its_state_across_arrow_batches(spark):
     small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    events = small_batches.range(100).selectExpr("string(id % 2) AS key", "id", "if(id = 4, NULL, 9007199254740993) AS n")
+    events = small_batches.range(100).selectExpr(
+        "string(id % 2) AS key", "id", "if(id = 4, NULL, 9007199254740993) AS n"
+    )
     folded = fold_groups(
         events, ["key"], ["id"], ["n"], lambda rows: zip(accumulate(n or 0 for (n,) in rows)), "total BIGINT"
     )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import brute_force
+from tests.support.runs import AWKWARD
 from tests.support.scripts import as_table, messages_of, tuples
 from waybill.jobs import sending
 from waybill.jobs.state import MergedSessions
@@ -18,6 +21,7 @@ from waybill.sources.folders import Folder
 from waybill.sources.keyed_log import KeyedLog
 from waybill.sources.output import Output
 from waybill.sources.stepwise import StepTable, UpsertTable
+from waybill.sources.tables import read_table
 
 
 def test_a_failed_write_leaves_no_step_and_a_repeated_step_changes_nothing(spark, tmp_path):
@@ -88,11 +92,23 @@ def test_a_sender_run_again_sends_only_new_requests(spark, tmp_path):
         (4, 2, "data"),
         (5, 2, "manifest"),
     ]
+    assert tuples(log, "seq", "log_offset") == [(seq, seq - 1) for seq in range(1, 6)]
     assert tuples(spark.read.parquet(f"{tmp_path}/rejects"), "request_id", "reason") == [(1, "null_record_count")]
     with pytest.raises(ValueError, match="another topic"):
         send(1, topic="other")
 
 
+def test_a_sender_fills_each_partition_without_gaps_in_the_order_of_the_requests(tiny, folders, tmp_path):
+    requests = read_table(tiny, folders[AWKWARD], "batch_requests").withColumn("topic", F.lit("json"))
+    log = sending.send_requests(requests, "json", JsonFormat(), f"{tmp_path}/log", f"{tmp_path}/rejects")
+    written = log.read().select("log_partition", "log_offset", "log_ts", "request_id", "seq").toArrow().to_pylist()
+    partitions = brute_force.grouped(written, "log_partition").values()
+    assert len(partitions) > 1
+    for partition in partitions:
+        partition.sort(key=itemgetter("log_ts", "request_id", "seq"))
+        assert [entry["log_offset"] for entry in partition] == list(range(len(partition)))
+
+
 def test_framing_takes_a_payload_of_any_type(spark):
     outbox = spark.range(3).selectExpr(
         "id % 2 AS record_id",
@@ -103,7 +119,8 @@ def test_framing_takes_a_payload_of_any_type(spark):
         "timestamp_millis(5) AS written_at",
     )
     framed = framing.frame(framing.validate_outbox(outbox)[0])
-    assert tuples(framed, "seq", "payload", "total_records") == [(1, {"n": [1]}, None), (2, {"n": [0]}, None), (3, None, 2)]
+    wanted = [(1, {"n": [1]}, None), (2, {"n": [0]}, None), (3, None, 2)]
+    assert tuples(framed, "seq", "payload", "total_records") == wanted
 
 
 def test_loads_merge_records_in_time_order_and_only_once(tiny, tmp_path):
@@ -121,7 +138,10 @@ def test_loads_merge_records_in_time_order_and_only_once(tiny, tmp_path):
     records = flatten_records(merged.table.read()).orderBy("start_ms", "pos").collect()
     assert [record.payload for record in records] == "S0 D5 S10 S20 D135 S250 S260 D300 S900".split()
     summary = ("start_ms", "end_ms", "record_count", "manifest.total_records", "outcome")
-    assert tuples(merged.outcomes(1), *summary) == [(0, 260_000, 7, 9, "bridged"), (900_000, 900_000, 1, None, "unchanged")]
+    assert tuples(merged.outcomes(1), *summary) == [
+        (0, 260_000, 7, 9, "bridged"),
+        (900_000, 900_000, 1, None, "unchanged"),
+    ]
     assert tuples(merged.outcomes(2), *summary)[0] == (0, 300_000, 8, 9, "extended")
 
 

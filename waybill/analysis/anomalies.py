@@ -8,7 +8,7 @@ likelihood ratio: ``retries`` among its manifests and ``failures`` among its ses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.analysis.models import labelled_sessions
@@ -27,7 +27,7 @@ _SMALLEST_SPREAD = 0.5
 def period_signals(messages: DataFrame, period_ms: int = 6 * HOUR, timing: Timing = JOIN_TIMING) -> DataFrame:
     """One row per producer, period and signal: its ``value``, and for a share the ``trials`` behind it."""
 
-    def period(time_ms: str):
+    def period(time_ms: str) -> Column:
         return F.expr(f"floor({time_ms} / {period_ms}) * {period_ms}").alias("period_ms")
 
     def signal(name: str, value: str, trials: str = "bigint(NULL)") -> str:
@@ -39,13 +39,11 @@ def period_signals(messages: DataFrame, period_ms: int = 6 * HOUR, timing: Timin
         signal("failures", "avg(int(NOT completed))", "count(*)"),
     )
     of_manifests = signal("retries", "1 - count(DISTINCT created_ms, total_records) / count(*)", "count(*)")
+    sessions_per_period = labelled_sessions(messages, timing).groupBy(*PRODUCER, period("start_ms"))
+    manifests_per_period = manifests(messages).groupBy(*PRODUCER, period("manifest_ms"))
     return (
-        labelled_sessions(messages, timing)
-        .groupBy(*PRODUCER, period("start_ms"))
-        .agg(F.expr(f"array({', '.join(of_sessions)}) AS signals"))
-        .unionByName(
-            manifests(messages).groupBy(*PRODUCER, period("manifest_ms")).agg(F.expr(f"array({of_manifests}) AS signals"))
-        )
+        sessions_per_period.agg(F.expr(f"array({', '.join(of_sessions)}) AS signals"))
+        .unionByName(manifests_per_period.agg(F.expr(f"array({of_manifests}) AS signals")))
         .selectExpr(*_PERIOD, "inline(signals)")
         .where("value IS NOT NULL")
     )
@@ -61,7 +59,9 @@ def learn_baselines(signals: DataFrame) -> DataFrame:
     )
 
 
-def flag_anomalies(signals: DataFrame, baselines: DataFrame, threshold: float = 3.5, fewest_periods: int = 5) -> DataFrame:
+def flag_anomalies(
+    signals: DataFrame, baselines: DataFrame, threshold: float = 3.5, fewest_periods: int = 5
+) -> DataFrame:
     """The signals that lie ``threshold`` standard deviations or more from the baselines learned from them.
 
     ``score`` is that distance, positive when the value is higher than ``expected``.

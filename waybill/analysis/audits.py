@@ -15,11 +15,12 @@ from waybill.operators.routing import PRODUCER, data_records, manifests
 from waybill.operators.sessions import label_pieces, number_records, sessions
 from waybill.plans.ordered import ordered, running_max, running_min, running_sum
 from waybill.plans.ranges import join_within
-from waybill.plans.staging import stage
+from waybill.plans.staging import stage, stage_and_count, stage_and_measure
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
 
 _SESSION = [*PRODUCER, "start_ms"]
 _MANIFEST = [*PRODUCER, "manifest_seq"]
+_LARGEST = "coalesce(max(pos), 0)"
 
 
 def compare_rules(messages: DataFrame, join: Timing = JOIN_TIMING, consuming: Timing = CONSUME_TIMING) -> DataFrame:
@@ -84,14 +85,14 @@ def deliveries_of_foreign_records(messages: DataFrame, timing: Timing = JOIN_TIM
     """
     next_manifest = running_min("if(kind = 'manifest', struct(seq, coalesce(created_ms, 0) AS owner), NULL)")
     owned = ordered(routing.keyed(messages), PRODUCER, ["seq"]).backward(_next=next_manifest).rows
-    records = stage(data_records(owned).select(*PRODUCER, "ts_ms", "seq", "_next.owner"))
-    numbered = stage(number_records(records, timing.gap_ms))
+    records, size = stage_and_count(data_records(owned).select(*PRODUCER, "ts_ms", "seq", "_next.owner"))
+    numbered, found = stage_and_measure(number_records(records, timing.gap_ms, size=size), largest=F.expr(_LARGEST))
 
     # Whenever a record and the earliest before it have different owners, the later of the two is a
     # candidate for the runner-up, and the least such candidate is the runner-up.
     beaten = "if(_before IS NULL OR _before.owner <=> owner, NULL, greatest(_before.seq, seq))"
     prefixes = (
-        ordered(numbered, _SESSION, ["pos"])
+        ordered(numbered, _SESSION, ["pos"], size, largest=found["largest"])
         .forward(_before=running_min("struct(seq, owner)", exclusive=True), earliest=running_min("struct(seq, owner)"))
         .forward(runner_up=running_min(beaten))
         .rows.selectExpr(*_SESSION, "ts_ms AS end_ms", "pos AS record_count", "earliest", "runner_up")
@@ -107,7 +108,7 @@ def deliveries_of_foreign_records(messages: DataFrame, timing: Timing = JOIN_TIM
         numbered.where("owner IS NOT NULL").select(*_SESSION, "owner", "pos"), allowMissingColumns=True
     )
     return (
-        ordered(timeline, [*_SESSION, "owner"], ["pos", "manifest_seq"])
+        ordered(timeline, [*_SESSION, "owner"], ["pos", "manifest_seq"], size)
         .forward(own=running_sum("if(manifest_seq IS NULL, 1, 0)"))
         .rows.where("manifest_seq IS NOT NULL AND own < pos")
         .selectExpr(*_MANIFEST, "start_ms", "pos AS record_count", "pos - own AS foreign_records", "first_foreign_seq")
@@ -119,7 +120,9 @@ def records_not_delivered_once(messages: DataFrame, timing: Timing = JOIN_TIMING
 
     A record is in every delivery that reaches its position, so deliveries are counted backward.
     """
-    numbered = stage(number_records(data_records(messages).select(*PRODUCER, "ts_ms", "seq"), timing.gap_ms))
+    records = data_records(messages).select(*PRODUCER, "ts_ms", "seq")
+    size = records.count()
+    numbered, found = stage_and_measure(number_records(records, timing.gap_ms, size=size), largest=F.expr(_LARGEST))
     ends = (
         eager_matches(numbered, manifests(messages), timing.window_ms)
         .groupBy(*_SESSION, F.col("record_count").alias("pos"))
@@ -127,7 +130,7 @@ def records_not_delivered_once(messages: DataFrame, timing: Timing = JOIN_TIMING
     )
     timeline = numbered.select(*_SESSION, "pos", "seq").unionByName(ends, allowMissingColumns=True)
     return (
-        ordered(timeline, _SESSION, ["pos", "ending_here"], numbered.count())
+        ordered(timeline, _SESSION, ["pos", "ending_here"], size, largest=2 * found["largest"])
         .backward(deliveries=running_sum("coalesce(ending_here, 0)"))
         .rows.where("seq IS NOT NULL AND deliveries != 1")
         .selectExpr(
@@ -205,11 +208,12 @@ def daily_completeness(messages: DataFrame, timing: Timing = JOIN_TIMING) -> Dat
     finished, declared = sessions(data_records(messages), timing.gap_ms), manifests(messages)
     matches = final_matches(finished, declared, timing.window_ms)
 
-    def flagged(rows: DataFrame, identity: list[str]) -> DataFrame:
-        return rows.join(matches.select(*identity, F.lit(True).alias("matched")).distinct(), identity, "left")
+    def flagged(rows: DataFrame, identity: list[str], time_ms: str) -> DataFrame:
+        matched = matches.select(*identity, F.lit(True).alias("matched")).distinct()
+        return rows.join(matched, identity, "left").withColumn("utc_day", utc_day(time_ms))
 
-    of_sessions = flagged(finished, _SESSION).select(*PRODUCER, utc_day("end_ms").alias("utc_day"), "record_count", "matched")
-    of_manifests = flagged(declared, _MANIFEST).select(*PRODUCER, utc_day("manifest_ms").alias("utc_day"), "matched")
+    of_sessions = flagged(finished, _SESSION, "end_ms").select(*PRODUCER, "utc_day", "record_count", "matched")
+    of_manifests = flagged(declared, _MANIFEST, "manifest_ms").select(*PRODUCER, "utc_day", "matched")
     return (
         of_sessions.unionByName(of_manifests, allowMissingColumns=True)
         .groupBy(*PRODUCER, "utc_day")

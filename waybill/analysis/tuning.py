@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import utc_day
@@ -17,7 +17,14 @@ from waybill.plans.ordered import ordered, running_max
 from waybill.plans.staging import stage
 from waybill.settings import JOIN_TIMING, SECOND, Timing
 
-_SWEEP_COUNTS = ("sessions", "manifests", "matched_sessions", "matched_manifests", "ambiguous_manifests", "matched_records")
+_SWEEP_COUNTS = (
+    "sessions",
+    "manifests",
+    "matched_sessions",
+    "matched_manifests",
+    "ambiguous_manifests",
+    "matched_records",
+)
 
 
 def sweep(messages: DataFrame, gaps_ms: Sequence[int], windows_ms: Sequence[int]) -> DataFrame:
@@ -118,9 +125,10 @@ def clock_drift(messages: DataFrame, timing: Timing = JOIN_TIMING) -> DataFrame:
     overlaps just one replayed session, and that overlaps no other.
     """
     gap_ms = timing.gap_ms
+    live_cell, replay_cell = cell_of("arrived_ms", gap_ms), cell_of("ts_ms", gap_ms)
     both = stage(
         data_records(messages)
-        .groupBy(*PRODUCER, cell_of("arrived_ms", gap_ms).alias("live_cell"), cell_of("ts_ms", gap_ms).alias("replay_cell"))
+        .groupBy(*PRODUCER, live_cell.alias("live_cell"), replay_cell.alias("replay_cell"))
         .agg(
             F.expr("count(*) AS records"),
             F.expr("struct(min(arrived_ms) AS start_ms, max(arrived_ms) AS end_ms) AS live_span"),

@@ -65,6 +65,7 @@ def with_parsed(rows: DataFrame, source: Column, name: str) -> DataFrame:
 
 
 def is_object(value: Column) -> Column:
+    """Whether a variant is an object, the only kind that can be cast to a struct."""
     return F.try_variant_get(value, "$", "struct<any: int>").isNotNull()
 
 
@@ -105,10 +106,12 @@ def read_manifest(value: Column) -> Column:
 
 
 def read_typed_record(value: Column, names: TypeNames) -> Column:
+    """A record, if the object names that type."""
     return F.when(_names_type(value, names.record), read_record(value))
 
 
 def read_typed_manifest(value: Column, names: TypeNames) -> Column:
+    """A manifest, if the object names that type."""
     return F.when(_names_type(value, names.manifest), read_manifest(value))
 
 
@@ -136,10 +139,12 @@ def read_typed_batch(value: Column, names: TypeNames) -> Column:
 
 
 def write_record(record: Column, names: TypeNames) -> Column:
+    """A record as JSON text; null strings stay null."""
     return F.to_json(_record_object(record, names), _KEEP_NULLS)
 
 
 def write_manifest(manifest: Column, names: TypeNames) -> Column:
+    """A manifest as JSON text; null numbers are written as 0."""
     properties = F.struct(
         F.lit(names.manifest).alias(TYPE_PROPERTY),
         manifest.body_producer_id.alias("producerId"),
@@ -150,11 +155,13 @@ def write_manifest(manifest: Column, names: TypeNames) -> Column:
 
 
 def write_list(records: Column, names: TypeNames) -> Column:
+    """Records as the JSON text ``[list type, [record, ...]]``."""
     objects = F.to_json(F.transform(records, lambda record: _record_object(record, names)), _KEEP_NULLS)
     return F.concat(F.lit(f'["{LIST_TYPE}",'), objects, F.lit("]"))
 
 
 def write_batch(records: Column, manifest: Column, names: TypeNames) -> Column:
+    """A batch of a list of records and a manifest, which may be null, as JSON text."""
     return F.concat(
         F.lit(f'{{"{TYPE_PROPERTY}":{json.dumps(names.batch)},"dataRecordList":'),
         write_list(records, names),

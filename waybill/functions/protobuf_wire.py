@@ -39,9 +39,11 @@ class Frame:
 
     @property
     def size(self) -> int:
+        """The frame's length in bytes."""
         return 1 + self.id_bytes + len(self.suffix)
 
     def header(self, schema_id: int) -> bytes:
+        """The frame for one schema id."""
         return b"\x00" + schema_id.to_bytes(self.id_bytes, "big", signed=True) + self.suffix
 
     def open(self, value: str) -> Column:
@@ -75,10 +77,12 @@ def read_envelope(body: Column) -> Column:
 
 
 def read_manifest(body: Column) -> Column:
+    """A manifest; null if the bytes are not valid."""
     return _parse(body, "MetadataRecord", _MANIFEST, _manifest)
 
 
 def read_batch(body: Column) -> Column:
+    """A batch, whose manifest may be null; null if the bytes are not valid."""
     return _parse(
         body,
         "BatchRecord",
@@ -96,6 +100,7 @@ def write_record(producer_id: str, payload: str) -> Column:
 
 
 def write_manifest(producer_id: str, total_records: str, created_ms: str) -> Column:
+    """A manifest, canonically encoded."""
     return F.expr(_manifest_sql(producer_id, total_records, created_ms))
 
 

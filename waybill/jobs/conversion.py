@@ -70,8 +70,8 @@ def route(messages: DataFrame, output: Output) -> dict[str, DataFrame]:
         "manifest": ["coalesce(total_records, 0) AS total_records", "coalesce(created_ms, 0) AS created_ms"],
     }
     branches = routing.split(routing.keyed(messages), {kind: F.col("kind") == kind for kind in own_fields})
-    tables = {kind: rows.selectExpr("producer_id", "seq", "ts_ms", *own_fields[kind]) for kind, rows in branches.items()}
-    return output.write_all(**tables)
+    shared = ("producer_id", "seq", "ts_ms")
+    return output.write_all(**{kind: rows.selectExpr(*shared, *own_fields[kind]) for kind, rows in branches.items()})
 
 
 def archive(stored_sessions: DataFrame, wire: WireFormat, output: Output) -> DataFrame:

@@ -39,8 +39,11 @@ def send_requests(
     if sent is not None and not sent.where(F.col("topic") != topic).isEmpty():
         raise ValueError(f"{log_location} is the log of another topic than {topic!r}")
     unsent = valid if sent is None else valid.join(sent.select("request_id").distinct(), "request_id", "left_anti")
-    messages = framing.expand_requests(stage(framing.number_requests(unsent, sent)))
-    log.append(as_entries(messages, wire, keep=["request_id", "kind"]))
+    size = unsent.count()
+    numbered = framing.number_requests(unsent, sent, size)
+    messages = framing.expand_requests(log.place(numbered, framing.REQUEST_ORDER, size, framing.MESSAGES_PER_REQUEST))
+    entries = as_entries(messages, wire, keep=["request_id", "kind", "log_partition", "log_offset"])
+    log.append_placed(entries, is_empty=not size)
     return log
 
 

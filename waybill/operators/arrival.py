@@ -60,6 +60,7 @@ class SessionSet:
         return self.sessions[bisect_right(self._ends, time_ms) :]
 
     def remove(self, session: tuple) -> None:
+        """Delete one of the sessions."""
         at = bisect_left(self._ends, session[END])
         del self.sessions[at], self._ends[at]
 

@@ -34,6 +34,7 @@ class JsonFormat:
 
     @property
     def types(self) -> TypeNames:
+        """The names of the admitted types."""
         return TypeNames(self.trusted_prefix)
 
     def decode(self, entries: DataFrame) -> DataFrame:
@@ -60,6 +61,7 @@ class JsonFormat:
         return _route_by_presence(bind(typed, "_body", body), status).drop("_header_type", "_value", "_is_object")
 
     def encode(self, messages: DataFrame) -> DataFrame:
+        """The type name is written both in the value and in a header."""
         is_data, fields = F.expr("kind = 'data'"), F.struct(*MESSAGE_FIELDS)
         record, manifest = json_wire.write_record(fields, self.types), json_wire.write_manifest(fields, self.types)
         type_name = F.when(is_data, self.types.record).otherwise(self.types.manifest)

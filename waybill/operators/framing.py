@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from waybill.operators.routing import PRODUCER
 from waybill.plans.ordered import ordered, running_sum
-from waybill.plans.ranges import explode_range
+from waybill.plans.ranges import STRETCH, explode_range
 from waybill.plans.skew import busy_keys, join_salted
 from waybill.plans.staging import stage_and_measure
 
 OUTBOX_BATCH = ("producer_id", "batch_id")
 _SEQUENCE = ["topic", *PRODUCER]
 
+# The order in which requests are sent, and how many messages each becomes.
+REQUEST_ORDER = ("requested_ms", "request_id")
+MESSAGES_PER_REQUEST = "greatest(record_count, 0) + 1L"
+
 # A place within a batch that follows every 32-bit line number.
 _UNNUMBERED_LINE = 2**31
 
@@ -72,18 +76,15 @@ def frame(outbox: DataFrame) -> DataFrame:
     return data.unionByName(closing, allowMissingColumns=True).withColumn("body_producer_id", F.col("producer_id"))
 
 
-def number_requests(requests: DataFrame, already_sent: DataFrame | None = None) -> DataFrame:
+def number_requests(requests: DataFrame, already_sent: DataFrame | None = None, size: int | None = None) -> DataFrame:
     """Give each request the ``manifest_seq`` at which its messages end in its producer's sequence.
 
     Each topic has its own sequences, which continue after the messages in ``already_sent``.
     Numbering is done before the requests are expanded, so its cost does not depend on their sizes.
     """
     timed = requests.withColumn("requested_ms", F.unix_millis("requested_at"))
-    numbered = (
-        ordered(timed, _SEQUENCE, ("requested_ms", "request_id"))
-        .forward(manifest_seq=running_sum("greatest(record_count, 0) + 1L"))
-        .rows
-    )
+    in_order = ordered(timed, _SEQUENCE, REQUEST_ORDER, size)
+    numbered = in_order.forward(manifest_seq=running_sum(MESSAGES_PER_REQUEST)).rows
     if already_sent is None:
         return numbered
     sent = already_sent.groupBy(*_SEQUENCE).agg(F.max("seq").alias("_sent"))
@@ -92,10 +93,18 @@ def number_requests(requests: DataFrame, already_sent: DataFrame | None = None)
 
 
 def expand_requests(numbered: DataFrame) -> DataFrame:
-    """Each request's records, ``Data 0`` onward, and a manifest that declares the count as it was asked."""
+    """Each request's records, ``Data 0`` onward, and a manifest that declares the count as it was asked.
+
+    Requests that have their manifest's ``log_partition`` and ``log_offset`` pass places on to their
+    messages, which are then made in whole segments of the log and need no shuffle.
+    """
     size = "greatest(record_count, 0)"
-    is_data = f"_index < {size}"
-    return explode_range(numbered, "_index", "0", size, spread=True).selectExpr(
+    is_data, offset = f"_index < {size}", f"log_offset - {size} + _index"
+    place, segment = [], []
+    if "log_offset" in numbered.columns:
+        place, segment = ["log_partition", f"{offset} AS log_offset"], ["log_partition", f"({offset}) div {STRETCH}"]
+    return explode_range(numbered, "_index", "0", size, spread=True, spread_by=segment).selectExpr(
+        *place,
         "topic",
         "producer_id",
         f"manifest_seq - {size} + _index AS seq",

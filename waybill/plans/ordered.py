@@ -39,23 +39,28 @@ class Running:
     exclusive: bool = False
 
     def aggregate(self, value: str | None = None) -> Column:
+        """The aggregate function applied to the expression, or to another ``value``."""
         return F.expr(f"{self.function}({value or self.value})")
 
     def combine(self, left: str, right: str) -> Column:
+        """Two partial results, either of which may be null, as one."""
         if self.function == "sum":
             return F.expr(f"coalesce({left} + {right}, {left}, {right})")
         return F.least(left, right) if self.function == "min" else F.greatest(left, right)
 
 
 def running_sum(value: str, exclusive: bool = False) -> Running:
+    """The total so far; ``running_sum("1")`` numbers the rows from 1."""
     return Running("sum", value, exclusive)
 
 
 def running_min(value: str, exclusive: bool = False) -> Running:
+    """The least value so far."""
     return Running("min", value, exclusive)
 
 
 def running_max(value: str, exclusive: bool = False) -> Running:
+    """The greatest value so far."""
     return Running("max", value, exclusive)
 
 
@@ -75,10 +80,12 @@ class OrderedGroups:
 
     @property
     def has_cuts(self) -> bool:
+        """Whether any group was cut."""
         return self.cut_keys is not None
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the aggregates added so far."""
         return self.blocked.drop(BLOCK)
 
     @property

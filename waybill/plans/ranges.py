@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.plans.skew import shuffle_tasks
+
 STRETCH = 65_536
 
 
-def explode_range(rows: DataFrame, name: str, first: str, last: str, spread: bool = False) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: str, last: str, spread: bool = False, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per whole number from ``first`` to ``last``, in column ``name``; none if ``last`` is less.
 
     A long range is expanded in stretches, so no row ever holds it whole. With ``spread`` the
-    stretches are shuffled first, so no task does either.
+    stretches are shuffled first, so no task does either. They are dealt out in turn, or by the SQL
+    expressions ``spread_by``, in which ``name`` is a stretch's first number.
     """
     stretches = rows.where(f"({first}) <= ({last})").withColumn(
-        "_from", F.expr(f"explode(sequence(bigint({first}), bigint({last}), {STRETCH}L))")
+        name, F.expr(f"explode(sequence(bigint({first}), bigint({last}), {STRETCH}L))")
     )
     if spread:
-        stretches = stretches.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    numbers = F.expr(f"explode(sequence(_from, least(_from + {STRETCH - 1}, {last})))")
-    return stretches.withColumn(name, numbers).drop("_from")
+        stretches = stretches.repartition(shuffle_tasks(rows.sparkSession), *map(F.expr, spread_by))
+    return stretches.withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {STRETCH - 1}, {last})))"))
 
 
 def join_within(

@@ -16,8 +16,14 @@ DEFAULT_BLOCK_ROWS = 65_536
 # The sample that finds busy keys holds about this many rows of each block.
 SAMPLES_PER_BLOCK = 24
 
-# Bounds the table of busy keys that a join broadcasts.
+# Bounds on what the joins below broadcast: the table of busy keys, and a side known to be small.
 MAX_BUSY_KEYS = 16_384
+MAX_BROADCAST_ROWS = 65_536
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks share the work after a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -25,12 +31,10 @@ class Limits:
     """How the rows of one key are shared out among tasks.
 
     Attributes:
-        tasks: How many tasks a shuffle has.
         busy_rows: A key with more rows than this is *busy*, and is split.
         block_rows: The size of the pieces into which it is split.
     """
 
-    tasks: int
     busy_rows: int
     block_rows: int
 
@@ -41,11 +45,10 @@ class Limits:
         Splitting costs extra passes, so by default a key stays whole while it is no larger than one
         task's even share, within reason. With ``spark.waybill.blockRows`` set, every larger key is split.
         """
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         if chosen := spark.conf.get(BLOCK_ROWS_SETTING, None):
-            return cls(tasks, int(chosen), int(chosen))
-        share = min(max(size // tasks, 2 * DEFAULT_BLOCK_ROWS), 64 * DEFAULT_BLOCK_ROWS)
-        return cls(tasks, share, DEFAULT_BLOCK_ROWS)
+            return cls(int(chosen), int(chosen))
+        share = size // shuffle_tasks(spark)
+        return cls(min(max(share, 2 * DEFAULT_BLOCK_ROWS), 64 * DEFAULT_BLOCK_ROWS), DEFAULT_BLOCK_ROWS)
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, weight: str = "1") -> DataFrame | None:
@@ -59,7 +62,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, wei
     limits = Limits.of(rows.sparkSession, size)
     if size <= limits.busy_rows:
         return None
-    stride = max(limits.busy_rows // SAMPLES_PER_BLOCK, 1)
+    stride, most_lanes = max(limits.busy_rows // SAMPLES_PER_BLOCK, 1), 4 * shuffle_tasks(rows.sparkSession)
     busy, found = stage_and_count(
         rows.selectExpr(*keys, f"{weight} AS _weight")
         .where(f"rand(0) * {stride} < _weight")
@@ -68,7 +71,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, wei
         .where(f"_rows > {limits.busy_rows}")
         .orderBy(F.desc("_rows"))
         .limit(MAX_BUSY_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(_rows / {limits.block_rows}), {4 * limits.tasks})) AS _lanes")
+        .selectExpr(*keys, f"int(least(ceil(_rows / {limits.block_rows}), {most_lanes})) AS _lanes")
     )
     return busy if found else None
 
@@ -105,9 +108,10 @@ def join_details(
 ) -> DataFrame:
     """Like :func:`join_salted`, for ``rows`` that are cheap enough to sample.
 
-    If ``details_size`` shows that the details are no more than one block of short rows, they are
-    broadcast instead, and ``rows`` are neither sampled nor shuffled.
+    Where the details are short rows, pass their number as ``details_size``. If they are no more than
+    one block they are broadcast instead, and ``rows`` are neither sampled nor shuffled.
     """
-    if details_size is not None and details_size <= Limits.of(rows.sparkSession, details_size).block_rows:
+    few = min(Limits.of(rows.sparkSession, 0).block_rows, MAX_BROADCAST_ROWS)
+    if details_size is not None and details_size <= few:
         return rows.join(F.broadcast(details), list(on), how)
     return join_salted(rows, details, on, busy_keys(rows, on), salt, how)

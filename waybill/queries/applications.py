@@ -21,7 +21,12 @@ _MANIFEST = ("log_partition", "producer_id", "manifest_seq AS manifest_offset")
 
 
 def json_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the JSON log through the join application, and list the records of every delivery."""
+    """Stream the JSON log through the join application, and list the records of every delivery.
+
+    A batch goes out as soon as its session holds as many records as a manifest within the join window
+    declares. There is one row per delivered record, so a record recurs if a retried manifest delivers
+    it again. Entries that cannot be decoded are quarantined.
+    """
     job = _run(applications.json_join, read_table(spark, tables_dir, "json_log"), "json").job
     return flatten_records(job.deliveries.read().drop("body_producer_id")).selectExpr(
         *_MANIFEST, "seq AS record_offset", "pos", "payload", "total_records", "latency_ms"
@@ -29,7 +34,11 @@ def json_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def protobuf_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the Protobuf log through the join application, and list its completion notices."""
+    """Stream the Protobuf log through the join application, and list its completion notices.
+
+    The rule is that of the JSON application, but a notice carries only the manifest, for receivers that
+    fetch the records themselves. ``last_offset`` is the record that completed the count.
+    """
     job = _run(applications.protobuf_join, read_table(spark, tables_dir, "proto_log"), "proto").job
     return job.deliveries.read().selectExpr(
         *_MANIFEST, "last_seq AS last_offset", "body_producer_id", "total_records", "created_ms", "latency_ms"
@@ -37,7 +46,11 @@ def protobuf_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_consume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the JSON log through the consuming application, and list its deliveries and warnings."""
+    """Stream the JSON log through the consuming application, and list its deliveries and warnings.
+
+    There is one row for each session that a manifest checked: ``complete`` if it was delivered and
+    deleted, otherwise ``incomplete``. A manifest that found no session has one ``no_data`` row.
+    """
     job = _run(applications.json_consume, read_table(spark, tables_dir, "json_log"), "json_v1").job
     checks = headers(job.deliveries.read()).unionByName(job.warnings.read(), allowMissingColumns=True)
     return checks.selectExpr(
@@ -53,7 +66,11 @@ def json_consume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_wall_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the JSON log through the join application on processing time, and list its deliveries."""
+    """Stream the JSON log through the join application on processing time, and list its deliveries.
+
+    All records of a step get the same time, and manifests see a session only as it stands at the end of
+    a step. The result therefore depends on how the log is sliced and on when the job runs.
+    """
     job = _run(applications.wall_clock_join, read_table(spark, tables_dir, "json_log"), "json").job
     return headers(job.deliveries.read()).selectExpr(
         *_MANIFEST,
@@ -67,12 +84,19 @@ def live_wall_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer the JSON application's state lookups, and list each answer's records."""
+    """Answer the JSON application's state lookups, and list each answer's records.
+
+    A lookup gets its producer's newest session as it stood at the moment of asking, open or not, unless
+    it was past retention. Any other lookup gets an empty batch, shown as one row at position 0.
+    """
     return _answer(spark, tables_dir, "json_log", JsonFormat())
 
 
 def protobuf_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer the Protobuf application's state lookups, and list each answer's records."""
+    """Answer the Protobuf application's state lookups, and list each answer's records.
+
+    The answers follow the same rule as those of :func:`json_state_query_job`.
+    """
     return _answer(spark, tables_dir, "proto_log", ProtobufFormat())
 
 

@@ -14,61 +14,107 @@ _MATCH = ("producer_id", "manifest_seq", "start_ms")
 
 
 def compare_completion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per manifest, where the eager, final and consuming rules disagree."""
+    """Per manifest, where the eager, final and consuming rules disagree.
+
+    Run this before switching rules: each row counts the sessions that the manifest delivers under each.
+    """
     return audits.compare_rules(sent_messages(spark, tables_dir))
 
 
 def reconcile_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each manifest against the records since the previous one, to tell real loss from windowing effects."""
+    """Each manifest against the records since the previous one, to tell real loss from windowing effects.
+
+    No clock is involved. A manifest that is ``complete`` here but that the rules miss calls for other
+    durations, while a ``short`` one means that records are gone.
+    """
     return audits.reconcile(sent_messages(spark, tables_dir))
 
 
 def wrong_record_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Eager deliveries that have the right count but hold another batch's records."""
+    """Eager deliveries that have the right count but hold another batch's records.
+
+    Batches sent back to back share a session, so the second manifest gets the first batch's records.
+    Each row counts a delivery's ``foreign_records``.
+    """
     return audits.deliveries_of_foreign_records(sent_messages(spark, tables_dir))
 
 
 def record_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that the eager rule never delivers, or delivers more than once."""
+    """Records that the eager rule never delivers, or delivers more than once.
+
+    There is one row per such record, with its number of ``deliveries``. An empty result means that
+    every record went out exactly once.
+    """
     return audits.records_not_delivered_once(sent_messages(spark, tables_dir))
 
 
 def key_body_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Producers whose messages name someone else inside than in their key."""
+    """Producers whose messages name someone else inside than in their key.
+
+    Batches are grouped by the key but reported under the inner id, so these are credited to the wrong
+    sender. There is one row per producer and kind of ``problem``.
+    """
     return audits.mismatched_ids(sent_messages(spark, tables_dir))
 
 
 def entangled_batch_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifests and sessions that the join window chains together, and whether each group balances."""
+    """Manifests and sessions that the join window chains together, and whether each group balances.
+
+    Within such a group no single match can be trusted. If it ``is_balanced``, its manifests declare as
+    many records in all as its sessions hold.
+    """
     return audits.tangles(sent_messages(spark, tables_dir))
 
 
 def producer_daily_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write, in one folder per day, how much of each producer's traffic was verified."""
+    """Write, in one folder per day, how much of each producer's traffic was verified.
+
+    This is the service-level report under the final rule. A session counts on the day of its end, and a
+    manifest on the day it was sent.
+    """
     report = audits.daily_completeness(sent_messages(spark, tables_dir))
     return Output.scratch(spark, "completeness").replace_folders("daily_completeness", report, ["utc_day"])
 
 
 def resent_record_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the over-full batches that are complete without their resent records, and list them."""
-    repaired = Output.scratch(spark, "repair").write("batches", recovery.repair_resent(sent_messages(spark, tables_dir)))
+    """Write the over-full batches that are complete without their resent records, and list them.
+
+    A producer that resends a record makes its batch too large to verify. Of equal payloads in an
+    unmatched session only the first is kept, and the manifests are tried again.
+    """
+    parts = recovery.repair_resent(sent_messages(spark, tables_dir))
+    repaired = Output.scratch(spark, "repair").write("batches", parts)
     return headers(repaired).select(*_MATCH, "end_ms", "record_count", "removed_records", "first_removed_seq")
 
 
 def split_batch_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the batches that a stall cut into several sessions, and list them."""
-    rejoined = Output.scratch(spark, "split").write("batches", recovery.recover_split(sent_messages(spark, tables_dir)))
+    """Write the batches that a stall cut into several sessions, and list them.
+
+    Consecutive unmatched sessions are joined where their sizes add up to what an unmatched manifest
+    declares.
+    """
+    parts = recovery.recover_split(sent_messages(spark, tables_dir))
+    rejoined = Output.scratch(spark, "split").write("batches", parts)
     return headers(rejoined).select(*_MATCH, "end_ms", "sessions", "record_count")
 
 
 def late_completed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the batches whose last records arrived after the join window, and list them."""
-    late = Output.scratch(spark, "late").write("batches", recovery.completed_late(sent_messages(spark, tables_dir)))
+    """Write the batches whose last records arrived after the join window, and list them.
+
+    They are complete by send time, but a live job had stopped waiting, so they can be delivered
+    belatedly. ``waited_ms`` is the window that each would have needed.
+    """
+    parts = recovery.completed_late(sent_messages(spark, tables_dir))
+    late = Output.scratch(spark, "late").write("batches", parts)
     return late.groupBy(*_MATCH, "record_count").agg(
         F.sum("stragglers").alias("stragglers"), F.max("waited_ms").alias("waited_ms")
     )
 
 
 def match_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final matches resolved, closest first, so that no manifest or session is used twice."""
+    """Final matches resolved, closest first, so that no manifest or session is used twice.
+
+    A producer that always sends the same count makes every nearby manifest match every nearby session.
+    This keeps the most plausible pairs.
+    """
     return recovery.one_to_one(sent_messages(spark, tables_dir))

@@ -85,7 +85,8 @@ PRODUCER_DAILY_COMPLETENESS = f"""{BY_SEND_TIME}, items AS (
 SELECT producer_id, utc_day, count(*) FILTER (is_session) AS sessions,
        count(*) FILTER (is_session AND is_matched) AS matched_sessions, CAST(sum(record_count) AS BIGINT) AS records,
        CAST(sum(CASE WHEN is_matched THEN record_count ELSE 0 END) AS BIGINT) AS matched_records,
-       count(*) FILTER (NOT is_session) AS manifests, count(*) FILTER (NOT is_session AND is_matched) AS matched_manifests
+       count(*) FILTER (NOT is_session) AS manifests,
+       count(*) FILTER (NOT is_session AND is_matched) AS matched_manifests
 FROM items GROUP BY producer_id, utc_day
 """
 
@@ -114,7 +115,8 @@ FROM waiting m
 JOIN sessions closing ON closing.producer_id = m.producer_id AND abs(manifest_ms - closing.end_ms) <= 240000
 JOIN sessions opening ON opening.producer_id = m.producer_id AND opening.start_ms < closing.start_ms
     AND manifest_ms - opening.end_ms < 600000
-JOIN flagged member ON member.producer_id = m.producer_id AND member.start_ms BETWEEN opening.start_ms AND closing.start_ms
+JOIN flagged member
+  ON member.producer_id = m.producer_id AND member.start_ms BETWEEN opening.start_ms AND closing.start_ms
 GROUP BY m.producer_id, manifest_seq, total_records, opening.start_ms, closing.end_ms
 HAVING sum(member.record_count) = total_records AND NOT bool_or(is_matched)
 """

@@ -50,7 +50,10 @@ class ReplayedRun:
         if cuts is None:
             cuts = even_cuts(rows, position, int(spark.conf.get(REPLAY_SLICES_SETTING, str(DEFAULT_REPLAY_SLICES))))
         folder = scratch_folder(spark, purpose)
-        return cls(folder, Replay(rows, position, cuts, folder / "replay"))
+        slices = folder / "replay"
+        replay = Replay(rows, position, cuts, slices)
+        slices.remove_at_exit()
+        return cls(folder, replay)
 
     @property
     def input(self) -> str:

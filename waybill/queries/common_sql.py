@@ -7,6 +7,7 @@ def epoch_ms(timestamp: str) -> str:
 
 
 def utc_day(time_ms: str) -> str:
+    """The UTC calendar day of a time in epoch milliseconds."""
     return f"DATE '1970-01-01' + CAST(floor({time_ms} / 86400000) AS INTEGER)"
 
 

@@ -20,7 +20,11 @@ TRAINING_ENDS_MS = int(datetime(2025, 3, 25, tzinfo=timezone.utc).timestamp()) *
 
 
 def gap_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many batches each pair of gap and join window verifies, and how many of them ambiguously."""
+    """How many batches each pair of gap and join window verifies, and how many of them ambiguously.
+
+    A good setting has many ``matched_manifests`` and few ``ambiguous_manifests``. There is one row per
+    pair.
+    """
     gaps, windows = ([seconds * SECOND for seconds in swept] for swept in (SWEPT_GAP_SECONDS, SWEPT_WINDOW_SECONDS))
     return tuning.sweep(sent_messages(spark, tables_dir), gaps, windows).selectExpr(
         f"int(gap_ms div {SECOND}) AS gap_seconds",
@@ -30,38 +34,65 @@ def gap_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learn_session_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write, as a settings table, the gap that best separates each producer's batches."""
+    """Write, as a settings table, the gap that best separates each producer's batches.
+
+    Manifests mark the true boundaries. ``errors`` counts the pauses that the best gap still misjudges,
+    and ``default_errors`` those that the default does.
+    """
     return Output.scratch(spark, "gaps").write("session_gaps", tuning.learn_gaps(sent_messages(spark, tables_dir)))
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far records run behind their partition's stream time, to choose a grace period."""
+    """How far records run behind their partition's stream time, to choose a grace period.
+
+    There is one row per partition and day, counting the records behind at all, by more than the grace,
+    by more than gap and grace, and by more than the retention.
+    """
     return tuning.lateness(sent_messages(spark, tables_dir))
 
 
 def replay_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each producer's sessions by send time depart from those built live by arrival time."""
+    """How far each producer's sessions by send time depart from those built live by arrival time.
+
+    A backfill reproduces the live results only for ``stable_sessions``, which hold the same records
+    under both clocks.
+    """
     return tuning.clock_drift(sent_messages(spark, tables_dir))
 
 
 def state_size_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The session store's contents minute by minute."""
+    """The session store's contents minute by minute.
+
+    The peak sizes the store, and a ``largest_session`` that keeps rising shows a producer that never
+    pauses.
+    """
     return capacity.state_per_minute(sent_messages(spark, tables_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily median and tail of the delay from a manifest's creation to its live delivery."""
+    """The daily median and tail of the delay from a manifest's creation to its live delivery.
+
+    Deliveries follow the eager rule by arrival time. Their number is exact, and the quantiles come from
+    a sketch.
+    """
     return capacity.daily_latency_quantiles(by_arrival_time(read_table(spark, tables_dir, "message_log")))
 
 
 def approx_active_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write a sketch of each day's producers, and estimate from those the daily and weekly numbers."""
+    """Write a sketch of each day's producers, and estimate from those the daily and weekly numbers.
+
+    Sketches merge, so any range of days can be estimated later without reading the log again.
+    """
     sketches = capacity.daily_producer_sketches(sent_messages(spark, tables_dir))
     return capacity.producers_per_day_and_week(Output.scratch(spark, "producers").write("daily_sketches", sketches))
 
 
 def predict_session_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the earlier log, and give each later session its chance of ending as a verified batch."""
+    """Train on the earlier log, and give each later session its chance of ending as a verified batch.
+
+    ``p_complete`` uses only what is known when a session opens, so it can warn early. ``completed`` is
+    what then happened under the final rule.
+    """
     messages, saved = sent_messages(spark, tables_dir), Output.scratch(spark, "completion-model")
     CompletionModel.train(labelled_sessions(messages.where(f"ts_ms < {TRAINING_ENDS_MS}"))).save(saved)
     later = labelled_sessions(messages).where(f"start_ms >= {TRAINING_ENDS_MS}")
@@ -70,7 +101,10 @@ def predict_session_completion(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def forecast_batch_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the earlier manifests, and flag the later ones whose count is implausible."""
+    """Train on the earlier manifests, and flag the later ones whose count is implausible.
+
+    Each gets its producer's usual size and a 90% range. A count outside that range ``is_unusual``.
+    """
     sizes, saved = declared_sizes(sent_messages(spark, tables_dir)), Output.scratch(spark, "size-model")
     BatchSizeModel.train(sizes.where(f"manifest_ms < {TRAINING_ENDS_MS}")).save(saved)
     later = sizes.where(f"manifest_ms >= {TRAINING_ENDS_MS}").drop("manifest_ms")
@@ -78,7 +112,11 @@ def forecast_batch_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_producer_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six-hour periods in which a producer's pace, pauses, retries or failures depart from its norm."""
+    """The six-hour periods in which a producer's pace, pauses, retries or failures depart from its norm.
+
+    There is one row per producer, period and signal, with the ``observed`` and ``expected`` values and
+    their distance in standard deviations as ``score``.
+    """
     output = Output.scratch(spark, "anomalies")
     signals = output.write("signals", anomalies.period_signals(sent_messages(spark, tables_dir)))
     return anomalies.flag_anomalies(signals, output.write("baselines", anomalies.learn_baselines(signals)))

@@ -27,7 +27,8 @@ SELECT gap_seconds, window_seconds, coalesce(total, 0) AS sessions, (SELECT coun
        coalesce(ambiguous_manifests, 0) AS ambiguous_manifests,
        CAST(coalesce(matched_records, 0) AS BIGINT) AS matched_records
 FROM settings
-LEFT JOIN (SELECT gap_seconds, window_seconds, count(*) AS total FROM swept GROUP BY ALL) USING (gap_seconds, window_seconds)
+LEFT JOIN (SELECT gap_seconds, window_seconds, count(*) AS total FROM swept GROUP BY ALL)
+    USING (gap_seconds, window_seconds)
 LEFT JOIN of_sessions USING (gap_seconds, window_seconds)
 LEFT JOIN of_manifests USING (gap_seconds, window_seconds)
 """
@@ -36,7 +37,8 @@ LEARN_SESSION_GAP = f"""{BY_SEND_TIME}, counted AS (
     SELECT *, count(*) FILTER (kind = 'manifest') OVER (PARTITION BY producer_id ORDER BY ts_ms, seq) AS manifests_seen
     FROM messages WHERE producer_id IS NOT NULL
 ), pause_kinds AS (
-    SELECT producer_id, ts_ms - lag(ts_ms) OVER sent AS pause_ms, manifests_seen > lag(manifests_seen) OVER sent AS is_boundary
+    SELECT producer_id, ts_ms - lag(ts_ms) OVER sent AS pause_ms,
+           manifests_seen > lag(manifests_seen) OVER sent AS is_boundary
     FROM counted WHERE kind = 'data' WINDOW sent AS (PARTITION BY producer_id ORDER BY ts_ms, seq)
 ), tried AS (
     SELECT producer_id, count(*) AS pauses, count(*) FILTER (is_boundary) AS boundaries, gap_seconds,
@@ -61,10 +63,12 @@ FROM judged GROUP BY log_partition, utc_day
 REPLAY_DRIFT = f"""{BY_SEND_TIME}, live_pauses AS (
     SELECT *, arrived_ms - lag(arrived_ms) OVER (PARTITION BY producer_id ORDER BY arrived_ms) AS pause FROM records
 ), live_cut AS (
-    SELECT *, count(CASE WHEN pause > 120000 THEN 1 END) OVER (PARTITION BY producer_id ORDER BY arrived_ms) AS session_no
+    SELECT *, count(CASE WHEN pause > 120000 THEN 1 END)
+        OVER (PARTITION BY producer_id ORDER BY arrived_ms) AS session_no
     FROM live_pauses
 ), live AS (
-    SELECT producer_id, list(seq ORDER BY seq) AS members, count(*) AS size FROM live_cut GROUP BY producer_id, session_no
+    SELECT producer_id, list(seq ORDER BY seq) AS members, count(*) AS size
+    FROM live_cut GROUP BY producer_id, session_no
 ), replayed AS (
     SELECT producer_id, list(seq ORDER BY seq) AS members, start_ms FROM numbered GROUP BY producer_id, start_ms
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.jobs import sending
 from waybill.operators import framing
@@ -18,26 +19,41 @@ from waybill.sources.tables import read_table
 
 
 def produce_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the requested JSON batches, and list each entry with what its value holds."""
+    """Send the requested JSON batches, and list each entry with what its value holds.
+
+    A request for n records becomes n data entries and a manifest under the producer's key. ``seq``
+    numbers each producer's entries in the order of its requests.
+    """
     wire = JsonFormat()
-    return wire.decode(_send(spark, tables_dir, "json", wire)).selectExpr(
-        *MESSAGE_ID, "request_id", "type_name", "string(msg_value) AS value_json", "payload", "total_records", "created_ms"
+    decoded = wire.decode(_send(spark, tables_dir, "json", wire)).withColumn("value_json", F.expr("string(msg_value)"))
+    return decoded.select(
+        *MESSAGE_ID, "request_id", "type_name", "value_json", "payload", "total_records", "created_ms"
     )
 
 
 def produce_protobuf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the requested Protobuf batches with the standard frame."""
+    """Send the requested Protobuf batches with the standard frame.
+
+    The entries follow the same rule as those of :func:`produce_json_job`, and are listed with their
+    values in hex.
+    """
     return _send(spark, tables_dir, "proto", ProtobufFormat()).selectExpr(*MESSAGE_ID, "request_id", "kind", VALUE_HEX)
 
 
 def produce_protobuf_v2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the batches requested for the second registry's topic, with its frame and its schema id."""
+    """Send the batches requested for the second registry's topic, with its frame and its schema id.
+
+    The id is the one under which that topic's first schema version is registered.
+    """
     wire = ProtobufFormat(sending.first_schema_id(read_table(spark, tables_dir, "schema_versions"), "proto_v2"))
     return _send(spark, tables_dir, "proto_v2", wire).selectExpr(*MESSAGE_ID, "request_id", "kind", VALUE_HEX)
 
 
 def expand_batch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed messages that the requests of all topics call for, before any encoding, as a dry run."""
+    """The typed messages that the requests of all topics call for, before any encoding, as a dry run.
+
+    This shows how much the senders would write, and writes no log.
+    """
     valid, _ = framing.validate_requests(read_table(spark, tables_dir, "batch_requests"))
     return framing.expand_requests(framing.number_requests(valid)).select(
         "topic", *MESSAGE_ID, "request_id", "kind", "payload", "total_records", "created_ms"
@@ -45,29 +61,46 @@ def expand_batch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One manifest per batch of outgoing records."""
+    """One manifest per batch of outgoing records.
+
+    It declares the batch's size and is dated at its last record. Records without a producer or a batch
+    are set aside with the reason.
+    """
     return sending.write_manifests(read_table(spark, tables_dir, "outbox_records"), Output.scratch(spark, "manifests"))
 
 
 def frame_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The outgoing records as one keyed log: each batch's data in order, then its manifest."""
+    """The outgoing records as one keyed log: each batch's data in order, then its manifest.
+
+    A producer's batches never interleave, which is what lets a receiver verify them by count.
+    """
     framed = sending.write_framed_log(read_table(spark, tables_dir, "outbox_records"), Output.scratch(spark, "framed"))
     return framed.select(*MESSAGE_ID, "batch_id", "kind", "record_id", "payload", "total_records", "created_ms")
 
 
 def outbox_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ship the outgoing records in both wire formats, and list what a receiver of the logs delivers."""
+    """Ship the outgoing records in both wire formats, and list what a receiver of the logs delivers.
+
+    This checks sender and receiver together: each batch must come back as one delivery, in the order
+    sent. There is one row per format and delivered record.
+    """
     outbox = read_table(spark, tables_dir, "outbox_records")
     delivered = sending.ship_and_receive(outbox, [JsonFormat(), ProtobufFormat()], Output.scratch(spark, "round-trip"))
     return flatten_records(delivered).select("wire_format", *PRODUCER, "delivery_no", "pos", "total_records", "payload")
 
 
 def sink_keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the keyed messages to a new log, and read back where each went and in what order."""
+    """Append the keyed messages to a new log, and read back where each went and in what order.
+
+    A producer always goes to the same partition, whose offsets have no gaps. ``key_pos`` ranks a
+    producer's entries by offset, to show that their order held.
+    """
     log = KeyedLog(scratch_folder(spark, "keyed-log"))
     log.append(read_table(spark, tables_dir, "message_log").where("producer_id IS NOT NULL"))
     ranked = ordered(log.read(), PRODUCER, ["log_offset"]).forward(key_pos=running_sum("1")).rows
-    return ranked.selectExpr(*MESSAGE_ID, "kind", "log_partition AS out_partition", "log_offset AS out_offset", "key_pos")
+    return ranked.selectExpr(
+        *MESSAGE_ID, "kind", "log_partition AS out_partition", "log_offset AS out_offset", "key_pos"
+    )
 
 
 def _send(spark: SparkSession, tables_dir: str, topic: str, wire: WireFormat) -> DataFrame:

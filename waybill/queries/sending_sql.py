@@ -6,7 +6,8 @@ _OUTBOX = f"""
 WITH outbox AS (
     SELECT DISTINCT * FROM outbox_records WHERE producer_id IS NOT NULL AND batch_id IS NOT NULL
 ), batches AS (
-    SELECT producer_id, batch_id, CAST(count(*) AS INTEGER) AS total_records, {epoch_ms("max(written_at)")} AS created_ms
+    SELECT producer_id, batch_id, CAST(count(*) AS INTEGER) AS total_records,
+           {epoch_ms("max(written_at)")} AS created_ms
     FROM outbox GROUP BY producer_id, batch_id
 )"""
 
@@ -36,7 +37,8 @@ FRAME_BATCHES = f"""{_OUTBOX}, messages AS (
     SELECT *, created_ms AS batch_ms, 'manifest' AS kind FROM batches
 )
 SELECT producer_id,
-       row_number() OVER (PARTITION BY producer_id ORDER BY batch_ms, batch_id, kind, line_no NULLS LAST, record_id) AS seq,
+       row_number()
+           OVER (PARTITION BY producer_id ORDER BY batch_ms, batch_id, kind, line_no NULLS LAST, record_id) AS seq,
        batch_id, kind, record_id, payload, total_records, created_ms
 FROM messages
 """

@@ -20,7 +20,11 @@ _BOUNDS = ("producer_id", "start_ms", "end_ms")
 
 
 def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each producer's sessions and their sizes, under the join rule's gap and the consuming rule's."""
+    """Each producer's sessions and their sizes, under the join rule's gap and the consuming rule's.
+
+    There is one row per gap and session. Its bounds are the times of its first and last record, and
+    records exactly one gap apart still share it.
+    """
     records = data_records(sent_messages(spark, tables_dir))
     return sessions_per_gap(records, [JOIN_TIMING.gap_ms, CONSUME_TIMING.gap_ms]).selectExpr(
         f"int(gap_ms div {SECOND}) AS gap_seconds", *_BOUNDS, "first_seq", "last_seq", "record_count"
@@ -28,13 +32,21 @@ def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the session table, and list every record with its place in it."""
+    """Write the session table, and list every record with its place in it.
+
+    The table nests each session's records in time order, whatever order they arrived in, and is sorted
+    for lookups by producer.
+    """
     table = state.write_sessions(sent_messages(spark, tables_dir), Output.scratch(spark, "sessions"))
     return flatten_records(table).select(*_BOUNDS, "record_count", "pos", "seq", "ts_ms", "payload")
 
 
 def session_custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users' sessions of events with a 12-hour gap, with their kinds of event and their finite values."""
+    """Users' sessions of events with a 12-hour gap, with their kinds of event and their finite values.
+
+    This applies the session operator to a table that is not a message log, with a key, a time and
+    aggregates of the caller's choice.
+    """
     finite = "if(isnan(value) OR abs(value) = double('inf'), NULL, value)"
     return aggregate_sessions(
         read_table(spark, tables_dir, "events"),
@@ -48,7 +60,11 @@ def session_custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the message log into a copy of the stored sessions, and tell what became of each session."""
+    """Merge the message log into a copy of the stored sessions, and tell what became of each session.
+
+    A session is ``inserted``, ``extended``, ``bridged`` from several stored ones, or ``unchanged``.
+    Only the records of changed sessions are rewritten.
+    """
     merged = state.MergedSessions(scratch_folder(spark, "merged-sessions"))
     merged.start_from(read_table(spark, tables_dir, "stored_sessions"))
     merged.merge(1, sent_messages(spark, tables_dir))
@@ -58,44 +74,71 @@ def session_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The session table's change log: a put after every record, and a delete per replaced window."""
+    """The session table's change log: a put after every record, and a delete per replaced window.
+
+    Applying the changes in order rebuilds the table as of any record, which is how a downstream copy is
+    seeded.
+    """
     return state.write_changelog(sent_messages(spark, tables_dir), Output.scratch(spark, "changelog"))
 
 
 def drop_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the records that come in time and those that do not to separate tables, and list the latter."""
+    """Write the records that come in time and those that do not to separate tables, and list the latter.
+
+    A record is too late if the session that it would end up in closed before it arrived, going by the
+    newest time in its partition. An old record is still kept if it touches an open session.
+    """
     tables = backfill.set_aside_late_records(sent_messages(spark, tables_dir), Output.scratch(spark, "late-records"))
     return tables["dropped"].select(*PRODUCER, "seq", "log_partition", "ts_ms", "stream_time_ms", "merged_end_ms")
 
 
 def session_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the sessions that the store still holds at the end of the log as ``retained_sessions``."""
+    """Publish the sessions that the store still holds at the end of the log as ``retained_sessions``.
+
+    Each row tells when a session ``expires_ms`` and whether it ``is_open`` to further records.
+    """
     table = state.write_retained(sent_messages(spark, tables_dir), Output.scratch(spark, "retention"))
     return table.where("first_pos = 1").select(*_BOUNDS, "record_count", "expires_ms", "is_open")
 
 
 def sessions_for_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each lookup, the sessions that the store held for its producer at that moment."""
+    """For each lookup, the sessions that the store held for its producer at that moment.
+
+    A session that was still growing is shown as far as it had got. ``recency`` is 1 for the newest, and
+    a lookup that finds nothing has no row.
+    """
     asked = lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"), "typed")
     found = state.list_retained(sent_messages(spark, tables_dir), asked)
     return found.select("lookup_id", *_BOUNDS, "record_count", "recency")
 
 
 def latest_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each producer's newest session, and list its records."""
+    """Write each producer's newest session, and list its records.
+
+    Newest means the greatest end by send time. Nothing expires, so every producer that ever sent a
+    record has one.
+    """
     table = state.write_latest(sent_messages(spark, tables_dir), Output.scratch(spark, "latest-sessions"))
     return flatten_records(table).select(*_BOUNDS, "record_count", "pos", "seq", "payload")
 
 
 def latest_session_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer the typed store's lookups with each producer's newest retained session, or else an empty batch."""
+    """Answer the typed store's lookups with each producer's newest retained session, or else an empty batch.
+
+    This is the applications' state query over messages that are already decoded, by send time. There is
+    one row per record of each answer, and an empty batch is one row at position 0.
+    """
     asked = lookups.lookups_for(read_table(spark, tables_dir, "state_lookups"), "typed")
     output = Output.scratch(spark, "state-query")
     return answered_records(state.answer_from_messages(sent_messages(spark, tables_dir), asked, output))
 
 
 def lookup_current_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every lookup from a table of each producer's newest stored session."""
+    """Answer every lookup from a table of each producer's newest stored session.
+
+    Unlike the other lookups this ignores time. There is one row per lookup, and ``found`` is false for
+    an unknown producer.
+    """
     stored = read_table(spark, tables_dir, "stored_sessions")
     current = state.write_current_batches(stored, Output.scratch(spark, "current-batches")).selectExpr(
         *_BOUNDS,

@@ -32,8 +32,13 @@ _MANIFEST = ("producer_id", "manifest_seq")
 
 
 def source_keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land both raw logs, each entry once, and report how far each partition was read."""
-    runs = {log: ReplayedRun.of(read_table(spark, tables_dir, log), ARRIVAL, "landing") for log in ("json_log", "proto_log")}
+    """Land both raw logs, each entry once, and report how far each partition was read.
+
+    Entries land undecoded, in folders by topic and day, so that any later job can replay them. Each row
+    of the report gives a partition's offsets, volume, null keys and tombstones.
+    """
+    logs = ("json_log", "proto_log")
+    runs = {log: ReplayedRun.of(read_table(spark, tables_dir, log), ARRIVAL, "landing") for log in logs}
     job = LandingJob(spark, runs["json_log"].output, runs["json_log"].checkpoint)
     entries = from_sources({log: run.stream(log) for log, run in runs.items()})
     for _ in zip_longest(*(run.replay for run in runs.values())):
@@ -42,13 +47,21 @@ def source_keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stamp each message with the wall clock at which it is read."""
+    """Stamp each message with the wall clock at which it is read.
+
+    Sessions built on processing time cannot be reproduced unless that time is kept. The stamped table
+    keeps it in ``consumed_ms``, which a restart does not change.
+    """
     job = replay_messages(spark, tables_dir, StampingJob, "seq", by_send_time)
     return job.stamped().select("producer_id", "seq", "kind", "ts_ms", "consumed_ms")
 
 
 def exactly_once_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the session table through a stop in mid-session and a crash between output and commit."""
+    """Keep the session table through a stop in mid-session and a crash between output and commit.
+
+    This rehearses recovery: the table must end up as after an uninterrupted run, with one row per
+    session and every record counted once.
+    """
     log = read_table(spark, tables_dir, "message_log")
     still_growing = cells(data_records(by_arrival_time(log)), JOIN_TIMING.gap_ms).where("end_ms > start_ms")
     run = ReplayedRun.of(log, ARRIVAL, "session-table", cuts=even_cuts(still_growing, "start_ms", 3))
@@ -62,7 +75,11 @@ def exactly_once_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_closed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Emit each session once, when the data records' stream time has passed its gap and grace."""
+    """Emit each session once, when the data records' stream time has passed its gap and grace.
+
+    For consumers that cannot take corrections. The table holds each session's records; the rows
+    returned show its bounds, its size and its first and last payload. Open sessions are not emitted.
+    """
     job = replay_messages(spark, tables_dir, ClosedSessionsJob)
     is_last_part = "first_pos + size(records) > record_count"
     return (
@@ -76,36 +93,59 @@ def stream_closed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Emit each closed session's bounds and size from Spark's session windows, without keeping records."""
+    """Emit each closed session's bounds and size from Spark's session windows, without keeping records.
+
+    This is the light form of :func:`stream_closed_sessions`, for monitoring.
+    """
     return replay_messages(spark, tables_dir, WindowedJob, result=closed_session_counts).written()
 
 
 def stream_final_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give notice of each closed session that a manifest verifies, from a watermarked join of the two streams."""
+    """Give notice of each closed session that a manifest verifies, from a watermarked join of the two streams.
+
+    This is the light form of :func:`stream_complete_batches_final`: it carries no records, and sessions
+    that are still open when the log ends give no notice.
+    """
     notices = replay_messages(spark, tables_dir, WindowedJob, result=final_notices).written()
     return notices.select(*_MANIFEST, *SUMMARY, "created_ms")
 
 
 def materialize_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records that the live join job's store holds when the log ends, read from outside the job."""
+    """The records that the live join job's store holds when the log ends, read from outside the job.
+
+    This is how an operator sees what a producer has sent lately: one row per record of each retained
+    session, open ones included.
+    """
     finished = replay_messages(spark, tables_dir, JoinJob, notices_only=True)
     store = JoinJob(spark, finished.output.location, finished.checkpoint.location).store
     return flatten_records(store.batches()).select(*_BOUNDS, "record_count", "pos", "seq", "payload")
 
 
 def stream_session_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the puts and deletes of sessions by send time, as records arrive out of order."""
+    """Publish the puts and deletes of sessions by send time, as records arrive out of order.
+
+    A late record can extend a session backward or join two. A consumer that applies these rows in
+    ``seq`` order always holds the sessions of the records so far.
+    """
     return replay_messages(spark, tables_dir, SessionChangelogJob, "seq", by_send_time).changes.read()
 
 
 def stream_late_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build sessions by send time from the records that are not too late for their partition."""
+    """Build sessions by send time from the records that are not too late for their partition.
+
+    A record is too late if the session that it would end up in has closed; it then goes to a side
+    table. ``late_records`` counts a session's records that were behind but still got in.
+    """
     job = replay_messages(spark, tables_dir, LateSessionsJob, "seq", by_send_time)
     return job.sessions.read().select(*_BOUNDS, "record_count", "late_records")
 
 
 def stream_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair manifests with session snapshots within the join window, whichever comes first."""
+    """Pair manifests with session snapshots within the join window, whichever comes first.
+
+    A snapshot is a session as it stood after one of its records. Every pair is written once, as soon as
+    both sides are there, and ``is_complete`` marks those that the eager rule would deliver.
+    """
     pairs = replay_messages(spark, tables_dir, SnapshotJoinJob).pairs.read()
     return pairs.selectExpr(
         *_MANIFEST, "last_seq AS snapshot_seq", "record_count", "total_records", "is_complete", "joined_ms"
@@ -113,14 +153,22 @@ def stream_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_complete_batches_final(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver the sessions that close with exactly a manifest's count; the end of the log closes the rest."""
+    """Deliver the sessions that close with exactly a manifest's count; the end of the log closes the rest.
+
+    Waiting for the close delays each batch by the gap and grace, and in return an over-full batch is
+    never delivered. There is one row per delivery.
+    """
     job = replay_messages(spark, tables_dir, FinalJoinJob)
     job.finish()
     return headers(job.deliveries.read()).select(*_MANIFEST, *SUMMARY)
 
 
 def stream_consume_with_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the consuming rule live, and account for every session as delivered, expired or pending."""
+    """Run the consuming rule live, and account for every session as delivered, expired or pending.
+
+    Sessions that no manifest claims leave the store after their retention, so it does not grow for
+    ever. There is one row per session, and ``left_ms`` is when it left.
+    """
     job = replay_messages(spark, tables_dir, ConsumeJob)
     session = ("producer_id", "first_seq", "start_ms", "end_ms", "record_count")
     delivered = headers(job.deliveries.read()).selectExpr(
@@ -132,7 +180,11 @@ def stream_consume_with_expiry(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sink_deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand every complete batch to a receiver whose calls sometimes fail, and list what it ends up holding."""
+    """Hand every complete batch to a receiver whose calls sometimes fail, and list what it ends up holding.
+
+    Failed calls and retried manifests repeat a batch under the same ``delivery_id``, so the receiver
+    holds each batch exactly once.
+    """
     run = ReplayedRun.of(read_table(spark, tables_dir, "message_log"), ARRIVAL, "delivery")
     receiver = FolderReceiver(run.folder / "receiver")
     job = DeliveryJob(spark, run.output, run.checkpoint, UnreliableReceiver(receiver), retries=Retries(3, 0))
@@ -147,19 +199,31 @@ def sink_deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_overdue_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raise an alert for each manifest whose join window passes without a complete batch."""
+    """Raise an alert for each manifest whose join window passes without a complete batch.
+
+    The eager rule is silent about batches that never complete. An alert comes at ``deadline_ms`` even
+    if the producer sends nothing more, and ``best_count`` tells how far any of its sessions got.
+    """
     alerts = replay_messages(spark, tables_dir, OverdueManifestsJob).alerts.read()
     return alerts.select(*_MANIFEST, "deadline_ms", "total_records", "best_count")
 
 
 def stream_current_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep one row per producer with its last session and its last manifest."""
+    """Keep one row per producer with its last session and its last manifest.
+
+    This is the table behind a status page. Each step upserts only the producers that it heard from, and
+    ``is_complete`` tells whether the two agree.
+    """
     table = replay_messages(spark, tables_dir, CurrentBatchJob).table.read()
     return table.select(*_BOUNDS, "record_count", "manifest.manifest_seq", "manifest.total_records", "is_complete")
 
 
 def backfill_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the join rule as a batch up to the cutover and as a stream after it, into one table."""
+    """Run the join rule as a batch up to the cutover and as a stream after it, into one table.
+
+    This is how a new deployment catches up with history. Sessions and manifests that straddle the
+    cutover are handed over, and ``phase`` tells which side made each delivery.
+    """
     log = read_table(spark, tables_dir, "message_log")
     run = ReplayedRun.of(log.where(f"{ARRIVAL} > {CUTOVER_MS}"), ARRIVAL, "cutover")
     job = JoinJob(spark, run.output, run.checkpoint)
@@ -175,5 +239,9 @@ def backfill_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hot_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producers that send 1% of all messages or more."""
+    """The producers that send 1% of all messages or more.
+
+    They are the ones that overload a partition. ``est_messages`` comes from a sketch of fixed size,
+    while ``total_messages`` is exact.
+    """
     return replay_messages(spark, tables_dir, HotProducersJob).report()

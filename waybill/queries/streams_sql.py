@@ -56,7 +56,8 @@ SELECT producer_id, manifest_seq, start_ms, end_ms, first_seq, last_seq, record_
 DISTINCT_DELIVERED_BATCHES = f"""{BY_ARRIVAL_TIME}, batches AS (
     SELECT DISTINCT producer_id, first_seq, last_seq, record_count FROM eager
 )
-SELECT producer_id, first_seq, last_seq, record_count, CAST(coalesce(sum(strlen(payload)), 0) AS BIGINT) AS payload_bytes
+SELECT producer_id, first_seq, last_seq, record_count,
+       CAST(coalesce(sum(strlen(payload)), 0) AS BIGINT) AS payload_bytes
 FROM batches JOIN numbered USING (producer_id, first_seq) WHERE pos <= record_count
 GROUP BY producer_id, first_seq, last_seq, record_count
 """

@@ -25,7 +25,11 @@ _MANIFEST = ("producer_id", "manifest_seq")
 
 
 def join_manifest_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every manifest with every snapshot of its producer's sessions within the join window."""
+    """Every manifest with every snapshot of its producer's sessions within the join window.
+
+    A snapshot is a session as it stood after one of its records. These are all the comparisons that the
+    eager rule makes, so they show why a manifest did or did not deliver.
+    """
     messages = sent_messages(spark, tables_dir)
     snapshots = snapshot_summaries(number_records(data_records(messages), JOIN_TIMING.gap_ms))
     return snapshot_pairs(snapshots, manifests(messages), JOIN_TIMING.window_ms).selectExpr(
@@ -34,19 +38,31 @@ def join_manifest_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_batches_eager(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the eager rule's deliveries, and list their records."""
+    """Write the eager rule's deliveries, and list their records.
+
+    A manifest that declares n takes the first n records of each session whose nth record lies within
+    the join window. A record recurs for every manifest that takes it.
+    """
     deliveries = backfill.deliver_eagerly(sent_messages(spark, tables_dir), Output.scratch(spark, "eager"))
     return flatten_records(deliveries).select(*_MANIFEST, "total_records", "start_ms", "pos", "seq", "payload")
 
 
 def complete_batches_final(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the final rule's deliveries, and list them."""
+    """Write the final rule's deliveries, and list them.
+
+    Only a whole session of exactly the declared size is delivered, so a batch is never cut out of a
+    longer one. There is one row per manifest and session that match.
+    """
     deliveries = backfill.deliver_finished(sent_messages(spark, tables_dir), Output.scratch(spark, "final"))
     return headers(deliveries).select(*_MANIFEST, *SUMMARY, "completed_ms")
 
 
 def attach_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every session as a batch, and list it with the manifest that verifies it, if any."""
+    """Write every session as a batch, and list it with the manifest that verifies it, if any.
+
+    Unlike the deliveries, this table keeps the unverified sessions too. Where several manifests match,
+    the earliest is attached and ``matching_manifests`` counts them.
+    """
     batches = backfill.write_all_batches(sent_messages(spark, tables_dir), Output.scratch(spark, "batches"))
     return headers(batches).select(
         "producer_id",
@@ -61,28 +77,43 @@ def attach_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One notice per manifest that the eager rule completes: when it first did, and with how many sessions."""
+    """One notice per manifest that the eager rule completes: when it first did, and with how many sessions.
+
+    For senders that want an acknowledgement. More than one session means that the count was ambiguous.
+    """
     return completion_notices(_eager_deliveries(spark, tables_dir)).select(
         *_MANIFEST, "total_records", "created_ms", "sessions", "completed_ms"
     )
 
 
 def suppress_manifest_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each of the eager rule's batches once, with its earliest manifest and the number of later ones."""
+    """Each of the eager rule's batches once, with its earliest manifest and the number of later ones.
+
+    The eager rule delivers again for every retry. Here deliveries of the same records count as one
+    batch.
+    """
     return first_matches(_eager_deliveries(spark, tables_dir)).selectExpr(
         "producer_id", "first_seq", "last_seq", "record_count", "manifest_seq", "matching_manifests - 1 AS suppressed"
     )
 
 
 def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which batches arrived complete, and how long after its manifest's creation each was delivered."""
+    """Which batches arrived complete, and how long after its manifest's creation each was delivered.
+
+    There is one row per delivery under the eager rule. It completes with the later of the manifest and
+    its last record, so the figures do not depend on when this runs.
+    """
     return _eager_deliveries(spark, tables_dir).select(
         *_MANIFEST, "last_seq", "record_count", "created_ms", "completed_ms", latency().alias("latency_ms")
     )
 
 
 def lookup_sessions_at_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained sessions that each manifest sees when it arrives, if nothing is ever deleted."""
+    """The retained sessions that each manifest sees when it arrives, if nothing is ever deleted.
+
+    A manifest sees only the records that arrived before it. This is the consuming rule as a dry run:
+    one row per manifest and session, with whether their counts agree.
+    """
     seen = consume(sent_messages(spark, tables_dir), CONSUME_TIMING, report=[COMPLETE, INCOMPLETE], delete=False)
     return seen.selectExpr(
         *_MANIFEST, "start_ms", "end_ms", "record_count", "total_records", f"status = '{COMPLETE}' AS is_complete"
@@ -90,7 +121,11 @@ def lookup_sessions_at_manifest(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def consume_on_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the consuming rule's deliveries, and list their records."""
+    """Write the consuming rule's deliveries, and list their records.
+
+    A delivered session is deleted, so no record is delivered twice and batches sent back to back stay
+    apart.
+    """
     deliveries = backfill.deliver_and_consume(sent_messages(spark, tables_dir), Output.scratch(spark, "consume"))
     return flatten_records(deliveries).select(
         "producer_id", "seq", "payload", "manifest_seq", "start_ms", "record_count", "pos"
@@ -98,7 +133,11 @@ def consume_on_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incomplete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sessions that a manifest finds short or over-full under the consuming rule."""
+    """The sessions that a manifest finds short or over-full under the consuming rule.
+
+    Short ones point to lost or late records, and over-full ones to resent records. A session stays in
+    the store, so it has a row for every manifest that checks it.
+    """
     return consume(sent_messages(spark, tables_dir), CONSUME_TIMING, report=[INCOMPLETE]).selectExpr(
         *_MANIFEST,
         "start_ms",
@@ -110,13 +149,21 @@ def incomplete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifests_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The manifests that find no session under the consuming rule, and why."""
+    """The manifests that find no session under the consuming rule, and why.
+
+    The ``reason`` tells a harmless retry (``already_delivered``) from a manifest that came too early
+    (``nothing_sent``) or too late (``expired``).
+    """
     unanswered = unanswered_manifests(sent_messages(spark, tables_dir), CONSUME_TIMING)
     return unanswered.select(*_MANIFEST, "manifest_ms", "total_records", "reason")
 
 
 def expire_orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purge the sessions that no manifest claimed within their retention, and list them."""
+    """Purge the sessions that no manifest claimed within their retention, and list them.
+
+    These are the records that the consuming rule would lose unnoticed. They are written out in full,
+    beside the store that remains without them.
+    """
     tables = backfill.purge_orphans(sent_messages(spark, tables_dir), Output.scratch(spark, "orphans"))
     return headers(tables["orphans"]).select("producer_id", "start_ms", "end_ms", "record_count", "expired_ms")
 

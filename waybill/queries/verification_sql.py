@@ -43,7 +43,8 @@ FROM eager
 """
 
 LOOKUP_SESSIONS_AT_MANIFEST = f"""{BY_SEND_TIME}, seen AS (
-    SELECT m.*, r.ts_ms, r.ts_ms - lag(r.ts_ms) OVER (PARTITION BY m.producer_id, manifest_seq ORDER BY r.ts_ms) AS pause
+    SELECT m.*, r.ts_ms,
+           r.ts_ms - lag(r.ts_ms) OVER (PARTITION BY m.producer_id, manifest_seq ORDER BY r.ts_ms) AS pause
     FROM manifests m JOIN records r ON r.producer_id = m.producer_id AND r.seq < m.manifest_seq
 ), cut AS (
     SELECT *, count(CASE WHEN pause > 20000 THEN 1 END)

@@ -19,7 +19,11 @@ _KEY_AS_TEXT = "make_valid_utf8(string(msg_key)) AS producer_id"
 
 
 def ingest_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the JSON log's well-formed, trusted entries as typed messages."""
+    """Write the JSON log's well-formed, trusted entries as typed messages.
+
+    An entry's type comes from its header, or else from the value. Entries that were landed twice count
+    once, and unusable ones go to quarantine.
+    """
     entries = read_table(spark, tables_dir, "json_log")
     return conversion.ingest(entries, JsonFormat(), Output.scratch(spark, "json-messages")).selectExpr(
         "topic", "log_partition", "seq AS log_offset", "producer_id", "unix_millis(ts) AS ts_ms", *MESSAGE_FIELDS
@@ -27,7 +31,11 @@ def ingest_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_trusted_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the JSON entries that are malformed or not of a trusted type, and list them with the reason."""
+    """Quarantine the JSON entries that are malformed or not of a trusted type, and list them with the reason.
+
+    A value names its own type, so only names under the trusted prefix are admitted. The quarantine
+    keeps the original bytes, so that an entry can be repaired and sent again.
+    """
     entries = read_table(spark, tables_dir, "json_log")
     return conversion.screen(entries, JsonFormat(), Output.scratch(spark, "json-quarantine")).selectExpr(
         *ENTRY_ID, "producer_id", "bigint(length(msg_value)) AS value_bytes", "type_name", "reason"
@@ -35,7 +43,11 @@ def ingest_trusted_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_protobuf_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every entry of the Protobuf log as a typed message, or with the reason why it is none."""
+    """Write every entry of the Protobuf log as a typed message, or with the reason why it is none.
+
+    An envelope is data if it holds a record, and otherwise a manifest if it holds one. The message
+    columns are null unless ``status`` is ``ok``.
+    """
     entries = read_table(spark, tables_dir, "proto_log")
     return conversion.ingest_with_status(entries, ProtobufFormat(), Output.scratch(spark, "proto-messages")).selectExpr(
         *ENTRY_ID, "producer_id", "unix_millis(log_ts) AS ts_ms", "status", "schema_id", *MESSAGE_FIELDS
@@ -43,7 +55,11 @@ def ingest_protobuf_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def halt_on_bad_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where a strict consumer stops in each partition of both logs. Tombstones stop only the Protobuf one."""
+    """Where a strict consumer stops in each partition of both logs. Tombstones stop only the Protobuf one.
+
+    This shows what running without a quarantine would cost: per partition, the first bad entry and the
+    entries and producers stuck behind it.
+    """
     of_json = wire_audits.verdicts(read_table(spark, tables_dir, "json_log"), JsonFormat(), tombstones_pass=True)
     of_proto = wire_audits.verdicts(read_table(spark, tables_dir, "proto_log"), ProtobufFormat(), tombstones_pass=False)
     judged = of_json.withColumn("source_table", F.lit("json_log")).unionByName(
@@ -53,37 +69,56 @@ def halt_on_bad_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_usage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which schema versions producers still write, and which ids were never registered."""
+    """Which schema versions producers still write, and which ids were never registered.
+
+    A version can be retired once it has no ``current_producers``, those whose latest entry still uses
+    it.
+    """
     return wire_audits.schema_usage(
         read_table(spark, tables_dir, "proto_log"), read_table(spark, tables_dir, "schema_versions")
     )
 
 
 def route_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the message log into a data table and a manifest table, and list both."""
+    """Split the message log into a data table and a manifest table, and list both.
+
+    Messages of any other kind, and those without a producer, cannot be part of a batch and reach
+    neither table.
+    """
     tables = conversion.route(sent_messages(spark, tables_dir), Output.scratch(spark, "branches"))
     data, manifests = (tables[name].select(F.lit(name).alias("branch"), "*") for name in ("data", "manifest"))
     return data.unionByName(manifests, allowMissingColumns=True)
 
 
 def export_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the message log as a JSON log, and list each value with what it reads back as."""
-    wire = JsonFormat()
-    log = conversion.export(read_table(spark, tables_dir, "message_log"), wire, ["json"], Output.scratch(spark, "json-log"))
+    """Write the message log as a JSON log, and list each value with what it reads back as.
+
+    The type name goes both into the value and into a header, as the JSON applications expect.
+    """
+    messages, wire = read_table(spark, tables_dir, "message_log"), JsonFormat()
+    log = conversion.export(messages, wire, ["json"], Output.scratch(spark, "json-log"))
     return wire.decode(log.select(*RAW_COLUMNS)).selectExpr(
         "producer_id", "log_offset AS seq", "type_name", "string(msg_value) AS value_json", *MESSAGE_FIELDS[1:]
     )
 
 
 def export_protobuf_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the message log to both Protobuf topics, each with its own frame."""
+    """Write the message log to both Protobuf topics, each with its own frame.
+
+    Values are canonically encoded envelopes. There is one row per topic and message, with the value in
+    hex.
+    """
     messages, output = read_table(spark, tables_dir, "message_log"), Output.scratch(spark, "proto-log")
     log = conversion.export(messages, ProtobufFormat(schema_id=1), ["proto", "proto_v2"], output)
     return log.selectExpr("topic", _KEY_AS_TEXT, "log_offset AS seq", "kind", VALUE_HEX)
 
 
 def transcode_json_to_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Migrate the JSON log to Protobuf, and show what each entry saves and loses."""
+    """Migrate the JSON log to Protobuf, and show what each entry saves and loses.
+
+    Keys, partitions, offsets and times stay, so batches verify as before. Protobuf has no null text,
+    and ``lost_null`` marks the entries in which one became empty.
+    """
     entries, target = read_table(spark, tables_dir, "json_log"), ProtobufFormat(long_frame_topics=())
     return conversion.transcode(entries, JsonFormat(), target, Output.scratch(spark, "transcoded")).selectExpr(
         *ENTRY_ID,
@@ -97,9 +132,12 @@ def transcode_json_to_protobuf(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def archive_batches_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the stored sessions as JSON batches, and list each value with what it reads back as."""
-    wire = JsonFormat()
-    archive = conversion.archive(read_table(spark, tables_dir, "stored_sessions"), wire, Output.scratch(spark, "archive"))
+    """Archive the stored sessions as JSON batches, and list each value with what it reads back as.
+
+    Each value holds a session's records in order and its manifest, with a type name on every object.
+    """
+    stored, wire = read_table(spark, tables_dir, "stored_sessions"), JsonFormat()
+    archive = conversion.archive(stored, wire, Output.scratch(spark, "archive"))
     return wire.decode_archive(archive).select(
         *STORE_KEY,
         F.expr("string(stored_value) AS batch_json"),
@@ -112,7 +150,10 @@ def archive_batches_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_batches_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the stored sessions as framed Protobuf batches."""
+    """Archive the stored sessions as framed Protobuf batches.
+
+    There is one row per session, with its canonically encoded value in hex.
+    """
     stored = read_table(spark, tables_dir, "stored_sessions")
     return conversion.archive(stored, ProtobufFormat(), Output.scratch(spark, "archive")).selectExpr(
         *STORE_KEY, "record_count", "lower(hex(stored_value)) AS value_hex"
@@ -120,23 +161,39 @@ def archive_batches_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reload_batches_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive's JSON batches, manifests, records and lists as flat rows."""
-    return conversion.reload(read_table(spark, tables_dir, "batch_archive"), JsonFormat(), Output.scratch(spark, "reload"))
+    """The archive's JSON batches, manifests, records and lists as flat rows.
+
+    Records have positions from 1 and a manifest has position 0. An unreadable value is quarantined and
+    leaves one ``rejected`` row.
+    """
+    archive = read_table(spark, tables_dir, "batch_archive")
+    return conversion.reload(archive, JsonFormat(), Output.scratch(spark, "reload"))
 
 
 def reload_batches_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive's Protobuf batches and manifests as flat rows."""
+    """The archive's Protobuf batches and manifests as flat rows.
+
+    The rows are laid out like those of :func:`reload_batches_json`.
+    """
     archive = read_table(spark, tables_dir, "batch_archive")
     return conversion.reload(archive, ProtobufFormat(), Output.scratch(spark, "reload"))
 
 
 def verify_archived_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each archived batch holds as many records as its manifest declares."""
+    """Whether each archived batch holds as many records as its manifest declares.
+
+    This checks an archive before its sources are dropped. Each batch is ``complete``, ``short``,
+    ``over``, has ``no_manifest`` or is ``unreadable``.
+    """
     return verify_archive(read_table(spark, tables_dir, "batch_archive"), [JsonFormat(), ProtobufFormat()])
 
 
 def rebuild_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restore a session store from its change log, and list its keys, corrupt ones included."""
+    """Restore a session store from its change log, and list its keys, corrupt ones included.
+
+    A key's last change decides whether it lives. A corrupt last value is quarantined, since an older
+    one would be silently out of date.
+    """
     changes = read_table(spark, tables_dir, "store_changelog")
     store, corrupt = conversion.restore_store(changes, Output.scratch(spark, "restored-store"))
     restored = store.selectExpr(

@@ -17,7 +17,8 @@ WITH entries AS (
     FROM proto_log
 ), frames AS (
     SELECT *, CAST(CAST(CAST('0x' || digits AS UBIGINT) AS HUGEINT)
-                   - CASE WHEN digits >= '8' THEN CAST(1 AS HUGEINT) << (4 * length(digits)) ELSE 0 END AS BIGINT) AS schema_id,
+                   - CASE WHEN digits >= '8' THEN CAST(1 AS HUGEINT) << (4 * length(digits)) ELSE 0 END
+                   AS BIGINT) AS schema_id,
            row_number() OVER (PARTITION BY topic, msg_key
                               ORDER BY arrived_ms DESC, log_partition DESC, log_offset DESC) = 1 AS is_last
     FROM entries WHERE digits <> ''

@@ -27,10 +27,12 @@ class Folder:
         return file_system.makeQualified(path).toUri().toString()
 
     def exists(self) -> bool:
+        """Whether anything is at this location."""
         file_system, path = self._resolve()
         return file_system.exists(path)
 
     def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 

@@ -47,6 +47,7 @@ def from_connector_layout(rows: DataFrame) -> DataFrame:
 
 
 def to_connector_layout(entries: DataFrame) -> DataFrame:
+    """The columns that the connector sends. The broker picks the partition from the key, and the offset."""
     return entries.selectExpr(
         "topic",
         "msg_key AS key",

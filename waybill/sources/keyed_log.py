@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +28,28 @@ class KeyedLog:
 
     def append(self, entries: DataFrame) -> None:
         """Append, all at once, the entries whose ``producer_id`` and ``seq`` the log does not hold yet."""
-        partition = F.expr(f"int(pmod(xxhash64(producer_id), {self.partitions}))")
-        fresh = self._table.without_known(entries, MESSAGE_ID).withColumn("log_partition", partition)
+        fresh = self._table.without_known(entries, MESSAGE_ID)
         size = fresh.count()
-        ranked = ordered(fresh, ["log_partition"], ("seq", "producer_id"), size).forward(_rank=running_sum("1")).rows
-        placed = (
-            self._with_last_offsets(ranked)
-            .withColumn("log_offset", F.expr("coalesce(_last, -1) + _rank"))
-            .drop("_last", "_rank")
-        )
-        if size:
-            foldered = placed.withColumn("partition", F.col("log_partition"))
+        self.append_placed(self.place(fresh, ("seq", "producer_id"), size), is_empty=not size)
+
+    def place(self, rows: DataFrame, order: Sequence[str], size: int, entries_each: str = "1") -> DataFrame:
+        """Give about ``size`` rows their producer's ``log_partition`` and, in ``order``, its next ``log_offset``.
+
+        A row may stand for ``entries_each`` consecutive entries, and then gets the offset of the last.
+        """
+        homed = rows.withColumn("log_partition", F.expr(f"int(pmod(xxhash64(producer_id), {self.partitions}))"))
+        ranked = ordered(homed, ["log_partition"], order, size).forward(_rank=running_sum(entries_each)).rows
+        offset = F.expr("coalesce(_last, -1) + _rank")
+        return self._with_last_offsets(ranked).withColumn("log_offset", offset).drop("_last", "_rank")
+
+    def append_placed(self, entries: DataFrame, is_empty: bool) -> None:
+        """Append, all at once, entries that have their offsets from :meth:`place`."""
+        if not is_empty:
+            foldered = entries.withColumn("partition", F.col("log_partition"))
             self._table.append(foldered.sortWithinPartitions("partition", "log_offset"), ["partition"])
         elif not self._table.steps():
-            self._table.append(placed)
+            # An empty file gives a new log its columns.
+            self._table.append(entries)
 
     def _with_last_offsets(self, entries: DataFrame) -> DataFrame:
         written = self.read()

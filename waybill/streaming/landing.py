@@ -34,6 +34,7 @@ class LandingJob(StreamJob):
     """
 
     def landed(self) -> DataFrame:
+        """Every entry landed so far."""
         layout = f"{RAW_LOG}, source_table STRING, topic_folder STRING, arrival_day DATE"
         self.output.create()
         return self.spark.read.schema(layout).parquet(self.output.location).drop("topic_folder")
@@ -71,6 +72,7 @@ class StampingJob(StreamJob):
     """Append each message that has a producer to a table, with the wall clock in ``consumed_ms``."""
 
     def stamped(self) -> DataFrame:
+        """Every message stamped so far."""
         return self.spark.read.parquet(self.output.location)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

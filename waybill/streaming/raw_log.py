@@ -55,9 +55,8 @@ class TopicReader(StreamJob):
         self.quarantine = StepTable(self.output / "quarantine")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        entries = stream.where(F.col("topic") == self.topic)
-        timed = with_wall_clock(entries) if self.wall_clock else entries.withColumn("ts_ms", F.unix_millis("arrived_at"))
-        return timed.writeStream.foreachBatch(self._run_step)
+        entries = stream.where(F.col("topic") == self.topic).withColumn("ts_ms", F.unix_millis("arrived_at"))
+        return (with_wall_clock(entries) if self.wall_clock else entries).writeStream.foreachBatch(self._run_step)
 
     def _run_step(self, entries: DataFrame, number: int) -> None:
         with staging_scope():
@@ -94,6 +93,7 @@ class TopicReader(StreamJob):
         known = self.job.store.messages_since(first_arrival_ms, number - 1).select(*_ENTRY)
         recent_steps = self.job.clock.steps_since(first_arrival_ms, number - 1)
         if with_rejects := sorted(set(recent_steps) & set(self.quarantine.steps())):
-            known = known.unionByName(self.quarantine.read(with_rejects).selectExpr("log_partition", "log_offset AS seq"))
+            rejects = self.quarantine.read(with_rejects)
+            known = known.unionByName(rejects.selectExpr("log_partition", "log_offset AS seq"))
         unknown = stage(decoded.where(f"arrived_ms <= {read_until_ms}").join(known, _ENTRY, "left_anti"))
         return decoded.where(f"arrived_ms > {read_until_ms}").unionByName(unknown)

@@ -72,6 +72,7 @@ class WindowedJob(StreamJob):
         self.timing = timing
 
     def written(self) -> DataFrame:
+        """Every row written so far."""
         return self.spark.read.parquet(self.output.location)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
