@@ -17,7 +17,7 @@ from waybill.operators.matching import eager_matches
 from waybill.operators.routing import data_records, manifests
 from waybill.operators.sessions import number_records
 from waybill.plans import skew
-from waybill.plans.skew import BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS, Limits, busy_keys, join_details, join_salted
+from waybill.plans.skew import BLOCK_ROWS_SETTING, Limits, busy_keys, join_details, join_salted
 from waybill.settings import CONSUME_TIMING
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -127,7 +127,7 @@ def test_details_are_broadcast_only_when_they_are_known_to_be_few(lopsided):
 def test_a_key_is_busy_beyond_an_even_share_within_reason(spark):
     session = session_with(spark, {"spark.sql.shuffle.partitions": "1000"})
     limits = [Limits.of(session, size).busy_rows for size in (10, 10**9, 10**12)]
-    assert limits == [2 * DEFAULT_BLOCK_ROWS, 10**6, 64 * DEFAULT_BLOCK_ROWS]
+    assert limits == [131_072, 10**6, 4_194_304]
 
 
 def test_a_session_that_many_manifests_deliver_is_copied_by_many_tasks(spark):

@@ -69,6 +69,14 @@ def test_blocks_grow_so_that_the_broadcast_cuts_stay_bounded(burst, monkeypatch)
     assert understated.blocked.agg(F.max(ordered_module.BLOCK)).first()[0] <= 4
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark):
+    session = session_with(spark, {BLOCK_ROWS_SETTING: "2"})
+    records = session.range(20_000).selectExpr("'p' AS producer_id", "id div 7 AS ts_ms", "id AS seq")
+    numbered = number_records(records, 1_000)
+    assert plan_of(numbered).count("_cuts") < 200
+    assert numbered.selectExpr("count_if(pos = seq + 1)").first()[0] == 20_000
+
+
 def test_a_huge_session_is_stored_in_bounded_parts(burst):
     parts = with_records(sessions(burst, 1_000), number_records(burst, 1_000)).where("producer_id = 'busy'")
     assert tuples(parts, "first_pos", "size(records)") == [(1, 8_192), (8_193, 15_000 - 8_192)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.plans.skew import SAMPLES_PER_BLOCK, Limits
-from waybill.plans.staging import stage_and_measure
+from waybill.plans.staging import bind, stage_and_measure
 
 # The blocks of a cut group are numbered from 0. A group that is not cut has the one block UNCUT.
 BLOCK = "_block"
@@ -200,11 +200,11 @@ def _assign_blocks(
 ) -> DataFrame:
     """Number each row by the cut points below it, with a binary search unrolled into projections."""
     place = f"struct({', '.join(order)})"
-    searched = rows.join(F.broadcast(cuts), list(keys), "left")
-    searched = searched.withColumn(BLOCK, F.expr(f"if(_cuts IS NULL, {UNCUT}, 0)"))
+    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_below", F.lit(0))
     for bit in reversed(range(most.bit_length())):
         step = 1 << bit
         searched = searched.withColumn(
-            BLOCK, F.expr(f"{BLOCK} + if(get(_cuts, {BLOCK} + {step - 1}) < {place}, {step}, 0)")
+            "_below", F.expr(f"_below + if(get(_cuts, _below + {step - 1}) < {place}, {step}, 0)")
         )
-    return searched.drop("_cuts")
+    # A filter on the block must stop here: pushed through the search, it would double in size at each step.
+    return bind(searched, BLOCK, F.expr(f"if(_cuts IS NULL, {UNCUT}, _below)")).drop("_cuts", "_below")

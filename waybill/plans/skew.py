@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from waybill.plans.staging import stage_and_count
 
 BLOCK_ROWS_SETTING = "spark.waybill.blockRows"
-DEFAULT_BLOCK_ROWS = 65_536
+
+# Blocks are hashed to tasks, so they must be small for the load to even out.
+DEFAULT_BLOCK_ROWS = 16_384
+
+# Whatever a task's even share is, a key is never split below the first size and always above the second.
+NEVER_BUSY_ROWS = 131_072
+ALWAYS_BUSY_ROWS = 4_194_304
 
 # The sample that finds busy keys holds about this many rows of each block.
 SAMPLES_PER_BLOCK = 24
@@ -43,12 +49,12 @@ class Limits:
         """The limits for ``size`` rows.
 
         Splitting costs extra passes, so by default a key stays whole while it is no larger than one
-        task's even share, within reason. With ``spark.waybill.blockRows`` set, every larger key is split.
+        task's even share. With ``spark.waybill.blockRows`` set, every larger key is split.
         """
         if chosen := spark.conf.get(BLOCK_ROWS_SETTING, None):
             return cls(int(chosen), int(chosen))
         share = size // shuffle_tasks(spark)
-        return cls(min(max(share, 2 * DEFAULT_BLOCK_ROWS), 64 * DEFAULT_BLOCK_ROWS), DEFAULT_BLOCK_ROWS)
+        return cls(min(max(share, NEVER_BUSY_ROWS), ALWAYS_BUSY_ROWS), DEFAULT_BLOCK_ROWS)
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, weight: str = "1") -> DataFrame | None:
@@ -108,10 +114,10 @@ def join_details(
 ) -> DataFrame:
     """Like :func:`join_salted`, for ``rows`` that are cheap enough to sample.
 
-    Where the details are short rows, pass their number as ``details_size``. If they are no more than
-    one block they are broadcast instead, and ``rows`` are neither sampled nor shuffled.
+    Where the details are short rows, pass their number as ``details_size``. If they are few enough
+    for every task to hold, they are broadcast instead, and ``rows`` are neither sampled nor shuffled.
     """
-    few = min(Limits.of(rows.sparkSession, 0).block_rows, MAX_BROADCAST_ROWS)
+    few = min(Limits.of(rows.sparkSession, 0).busy_rows, MAX_BROADCAST_ROWS)
     if details_size is not None and details_size <= few:
         return rows.join(F.broadcast(details), list(on), how)
     return join_salted(rows, details, on, busy_keys(rows, on), salt, how)
