@@ -194,7 +194,8 @@ def test_a_job_resumes_without_the_folders_that_it_calls_obsolete(spark, inbox):
 def test_a_copy_lands_once_however_late_it_comes(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "json_log")
     job, first, much_later = LandingJob(spark, inbox.output, inbox.checkpoint), entry(1, 0, b""), entry(2, 10**7, b"x")
-    for entries in ([first, first], [much_later], [first, {**first, "topic": ""}, {**first, "topic": "a/b"}]):
+    odd_topics = [{**first, "topic": ""}, {**first, "topic": "a/b"}]
+    for entries in ([first, first], [much_later], [first, *odd_topics], odd_topics):
         inbox.land(entries)
         job.catch_up(from_sources({"log": inbox.stream}))
     assert tuples(job.landed(), "topic", "log_offset") == [("", 1), ("a/b", 1), ("json", 1), ("json", 2)]

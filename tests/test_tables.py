@@ -145,6 +145,14 @@ def test_loads_merge_records_in_time_order_and_only_once(tiny, tmp_path):
     assert tuples(merged.outcomes(2), *summary)[0] == (0, 300_000, 8, 9, "extended")
 
 
+def test_stored_sessions_without_records_still_merge(spark, tmp_path):
+    pieces = [{"producer_id": "p", "start_ms": at, "end_ms": at, "records": []} for at in (0, 5)]
+    merged = MergedSessions(Folder(spark, tmp_path))
+    merged.start_from(as_table(spark, "stored_sessions", pieces))
+    merged.merge(1, messages_of(spark, {}))
+    assert tuples(merged.outcomes(1), "start_ms", "end_ms", "record_count", "outcome") == [(0, 5, 0, "bridged")]
+
+
 def test_a_rerun_replaces_only_the_days_it_covers(spark, tmp_path):
     def report(*rows):
         days = [(date(2025, 3, day), count) for day, count in rows]

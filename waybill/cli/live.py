@@ -123,7 +123,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _entries(spark: SparkSession, args: Namespace, topics: list[str]) -> DataFrame:
     if args.kafka:
-        return kafka.stream_topics(spark, args.kafka, topics)
+        return kafka.stream_topics(spark, args.kafka, topics, options.kafka_settings(args))
     return stream_log(spark, args.log, args.max_bytes_per_step)
 
 
@@ -135,6 +135,7 @@ def _add_raw_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="folder where raw log files land")
     source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers to read from")
+    options.add_kafka(parser)
     _add_pace(parser)
 
 

@@ -28,7 +28,7 @@ def add_commands(commands) -> None:
     options.add_wire(parser)
 
     add_command(commands, "frame", _frame, outbox="table of outgoing records", output=OUTPUT)
-    add_command(commands, "publish", _publish, log="raw log", kafka="bootstrap servers to send to")
+    options.add_kafka(add_command(commands, "publish", _publish, log="raw log", kafka="bootstrap servers to send to"))
     options.add_wire(add_command(commands, "ingest", _ingest, log="raw log", output=OUTPUT))
 
     parser = add_command(commands, "export", _export, messages="table of typed messages", output=OUTPUT)
@@ -56,7 +56,7 @@ def _frame(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send a stored raw log to its Kafka topics."""
-    kafka.publish(read_log(spark, args.log), args.kafka)
+    kafka.publish(read_log(spark, args.log), args.kafka, options.kafka_settings(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -73,6 +73,18 @@ def wire(args: Namespace, name: str | None = None) -> WireFormat:
     return JsonFormat(args.trusted_prefix) if (name or args.format) == "json" else ProtobufFormat(args.schema_id)
 
 
+def add_kafka(parser: ArgumentParser) -> None:
+    """Add the option that :func:`kafka_settings` reads."""
+    parser.add_argument(
+        "--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="passed on to Spark's Kafka connector"
+    )
+
+
+def kafka_settings(args: Namespace) -> dict[str, str]:
+    """Further settings for the connector, such as limits per step and security."""
+    return dict(setting.split("=", 1) for setting in args.kafka_option)
+
+
 def add_timing(parser: ArgumentParser) -> None:
     """Add the options that :func:`timing` reads."""
     for name, meaning in _DURATIONS.items():

@@ -64,6 +64,11 @@ def with_shared_records(
     return _cut_to_size(join_salted(pages, nested, page, in_demand, salt=", ".join(batches.columns)))
 
 
+def without_records(batches: DataFrame) -> DataFrame:
+    """Each batch as one part with an empty list, to be united with parts that have records."""
+    return batches.selectExpr("*", "1L AS first_pos", "array() AS records")
+
+
 def stage_batches(batches: DataFrame) -> tuple[DataFrame, int]:
     """Stage batches that have no records yet, and tell how many records they will hold in all."""
     staged, measured = stage_and_measure(batches, size=F.expr(TOTAL_RECORDS))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.batches import stage_batches, with_shared_records
+from waybill.operators.batches import stage_batches, with_shared_records, without_records
 from waybill.operators.matching import snapshot_summaries
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SESSION_ID, SUMMARY
@@ -91,10 +91,8 @@ def answers(
     """Every lookup with the parts of its producer's newest retained session, or else with an empty batch."""
     found, found_size = stage_batches(latest_as_of(lookups, numbered, retention_ms, size))
     batches = with_shared_records(found, numbered, fields=fields, size=found_size)
-    empty = lookups.join(found, "lookup_id", "left_anti").selectExpr(
-        "*", "false AS found", "0L AS record_count", "1L AS first_pos", "array() AS records"
-    )
-    return batches.withColumn("found", F.lit(True)).unionByName(empty, allowMissingColumns=True)
+    others = lookups.join(found, "lookup_id", "left_anti").selectExpr("*", "false AS found", "0L AS record_count")
+    return batches.withColumn("found", F.lit(True)).unionByName(without_records(others), allowMissingColumns=True)
 
 
 def point_lookups(lookups: DataFrame, current: DataFrame) -> DataFrame:

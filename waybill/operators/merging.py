@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.archives import STORE_KEY
-from waybill.operators.batches import RECORD_FIELDS, TOTAL_RECORDS, flatten_records, headers, with_records
+from waybill.operators.batches import (
+    RECORD_FIELDS,
+    TOTAL_RECORDS,
+    flatten_records,
+    headers,
+    with_records,
+    without_records,
+)
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import cell_of, cells
 from waybill.plans.ordered import ordered, running_max, running_sum
@@ -65,7 +72,8 @@ def merge_load(stored: DataFrame, records: DataFrame, gap_ms: int) -> Merge:
 
     members = old.unionByName(new.select(*_MERGED, *RECORD_FIELDS), allowMissingColumns=True)
     in_order = ordered(members, _MERGED, ("ts_ms", "seq", "_origin"), found["size"], largest=found["largest"])
-    upserts = with_records(changed, in_order.forward(pos=running_sum("1")).rows, session_id=["session_ms"])
+    filled = with_records(changed, in_order.forward(pos=running_sum("1")).rows, session_id=["session_ms"])
+    upserts = filled.unionByName(without_records(changed.where("record_count = 0")))
     return Merge(changed.drop("session_ms", "manifest"), upserts.select(*stored.columns), superseded.select(*PART_KEY))
 
 

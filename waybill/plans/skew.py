@@ -61,7 +61,8 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, wei
     """The busy keys, each with the number of ``_lanes`` to spread it over; None if there are none.
 
     A row counts as ``weight`` rows, and ``size`` is the approximate total if it is known. The answer
-    comes from a sample. It only balances work, so no result depends on it.
+    comes from a sample and names only the busiest keys. It serves to balance work: a key that it
+    misses is joined unsalted, with the same result.
     """
     if size is None:
         size = rows.agg(F.expr(f"coalesce(sum({weight}), 0)")).first()[0]

@@ -16,6 +16,8 @@ def stream_topics(
         "subscribe": ",".join(topics),
         "includeHeaders": "true",
         "startingOffsets": "earliest",
+        # Lets several tasks read a busy partition.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         **(options or {}),
     }
     return from_connector_layout(spark.readStream.format("kafka").options(**settings).load())

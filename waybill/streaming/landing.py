@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from waybill.sources.tables import RAW_LOG
 from waybill.streaming.job import StreamJob
 
 _LANDED_ID = ["source_table", *ENTRY_ID]
+_FILE_LAYOUT = f"{RAW_LOG}, source_table STRING, arrived_ms BIGINT"
+_FOLDERS = ("topic_folder", "arrival_day")
 
 
 def from_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,13 +31,13 @@ class LandingJob(StreamJob):
     """Land each raw entry once, in folders by topic and day of arrival, from a stream in any order.
 
     A copy can come at any later time, so remembering the entries seen would need unbounded state.
-    But a copy arrives with its original's time: each step looks only into the folders of the days
-    that it holds. That also makes a repeated step harmless.
+    But a copy arrives with its original's time: each step checks only what landed for its own
+    span of time. That also makes a repeated step harmless.
     """
 
     def landed(self) -> DataFrame:
         """Every entry landed so far."""
-        layout = f"{RAW_LOG}, source_table STRING, topic_folder STRING, arrival_day DATE"
+        layout = f"{_FILE_LAYOUT}, topic_folder STRING, arrival_day DATE"
         self.output.create()
         return self.spark.read.schema(layout).parquet(self.output.location).drop("topic_folder")
 
@@ -56,16 +58,32 @@ class LandingJob(StreamJob):
         )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.withColumn("arrival_day", utc_day("unix_millis(arrived_at)")).writeStream.foreachBatch(self._land)
+        # Spark's Parquet timestamps have no statistics, so the time is also stored as a number to skip files by.
+        timed = stream.withColumn("arrived_ms", F.unix_millis("arrived_at"))
+        return timed.withColumn("arrival_day", utc_day("arrived_ms")).writeStream.foreachBatch(self._land)
 
     def _land(self, batch: DataFrame, _number: int) -> None:
         with staging_scope():
-            entries, seen = stage_and_measure(batch, self.spark, days=F.collect_set(F.unix_date("arrival_day")))
-            known = self.landed().where(F.unix_date("arrival_day").isin(list(seen["days"]))).select(*_LANDED_ID)
-            fresh = entries.join(known, _LANDED_ID, "left_anti").dropDuplicates(_LANDED_ID)
-            folders = ["topic_folder", "arrival_day"]
-            foldered = fresh.withColumn("topic_folder", F.col("topic")).hint("rebalance", *folders)
-            foldered.write.mode("append").partitionBy(*folders).parquet(self.output.location)
+            entries, seen = stage_and_measure(
+                batch,
+                self.spark,
+                days=F.collect_set(F.col("arrival_day").cast("string")),
+                first_ms=F.min("arrived_ms"),
+                last_ms=F.max("arrived_ms"),
+            )
+            fresh = entries.dropDuplicates(_LANDED_ID)
+            if day_folders := self._folders_of(seen["days"]):
+                landed = self.spark.read.schema(_FILE_LAYOUT).parquet(*day_folders)
+                known = landed.where(F.col("arrived_ms").between(seen["first_ms"], seen["last_ms"]))
+                fresh = fresh.join(known, _LANDED_ID, "left_anti")
+            foldered = fresh.withColumn("topic_folder", F.col("topic")).hint("rebalance", *_FOLDERS)
+            foldered.write.mode("append").partitionBy(*_FOLDERS).parquet(self.output.location)
+
+    def _folders_of(self, days: Iterable[str]) -> list[str]:
+        """The existing folders of some days, found without listing the files of all others."""
+        wanted = {f"arrival_day={day}" for day in days}
+        topics = [self.output / name for name in self.output.names() if name.startswith("topic_folder=")]
+        return [(topic / name).location for topic in topics for name in topic.names() if name in wanted]
 
 
 class StampingJob(StreamJob):

@@ -92,7 +92,7 @@ class TopicReader(StreamJob):
             return decoded
         known = self.job.store.messages_since(first_arrival_ms, number - 1).select(*_ENTRY)
         recent_steps = self.job.clock.steps_since(first_arrival_ms, number - 1)
-        if with_rejects := sorted(set(recent_steps) & set(self.quarantine.steps())):
+        if with_rejects := [step for step in recent_steps if self.quarantine.has(step)]:
             rejects = self.quarantine.read(with_rejects)
             known = known.unionByName(rejects.selectExpr("log_partition", "log_offset AS seq"))
         unknown = stage(decoded.where(f"arrived_ms <= {read_until_ms}").join(known, _ENTRY, "left_anti"))
