@@ -184,6 +184,14 @@ def json_consume_job(folder):
                 yield {**about(manifest), **summary(session), **verdict, "session_no": session_no}
 
 
+def consume_and_forward_job(folder):
+    for messages in grouped(topic_messages(folder, "json_log", "json_v1"), "log_partition", "producer_id").values():
+        for manifest, sessions in consume(messages, in_time_order)[0]:
+            for session in (session for session in sessions if len(session) == manifest["total_records"]):
+                for pos, record in enumerate(session, 1):
+                    yield {**about(manifest), "pos": pos, "record_offset": record["seq"], "payload": record["payload"]}
+
+
 def _state_answers(folder: str, log: str, topic: str):
     messages = grouped(topic_messages(folder, log, topic), "producer_id")
     for lookup in table(folder, "state_lookups", ("lookup_id",)):
@@ -278,6 +286,11 @@ def ingest_protobuf_messages(folder):
     return decoded_entries(folder, "proto_log")
 
 
+def route_by_presence(folder):
+    keyed = [entry for entry in decoded_entries(folder, "proto_log") if entry["producer_id"] is not None]
+    return [{**entry, "branch": entry["kind"]} for entry in keyed if entry["kind"] in ("data", "manifest")]
+
+
 def transcode_json_to_protobuf(folder):
     for entry in decoded_entries(folder, "json_log"):
         if entry["kind"] in ("data", "manifest"):

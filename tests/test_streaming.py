@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.codecs import MANIFEST, RECORD
+from tests.support.runs import session_with
 from tests.support.scripts import Inbox, tuples
 from waybill.jobs import applications
 from waybill.settings import JOIN_TIMING
@@ -23,6 +24,12 @@ from waybill.streaming.landing import LandingJob, StampingJob, from_sources
 from waybill.streaming.sessions import ClosedSessionsJob
 
 
+@pytest.fixture
+def spark(spark):
+    """Steps here hold a handful of messages, so re-planning and empty tasks would take most of the time."""
+    return session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
@@ -202,6 +209,13 @@ def test_a_copy_lands_once_however_late_it_comes(spark, tmp_path):
     assert Path(inbox.output, "topic_folder=json", "arrival_day=1970-01-01").is_dir()
 
 
+def test_a_new_checkpoint_is_refused_the_output_of_another(spark, inbox, tmp_path):
+    inbox.send("D0")
+    ClosedSessionsJob(spark, inbox.output, inbox.checkpoint).catch_up(inbox.messages)
+    with pytest.raises(FileExistsError, match="new output folder"):
+        ClosedSessionsJob(spark, inbox.output, str(tmp_path / "another")).catch_up(inbox.messages)
+
+
 def test_stamps_survive_a_restart(spark, inbox):
     job = StampingJob(spark, inbox.output, inbox.checkpoint)
     inbox.send("D0")

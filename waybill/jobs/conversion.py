@@ -63,14 +63,15 @@ def transcode(entries: DataFrame, source: WireFormat, target: WireFormat, output
         return _write_log(encoded.select(*RAW_COLUMNS, "kind", "source_bytes", "had_null_text"), output)
 
 
-def route(messages: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """Write the tables ``data`` and ``manifest``, each with only its own kind's fields."""
+def route(
+    messages: DataFrame, output: Output, shared: Sequence[str] = ("producer_id", "seq", "ts_ms")
+) -> dict[str, DataFrame]:
+    """Write the tables ``data`` and ``manifest``, each with the ``shared`` columns and its own kind's fields."""
     own_fields = {
         "data": ["payload"],
         "manifest": ["coalesce(total_records, 0) AS total_records", "coalesce(created_ms, 0) AS created_ms"],
     }
     branches = routing.split(routing.keyed(messages), {kind: F.col("kind") == kind for kind in own_fields})
-    shared = ("producer_id", "seq", "ts_ms")
     return output.write_all(**{kind: rows.selectExpr(*shared, *own_fields[kind]) for kind, rows in branches.items()})
 
 

@@ -39,7 +39,7 @@ def write_changelog(messages: DataFrame, output: Output, timing: Timing = JOIN_T
 def write_retained(
     messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING, name: str = "retained_sessions"
 ) -> DataFrame:
-    """Write the store as it stands at the end of the log as table ``name``, and make it a view of that name."""
+    """Write the sessions that the store holds at the end of the log, and register them as a view."""
     records = data_records(messages)
     held = asking.retained(sessions(records, timing.gap_ms), latest_time(messages), timing)
     table = output.write(name, _chosen_with_records(held, records, timing), sorted_by=_BY_PRODUCER)

@@ -138,7 +138,9 @@ class _Rule:
 
 
 def _in_order(messages: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> OrderedGroups:
-    return ordered(routing.keyed(messages).fillna({"total_records": 0, "created_ms": 0}), keys, order, size)
+    """The rule reads the inner id of manifests only, so that of records is left out of the shuffle."""
+    slim = routing.keyed(messages).withColumn("body_producer_id", F.expr("if(kind = 'data', NULL, body_producer_id)"))
+    return ordered(slim.fillna({"total_records": 0, "created_ms": 0}), keys, order, size)
 
 
 def _outcomes(groups: OrderedGroups, stored: DataFrame | None, rule: _Rule) -> DataFrame:

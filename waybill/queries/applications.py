@@ -13,9 +13,11 @@ from waybill.jobs.state import answer_lookups
 from waybill.operators.batches import flatten_records, headers
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
 from waybill.operators.lookups import lookups_for
+from waybill.plans.staging import scratch_folder
 from waybill.queries.common import ARRIVAL, ReplayedRun, answered_records
 from waybill.sources.output import Output
 from waybill.sources.tables import read_table
+from waybill.streaming.delivery import FolderReceiver
 
 _MANIFEST = ("log_partition", "producer_id", "manifest_seq AS manifest_offset")
 
@@ -65,6 +67,24 @@ def json_consume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def consume_and_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the consuming application with an external receiver, and list the records that it ends up holding.
+
+    This is the whole way from raw log to another system. There is one row per record, with the
+    manifest that delivered it, and no record is there twice.
+    """
+    receiver = FolderReceiver(scratch_folder(spark, "receiver"))
+    _run(applications.json_consume, read_table(spark, tables_dir, "json_log"), "json_v1", receiver=receiver)
+    return flatten_records(receiver.held(spark)).selectExpr(
+        "producer_id",
+        "manifest.manifest_seq AS manifest_offset",
+        "manifest.total_records",
+        "pos",
+        "seq AS record_offset",
+        "payload",
+    )
+
+
 def live_wall_clock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the JSON log through the join application on processing time, and list its deliveries.
 
@@ -100,10 +120,12 @@ def protobuf_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answer(spark, tables_dir, "proto_log", ProtobufFormat())
 
 
-def _run(build: Callable[..., Application], entries: DataFrame, topic: str) -> Application:
+def _run(build: Callable[..., Application], entries: DataFrame, topic: str, **options) -> Application:
     """Replay a topic through an application, which is stopped and resumed after each slice."""
     run = ReplayedRun.of(entries.where(F.col("topic") == topic), ARRIVAL, build.__name__)
-    application = build(entries.sparkSession, run.input, run.output, run.checkpoint, topic=topic, on_error="quarantine")
+    application = build(
+        entries.sparkSession, run.input, run.output, run.checkpoint, topic=topic, on_error="quarantine", **options
+    )
     for _ in run.replay:
         application.catch_up()
     return application

@@ -10,6 +10,7 @@ from waybill.jobs import conversion
 from waybill.operators.archives import STORE_KEY, verify_archive
 from waybill.operators.batches import payload_bytes
 from waybill.operators.formats import ENTRY_ID, MESSAGE_FIELDS, RAW_COLUMNS, JsonFormat, ProtobufFormat
+from waybill.operators.routing import by_send_time
 from waybill.queries.common import sent_messages
 from waybill.sources.output import Output
 from waybill.sources.tables import read_table
@@ -85,9 +86,19 @@ def route_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     Messages of any other kind, and those without a producer, cannot be part of a batch and reach
     neither table.
     """
-    tables = conversion.route(sent_messages(spark, tables_dir), Output.scratch(spark, "branches"))
-    data, manifests = (tables[name].select(F.lit(name).alias("branch"), "*") for name in ("data", "manifest"))
-    return data.unionByName(manifests, allowMissingColumns=True)
+    return _both_branches(conversion.route(sent_messages(spark, tables_dir), Output.scratch(spark, "branches")))
+
+
+def route_by_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the Protobuf log into a data table and a manifest table by the field that each envelope holds.
+
+    An envelope with both fields is data. One with neither, or without a key, reaches no table, and
+    unreadable entries are quarantined.
+    """
+    output = Output.scratch(spark, "branches")
+    messages = by_send_time(conversion.ingest(read_table(spark, tables_dir, "proto_log"), ProtobufFormat(), output))
+    shared = ("topic", "log_partition", "seq AS log_offset", "producer_id", "ts_ms")
+    return _both_branches(conversion.route(messages, output, shared))
 
 
 def export_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,3 +215,8 @@ def rebuild_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "try_element_at(records, -1).payload AS last_payload",
     )
     return restored.unionByName(corrupt.selectExpr(*STORE_KEY, "'corrupt' AS status"), allowMissingColumns=True)
+
+
+def _both_branches(tables: dict[str, DataFrame]) -> DataFrame:
+    data, manifests = (tables[name].select(F.lit(name).alias("branch"), "*") for name in ("data", "manifest"))
+    return data.unionByName(manifests, allowMissingColumns=True)

@@ -20,7 +20,7 @@ from waybill.streaming.store import SessionStore
 
 
 class ConsumeJob(ClockedJob):
-    """Every session ends up delivered or expired, or is still pending in the store.
+    """Deliver and delete each session that a manifest finds complete, and expire those that none claims.
 
     Attributes:
         deliveries: Each complete batch once, with its manifest and records.

@@ -60,7 +60,7 @@ class SendTimeJob(StreamJob):
 
 
 class SessionChangelogJob(SendTimeJob):
-    """Append to :attr:`changes` a put for every record, and a delete for each session it replaces."""
+    """Write the sessions' :attr:`changes`: a put for every record, and a delete for each session it replaces."""
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
@@ -79,7 +79,7 @@ class SessionChangelogJob(SendTimeJob):
 
 
 class LateSessionsJob(SendTimeJob):
-    """Build sessions from the records that come in time, and append the others to :attr:`dropped`.
+    """Build sessions from the records that come in time, and write the others to the table :attr:`dropped`.
 
     Spark's watermark is global and moves only between steps. Here each record is judged by its own
     partition's stream time at its own offset, so the result does not depend on where steps are cut.

@@ -39,6 +39,10 @@ class StreamJob(ABC):
     # Session settings for this query alone.
     settings: ClassVar[Mapping[str, str]] = {}
 
+    # Whether output is recognised by its step's number. A new checkpoint numbers its steps from 0
+    # again, and would take the output of an earlier one for its own.
+    numbers_its_output: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.spark = spark
         self.output = Folder(spark, output)
@@ -46,6 +50,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        if self.numbers_its_output and not self.checkpoint.names() and self.output.names():
+            raise FileExistsError(f"{self.output} was not written from {self.checkpoint}; use a new output folder")
         with _starting:
             writer = self._writer(stream).option("checkpointLocation", (self.checkpoint / "query").location)
             earlier = {name: self.spark.conf.get(name) for name in self.settings}

@@ -102,7 +102,7 @@ class JoinJob(ClockedJob):
 
 
 class SnapshotJoinJob(ClockedJob):
-    """Append to :attr:`pairs` every manifest and snapshot within the window, complete or not."""
+    """Write all :attr:`pairs` of a manifest and a snapshot within the window, complete or not."""
 
     reads_payloads = False
 
@@ -123,7 +123,7 @@ class SnapshotJoinJob(ClockedJob):
 
 
 class FinalJoinJob(ClockedJob):
-    """Append to :attr:`deliveries` the sessions that closed with exactly a manifest's count."""
+    """Write as :attr:`deliveries` the sessions that closed with exactly a manifest's count."""
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
@@ -158,7 +158,7 @@ class FinalJoinJob(ClockedJob):
 
 
 class OverdueManifestsJob(ClockedJob):
-    """Append to :attr:`alerts` each manifest whose window has passed without a delivery.
+    """Write :attr:`alerts` for the manifests whose window has passed without a delivery.
 
     ``best_count`` is the furthest that any session of its producer got within the window.
     """

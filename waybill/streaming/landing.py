@@ -35,6 +35,8 @@ class LandingJob(StreamJob):
     span of time. That also makes a repeated step harmless.
     """
 
+    numbers_its_output = False
+
     def landed(self) -> DataFrame:
         """Every entry landed so far."""
         layout = f"{_FILE_LAYOUT}, topic_folder STRING, arrival_day DATE"

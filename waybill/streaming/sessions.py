@@ -18,9 +18,9 @@ from waybill.streaming.store import SessionStore
 
 
 class ClosedSessionsJob(ClockedJob):
-    """Append each session to :attr:`closed`, with its records, once its gap and grace have passed.
+    """Emit each session with its records, once its gap and grace have passed.
 
-    Only data records that have a producer move stream time.
+    Sessions are appended to :attr:`closed`. Only data records that have a producer move stream time.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
@@ -39,7 +39,7 @@ class ClosedSessionsJob(ClockedJob):
 
 
 class SessionTableJob(ClockedJob):
-    """Keep :attr:`table` at one summary per session, open ones included. Only open ones are state."""
+    """Keep a :attr:`table` with one summary per session, open ones included."""
 
     reads_payloads = False
 
@@ -58,7 +58,7 @@ class SessionTableJob(ClockedJob):
 
 
 class CurrentBatchJob(ClockedJob):
-    """Keep :attr:`table` at one row per producer: its last session, its last manifest, and whether they match."""
+    """Keep a :attr:`table` of each producer's last session and last manifest, and whether they match."""
 
     reads_payloads = False
 
