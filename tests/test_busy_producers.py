@@ -13,9 +13,9 @@ from tests.support.runs import session_with
 from tests.support.scripts import messages_of, script_rows, tuples
 from waybill.operators import consuming, islands
 from waybill.operators.batches import flatten_records, with_shared_records
-from waybill.operators.matching import eager_matches
+from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
 from waybill.operators.routing import data_records, manifests
-from waybill.operators.sessions import number_records
+from waybill.operators.sessions import number_records, sessions
 from waybill.plans import skew
 from waybill.plans.skew import BLOCK_ROWS_SETTING, Limits, busy_keys, join_details, join_salted
 from waybill.settings import CONSUME_TIMING
@@ -137,3 +137,32 @@ def test_a_session_that_many_manifests_deliver_is_copied_by_many_tasks(spark):
     parts = with_shared_records(eager_matches(numbered, manifests(messages), 5_000), numbered)
     assert tuples(flatten_records(parts).groupBy("payload").count(), "*") == [("D0", 400), ("D1", 400), ("D2", 400)]
     assert parts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+
+
+@pytest.mark.parametrize(
+    "match",
+    [
+        lambda records, declared: final_matches(sessions(records, 1_000), declared, 5_000),
+        lambda records, declared: eager_matches(number_records(records, 1_000), declared, 5_000),
+        lambda records, declared: snapshot_pairs(snapshot_summaries(number_records(records, 1_000)), declared, 5_000),
+    ],
+    ids=["final", "eager", "pairs"],
+)
+def test_adaptive_execution_splits_a_storm_of_retried_manifests(spark, match):
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    messages = session_with(spark, small_partitions).range(40_100, numPartitions=8).selectExpr(
+        "string(if(id < 100, id, 0)) AS producer_id",
+        "id AS seq",
+        "id % 2 AS ts_ms",
+        "if(id < 100, 'data', 'manifest') AS kind",
+        "string(NULL) AS body_producer_id",
+        "if(id < 100, NULL, 1) AS total_records",
+        "id AS created_ms",
+    )
+    per_task = match(data_records(messages), manifests(messages)).groupBy(F.spark_partition_id())
+    sizes = [task.size for task in per_task.agg(F.count("*").alias("size"), F.max("manifest_seq")).collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 40_000 / 3

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.plans.skew import SAMPLES_PER_BLOCK, Limits
+from waybill.plans.skew import Limits
 from waybill.plans.staging import bind, stage_and_measure
 
 # The blocks of a cut group are numbered from 0. A group that is not cut has the one block UNCUT.
@@ -26,6 +26,8 @@ IS_CUT = f"{BLOCK} != {UNCUT}"
 # broadcast below: one entry per cut, and one row per block of a cut group.
 MAX_CUTS = 65_536
 
+SAMPLES_PER_BLOCK = 24
+
 
 @dataclass(frozen=True)
 class Running:

@@ -19,8 +19,8 @@ DEFAULT_BLOCK_ROWS = 16_384
 NEVER_BUSY_ROWS = 131_072
 ALWAYS_BUSY_ROWS = 4_194_304
 
-# The sample that finds busy keys holds about this many rows of each block.
-SAMPLES_PER_BLOCK = 24
+# A key that is just busy has about this many rows in the sample, which tells its size to within a tenth.
+SAMPLES_PER_BUSY_KEY = 100
 
 # Bounds on what the joins below broadcast: the table of busy keys, and a side known to be small.
 MAX_BUSY_KEYS = 16_384
@@ -69,7 +69,7 @@ def busy_keys(rows: DataFrame, keys: Sequence[str], size: int | None = None, wei
     limits = Limits.of(rows.sparkSession, size)
     if size <= limits.busy_rows:
         return None
-    stride, most_lanes = max(limits.busy_rows // SAMPLES_PER_BLOCK, 1), 4 * shuffle_tasks(rows.sparkSession)
+    stride, most_lanes = max(limits.busy_rows // SAMPLES_PER_BUSY_KEY, 1), 4 * shuffle_tasks(rows.sparkSession)
     busy, found = stage_and_count(
         rows.selectExpr(*keys, f"{weight} AS _weight")
         .where(f"rand(0) * {stride} < _weight")
