@@ -82,14 +82,13 @@ def number_requests(requests: DataFrame, already_sent: DataFrame | None = None,
     Each topic has its own sequences, which continue after the messages in ``already_sent``.
     Numbering is done before the requests are expanded, so its cost does not depend on their sizes.
     """
-    timed = requests.withColumn("requested_ms", F.unix_millis("requested_at"))
-    in_order = ordered(timed, _SEQUENCE, REQUEST_ORDER, size)
-    numbered = in_order.forward(manifest_seq=running_sum(MESSAGES_PER_REQUEST)).rows
-    if already_sent is None:
-        return numbered
-    sent = already_sent.groupBy(*_SEQUENCE).agg(F.max("seq").alias("_sent"))
-    continued = F.expr("manifest_seq + coalesce(_sent, 0)")
-    return numbered.join(sent, _SEQUENCE, "left").withColumn("manifest_seq", continued).drop("_sent")
+    timeline = requests.selectExpr("*", "unix_millis(requested_at) AS requested_ms", f"{MESSAGES_PER_REQUEST} AS _size")
+    if already_sent is not None:
+        # One row without a time, which therefore comes first, stands for all that a producer has sent.
+        sent = already_sent.groupBy(*_SEQUENCE).agg(F.max("seq").alias("_size"))
+        timeline = timeline.unionByName(sent, allowMissingColumns=True)
+    numbered = ordered(timeline, _SEQUENCE, REQUEST_ORDER, size).forward(manifest_seq=running_sum("_size")).rows
+    return numbered.where("request_id IS NOT NULL").drop("_size")
 
 
 def expand_requests(numbered: DataFrame) -> DataFrame:
