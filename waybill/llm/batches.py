@@ -86,17 +86,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 
 
 class Memo:
-    """Applies a costly function of byte strings once per distinct string.
+    """Remembers the values of a costly function of byte strings.
 
     When more than ``most_bytes`` of strings are remembered, the older half is kept, which holds the common ones.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = 8 << 20) -> None:
-        self._compute, self._most_bytes = compute, most_bytes
-        self._keys = pa.array([], pa.binary())
-        self._values = compute(self._keys)
+    def __init__(self, value_type: pa.DataType, most_bytes: int = 8 << 20) -> None:
+        self._most_bytes = most_bytes
+        self._keys, self._values = pa.array([], pa.binary()), pa.array([], value_type)
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
+    def get(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of ``keys``; ``compute`` is given those that are new, each once."""
         while self._keys.nbytes > self._most_bytes:
             half = len(self._keys) // 2
             self._keys, self._values = self._keys[:half], self._values[:half]
@@ -104,7 +104,8 @@ class Memo:
         # Codes are given in order of first appearance, so the known strings keep theirs.
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
         self._keys = coded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._keys[known:])])
+        if len(self._keys) > known:
+            self._values = pa.concat_arrays([self._values, compute(self._keys[known:])])
         return self._values.take(coded.indices[known:])
 
 

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import limit_arrow_batches
 from waybill.llm.chat import format_chats
+from waybill.llm.ctw import ctw_scores
 from waybill.llm.curriculum import Budget, assign_positions, rotating_schedules
+from waybill.llm.decontamination import find_contamination
 from waybill.llm.exact_dedup import exact_duplicates
 from waybill.llm.tables import read_corpus_table
 from waybill.llm.token_shards import read_token_shards, write_token_shards
+from waybill.llm.unigram import unigram_scores
 from waybill.plans.staging import scratch_folder
 
 # Schedules that fade, rise and peak midway. Their integrals, and so the sources' weights, are 3, 1 and 2.
 MIX_SCHEDULES = ((4, 2), (0.25, 1.75), (1, 3, 1))
 MIX_BUDGET = Budget(share=1.5, max_epochs=2)
 
+_BASELINE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
+
 
 def standard_tokenizer() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -30,6 +35,34 @@ def token_checksums(spark: SparkSession, location: str) -> DataFrame:
     return read_token_shards(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to this fold, by the CRC-32 of its id as text. A null id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def ctw_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability under context-tree weighting and under word counts; a seventh is held out."""
+    limit_arrow_batches(spark)
+    documents, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(7, 2)
+    baseline = unigram_scores(documents, ~held_out).select("doc_id", held_out.alias("held_out"), *_BASELINE_COLUMNS)
+    scores = ctw_scores(documents, ~held_out).selectExpr("doc_id AS scored_id", "score", "n_bytes", "bits_per_byte")
+    return baseline.join(scores, F.expr("doc_id <=> scored_id")).drop("scored_id")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the words and the benchmark items that it shares in runs of ten words."""
+    limit_arrow_batches(spark)
+    documents, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def pfor_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token shards in id order, and report each as it is read back."""
     limit_arrow_batches(spark)

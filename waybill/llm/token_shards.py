@@ -14,6 +14,7 @@ lost executor or a speculative task therefore cannot spoil a data set.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import binary_array, bounds_of, portions, text_bytes, text_slices
 from waybill.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
-from waybill.llm.tokenizing import TextEncoder, encodes_words_apart
+from waybill.llm.tokenizing import TextEncoder, encoder_for
 from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.staging import stage_and_count
 from waybill.sources.folders import Folder
@@ -71,11 +72,12 @@ def write_token_shards(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     folder.create()
-    uri, by_word = folder.uri, encodes_words_apart(definition.value)
+    uri, encoder = folder.uri, encoder_for(definition.value)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         task, (files, path) = TaskContext.get(), FileSystem.from_uri(uri)
-        pieces = _encoded(batches, TextEncoder(definition.value, by_word), end_id)
+        pieces = _encoded(batches, encoder(definition.value), end_id)
         for number, first in enumerate(pieces):
             name = f"shard-{task.partitionId():06}-{number:04}-{task.taskAttemptId()}.pfor"
             with files.open_output_stream(f"{path}/{name}") as stream:
@@ -83,7 +85,7 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([{"task": task.partitionId(), "number": number, "file": name, **counts}])
 
     place = F.struct(*order, F.xxhash64("text")).alias("place")
-    placed = documents.select(F.col("doc_id").cast("long"), text_bytes(), place)
+    placed = documents.select(F.col("doc_id").cast("long"), text_bytes(F.make_valid_utf8("text")), place)
     in_order = placed.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     shards, count = stage_and_count(in_order.mapInArrow(write, _SHARD_ROW).withColumn("whole", F.lit(0)))
     ends = ordered(shards, ["whole"], ["task", "number"], count).forward(end=running_sum("n_tokens")).rows

@@ -1,67 +1,95 @@
-"""Token ids for many texts at once, from a tokenizer of the ``tokenizers`` library."""
+"""Token ids for many texts at once, from a tokenizer of the ``tokenizers`` library.
+
+No special token is added, and the strings of special tokens in a text are ordinary text.
+"""
 
 from __future__ import annotations
 
 import json
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from waybill.llm.batches import Memo, binary_array, bounds_of
 
-_PIECES_PER_CALL = 512
+# The bytes that can end a white space character of more than one byte in UTF-8.
+_WIDE_SPACE_ENDS = (*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
+
+_WORDS_PER_CALL = 32
 
 
-def encodes_words_apart(definition: str) -> bool:
-    """Whether this is a plain byte-level BPE, in which no token reaches over the space before a word."""
+def encoder_for(definition: str) -> type[TextEncoder]:
+    """The fastest encoder that is exact for the tokenizer with this JSON definition."""
     settings = json.loads(definition)
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
-    return (
+    is_plain_byte_bpe = (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or settings.get("normalizer") or model.get("dropout"))
+        and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(token["special"] for token in settings.get("added_tokens", ()))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
+    return WordwiseEncoder if is_plain_byte_bpe else TextEncoder
 
 
 class TextEncoder:
-    """Encodes whole texts. No special token is added, and their strings in a text are ordinary text.
+    """Hands each text to the tokenizer whole."""
 
-    With ``by_word``, see :func:`encodes_words_apart`, the tokenizer sees each distinct word once. The
-    ids are the same and come several times faster.
-    """
-
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(_piece_encoder(self._tokenizer)) if by_word else None
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and how many each has."""
-        if self._words is None:
-            encoded = [self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts]
-            return np.fromiter(chain(*(each.ids for each in encoded)), np.uint32), np.array(list(map(len, encoded)))
+        """The ids of all ``texts``, which are valid UTF-8, in a row, and how many each has."""
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+class WordwiseEncoder(TextEncoder):
+    """For byte-level BPE: cuts texts where no token can reach across, and encodes each distinct piece once."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._pieces = Memo(pa.list_(pa.uint32()))
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
-        visible = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+        is_cut = _token_always_ends(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._words(binary_array(data, cuts))
+        ids = self._pieces.get(binary_array(data, cuts), self._encode_pieces)
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Several pieces share a call where they cannot merge; the tokens' lengths tell them apart again."""
+        bounds = bounds_of(pc.binary_length(pieces).to_numpy())
+        data = np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), np.uint8)
+        starts_call = ~_token_always_ends(data)[bounds]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids, _ = super().__call__(binary_array(data, bounds[starts_call]).to_pylist())
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-def _piece_encoder(tokenizer: Tokenizer):
-    def encode(pieces: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for some in batched((piece.decode(errors="replace") for piece in pieces.to_numpy(False)), _PIECES_PER_CALL):
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            sizes += np.bincount(encoded.word_ids, minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), np.array(ids, np.uint32))
 
-    return encode
+def _token_always_ends(data: np.ndarray) -> np.ndarray:
+    """Marks the inner offsets at which white space follows anything else, or a comma or full stop a letter."""
+    solid = np.ones(256, bool)
+    solid[[*range(0x21), *_WIDE_SPACE_ENDS]] = False
+    before, after = data[:-1], data[1:]
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = is_letter & ((after == ord(",")) | (after == ord(".")))
+    spaces = np.flatnonzero((after == ord(" ")) | (after == ord("\n")))
+    ends[spaces + 1] = solid[before[spaces]]
+    return ends
