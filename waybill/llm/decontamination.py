@@ -65,7 +65,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     empty benchmark leaves every document clean.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
-    item_windows = stage(_item_windows(benchmark, overlap.window_words))
+    item_windows, n_windows = stage_and_count(_item_windows(benchmark, overlap.window_words))
     shingles, measured = stage_and_measure(
         _window_shingles(item_windows, overlap.shingle_words), count=F.count("*"), sizes=F.collect_set("shingle_words")
     )
@@ -75,7 +75,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
 
     candidates = join_details(probes.where("shingle IS NOT NULL"), prefixes, ["shingle"], "doc_id", details_size=count)
     occurrences = stage(_verified(candidates, overlap.window_words - 1))
-    items = join_details(occurrences.select("doc_id", "window"), item_windows, ["window"], "doc_id")
+    items = join_details(occurrences.drop("span"), item_windows, ["window"], "doc_id", details_size=n_windows)
     return _per_document(probes.where("shingle IS NULL"), occurrences, items)
 
 

@@ -13,8 +13,13 @@ from waybill.llm.ctw import ctw_scores
 from waybill.llm.curriculum import Budget, assign_positions, rotating_schedules
 from waybill.llm.decontamination import find_contamination
 from waybill.llm.exact_dedup import exact_duplicates
+from waybill.llm.labelled_pages import labelled_pages
+from waybill.llm.main_text import extract_main_text, train_block_classifier
+from waybill.llm.near_dedup import near_duplicate_classes
+from waybill.llm.surrogates import replace_personal_data
 from waybill.llm.tables import read_corpus_table
 from waybill.llm.token_shards import read_token_shards, write_token_shards
+from waybill.llm.toxicity import labelled_sample, train_toxicity_model
 from waybill.llm.unigram import unigram_scores
 from waybill.plans.staging import scratch_folder
 
@@ -22,6 +27,8 @@ from waybill.plans.staging import scratch_folder
 MIX_SCHEDULES = ((4, 2), (0.25, 1.75), (1, 3, 1))
 MIX_BUDGET = Budget(share=1.5, max_epochs=2)
 
+TOXIC_FROM = 0.7
+
 _BASELINE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -49,6 +56,23 @@ def ctw_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baseline.join(scores, F.expr("doc_id <=> scored_id")).drop("scored_id")
 
 
+def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with stand-ins for its personal data.
+
+    The key is the session's ``spark.waybill.surrogate.secret``. Its default is public and so only fit for trials.
+    """
+    limit_arrow_batches(spark)
+    secret = spark.conf.get("spark.waybill.surrogate.secret", "trial")
+    return replace_personal_data(read_corpus_table(spark, tables_dir, "documents"), secret.encode())
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's article without what surrounds it, by a tree trained on the built-in labelled pages."""
+    limit_arrow_batches(spark)
+    pages = read_corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_block_classifier(labelled_pages(spark)))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the words and the benchmark items that it shares in runs of ten words."""
     limit_arrow_batches(spark)
@@ -76,6 +100,22 @@ def progressive_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, tables_dir, "documents"))
 
 
+def probminhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    limit_arrow_batches(spark)
+    return near_duplicate_classes(read_corpus_table(spark, tables_dir, "documents"))
+
+
+def string_kernel_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; the labels of a third are held out."""
+    limit_arrow_batches(spark)
+    documents, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(3, 1)
+    model = train_toxicity_model(labelled_sample(documents, labels.where(~held_out)))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def collapsed_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversations that no other continues, in ChatML, with the spans that the assistant wrote."""
     return format_chats(read_corpus_table(spark, tables_dir, "conversations"))
