@@ -30,7 +30,7 @@ def train_block_classifier(labelled: DataFrame, max_blocks: int = 100_000) -> Tr
 
     pages = labelled.select(_blocks().alias("blocks"), main_text.alias("main_text"))
     examples = pages.select(F.inline(F.transform("blocks", example)))
-    table = examples.orderBy(F.xxhash64("*")).limit(max_blocks).toArrow()
+    table = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_blocks).toArrow()
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_main")
     return grow_tree(features, labels)

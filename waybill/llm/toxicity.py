@@ -4,6 +4,9 @@ One insult makes a sentence toxic however much surrounds it, so a text is a bag
 that of its worst word (multiple-instance learning). Labels may therefore be given to sentences or to
 whole documents. Every word of a clean text is a negative example. The positive examples are *witnesses*:
 the words of each toxic text that best tell the two classes apart. No word list is involved.
+
+Some words are insults in one text and harmless in another. Where the labels show that, the score also
+learns to lean on the second worst word.
 """
 
 from __future__ import annotations
@@ -34,6 +37,12 @@ _WITNESSES_PER_TEXT = 3
 
 _SCORING_BYTES = 3 << 20
 
+# Margins are rounded to this step for calibration, which bounds the histogram that is collected.
+_MARGIN_STEP = 0.05
+
+# Ridge penalties for the worst margin, the second worst and the intercept. The second has to earn its weight.
+_PENALTIES = (1e-3, 1.0, 1e-3)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,10 +64,11 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the logistic curve that turns a text's margin into a probability."""
+    """A machine, and the logistic curve that turns a text's two greatest margins into a probability."""
 
     machine: WordMachine
-    slope: float
+    worst_slope: float
+    second_slope: float
     intercept: float
 
     def score(self, text: str | Column = "text") -> Column:
@@ -67,7 +77,9 @@ class ToxicityModel:
         It is a column, so repeated rows, other columns and empty tables need no rule. A null text is
         empty, and an empty one scores like a word that resembles no landmark.
         """
-        return (1 + F.tanh((self.slope * _margin(self.machine, text) + self.intercept) / 2)) / 2
+        margins = _margins(self.machine, text)
+        log_odds = self.worst_slope * margins["worst"] + self.second_slope * margins["second"] + self.intercept
+        return (1 + F.tanh(log_odds / 2)) / 2
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
@@ -104,8 +116,10 @@ def train_toxicity_model(labelled: DataFrame, training: Training = Training()) -
         training.landmarks,
         training.cost,
     )
-    histogram = bags.groupBy(F.round(_margin(machine, "text"), 2), F.col("toxic").cast("int")).count().collect()
-    return ToxicityModel(machine, *_fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T))
+    rounded = (F.round(F.col("margins")[name] / _MARGIN_STEP) * _MARGIN_STEP for name in ("worst", "second"))
+    scored = bags.withColumn("margins", _margins(machine, "text"))
+    histogram = np.reshape(sorted(scored.groupBy(*rounded, F.col("toxic").cast("int")).count().collect()), (-1, 4))
+    return ToxicityModel(machine, *_fit_logistic(histogram[:, :2], histogram[:, 2], histogram[:, 3]))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -133,24 +147,31 @@ def _spelling(token: bytes) -> str:
     return token.decode(errors="ignore").lower()
 
 
-def _margin(machine: WordMachine, text: str | Column) -> Column:
-    """The greatest margin among a text's words. A task evaluates the kernel once per distinct word."""
+def _margins(machine: WordMachine, text: str | Column) -> Column:
+    """The ``worst`` and ``second`` margin among a text's words. A task evaluates the kernel once per distinct word."""
 
     def of_words(tokens: pa.Array) -> pa.Array:
         return pa.array(machine.margins(list(map(_spelling, tokens.to_numpy(zero_copy_only=False)))))
 
-    @F.arrow_udf("double")
-    def worst_margin(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("STRUCT<worst: DOUBLE, second: DOUBLE>")
+    def greatest_margins(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = Memo(pa.float64())
-        for column in columns:
-            worst = [np.zeros(0)]
-            for batch in text_slices([pa.record_batch({"text": column})], _SCORING_BYTES):
-                tokens, bounds = _tokens(batch["text"].to_pylist())
-                margins = np.append(memo.get(tokens, of_words).to_numpy(), -np.inf)
-                worst.append(np.where(np.diff(bounds) > 0, np.maximum.reduceat(margins, bounds[:-1]), machine.bias))
-            yield pa.array(np.concatenate(worst))
+        for batch in text_slices((pa.record_batch({"text": column}) for column in columns), _SCORING_BYTES):
+            tokens, bounds = _tokens(batch["text"].to_pylist())
+            greatest = _two_greatest(memo.get(tokens, of_words).to_numpy(), bounds, machine.bias)
+            yield pa.StructArray.from_arrays(greatest, ["worst", "second"])
+
+    return greatest_margins(text_bytes(text))
 
-    return worst_margin(text_bytes(text))
+
+def _two_greatest(values: np.ndarray, bounds: np.ndarray, floor: float) -> list[np.ndarray]:
+    """The greatest and the second greatest of each run of ``values``, both at least ``floor``."""
+    padded = np.maximum(np.insert(values, bounds[:-1], floor), floor)
+    starts = bounds[:-1] + np.arange(len(bounds) - 1)
+    first = np.maximum.reduceat(padded, starts)
+    is_first = padded == np.repeat(first, np.diff(bounds) + 1)
+    below = np.maximum.reduceat(np.where(is_first, floor, padded), starts)
+    return [first, np.where(np.add.reduceat(is_first, starts) > 1, first, below)]
 
 
 def _bags(labelled: DataFrame) -> DataFrame:
@@ -190,13 +211,18 @@ def _weighted_words(words: DataFrame, count: str, most: int) -> dict[str, float]
     return dict(zip(map(_spelling, chosen[0].to_numpy()), chosen[1].to_numpy().tolist()))
 
 
-def _fit_logistic(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Platt's scaling: slope and intercept by Newton's method, on labels softened by the size of each class."""
+def _fit_logistic(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:
+    """Platt's scaling: slopes and intercept by Newton's method, on labels softened by the size of each class."""
     toxic, clean = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels > 0, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    rows, point, ridge = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2), 1e-3
+    rows, point, ridge = np.column_stack([margins, np.ones(len(margins))]), np.zeros(3), np.array(_PENALTIES)
+
+    def loss(each: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, rows @ each) - targets * (rows @ each)) + ridge @ each**2 / 2
+
     for _ in range(50):
         fitted = (1 + np.tanh(rows @ point / 2)) / 2
-        curvature = rows.T * (counts * fitted * (1 - fitted)) @ rows + ridge * np.eye(2)
-        point -= np.linalg.solve(curvature, rows.T @ (counts * (fitted - targets)) + ridge * point)
-    return float(point[0]), float(point[1])
+        curvature = rows.T * (counts * fitted * (1 - fitted)) @ rows + np.diag(ridge)
+        step = np.linalg.solve(curvature, rows.T @ (counts * (targets - fitted)) - ridge * point)
+        point = min((point + step / 2**halvings for halvings in range(10)), key=loss)
+    return point.tolist()
