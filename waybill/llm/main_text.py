@@ -49,9 +49,8 @@ def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
     others = pages.drop("html", "text", "n_chars")
     parsed = pages.select(F.struct(others["*"]).alias("page"), _blocks().alias("blocks"))
     kept = F.filter("blocks", lambda block, index: decide(classifier, _features(block, index)))
-    return parsed.select("page.*", F.array_join(kept["text"], "\n").alias("text")).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    extracted = parsed.select("page", F.array_join(kept["text"], "\n").alias("text"))
+    return extracted.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def _blocks() -> Column:
