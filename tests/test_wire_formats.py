@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 
 import pytest
+from google.protobuf.descriptor_pb2 import FileDescriptorSet
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import codecs
 from tests.support.scripts import as_table, tuples
+from waybill.functions.protobuf_schema import Schema
+from waybill.functions.protobuf_wire import message_class
 from waybill.operators.formats import RAW_COLUMNS, JsonFormat, ProtobufFormat, stop_at_rejects
+from waybill.queries.wire import RENUMBERED_SCHEMA
 from waybill.sources import kafka
 
 MESSAGE = (
@@ -54,6 +58,40 @@ def test_schema_ids_are_signed_and_each_topic_has_its_own_frame(spark):
     ]
 
 
+def test_a_callers_descriptor_decides_the_field_numbers(spark):
+    descriptor_set = FileDescriptorSet()
+    message_class("Envelope", RENUMBERED_SCHEMA).DESCRIPTOR.file.CopyToProto(descriptor_set.file.add())
+    wire = ProtobufFormat(schema=Schema.from_descriptor(descriptor_set.SerializeToString()))
+    wanted = {
+        ("proto", "k", "data", "a", "b", None, None, "c", None): "00 00000001 00 0a0a 0a0162 120163 8a010161",
+        ("proto", "k", "manifest", "a", None, 3, 4, None, 5): "00 00000001 00 120a 0804 1005 1a0161 a00103",
+    }
+    messages = spark.createDataFrame(list(wanted), f"{MESSAGE}, encoding STRING, attempt INT")
+    written = wire.encode(messages)
+    assert {row[:9]: row.msg_value for row in written.collect()} == {row: bytes.fromhex(text) for row, text in wanted.items()}
+    assert tuples(wire.decode(written.select("topic", "msg_key", "msg_value")), *messages.columns) == list(wanted)
+    with pytest.raises(ValueError, match="lacks the fields"):
+        Schema(record=RENUMBERED_SCHEMA.record[:2])
+
+
+def test_valid_json_beyond_the_parsers_limits_is_not_called_malformed(spark):
+    def record(payload: str = "", extra: str = '"extra": 0') -> bytes:
+        return f'{{"@class": "{codecs.RECORD}", "payload": "{payload}", {extra}}}'.encode()
+
+    wanted = {
+        record("x" * 21_000_000): "over_limit",
+        record(extra='"deep": ' + "[" * 1_100 + "]" * 1_100): "over_limit",
+        record(extra='"long": ' + "9" * 1_100): "over_limit",
+        record(extra=f'"{"n" * 60_000}": 0'): "over_limit",
+        record("[" * 5_000): "ok",
+        # These values are cut on purpose.
+        record("[9" * 5_000)[:-20]: "malformed",
+        record(extra='"wide": [' + "[]," * 2_000): "malformed",
+    }
+    decoded = JsonFormat().decode(entries(spark, list(wanted)))
+    assert tuples(decoded, "log_offset", "status") == list(enumerate(wanted.values()))
+
+
 def test_json_names_its_type_in_the_value_and_in_a_header(spark):
     message = spark.createDataFrame([("json", "ké", "manifest", None, "ignored", None, 7)], MESSAGE)
     entry = JsonFormat("my.types.").encode(message).first()

@@ -26,6 +26,9 @@ TYPE_HEADER = "__TypeId__"
 LIST_TYPE = "java.util.ArrayList"
 TRUSTED_PREFIX = "example.batch.dtos."
 
+# The limits of Spark's JSON parser, which no setting changes.
+MAX_TEXT_BYTES, MAX_NAME_LENGTH, MAX_DIGITS, MAX_DEPTH = 20_000_000, 50_000, 1_000, 999
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -64,6 +67,18 @@ def with_parsed(rows: DataFrame, source: Column, name: str) -> DataFrame:
     return bind(bind(rows, "_listed", listed), name, value).drop("_listed")
 
 
+def is_beyond_limits(source: Column) -> Column:
+    """Whether text that did not parse is too long or too deep for the parser, and so may be valid all the same."""
+    text = F.make_valid_utf8(source.cast("string"))
+    bare = F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+"?', "")
+    steps = F.transform(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0), lambda mark: mark.isin("[", "{").cast("int") * 2 - 1)
+    depth = F.aggregate(steps, F.lit(0), lambda so_far, step: F.when(so_far > MAX_DEPTH, so_far).otherwise(so_far + step))
+    long_name, long_number = rf'"[^"]{{{MAX_NAME_LENGTH},}}+"\s*:', rf"(?<![0-9.])[0-9.]{{{MAX_DIGITS}}}"
+    return (F.length(source) > MAX_DEPTH) & (
+        (F.length(source) > MAX_TEXT_BYTES) | (depth > MAX_DEPTH) | text.rlike(long_name) | bare.rlike(long_number)
+    )
+
+
 def is_object(value: Column) -> Column:
     """Whether a variant is an object, the only kind that can be cast to a struct."""
     return F.try_variant_get(value, "$", "struct<any: int>").isNotNull()

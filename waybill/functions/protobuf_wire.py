@@ -6,26 +6,16 @@ package, in Arrow batches, because Spark's own Protobuf module is not part of it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# The proto3 messages: each field's name and type, numbered from 1 in this order.
-MESSAGES = {
-    "DataRecord": [("producerId", "string"), ("payload", "string")],
-    "MetadataRecord": [("producerId", "string"), ("totalRecords", "int32"), ("creationTimestamp", "int64")],
-    "Envelope": [("metadata", "MetadataRecord"), ("data", "DataRecord")],
-    "BatchRecord": [("dataRecordList", "repeated DataRecord"), ("metadataRecord", "MetadataRecord")],
-}
-
-_RECORD = pa.struct([("body_producer_id", pa.string()), ("payload", pa.string())])
-_MANIFEST = pa.struct([("body_producer_id", pa.string()), ("total_records", pa.int32()), ("created_ms", pa.int64())])
-_ENVELOPE = pa.struct([("record", _RECORD), ("manifest", _MANIFEST)])
-_BATCH = pa.struct([("records", pa.list_(_RECORD)), ("manifest", _MANIFEST)])
+from waybill.functions.protobuf_schema import SCALAR_TYPES, Field, Schema
 
 _VARINT, _LENGTH_DELIMITED = 0, 2
 
@@ -63,64 +53,65 @@ STANDARD_FRAME = Frame(id_bytes=4, suffix=b"\x00")
 LONG_FRAME = Frame(id_bytes=8)
 
 
-def read_envelope(body: Column) -> Column:
-    """``STRUCT<record, manifest>`` with null for an absent field; null if the bytes are not valid."""
+def read_envelope(body: Column, schema: Schema) -> Column:
+    """``STRUCT<record, manifest>`` with all the schema's fields; null for an absent part or for invalid bytes."""
+    (record_type, record), (manifest_type, manifest) = _shape(schema.record), _shape(schema.manifest)
     return _parse(
         body,
+        schema,
         "Envelope",
-        _ENVELOPE,
+        pa.struct([("record", record_type), ("manifest", manifest_type)]),
         lambda envelope: (
-            _record(envelope.data) if envelope.HasField("data") else None,
-            _manifest(envelope.metadata) if envelope.HasField("metadata") else None,
+            record(envelope.data) if envelope.HasField("data") else None,
+            manifest(envelope.metadata) if envelope.HasField("metadata") else None,
         ),
     )
 
 
-def read_manifest(body: Column) -> Column:
-    """A manifest; null if the bytes are not valid."""
-    return _parse(body, "MetadataRecord", _MANIFEST, _manifest)
+def read_manifest(body: Column, schema: Schema) -> Column:
+    """A manifest's standard fields; null if the bytes are not valid."""
+    return _parse(body, schema, "MetadataRecord", *_shape(schema.standard_part.manifest))
 
 
-def read_batch(body: Column) -> Column:
-    """A batch, whose manifest may be null; null if the bytes are not valid."""
+def read_batch(body: Column, schema: Schema) -> Column:
+    """A batch with the standard fields, whose manifest may be null; null if the bytes are not valid."""
+    standard = schema.standard_part
+    (record_type, record), (manifest_type, manifest) = _shape(standard.record), _shape(standard.manifest)
     return _parse(
         body,
+        schema,
         "BatchRecord",
-        _BATCH,
+        pa.struct([("records", pa.list_(record_type)), ("manifest", manifest_type)]),
         lambda batch: (
-            [_record(record) for record in batch.dataRecordList],
-            _manifest(batch.metadataRecord) if batch.HasField("metadataRecord") else None,
+            list(map(record, batch.dataRecordList)),
+            manifest(batch.metadataRecord) if batch.HasField("metadataRecord") else None,
         ),
     )
 
 
-def write_record(producer_id: str, payload: str) -> Column:
-    """A record, canonically encoded. Like those of the other writers, the arguments name columns."""
-    return F.expr(_record_sql(producer_id, payload))
-
-
-def write_manifest(producer_id: str, total_records: str, created_ms: str) -> Column:
-    """A manifest, canonically encoded."""
-    return F.expr(_manifest_sql(producer_id, total_records, created_ms))
+def write_message(fields: Sequence[Field], within: str = "") -> Column:
+    """A record or manifest, canonically encoded, from its fields' columns or from those of the struct ``within``."""
+    return F.expr(_message_sql(fields, within))
 
 
-def write_envelope(is_record: str, encoded: str) -> Column:
-    """An envelope around one ``encoded`` record or manifest."""
-    tags = (_tag("Envelope", field, _LENGTH_DELIMITED) for field in ("data", "metadata"))
-    return F.expr(_inner_message(f"if({is_record}, {', '.join(tags)})", encoded))
+def write_envelope(record: str, manifest: str, schema: Schema) -> Column:
+    """An envelope around the columns that hold an encoded ``record`` and ``manifest``; null is an absent part."""
+    parts = sorted({schema.envelope_record: record, schema.envelope_manifest: manifest}.items())
+    return F.concat(*(F.expr(f"coalesce({_inner_message(number, encoded)}, X'')") for number, encoded in parts))
 
 
-def write_batch(records: str, manifest: str) -> Column:
-    """A batch of a list of records and a manifest, which may be null."""
-    record = _record_sql("item.body_producer_id", "item.payload")
-    declared = _manifest_sql(*(f"item.{name}" for name in _MANIFEST.names))
-    listed = _repeated_field("dataRecordList", f"transform({records}, item -> {record})")
-    closing = _repeated_field("metadataRecord", f"transform(array_compact(array({manifest})), item -> {declared})")
-    return F.expr(f"concat({listed}, {closing})")
+def write_batch(records: str, manifest: str, schema: Schema) -> Column:
+    """A batch of the columns that hold a list of records and a manifest, which may be null."""
+    record, declared = (_message_sql(fields, "item") for fields in attrgetter("record", "manifest")(schema.standard_part))
+    parts = {
+        schema.batch_records: f"transform({records}, item -> {record})",
+        schema.batch_manifest: f"transform(array_compact(array({manifest})), item -> {declared})",
+    }
+    return F.concat(*(F.expr(_repeated_field(number, encoded)) for number, encoded in sorted(parts.items())))
 
 
-def message_class(name: str) -> type:
-    """The Python class of one of :data:`MESSAGES`."""
+def message_class(name: str, schema: Schema = Schema()) -> type:
+    """The Python class of one of a schema's messages."""
     try:
         from google.protobuf import descriptor_pb2, message_factory
     except ImportError as missing:
@@ -128,22 +119,22 @@ def message_class(name: str) -> type:
 
     field_proto = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="batches.proto", syntax="proto3")
-    for message_name, fields in MESSAGES.items():
+    for message_name, fields in schema.messages.items():
         message = file.message_type.add(name=message_name)
-        for number, (field_name, declared) in enumerate(fields, start=1):
+        for field_name, declared, number in fields:
             repeated, _, type_name = declared.rpartition(" ")
             label = field_proto.LABEL_REPEATED if repeated else field_proto.LABEL_OPTIONAL
             field = message.field.add(name=field_name, number=number, label=label)
-            if type_name in MESSAGES:
-                field.type, field.type_name = field_proto.TYPE_MESSAGE, f".{type_name}"
-            else:
+            if type_name in SCALAR_TYPES:
                 field.type = field_proto.Type.Value(f"TYPE_{type_name.upper()}")
+            else:
+                field.type, field.type_name = field_proto.TYPE_MESSAGE, f".{type_name}"
     return message_factory.GetMessages([file])[name]
 
 
-def _parse(body: Column, message_name: str, result_type: pa.DataType, to_row: Callable) -> Column:
+def _parse(body: Column, schema: Schema, message_name: str, result_type: pa.DataType, to_row: Callable) -> Column:
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from_bytes = message_class(message_name).FromString
+        from_bytes = message_class(message_name, schema).FromString
         from google.protobuf.message import DecodeError
 
         def row(encoded: bytes | None) -> tuple | None:
@@ -158,52 +149,42 @@ def _parse(body: Column, message_name: str, result_type: pa.DataType, to_row: Ca
     return F.arrow_udf(parse, from_arrow_type(result_type))(body)
 
 
-def _record(message) -> tuple:
-    return message.producerId, message.payload
-
-
-def _manifest(message) -> tuple:
-    return message.producerId, message.totalRecords, message.creationTimestamp
+def _shape(fields: Sequence[Field]) -> tuple[pa.DataType, Callable]:
+    """The struct of a message's fields, and the function that takes their values from a parsed message."""
+    struct = pa.struct([(field.column, pa.type_for_alias(field.type)) for field in fields])
+    return struct, attrgetter(*(field.name for field in fields))
 
 
-def _record_sql(producer_id: str, payload: str) -> str:
-    fields = (_text_field("DataRecord", "producerId", producer_id), _text_field("DataRecord", "payload", payload))
-    return f"concat({', '.join(fields)})"
+def _message_sql(fields: Sequence[Field], within: str) -> str:
+    def encoded(field: Field) -> str:
+        value = f"{within}.`{field.column}`" if within else f"`{field.column}`"
+        return _text_field(field.number, value) if field.type == "string" else _number_field(field.number, value)
 
-
-def _manifest_sql(producer_id: str, total_records: str, created_ms: str) -> str:
-    fields = (
-        _text_field("MetadataRecord", "producerId", producer_id),
-        _number_field("MetadataRecord", "totalRecords", total_records),
-        _number_field("MetadataRecord", "creationTimestamp", created_ms),
-    )
-    return f"concat({', '.join(fields)})"
+    return f"concat({', '.join(map(encoded, sorted(fields, key=attrgetter('number'))))})"
 
 
-def _text_field(message: str, field: str, text: str) -> str:
-    tag, size = _tag(message, field, _LENGTH_DELIMITED), _varint(f"octet_length({text})")
+def _text_field(number: int, text: str) -> str:
+    tag, size = _tag(number, _LENGTH_DELIMITED), _varint(f"octet_length({text})")
     return f"if({text} != '', concat({tag}, {size}, binary({text})), X'')"
 
 
-def _number_field(message: str, field: str, number: str) -> str:
-    tag, value = _tag(message, field, _VARINT), _varint(f"bigint({number})")
-    return f"if({number} != 0, concat({tag}, {value}), X'')"
+def _number_field(number: int, value: str) -> str:
+    return f"if({value} != 0, concat({_tag(number, _VARINT)}, {_varint(f'bigint({value})')}), X'')"
 
 
-def _repeated_field(field: str, encoded_items: str) -> str:
+def _repeated_field(number: int, encoded_items: str) -> str:
     """Spark joins a list of strings in one pass but not a list of bytes, hence the way through hex."""
-    item = _inner_message(_tag("BatchRecord", field, _LENGTH_DELIMITED), "encoded")
-    return f"unhex(array_join(transform({encoded_items}, encoded -> hex({item})), ''))"
+    return f"unhex(array_join(transform({encoded_items}, encoded -> hex({_inner_message(number, 'encoded')})), ''))"
 
 
-def _inner_message(tag: str, encoded: str) -> str:
-    size = _varint(f"length({encoded})")
-    return f"concat({tag}, {size}, {encoded})"
+def _inner_message(number: int, encoded: str) -> str:
+    return f"concat({_tag(number, _LENGTH_DELIMITED)}, {_varint(f'length({encoded})')}, {encoded})"
 
 
-def _tag(message: str, field: str, wire_type: int) -> str:
-    number = 1 + [name for name, _ in MESSAGES[message]].index(field)
-    return f"X'{number << 3 | wire_type:02x}'"
+def _tag(number: int, wire_type: int) -> str:
+    tag = number << 3 | wire_type
+    groups = [tag >> done & 127 for done in range(0, tag.bit_length(), 7)]
+    return f"X'{bytes([*(group | 128 for group in groups[:-1]), groups[-1]]).hex()}'"
 
 
 def _varint(number: str) -> str:

@@ -13,6 +13,7 @@ from waybill.operators.archives import STORE_KEY
 from waybill.operators.formats import (
     RAW_COLUMNS,
     JsonFormat,
+    ProtobufFormat,
     WireFormat,
     accepted,
     each_entry_once,
@@ -41,8 +42,7 @@ def screen(entries: DataFrame, wire: WireFormat, output: Output) -> DataFrame:
 
 def export(message_log: DataFrame, wire: WireFormat, topics: Sequence[str], output: Output) -> DataFrame:
     """Write keyed data records and manifests to each of ``topics`` as the raw ``log``, one folder per topic."""
-    addressed = routing.keyed(message_log).withColumn("topic", F.explode(F.lit(list(topics))))
-    entries = wire.encode(addressed).withColumnsRenamed({"seq": "log_offset", "ts": "log_ts"})
+    entries = wire.encode(routing.keyed(message_log), topics).withColumnsRenamed({"seq": "log_offset", "ts": "log_ts"})
     return _write_log(entries.select(*RAW_COLUMNS, "kind"), output)
 
 
@@ -63,6 +63,17 @@ def transcode(entries: DataFrame, source: WireFormat, target: WireFormat, output
         return _write_log(encoded.select(*RAW_COLUMNS, "kind", "source_bytes", "had_null_text"), output)
 
 
+def migrate(entries: DataFrame, source: ProtobufFormat, target: ProtobufFormat, output: Output) -> DataFrame:
+    """Write a Protobuf log as ``log`` under another schema, with the same keys, partitions, offsets and times.
+
+    Every inner message stays, even an empty one, with the fields that both schemas name. Entries without a
+    valid envelope, tombstones included, go to ``quarantine``.
+    """
+    with cached(source.open_envelopes(each_entry_once(entries))) as opened:
+        output.write("quarantine", opened.where("status != 'ok'").selectExpr(*RAW_COLUMNS, "status AS reason"))
+        return _write_log(target.seal_envelopes(opened.where("status = 'ok'")).select(*RAW_COLUMNS), output)
+
+
 def route(
     messages: DataFrame, output: Output, shared: Sequence[str] = ("producer_id", "seq", "ts_ms")
 ) -> dict[str, DataFrame]:

@@ -2,11 +2,12 @@
 
 ``decode`` keeps every entry with its raw columns and adds the message columns and a ``status``:
 ``ok``, ``tombstone`` for a null value, or the reason why the entry cannot be used. ``encode`` adds
-``msg_key``, ``msg_value`` and ``headers`` to messages. Both also work on streams.
+``msg_key``, ``msg_value`` and ``headers`` to messages, or to a copy for each of ``topics``. Both also work on streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import json_wire, protobuf_wire
 from waybill.functions.json_wire import TRUSTED_PREFIX, TYPE_HEADER, TypeNames
+from waybill.functions.protobuf_schema import Schema
 from waybill.functions.protobuf_wire import LONG_FRAME, STANDARD_FRAME
 from waybill.plans.staging import bind
 
@@ -38,7 +40,10 @@ class JsonFormat:
         return TypeNames(self.trusted_prefix)
 
     def decode(self, entries: DataFrame) -> DataFrame:
-        """Also adds ``type_name``. Rejects are ``malformed``, ``untyped``, ``untrusted`` or ``bad_field``."""
+        """Also adds ``type_name``. Rejects are ``malformed``, ``untyped``, ``untrusted`` or ``bad_field``.
+
+        A value that is too long or too deep for Spark's parser cannot be judged, and is rejected as ``over_limit``.
+        """
         value, type_name = F.col("_value"), F.col("type_name")
         labelled = entries.withColumn("_header_type", json_wire.header_type(F.col("headers")))
         parsed = json_wire.with_parsed(labelled, F.col("msg_value"), "_value")
@@ -52,6 +57,7 @@ class JsonFormat:
         unread = F.expr("_body.record IS NULL AND _body.manifest IS NULL")
         status = (
             F.when(F.isnull("msg_value"), "tombstone")
+            .when(value.isNull() & json_wire.is_beyond_limits(F.col("msg_value")), "over_limit")
             .when(F.expr("NOT _is_object"), "malformed")
             .when(type_name.isNull(), "untyped")
             .when(~type_name.startswith(self.trusted_prefix), "untrusted")
@@ -60,13 +66,14 @@ class JsonFormat:
         )
         return _route_by_presence(bind(typed, "_body", body), status).drop("_header_type", "_value", "_is_object")
 
-    def encode(self, messages: DataFrame) -> DataFrame:
+    def encode(self, messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
         """The type name is written both in the value and in a header."""
         is_data, fields = F.expr("kind = 'data'"), F.struct(*MESSAGE_FIELDS)
         record, manifest = json_wire.write_record(fields, self.types), json_wire.write_manifest(fields, self.types)
         type_name = F.when(is_data, self.types.record).otherwise(self.types.manifest)
         header = F.struct(F.lit(TYPE_HEADER).alias("header_key"), type_name.cast("binary").alias("header_value"))
-        return _as_entries(messages, F.when(is_data, record).otherwise(manifest).cast("binary"), F.array(header))
+        addressed = _addressed(messages, F.when(is_data, record).otherwise(manifest).cast("binary"), topics)
+        return _as_entries(addressed, F.col("_encoded"), F.array(header))
 
     def encode_batch(self, records: str, manifest: str) -> Column:
         """The archived value of a list of records and a manifest, given as column names."""
@@ -93,43 +100,66 @@ class ProtobufFormat:
     schema_id: int = 1
     batch_schema_id: int = 2
     long_frame_topics: tuple[str, ...] = ("proto_v2",)
+    schema: Schema = Schema()
 
     def open_frames(self) -> Column:
         """``STRUCT<schema_id, body>`` of each entry, or null where the frame is not whole."""
         return F.when(self._has_long_frame(), LONG_FRAME.open("msg_value")).otherwise(STANDARD_FRAME.open("msg_value"))
 
-    def decode(self, entries: DataFrame) -> DataFrame:
-        """Also adds ``schema_id``. Rejects are ``bad_frame`` or ``malformed``."""
+    def open_envelopes(self, entries: DataFrame) -> DataFrame:
+        """Add ``status``, ``schema_id`` and ``envelope``, which holds the record and the manifest as they are."""
         opened = bind(entries, "_frame", self.open_frames())
-        parsed = bind(opened, "_body", protobuf_wire.read_envelope(F.col("_frame.body")))
+        parsed = bind(opened, "envelope", protobuf_wire.read_envelope(F.col("_frame.body"), self.schema))
         status = F.expr(
             "CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN _frame IS NULL THEN 'bad_frame' "
-            "WHEN _body IS NULL THEN 'malformed' ELSE 'ok' END"
+            "WHEN envelope IS NULL THEN 'malformed' ELSE 'ok' END"
         )
         schema_id = F.expr("if(status = 'ok', _frame.schema_id, NULL)")
-        return _route_by_presence(parsed, status).withColumn("schema_id", schema_id).drop("_frame")
-
-    def encode(self, messages: DataFrame) -> DataFrame:
-        """The messages need a ``topic``."""
-        record = protobuf_wire.write_record("body_producer_id", "payload")
-        manifest = protobuf_wire.write_manifest("body_producer_id", "total_records", "created_ms")
-        inner = messages.withColumn("_inner", F.when(F.expr("kind = 'data'"), record).otherwise(manifest))
-        value = F.concat(self._frame_header(), protobuf_wire.write_envelope("kind = 'data'", "_inner"))
+        return parsed.withColumn("status", status).withColumn("schema_id", schema_id).drop("_frame")
+
+    def seal_envelopes(self, opened: DataFrame) -> DataFrame:
+        """Write each entry's ``envelope`` as its ``msg_value``. Fields are matched by name with this schema's."""
+        held, parts = opened.schema["envelope"].dataType, {}
+        for part, fields in (("record", self.schema.record), ("manifest", self.schema.manifest)):
+            shared = [field for field in fields if field.column in held[part].dataType.names]
+            parts[f"_{part}"] = F.when(F.isnotnull(f"envelope.{part}"), protobuf_wire.write_message(shared, f"envelope.{part}"))
+        value = F.concat(self._frame_header(), protobuf_wire.write_envelope(*parts, self.schema))
+        return opened.withColumns(parts).withColumn("msg_value", value).drop("envelope", *parts)
+
+    def decode(self, entries: DataFrame) -> DataFrame:
+        """Also adds ``schema_id`` and the schema's further fields. Rejects are ``bad_frame`` or ``malformed``."""
+        standard, further = self.schema.standard_part, {}
+        for field in (field for field in self.schema.manifest if field not in standard.manifest):
+            further[field.column] = F.when(F.isnull("envelope.record"), F.col("envelope.manifest")[field.column])
+        for field in (field for field in self.schema.record if field not in standard.record):
+            further[field.column] = F.coalesce(F.col("envelope.record")[field.column], further.get(field.column, F.lit(None)))
+        opened = self.open_envelopes(entries).withColumns(further)
+        return _route_by_presence(opened.withColumnRenamed("envelope", "_body"), F.col("status"))
+
+    def encode(self, messages: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
+        """Without ``topics`` the messages need a ``topic``. Further fields are written if they have a column."""
+        record, manifest = (
+            protobuf_wire.write_message([field for field in fields if field.column in messages.columns])
+            for fields in (self.schema.record, self.schema.manifest)
+        )
+        is_data = F.expr("kind = 'data'")
+        parts = {"_record": F.when(is_data, record), "_manifest": F.when(~is_data, manifest)}
+        addressed = _addressed(messages.withColumns(parts), protobuf_wire.write_envelope(*parts, self.schema), topics)
         no_headers = F.expr("CAST(array() AS ARRAY<STRUCT<header_key: STRING, header_value: BINARY>>)")
-        return _as_entries(inner, value, no_headers).drop("_inner")
+        return _as_entries(addressed, F.concat(self._frame_header(), "_encoded"), no_headers).drop(*parts)
 
     def encode_batch(self, records: str, manifest: str) -> Column:
         """The archived value of a list of records and a manifest, given as column names."""
         header = STANDARD_FRAME.header(self.batch_schema_id)
-        return F.concat(F.lit(header), protobuf_wire.write_batch(records, manifest))
+        return F.concat(F.lit(header), protobuf_wire.write_batch(records, manifest, self.schema))
 
     def decode_archive(self, archive: DataFrame) -> DataFrame:
         """Read ``stored_value`` by its ``shape`` into ``batch``, which is null for an unreadable value."""
         body, shape = STANDARD_FRAME.open("stored_value").body, F.col("shape")
         return _as_batch(
             archive,
-            batch=protobuf_wire.read_batch(F.when(shape == "batch", body)),
-            manifest=protobuf_wire.read_manifest(F.when(shape == "manifest", body)),
+            batch=protobuf_wire.read_batch(F.when(shape == "batch", body), self.schema),
+            manifest=protobuf_wire.read_manifest(F.when(shape == "manifest", body), self.schema),
             records=F.expr("CAST(NULL AS ARRAY<STRUCT<body_producer_id: STRING, payload: STRING>>)"),
         )
 
@@ -187,8 +217,16 @@ def _route_by_presence(parsed: DataFrame, status: Column) -> DataFrame:
     return parsed.withColumn("status", status).withColumns(flat).drop("_body")
 
 
+def _addressed(messages: DataFrame, encoded: Column, topics: Sequence[str]) -> DataFrame:
+    """Add ``_encoded``, which is computed once however many ``topics`` a message is then copied to."""
+    if not topics:
+        return messages.withColumn("_encoded", encoded)
+    return bind(messages, "_encoded", encoded).withColumn("topic", F.explode(F.lit(list(topics))))
+
+
 def _as_entries(messages: DataFrame, value: Column, headers: Column) -> DataFrame:
-    return messages.withColumns({"msg_key": F.expr("binary(producer_id)"), "msg_value": value, "headers": headers})
+    entry = {"msg_key": F.expr("binary(producer_id)"), "msg_value": value, "headers": headers}
+    return messages.withColumns(entry).drop("_encoded")
 
 
 def _as_batch(archive: DataFrame, batch: Column, manifest: Column, records: Column) -> DataFrame:

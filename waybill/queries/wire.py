@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.analysis import wire_audits
+from waybill.functions.protobuf_schema import Field, Schema
 from waybill.jobs import conversion
 from waybill.operators.archives import STORE_KEY, verify_archive
 from waybill.operators.batches import payload_bytes
@@ -18,6 +19,23 @@ from waybill.sources.tables import read_table
 VALUE_HEX = "lower(hex(msg_value)) AS value_hex"
 _KEY_AS_TEXT = "make_valid_utf8(string(msg_key)) AS producer_id"
 
+# The newest version of the Protobuf log's schema, and the same fields under other numbers.
+LATEST_SCHEMA = Schema(
+    record=(*Schema().record, Field("encoding", "string", 3)),
+    manifest=(*Schema().manifest, Field("attempt", "int32", 4)),
+)
+RENUMBERED_SCHEMA = Schema(
+    record=(Field("payload", "string", 1), Field("encoding", "string", 2), Field("producerId", "string", 17)),
+    manifest=(
+        Field("creationTimestamp", "int64", 1),
+        Field("attempt", "int32", 2),
+        Field("producerId", "string", 3),
+        Field("totalRecords", "int32", 20),
+    ),
+    envelope_record=1,
+    envelope_manifest=2,
+)
+
 
 def ingest_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the JSON log's well-formed, trusted entries as typed messages.
@@ -124,6 +142,17 @@ def export_protobuf_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.selectExpr("topic", _KEY_AS_TEXT, "log_offset AS seq", "kind", VALUE_HEX)
 
 
+def migrate_protobuf_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the Protobuf log to a schema with other field numbers, and list what each new value reads back as.
+
+    The fields that later versions added, ``encoding`` and ``attempt``, are carried over. Frames get schema id 500.
+    """
+    source, target = ProtobufFormat(schema=LATEST_SCHEMA), ProtobufFormat(schema_id=500, schema=RENUMBERED_SCHEMA)
+    log = conversion.migrate(read_table(spark, tables_dir, "proto_log"), source, target, Output.scratch(spark, "migrated"))
+    fields = ("kind", "body_producer_id", "payload", "encoding", "total_records", "created_ms", "attempt")
+    return target.decode(log).selectExpr(*ENTRY_ID, "producer_id", VALUE_HEX, *fields)
+
+
 def transcode_json_to_protobuf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the JSON log to Protobuf, and show what each entry saves and loses.
 
