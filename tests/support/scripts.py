@@ -14,7 +14,7 @@ from waybill.operators.routing import by_send_time
 from waybill.sources.tables import stream_as
 
 
-def script_rows(script: str, producer: str | None = "p", first_seq: int = 1) -> list[dict]:
+def script_rows(script: str, producer: str | None = "p", first_seq: int = 1, partition: int = 0) -> list[dict]:
     """``D5`` is a data record at 5 seconds and ``M6:3`` a manifest at 6 seconds that declares 3 records."""
     rows = []
     for seq, word in enumerate(script.split(), first_seq):
@@ -23,7 +23,7 @@ def script_rows(script: str, producer: str | None = "p", first_seq: int = 1) ->
         fields = {"kind": "data", "payload": word}
         if declared:
             fields = {"kind": "manifest", "total_records": int(declared), "created_ms": at_ms}
-        place = {"producer_id": producer, "body_producer_id": producer, "log_partition": 0, "seq": seq}
+        place = {"producer_id": producer, "body_producer_id": producer, "log_partition": partition, "seq": seq}
         rows.append({**place, **fields, "ts": at_ms * 1000, "arrived_at": at_ms * 1000})
     return rows
 
@@ -42,6 +42,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.selectExpr(*columns).collect()), key=repr)
 
 
+def as_if_from_an_earlier_run(folder: Path | str) -> None:
+    """Give the steps below ``folder`` the mark of another Spark application."""
+    for mark in list(Path(folder).rglob("_run-local*")):
+        mark.rename(mark.with_name("_run-earlier"))
+
+
 class Inbox:
     """A folder that a test fills file by file, with locations for the job that streams from it."""
 
@@ -60,7 +66,7 @@ class Inbox:
     def land(self, rows: list[dict]) -> None:
         pq.write_table(pa.Table.from_pylist(rows, self._schema), f"{self.location}/{next(self._files)}.parquet")
 
-    def send(self, script: str, producer: str | None = "p") -> None:
-        rows = script_rows(script, producer, self._sent + 1)
+    def send(self, script: str, producer: str | None = "p", partition: int = 0) -> None:
+        rows = script_rows(script, producer, self._sent + 1, partition)
         self._sent += len(rows)
         self.land(rows)

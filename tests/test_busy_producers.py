@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.runs import session_with
-from tests.support.scripts import messages_of, script_rows, tuples
-from waybill.operators import consuming, islands
+from tests.support.scripts import as_table, messages_of, script_rows, tuples
+from waybill.operators import consuming, disorder, islands
 from waybill.operators.batches import flatten_records, with_shared_records
 from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
-from waybill.operators.routing import data_records, manifests
+from waybill.operators.routing import by_send_time, data_records, manifests
 from waybill.operators.sessions import number_records, sessions
 from waybill.plans import skew
 from waybill.plans.skew import BLOCK_ROWS_SETTING, Limits, busy_keys, join_details, join_salted
-from waybill.settings import CONSUME_TIMING
+from waybill.settings import CONSUME_TIMING, JOIN_TIMING
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -68,22 +68,49 @@ def test_producers_that_never_pause_are_consumed_in_blocks(spark, monkeypatch):
     settled = []
 
     def watched(blocks, *others):
-        starts = islands.starting_sessions(blocks, *others)
-        if starts is not None:
-            settled.extend(row.producer_id for row in blocks.cut_keys.collect())
-        return starts
+        settled.extend(row.producer_id for row in blocks.cut_keys.collect())
+        return islands.starting_sessions(blocks, *others)
 
     monkeypatch.setattr(consuming, "starting_sessions", watched)
     assert outcomes_in_blocks(spark, NEVER_PAUSING) == outcomes_one_by_one(NEVER_PAUSING)
     assert set(settled) == set(NEVER_PAUSING)
 
 
-def test_blocks_that_do_not_settle_are_consumed_in_one_piece(spark, monkeypatch, caplog):
-    monkeypatch.setattr(islands, "MAX_PASSES", 1)
-    scripts = {"busy": back_to_back(40, short=1)}
-    with caplog.at_level(logging.WARNING, "waybill"):
+def test_a_producer_in_time_order_settles_in_two_passes_whatever_its_manifests_declare(spark):
+    dice = random.Random(0)
+    scripts = {
+        "early and retried": " ".join(f"D{at} M{at}:2" for at in range(300)),
+        "any count": " ".join(f"D{at} M{at}:{dice.randrange(12)} M{at}:{dice.choice([3, 7])} M{at}:11" for at in range(200)),
+    }
+    with mock.patch.object(islands, "_walk", wraps=islands._walk) as walk:
         assert outcomes_in_blocks(spark, scripts) == outcomes_one_by_one(scripts)
-    assert "did not settle" in caplog.text
+    assert walk.call_count == 2
+
+
+def test_late_records_of_busy_producers_are_judged_in_one_pass_in_any_order(spark):
+    dice, newest_first = random.Random(0), list(range(24_000, 0, -60))
+    times = {
+        "newest first": newest_first,
+        "newest first with a hole": newest_first[:150] + newest_first[153:],
+        "shuffled": dice.sample(range(0, 4_000, 10), 400),
+        "wandering": [20 * at - dice.choice([0, 0, 125, 200, 300, 700]) + 250 * (at // 9) for at in range(400)],
+    }
+    rows, expected = [], []
+    for partition, (producer, seconds) in enumerate(times.items()):
+        store, own = [], script_rows(" ".join(f"D{at}" for at in seconds), producer, partition=partition)
+        for record in ({**row, "ts": row["ts"] // 1000} for row in own):
+            session, _, others = brute_force.merged_with(store, record, 120_000)
+            if 1000 * max(seconds[: record["seq"]]) - session[-1]["ts"] > 130_000:
+                expected.append((producer, record["seq"], session[-1]["ts"]))
+            else:
+                store = [session, *others]
+        rows += own
+
+    records = data_records(by_send_time(as_table(session_with(spark, {BLOCK_ROWS_SETTING: "8"}), "message_log", rows)))
+    with mock.patch.object(disorder, "_judge_old_records", wraps=disorder._judge_old_records) as fold:
+        late = disorder.too_late(disorder.with_stream_time(records), JOIN_TIMING, sample_from=records)
+    assert tuples(late, "producer_id", "seq", "merged_end_ms") == sorted(expected, key=repr)
+    assert fold.call_count == 2, "one fold of the ordinary producers and one of the busy ones"
 
 
 @pytest.fixture

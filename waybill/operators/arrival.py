@@ -96,13 +96,18 @@ def sessions_per_block(events: DataFrame, block_keys: Sequence[str], gap_ms: int
 
 
 def with_starting_sessions(
-    events: DataFrame, added: DataFrame, stored: DataFrame | None, groups: OrderedGroups, gap_ms: int
+    events: DataFrame,
+    added: DataFrame,
+    stored: DataFrame | None,
+    groups: OrderedGroups,
+    gap_ms: int,
+    asking: DataFrame | None = None,
 ) -> DataFrame:
     """Lead each block's events with the sessions that they touch, as those stood when the block began.
 
     That lets the blocks of a busy producer be folded side by side. It holds for rules that never
     delete a session. ``added`` are the events that enter a session. The one sequential pass left
-    sees only a few summaries per block.
+    sees only a few summaries per block. With ``asking``, those pieces choose the sessions instead.
     """
     if not groups.has_cuts:
         return after_stored(events, stored, PRODUCER)
@@ -120,7 +125,7 @@ def with_starting_sessions(
             else:
                 held.add(piece)
 
-    timeline = per_block(events, True).unionByName(per_block(added, False))
+    timeline = per_block(events if asking is None else asking, True).unionByName(per_block(added, False))
     if stored is not None:
         of_busy_keys = stored.join(F.broadcast(groups.cut_keys), list(PRODUCER), "left_semi")
         timeline = after_stored(timeline, of_busy_keys, PRODUCER)

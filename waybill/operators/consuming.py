@@ -6,7 +6,6 @@ the next batch starts a new session even without a pause. Manifests are not kept
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -34,8 +33,6 @@ _OUTCOME_SCHEMA = (
 _NO_MANIFEST = (None,) * 5
 _NEVER = 2**63 - 1
 
-_log = logging.getLogger(__name__)
-
 
 def consume(
     messages: DataFrame,
@@ -169,9 +166,6 @@ def _fold_busy_keys(events: DataFrame, keys: Sequence[str], rule: _Rule, size: i
         return replace(rule, report=(STORED,)).fold(some, blocks.block_keys).select(*blocks.block_keys, *SUMMARY)
 
     starts = starting_sessions(blocks, sessions_left, rule.timing)
-    if starts is None:
-        _log.warning("The blocks of a producer that never pauses did not settle, so each island is folded whole.")
-        return rule.fold(placed, island).drop(ISLAND)
     outcomes = rule.fold(after_stored(blocks.blocked, starts, blocks.block_keys), blocks.block_keys)
     return outcomes.where(f"status != '{STORED}' OR {BLOCK} IN ({UNCUT}, {CLOSING_BLOCK})").drop(ISLAND, BLOCK)
 

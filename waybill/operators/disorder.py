@@ -7,11 +7,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.clock import END_OF_TIME_MS
 from waybill.operators.arrival import (
     COUNT,
     END,
     FIRST_SEQ,
     START,
+    SUMMARY_SCHEMA,
     SessionSet,
     after_stored,
     runs_between,
@@ -21,14 +23,17 @@ from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SUMMARY
 from waybill.plans.folds import fold_groups
 from waybill.plans.ordered import BLOCK, IS_CUT, ordered, running_max
-from waybill.plans.staging import stage, stage_and_measure
+from waybill.plans.staging import stage
 from waybill.settings import Timing
 
 
-def with_stream_time(records: DataFrame, earlier: DataFrame | None = None, size: int | None = None) -> DataFrame:
+def with_stream_time(
+    records: DataFrame, earlier: DataFrame | None = None, size: int | None = None, time_ms: str = "ts_ms"
+) -> DataFrame:
     """Add ``stream_time_ms``: the greatest time in the record's partition up to its own offset.
 
-    ``earlier`` holds each ``log_partition``'s stream time before these records.
+    ``earlier`` holds each ``log_partition``'s stream time before these records. Rows for which the SQL
+    expression ``time_ms`` is null do not move it.
     """
     timeline = records
     if earlier is not None:
@@ -36,8 +41,16 @@ def with_stream_time(records: DataFrame, earlier: DataFrame | None = None, size:
         timeline = records.unionByName(stand_ins, allowMissingColumns=True)
     # A stand-in has no offset and so comes first. Should records share an offset, the newest is
     # passed first, so that all of them see it.
-    in_order = ordered(timeline.withColumn("_age", -F.col("ts_ms")), ["log_partition"], ["seq", "_age"], size)
-    return in_order.forward(stream_time_ms=running_max("ts_ms")).rows.where("seq IS NOT NULL").drop("_age")
+    aged = timeline.withColumn("_age", F.expr(f"coalesce(-({time_ms}), {END_OF_TIME_MS})"))
+    in_order = ordered(aged, ["log_partition"], ["seq", "_age"], size)
+    return in_order.forward(stream_time_ms=running_max(time_ms)).rows.where("seq IS NOT NULL").drop("_age")
+
+
+def stream_times(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each ``log_partition``'s ``stream_time_ms`` after these records."""
+    times = records.selectExpr("log_partition", "ts_ms AS stream_time_ms")
+    both = times if earlier is None else times.unionByName(earlier)
+    return both.groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
 
 
 def too_late(
@@ -53,9 +66,9 @@ def too_late(
     ones included, has closed by its stream time. Only a record that is itself that old needs a
     decision. ``size`` and ``sample_from`` are as for :func:`waybill.plans.ordered.ordered`.
 
-    A busy producer's blocks are folded side by side, at first as if no old record of an earlier
-    block were kept. Keeping one can only save others, so the fold is repeated with the saved
-    records until none is added, and that is the result of taking all records in order.
+    A busy producer's blocks are folded side by side, twice however many there are. The first fold outlines
+    each block as if no old record of an earlier one were kept. One walk over the outlines then finds what
+    each block really adds to the sessions, and the second fold starts from that.
     """
     groups = ordered(timed, PRODUCER, ["seq"], size, sample_from=sample_from)
     events = runs_between(groups, f"stream_time_ms - ts_ms > {timing.close_ms}", timing.gap_ms, ["stream_time_ms"])
@@ -65,17 +78,12 @@ def too_late(
     events = stage(events)
     ordinary = _judge_old_records(after_stored(events.where(f"NOT {IS_CUT}"), stored, PRODUCER), PRODUCER, timing)
     busy = events.where(IS_CUT)
-    on_time = added = busy.where("NOT decides")
-    saved = 0
-    while True:
-        led = with_starting_sessions(busy, added, stored, groups, timing.gap_ms)
-        verdicts, measured = stage_and_measure(
-            _judge_old_records(led, groups.block_keys, timing), saved=F.count_if("kept")
-        )
-        if measured["saved"] == saved:
-            return _dropped(ordinary.unionByName(verdicts.drop(BLOCK)))
-        saved = measured["saved"]
-        added = on_time.unionByName(busy.join(verdicts.where("kept"), [*PRODUCER, "first_seq"], "left_semi"))
+    open_times = {"start_ms": F.col("stream_time_ms") - timing.close_ms, "end_ms": F.col("stream_time_ms")}
+    asking = busy.unionByName(busy.where("decides").withColumns(open_times))
+    cautious = with_starting_sessions(busy, busy.where("NOT decides"), stored, groups, timing.gap_ms, asking)
+    added = _really_added(_outlines(cautious.where(IS_CUT), timing), timing.gap_ms)
+    led = with_starting_sessions(busy, added, stored, groups, timing.gap_ms)
+    return _dropped(ordinary.unionByName(_judge_old_records(led, groups.block_keys, timing).drop(BLOCK)))
 
 
 def kept_records(records: DataFrame, late: DataFrame) -> DataFrame:
@@ -147,5 +155,46 @@ def _judge_old_records(events: DataFrame, lanes: Sequence[str], timing: Timing)
     return fold_groups(events, lanes, ["turn"], ["decides", "stream_time_ms", *SUMMARY], rule, verdict)
 
 
+def _outlines(events: DataFrame, timing: Timing) -> DataFrame:
+    """The spans of time that each block adds for certain, and those that depend on earlier blocks.
+
+    An old record that reaches no open session here may do so once earlier blocks have extended the oldest open
+    one backward. Old records that go on backward from it stand or fall with it, and so share its span.
+    """
+
+    def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
+        held, doubtful = SessionSet(timing.gap_ms), []
+        for is_old, stream_time_ms, *piece in arrivals:
+            near = [piece, *held.touching(piece)]
+            low, high = min(part[START] for part in near), max(part[END] for part in near)
+            if not is_old or stream_time_ms - high <= timing.close_ms:
+                held.add(piece)
+                continue
+            for target in held.ending_after(stream_time_ms - timing.close_ms - 1)[:1]:
+                last_low, last_high, last_target_ms, _ = doubtful[-1] if doubtful else (None,) * 4
+                if last_target_ms == target[START] and last_low - timing.gap_ms <= high <= last_high:
+                    low, high = min(low, last_low), doubtful.pop()[END]
+                doubtful.append((low, high, target[START], target[END]))
+        certain = [(session[START], session[END], None, None) for session in held.sessions]
+        return ((turn, *span) for turn, span in enumerate(doubtful + certain))
+
+    spans = "turn BIGINT, start_ms BIGINT, end_ms BIGINT, target_start_ms BIGINT, target_end_ms BIGINT"
+    return fold_groups(events, [*PRODUCER, BLOCK], ["turn"], ["decides", "stream_time_ms", *SUMMARY], rule, spans)
+
+
+def _really_added(outlines: DataFrame, gap_ms: int) -> DataFrame:
+    """The certain spans and the doubtful ones that reach their target, as summaries of which only the times count."""
+
+    def rule(spans: Iterator[tuple]) -> Iterator[tuple]:
+        held = SessionSet(gap_ms)
+        for block, start_ms, end_ms, *target in spans:
+            if target[START] is None or held.add((*target, 0, 0, 0))[0][START] - end_ms <= gap_ms:
+                held.add(piece := (start_ms, end_ms, 0, 0, 0))
+                yield (block, *piece)
+
+    inputs = [BLOCK, "start_ms", "end_ms", "target_start_ms", "target_end_ms"]
+    return fold_groups(outlines, PRODUCER, [BLOCK, "turn"], inputs, rule, f"{BLOCK} INT, {SUMMARY_SCHEMA}")
+
+
 def _dropped(verdicts: DataFrame) -> DataFrame:
     return stage(verdicts.where("NOT kept").withColumnRenamed("first_seq", "seq").drop("kept"))

@@ -21,7 +21,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.arrival import END, START, SUMMARY_SCHEMA, SessionSet, after_stored, sessions_per_block
+from waybill.functions.clock import END_OF_TIME_MS
+from waybill.operators.arrival import COUNT, END, START, SUMMARY_SCHEMA, SessionSet, after_stored, sessions_per_block
 from waybill.operators.sessions import SUMMARY, cell_of, label_pieces
 from waybill.plans.folds import fold_groups
 from waybill.plans.ordered import BLOCK, OrderedGroups
@@ -35,11 +36,10 @@ ISLAND = "_island"
 # An empty block after an island's last one. It starts with the sessions that remain at the end.
 CLOSING_BLOCK = 2**31 - 1
 
-MAX_PASSES = 8
-
 # The roles of the rows that describe a block.
 _OWN = "own"  # a session that the block's records would form on their own
 _FIRST_MANIFEST = "first_manifest"  # the earliest time of any of its manifests
+_EXIT = "exit"  # what it leaves if it is entered with so many records and delivers them
 _BEGAN_WITH = "began_with"  # a session that its last fold started from
 _LEFT = "left"  # a session that its last fold left
 _STALE = "stale"  # says that it must be folded again
@@ -72,36 +72,58 @@ def split_into_islands(events: DataFrame, keys: Sequence[str], timing: Timing, s
 
 def starting_sessions(
     blocks: OrderedGroups, sessions_left: Callable[[DataFrame], DataFrame], timing: Timing
-) -> DataFrame | None:
+) -> DataFrame:
     """For each block of a cut island, the stored sessions within its reach when it begins.
 
     ``sessions_left`` folds events block by block and returns the summaries that each block leaves.
     Blocks should end with a manifest, so that a producer whose batches are all complete leaves none.
 
     Every block is first folded from an empty store. One walk over a few summaries per block then
-    finds the blocks that should have started otherwise, and these are folded again. Each such pass
-    confirms at least one more block, and usually nearly all. The result is None if blocks are still
-    unconfirmed after :data:`MAX_PASSES`.
+    finds the blocks that should have started otherwise, and these are folded again; confirmed ones are not.
+    The walk predicts every start exactly if the producer's times do not go backward, so the second walk
+    confirms all blocks. Otherwise each pass confirms at least one more block of every island.
     """
     block, events = list(blocks.block_keys), blocks.cut_rows
     own = _in_role(sessions_per_block(events.where("NOT decides"), block, timing.gap_ms), _OWN)
     first_manifests = events.where("decides").groupBy(*block).agg(F.min("start_ms").alias("start_ms"))
-    outline = stage(own.unionByName(_in_role(first_manifests, _FIRST_MANIFEST), allowMissingColumns=True))
+    exits = _in_role(_exits(events, block), _EXIT).unionByName(own, allowMissingColumns=True)
+    outline = stage(exits.unionByName(_in_role(first_manifests, _FIRST_MANIFEST), allowMissingColumns=True))
 
     left = last_folds = stage(_in_role(sessions_left(events), _LEFT))
-    for _ in range(MAX_PASSES):
-        walked, measured = stage_and_measure(
-            _walk(outline.unionByName(last_folds), blocks.keys, timing), stale=F.count_if(F.col("role") == _STALE)
-        )
+    while True:
+        described = outline.unionByName(last_folds, allowMissingColumns=True)
+        is_stale = F.col("role") == _STALE
+        walked, measured = stage_and_measure(_walk(described, blocks.keys, timing), stale=F.count_if(is_stale))
         starts = walked.where(F.col("role") == _BEGAN_WITH)
         if not measured["stale"]:
             return starts
         # One row per block at most, and the number of blocks is bounded.
-        stale = F.broadcast(walked.where(F.col("role") == _STALE).select(*block))
+        stale = F.broadcast(walked.where(is_stale).select(*block))
         again = sessions_left(after_stored(events, starts, block).join(stale, block, "left_semi"))
         left = stage(left.join(stale, block, "left_anti").unionByName(_in_role(again, _LEFT)))
         last_folds = left.unionByName(starts.where(f"{BLOCK} != {CLOSING_BLOCK}"))
-    return None
+
+
+def _exits(events: DataFrame, block: Sequence[str]) -> DataFrame:
+    """What each block leaves, if anything, for every number of ``entering`` records that one of its manifests takes.
+
+    Records in time order pile up in one session until a manifest declares its size. Going backward, a manifest
+    delivers if just its count and the records after it are outstanding, and from then on only the latter are.
+    """
+
+    def rule(arrivals: Iterator[tuple]) -> Iterator[tuple]:
+        later, later_count, left_by_outstanding = SessionSet(END_OF_TIME_MS), 0, {}
+        for is_manifest, total, *piece in reversed(list(arrivals)):
+            if not is_manifest:
+                later_count = later.add(piece)[0][COUNT]
+            elif total > 0:
+                left_by_outstanding[later_count + total] = left_by_outstanding.get(later_count, later.sessions[:])
+        for outstanding, left in left_by_outstanding.items():
+            if outstanding >= later_count:
+                yield (outstanding - later_count, *(left[0] if left else [None] * len(SUMMARY)))
+
+    inputs = ["decides", "total_records", *SUMMARY]
+    return fold_groups(events, block, ["turn"], inputs, rule, f"entering BIGINT, {SUMMARY_SCHEMA}")
 
 
 def _walk(described: DataFrame, island: Sequence[str], timing: Timing) -> DataFrame:
@@ -110,28 +132,44 @@ def _walk(described: DataFrame, island: Sequence[str], timing: Timing) -> DataFr
     def rule(rows: Iterator[tuple]) -> Iterator[tuple]:
         held = SessionSet(timing.gap_ms)
         for block, of_block in groupby(rows, itemgetter(0)):
-            known = defaultdict(list)
-            for _, role, *summary in of_block:
-                known[role].append(tuple(summary))
+            known, exits = defaultdict(list), {}
+            for _, role, entering, *summary in of_block:
+                if role == _EXIT:
+                    exits[entering] = [] if summary[COUNT] is None else [tuple(summary)]
+                else:
+                    known[role].append(tuple(summary))
 
             in_reach = {session for piece in known[_OWN] for session in held.touching(piece)}
             for manifest in known[_FIRST_MANIFEST]:
                 in_reach.update(held.ending_after(manifest[START] - timing.retention_ms))
             yield from ((block, _BEGAN_WITH, *session) for session in in_reach)
 
-            if in_reach == set(known[_BEGAN_WITH]):
-                for session in in_reach:
-                    held.remove(session)
-                added = known[_LEFT]
+            is_confirmed = in_reach == set(known[_BEGAN_WITH])
+            entering = sum(session[COUNT] for session in in_reach)
+            if is_confirmed:
+                taken, added = in_reach, known[_LEFT]
+            elif not _is_one_pile(in_reach, known[_OWN], timing.gap_ms):
+                taken, added = (), _guess_added(held, known[_OWN], known[_LEFT])
             else:
+                taken, added = (in_reach, exits[entering]) if entering in exits else ((), known[_OWN])
+            if not is_confirmed:
                 yield (block, _STALE, *[None] * len(SUMMARY))
-                added = _guess_added(held, known[_OWN], known[_LEFT])
+            for session in taken:
+                held.remove(session)
             for piece in added:
                 held.add(piece)
         yield from ((CLOSING_BLOCK, _BEGAN_WITH, *session) for session in held.sessions)
 
     outputs = f"{BLOCK} INT, role STRING, {SUMMARY_SCHEMA}"
-    return fold_groups(described, island, [BLOCK], [BLOCK, "role", *SUMMARY], rule, outputs)
+    return fold_groups(described, island, [BLOCK], [BLOCK, "role", "entering", *SUMMARY], rule, outputs)
+
+
+def _is_one_pile(in_reach: set[tuple], own: list[tuple], gap_ms: int) -> bool:
+    """Whether a block's records and the stored sessions within its reach would form a single session."""
+    pile = SessionSet(gap_ms)
+    for piece in (*in_reach, *own):
+        pile.add(piece)
+    return len(pile.sessions) <= 1
 
 
 def _guess_added(held: SessionSet, own: list[tuple], left_last_time: list[tuple]) -> list[tuple]:
