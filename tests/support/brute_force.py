@@ -7,12 +7,17 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from google.protobuf.json_format import MessageToDict, ParseDict
+from google.protobuf.message import DecodeError
 
 from tests.support import codecs
+from waybill.functions.protobuf_wire import message_class
+from waybill.queries.wire import LATEST_SCHEMA, RENUMBERED_SCHEMA
 
 in_time_order = itemgetter("ts", "seq")
 
@@ -167,6 +172,68 @@ def json_join_job(folder):
             yield {**delivery, "pos": pos, "record_offset": record["seq"], "payload": record["payload"]}
 
 
+def stream_join_with_lagging_partitions(folder):
+    return [{**row, "completed_ms": max(row["manifest_ms"], row["end_ms"])} for row in json_join_job(folder)]
+
+
+def request_to_delivery_job(folder):
+    for topic in ("json", "proto"):
+        sent = [{**message, "ts": message["requested_at"]} for message in requested_messages(folder, topic)]
+        for messages in grouped(sent, "producer_id").values():
+            made = defaultdict(list)
+            for manifest, records in join_deliveries(messages):
+                made[manifest["seq"]].append({record["request_id"] for record in records} == {manifest["request_id"]})
+            for manifest in of_kind(messages, "manifest"):
+                own = made[manifest["seq"]]
+                outcome = "delivered" if any(own) else "wrong_records" if own else "undelivered"
+                yield {**manifest, "deliveries": len(own), "outcome": outcome}
+
+
+def live_store_lookup_job(folder):
+    lookups = [each for each in table(folder, "state_lookups", ("lookup_id",)) if each["store_name"] == "proto"]
+    records = of_kind(topic_messages(folder, "proto_log", "proto"), "data")
+    for moment, until_ms in (("midway", 1_742_256_300_000), ("end", float("inf"))):
+        held = defaultdict(list)
+        for partition in grouped((record for record in records if record["ts"] <= until_ms), "log_partition").values():
+            newest_ms = max(record["ts"] for record in partition)
+            for producer, own in grouped(partition, "producer_id").items():
+                held[producer] += [session for session in cut_sessions(own) if newest_ms - session[-1]["ts"] < 600_000]
+        for lookup in lookups:
+            session = max(held[lookup["producer_id"]], key=lambda own: (own[-1]["ts"], -own[-1]["log_partition"]), default=[])
+            if not session:
+                yield {**lookup, "moment": moment, "pos": 0, "payload": None, "start_ms": None, "end_ms": None}
+            for pos, record in enumerate(session, 1):
+                yield {**lookup, **summary(session), "moment": moment, "pos": pos, "payload": record["payload"]}
+
+
+def join_with_grace(messages: list[dict]) -> Iterator[dict]:
+    """The delivered records when keyed messages are read in offset order and clocked by send time."""
+    for partition in grouped(messages, "log_partition").values():
+        now, stores, snapshots, manifests = float("-inf"), defaultdict(list), defaultdict(list), defaultdict(list)
+        for _, at_offset in sorted(grouped(partition, "seq").items()):
+            now = max([now, *(record["ts"] for record in of_kind(at_offset, "data"))])
+            for message in at_offset:
+                key, pairs = message["producer_id"], []
+                if message["kind"] == "manifest":
+                    manifests[key].append(message)
+                    pairs = [(message, *taken) for taken in snapshots[key] if now - taken[1][-1]["ts"] <= 240_000]
+                elif message["kind"] == "data":
+                    live = [session for session in stores[key] if now - session[-1]["ts"] < 600_000]
+                    session, _, others = merged_with(live, message, 120_000)
+                    if now - session[-1]["ts"] <= 130_000:
+                        stores[key] = [session, *others]
+                        snapshots[key].append((message["seq"], session))
+                        pairs = [(each, message["seq"], session) for each in manifests[key] if now - each["ts"] <= 240_000]
+                for manifest, snapshot_seq, session in pairs:
+                    if len(session) == manifest["total_records"] and abs(session[-1]["ts"] - manifest["ts"]) <= 240_000:
+                        delivery = {"manifest_seq": manifest["seq"], "total_records": len(session), "snapshot_seq": snapshot_seq}
+                        yield from ({**record, **delivery, "pos": pos} for pos, record in enumerate(session, 1))
+
+
+def stream_join_with_grace(folder):
+    return join_with_grace(keyed_messages(folder))
+
+
 def protobuf_join_job(folder):
     return [delivery for delivery, _ in _live_deliveries(folder, "proto_log", "proto")]
 
@@ -286,6 +353,20 @@ def ingest_protobuf_messages(folder):
     return decoded_entries(folder, "proto_log")
 
 
+def migrate_protobuf_schema(folder):
+    source, target = (message_class("Envelope", schema) for schema in (LATEST_SCHEMA, RENUMBERED_SCHEMA))
+    for entry in (entry for entry in decoded_entries(folder, "proto_log") if entry["status"] == "ok"):
+        frame = codecs.frame(entry["topic"], 500)
+        with suppress(DecodeError):
+            new = ParseDict(MessageToDict(source.FromString(entry["msg_value"][len(frame) :])), target())
+            yield {
+                **entry,
+                "value_hex": (frame + new.SerializeToString()).hex(),
+                "encoding": new.data.encoding if entry["kind"] == "data" else None,
+                "attempt": new.metadata.attempt if entry["kind"] == "manifest" else None,
+            }
+
+
 def route_by_presence(folder):
     keyed = [entry for entry in decoded_entries(folder, "proto_log") if entry["producer_id"] is not None]
     return [{**entry, "branch": entry["kind"]} for entry in keyed if entry["kind"] in ("data", "manifest")]

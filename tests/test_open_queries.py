@@ -14,7 +14,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import grouped, keyed_messages, of_kind
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.runs import AWKWARD, Run
+from tests.support.runs import AWKWARD, SHARED, Run
 from tests.support.scripts import messages_of, tuples
 from waybill.analysis import anomalies, capacity
 from waybill.analysis.models import BatchSizeModel, CompletionModel, declared_sizes, labelled_sessions
@@ -49,6 +49,19 @@ def test_a_keyed_log_keeps_each_producer_in_one_partition_and_in_order(run, resu
     assert run.tables != LARGE or max(homes.values()) <= homes.total() / 6
 
 
+@pytest.mark.parametrize("run", [Run(sending.resume_sender_with_new_requests, tables) for tables in (AWKWARD, SHARED)])
+def test_a_resumed_sender_continues_sequences_and_offsets(run, results):
+    sent = brute_force.requested_messages(results.folder(run), "json")
+    expected = [{**message, "run_no": 1 + (day_of(message["requested_at"]) >= date(2025, 3, 18))} for message in sent]
+    assert_same_rows(results[run].drop_columns(["out_partition", "out_offset"]), expected)
+    entries = results[run].sort_by("out_offset").to_pylist()
+    for partition in grouped(entries, "out_partition").values():
+        assert [entry["out_offset"] for entry in partition] == list(range(len(partition)))
+        assert partition == sorted(partition, key=itemgetter("run_no"))
+    for own in grouped(entries, "producer_id").values():
+        assert own == sorted(own, key=itemgetter("seq")) and len({entry["out_partition"] for entry in own}) == 1
+
+
 @pytest.mark.parametrize("run", [Run(streams.sink_deliver_batches, AWKWARD)])
 def test_the_receiver_holds_each_batch_once_under_its_own_id(run, results):
     held = results[run]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,16 +13,24 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.codecs import MANIFEST, RECORD
 from tests.support.runs import session_with
-from tests.support.scripts import Inbox, tuples
-from waybill.jobs import applications
-from waybill.settings import JOIN_TIMING
+from tests.support.scripts import Inbox, as_if_from_an_earlier_run, as_table, tuples
+from waybill.jobs import applications, sending
+from waybill.jobs.backfill import deliver_eagerly
+from waybill.jobs.state import answer_from_store
+from waybill.operators.formats import JsonFormat, ProtobufFormat
+from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
+from waybill.sources.output import Output
+from waybill.sources.tables import stream_log
 from waybill.streaming.consuming import ConsumeJob
-from waybill.streaming.delivery import DeliveryJob, FolderReceiver, Retries
+from waybill.streaming.delivery import DeliveryJob, FolderReceiver, Retries, call_receiver
 from waybill.streaming.drills import UnreliableReceiver, crash_before_commit
+from waybill.streaming.grace import GraceJoinJob
+from waybill.streaming.job import obsolete_state
 from waybill.streaming.joining import FinalJoinJob, JoinJob, OverdueManifestsJob
 from waybill.streaming.landing import LandingJob, StampingJob, from_sources
 from waybill.streaming.sessions import ClosedSessionsJob
+from waybill.streaming.store import StoreNotReady
 
 
 @pytest.fixture
@@ -117,7 +126,7 @@ def test_an_alert_waits_until_its_deadline_has_passed(spark, inbox):
     assert tuples(job.alerts.read(), "total_records", "best_count") == [(5, 2)]
 
 
-def test_a_lagging_partition_is_waited_for_and_anything_older_is_set_aside(spark, inbox):
+def test_a_slow_producer_is_waited_for_and_anything_older_in_its_partition_is_set_aside(spark, inbox):
     job = JoinJob(spark, inbox.output, inbox.checkpoint, replace(JOIN_TIMING, lag_ms=1_000_000), notices_only=True)
     inbox.send("D1000 M1001:2")
     inbox.send("D2001", "ahead")
@@ -129,6 +138,99 @@ def test_a_lagging_partition_is_waited_for_and_anything_older_is_set_aside(spark
     assert tuples(job.out_of_order.read(), "producer_id") == [("behind",)]
 
 
+@pytest.mark.parametrize("job_class", [JoinJob, ConsumeJob, FinalJoinJob])
+def test_a_partition_loses_nothing_because_another_is_a_day_ahead(spark, inbox, job_class):
+    inbox.send("D100000", "ahead", partition=0)
+    for script in ("D0", "D1 M2:2 D200"):
+        inbox.send(script, "behind", partition=1)
+        job = job_class(spark, inbox.output, inbox.checkpoint)
+        job.catch_up(inbox.messages)
+    assert tuples(job.deliveries.read(), "records.payload") == [(["D0", "D1"],)]
+    assert not job.out_of_order.steps()
+
+
+@pytest.mark.parametrize(
+    ("build", "wire"),
+    [(applications.json_join, JsonFormat()), (applications.protobuf_join, ProtobufFormat()), (applications.json_consume, JsonFormat())],
+)
+def test_a_senders_log_is_delivered_whole_one_file_per_step(spark, tmp_path, build, wire):
+    rows = [
+        {"request_id": at, "producer_id": f"p{at % 6}", "record_count": 2, "topic": "t", "requested_at": at * 10**9}
+        for at in range(12)
+    ]
+    log = f"{tmp_path}/log"
+    sending.send_requests(as_table(spark, "batch_requests", rows), "t", wire, log, f"{tmp_path}/rejects", partitions=2)
+    application = build(spark, stream_log(spark, log, 1), f"{tmp_path}/out", f"{tmp_path}/restart", topic="t", wire=wire)
+    application.catch_up()
+    assert len(application.job.deliveries.steps()) > 1 and not application.job.out_of_order.steps()
+    assert sorted(tuples(application.job.deliveries.read(), "created_ms")) == [(at * 10**6,) for at in range(12)]
+
+
+def test_a_producer_that_never_pauses_keeps_no_expired_record_of_another_in_state(spark, inbox):
+    for start in range(0, 2100, 700):
+        inbox.send(f"D{start}", f"brief {start}")
+        inbox.send(" ".join(f"D{at}" for at in range(start, start + 700, 100)), "endless")
+        job = JoinJob(spark, inbox.output, inbox.checkpoint, notices_only=True)
+        job.catch_up(inbox.messages)
+    assert set(tuples(spark.read.parquet(f"{inbox.checkpoint}/journal"), "step", "producer_id")) == {(1, "endless"), (2, "endless")}
+    assert tuples(job.store.batches(), "records.payload") == [([f"D{at}" for at in range(0, 2100, 100)],)]
+
+
+def test_a_store_that_is_not_ready_gives_no_answers(spark, inbox):
+    lookups = spark.sql("SELECT 1L AS lookup_id, 'p' AS producer_id")
+    with pytest.raises(StoreNotReady):
+        answer_from_store(inbox.checkpoint, lookups, Output(inbox.output))
+    assert not Path(inbox.output).exists()
+
+
+def test_a_late_record_completes_a_batch_within_grace_but_never_revives_an_expired_session(spark, inbox):
+    for script in ("D200 D75 D300 D400 M400:9", "D500 D600 D700 D85 D70 D-100 M701:8", "D2000"):
+        inbox.send(script)
+        job = GraceJoinJob(spark, inbox.output, inbox.checkpoint)
+        job.catch_up(inbox.messages)
+    assert tuples(job.deliveries.read(), "records.payload") == [("D70 D85 D200 D300 D400 D500 D600 D700".split(),)]
+    assert tuples(job.dropped.read(), "payload") == [("D-100",)]
+    assert tuples(spark.read.parquet(f"{inbox.checkpoint}/journal/step=2"), "payload") == [("D2000",)]
+
+
+def test_on_the_wall_clock_a_real_pause_separates_two_batches(spark, tmp_path):
+    inbox, timing = Inbox(spark, tmp_path, "json_log"), Timing(gap_ms=200, grace_ms=0, window_ms=200, retention_ms=400)
+    for first, payloads in ((0, "ab"), (10, "cde")):
+        records = [entry(first + at, 0, {"@class": RECORD, "payload": payload}) for at, payload in enumerate(payloads)]
+        inbox.land([*records, entry(first + 9, 0, {"@class": MANIFEST, "totalRecords": len(payloads)})])
+        application = applications.wall_clock_join(spark, inbox.location, inbox.output, inbox.checkpoint, timing)
+        application.catch_up()
+        time.sleep(0.3)
+    assert tuples(application.job.deliveries.read(), "records.payload") == [(list("ab"),), (list("cde"),)]
+
+
+def test_large_batches_reach_a_receiver_whole_under_one_id_after_failed_calls(spark, tmp_path):
+    held = FolderReceiver(Folder(spark, tmp_path / "receiver"))
+
+    def breaks_off_at_first(delivery: dict) -> None:
+        if delivery["attempt"] == 1:
+            next(delivery["records"])
+            raise ConnectionError("the connection broke")
+        held(delivery)
+
+    def batch(producer: str, size: int, payload_bytes: int):
+        fields = f"if(id < {size}, 'data', 'manifest') AS kind", f"lpad(id, {payload_bytes}) AS payload", f"{size} AS total_records"
+        ids = f"'{producer}' AS producer_id", "'' AS body_producer_id"
+        return spark.range(size + 1).selectExpr(*ids, "id AS seq", "id AS ts_ms", "0L AS created_ms", *fields)
+
+    messages = batch("many", 10_000, 5).union(batch("bulky", 20, 1 << 20))
+    parts = deliver_eagerly(messages, Output(str(tmp_path / "out")))
+    receipts = call_receiver(parts, breaks_off_at_first, Retries(2, 0))
+    assert parts.count() > 2 and tuples(receipts, "attempts") == [(2,), (2,)]
+    numbers = tuples(held.held(spark), "producer_id", "transform(records, record -> int(trim(record.payload)))")
+    assert numbers == [("bulky", list(range(20))), ("many", list(range(10_000)))]
+
+
+def test_a_drill_without_a_step_to_crash_says_so(spark, inbox):
+    with pytest.raises(RuntimeError, match="no crash was rehearsed"):
+        crash_before_commit(JoinJob(spark, inbox.output, inbox.checkpoint), inbox.messages)
+
+
 def test_a_receiver_that_was_down_gets_every_batch_once(spark, inbox, tmp_path):
     def down(_delivery: dict) -> None:
         raise ConnectionError("receiver is down")
@@ -188,8 +290,9 @@ def test_a_job_resumes_without_the_folders_that_it_calls_obsolete(spark, inbox):
     for script in ("D0", "D1000", "D1100"):
         inbox.send(script)
         restarted().catch_up(inbox.messages)
-    obsolete = [Path(folder.location) for folder in restarted().store.obsolete_folders()]
-    assert [folder.parent.name for folder in obsolete] == ["sessions", "clock", "journal"]
+        as_if_from_an_earlier_run(inbox.checkpoint)
+    obsolete = [Path(folder.location) for folder in obsolete_state(restarted().checkpoint)]
+    assert [folder.parent.name for folder in obsolete] == ["clock", "journal", "sessions"]
     for folder in obsolete:
         shutil.rmtree(folder)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
-from tests.support.runs import AWKWARD
-from tests.support.scripts import as_table, messages_of, tuples
+from tests.support.runs import AWKWARD, session_with
+from tests.support.scripts import as_if_from_an_earlier_run, as_table, messages_of, tuples
 from waybill.jobs import sending
 from waybill.jobs.state import MergedSessions
 from waybill.operators import framing
@@ -36,6 +37,7 @@ def test_a_failed_write_leaves_no_step_and_a_repeated_step_changes_nothing(spark
 
 def test_only_steps_of_this_run_are_discarded(spark, tmp_path):
     StepTable(Folder(spark, tmp_path)).write(0, spark.range(1))
+    as_if_from_an_earlier_run(tmp_path)
     table = StepTable(Folder(spark, tmp_path))
     table.append(spark.range(1))
     table.append(spark.range(1))
@@ -98,6 +100,29 @@ def test_a_sender_run_again_sends_only_new_requests(spark, tmp_path):
         send(1, topic="other")
 
 
+def test_a_sender_keeps_its_partition_count_and_reads_no_old_entry(spark, tmp_path):
+    def send(requests: int, partitions: int | None) -> KeyedLog:
+        rows = [{"request_id": at, "producer_id": "p", "record_count": 1, "topic": "json", "requested_at": 0} for at in range(requests)]
+        locations = f"{tmp_path}/log", f"{tmp_path}/rejects"
+        return sending.send_requests(as_table(spark, "batch_requests", rows), "json", JsonFormat(), *locations, partitions)
+
+    send(1, partitions=1)
+    # The entries are corrupted on purpose, so that any attempt to read them fails.
+    (file,) = tmp_path.glob("log/step=0/partition=*/*.parquet")
+    file.write_bytes(b"unreadable")
+    added = send(2, partitions=None).read([1])
+    assert tuples(added, "request_id", "seq", "log_partition", "log_offset") == [(1, 3, 0, 2), (1, 4, 0, 3)]
+    with pytest.raises(ValueError, match="has 1 partitions"):
+        send(2, partitions=5)
+
+
+def test_the_files_of_a_partition_are_dated_in_offset_order(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    KeyedLog(Folder(session, tmp_path)).append(session.range(400).selectExpr("'p' AS producer_id", "id AS seq"))
+    files = sorted(tmp_path.glob("step=0/partition=*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    assert len(files) > 1 and [at for file in files for at in pq.read_table(file)["log_offset"].to_pylist()] == list(range(400))
+
+
 def test_a_sender_fills_each_partition_without_gaps_in_the_order_of_the_requests(tiny, folders, tmp_path):
     requests = read_table(tiny, folders[AWKWARD], "batch_requests").withColumn("topic", F.lit("json"))
     log = sending.send_requests(requests, "json", JsonFormat(), f"{tmp_path}/log", f"{tmp_path}/rejects")

@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.cli import options
 from waybill.jobs import applications
-from waybill.operators.routing import by_arrival_time, by_send_time
+from waybill.jobs.state import answer_from_store
+from waybill.operators.lookups import lookups_for
+from waybill.operators.routing import PARTITION_AND_PRODUCER, by_arrival_time, by_send_time
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, MINUTE, Timing
 from waybill.sources import kafka
+from waybill.sources.folders import Folder
 from waybill.sources.output import Output
-from waybill.sources.tables import stream_as, stream_log
+from waybill.sources.tables import read_as, stream_as, stream_log
 from waybill.streaming.consuming import ConsumeJob
 from waybill.streaming.disorder import LateSessionsJob, SessionChangelogJob
+from waybill.streaming.grace import GraceJoinJob
+from waybill.streaming.job import obsolete_state
 from waybill.streaming.joining import FinalJoinJob, JoinJob, OverdueManifestsJob, SnapshotJoinJob
 from waybill.streaming.landing import LandingJob, from_sources
-from waybill.streaming.raw_log import PARTITION_AND_PRODUCER
 from waybill.streaming.sessions import ClosedSessionsJob, CurrentBatchJob, SessionTableJob
+from waybill.streaming.store import SessionStore, StoreNotReady
 
-# A broker's partitions are never read exactly in step.
+# A broker's times usually come from the producers, whose clocks and buffers differ within a partition.
 DEFAULT_KAFKA_LAG_MS = MINUTE
 
 # Each application with its wire format, its topic and its durations.
@@ -38,6 +43,7 @@ _APPLICATIONS = {
 # Each job over typed messages with its clock and its durations.
 _JOBS = {
     "eager": (JoinJob, by_arrival_time, JOIN_TIMING),
+    "eager-with-grace": (GraceJoinJob, by_send_time, JOIN_TIMING),
     "final": (FinalJoinJob, by_arrival_time, JOIN_TIMING),
     "consume": (ConsumeJob, by_arrival_time, CONSUME_TIMING),
     "pairs": (SnapshotJoinJob, by_arrival_time, JOIN_TIMING),
@@ -67,7 +73,9 @@ def add_commands(commands) -> None:
     parser = options.add_command(commands, "store", _store, checkpoint="its checkpoint", output=options.OUTPUT)
     parser.add_argument("--producers", nargs="+", help="only these producers")
     parser.add_argument("--latest", action="store_true", help="only each producer's newest session")
-    options.add_timing(parser)
+    parser.add_argument("--lookups", help="table of state lookups to answer instead, in the table 'answers'")
+
+    options.add_command(commands, "obsolete", _obsolete, checkpoint="a live job's checkpoint")
 
     parser = options.add_command(commands, "land", _land, **_LOCATIONS)
     _add_raw_source(parser)
@@ -99,11 +107,21 @@ def _receive(
 
 def _store(spark: SparkSession, args: Namespace) -> None:
     """Copy the sessions that an application holds now, running or not, to the table 'sessions'."""
-    job = JoinJob(spark, args.output, args.checkpoint, options.timing(args, JOIN_TIMING), PARTITION_AND_PRODUCER)
-    held = job.store.batches(args.producers, latest_only=args.latest)
-    if held is None:
-        raise SystemExit(f"no application has run from {args.checkpoint}")
-    Output(args.output).write("sessions", held)
+    try:
+        if args.lookups:
+            lookups = lookups_for(read_as(spark, args.lookups, "state_lookups"))
+            answer_from_store(args.checkpoint, lookups, Output(args.output))
+        else:
+            store = SessionStore(Folder(spark, args.checkpoint), PARTITION_AND_PRODUCER)
+            Output(args.output).write("sessions", store.batches(args.producers, latest_only=args.latest))
+    except StoreNotReady as missing:
+        raise SystemExit(f"no application has run from {args.checkpoint}") from missing
+
+
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the state folders that earlier runs of a live job left and that can be deleted."""
+    for folder in obsolete_state(Folder(spark, args.checkpoint)):
+        print(folder)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:

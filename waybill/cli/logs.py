@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ def add_commands(commands) -> None:
         log="folder of that topic's log",
         rejects="folder for invalid requests",
     )
+    parser.add_argument("--partitions", type=int, help="of a new log; an existing one keeps its own")
     options.add_wire(parser)
 
     add_command(commands, "frame", _frame, outbox="table of outgoing records", output=OUTPUT)
@@ -39,6 +41,10 @@ def add_commands(commands) -> None:
     parser.add_argument("--to", choices=("json", "proto"), default="proto", help="wire format of the new log")
     options.add_wire(parser)
 
+    parser = add_command(commands, "migrate", _migrate, log="raw Protobuf log", output=OUTPUT)
+    parser.add_argument("--to-descriptor", type=options.schema_file, required=True, help="descriptor set of the new schema")
+    options.add_wire(parser, "proto")
+
     options.add_wire(add_command(commands, "archive", _archive, sessions="table of stored sessions", output=OUTPUT))
     options.add_wire(add_command(commands, "reload", _reload, archive="table of archived values", output=OUTPUT))
 
@@ -46,7 +52,7 @@ def add_commands(commands) -> None:
 def _send(spark: SparkSession, args: Namespace) -> None:
     """Append a batch to a keyed log for each request that is not in it yet."""
     requests = read_as(spark, args.requests, "batch_requests")
-    sending.send_requests(requests, args.topic, options.wire(args), args.log, args.rejects)
+    sending.send_requests(requests, args.topic, options.wire(args), args.log, args.rejects, args.partitions)
 
 
 def _frame(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +82,12 @@ def _transcode(spark: SparkSession, args: Namespace) -> None:
     conversion.transcode(read_log(spark, args.log), source, target, Output(args.output))
 
 
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a Protobuf log under another schema and schema id, keeping keys, order and times."""
+    source = options.wire(args, "proto")
+    conversion.migrate(read_log(spark, args.log), source, replace(source, schema=args.to_descriptor), Output(args.output))
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Encode each stored session, with its manifest, as one value."""
     conversion.archive(read_as(spark, args.sessions, "stored_sessions"), options.wire(args), Output(args.output))

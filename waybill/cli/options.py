@@ -6,10 +6,12 @@ import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.json_wire import TRUSTED_PREFIX
+from waybill.functions.protobuf_schema import Schema
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
 from waybill.operators.routing import by_arrival_time, by_send_time
 from waybill.settings import SECOND, Timing
@@ -23,7 +25,7 @@ _DURATIONS = {
     "grace_ms": "how long a session stays open after its gap",
     "window_ms": "how far a manifest may lie from its last record",
     "retention_ms": "how long the store keeps a session",
-    "lag_ms": "how far one partition of a stream may run behind the others",
+    "lag_ms": "how far a message may lie behind the newest of its partition",
 }
 
 
@@ -66,11 +68,19 @@ def add_wire(parser: ArgumentParser, default: str = "json") -> None:
     parser.add_argument("--format", choices=("json", "proto"), default=default, help="wire format")
     parser.add_argument("--trusted-prefix", default=TRUSTED_PREFIX, help="JSON type names must start with this")
     parser.add_argument("--schema-id", type=int, default=1, help="id written in Protobuf frames")
+    parser.add_argument("--descriptor", type=schema_file, default=Schema(), help="descriptor set of your Protobuf schema")
+
+
+def schema_file(path: str) -> Schema:
+    """The Protobuf schema in a descriptor set on this machine."""
+    return Schema.from_descriptor(Path(path).read_bytes())
 
 
 def wire(args: Namespace, name: str | None = None) -> WireFormat:
     """The chosen wire format, or the one called ``name``, with its settings."""
-    return JsonFormat(args.trusted_prefix) if (name or args.format) == "json" else ProtobufFormat(args.schema_id)
+    if (name or args.format) == "json":
+        return JsonFormat(args.trusted_prefix)
+    return ProtobufFormat(args.schema_id, schema=args.descriptor)
 
 
 def add_kafka(parser: ArgumentParser) -> None:
@@ -89,9 +99,10 @@ def add_timing(parser: ArgumentParser) -> None:
     """Add the options that :func:`timing` reads."""
     for name, meaning in _DURATIONS.items():
         parser.add_argument(f"--{name.removesuffix('_ms')}", dest=name, type=float, metavar="SECONDS", help=meaning)
+    parser.add_argument("--shared-clock", action="store_true", help="close and expire by the time of any partition")
 
 
 def timing(args: Namespace, defaults: Timing) -> Timing:
     """``defaults`` with the durations that were given."""
     given = {name: round(seconds * SECOND) for name in _DURATIONS if (seconds := getattr(args, name)) is not None}
-    return replace(defaults, **given)
+    return replace(defaults, **given, shared_clock=args.shared_clock)

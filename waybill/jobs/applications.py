@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
+from waybill.operators.routing import PARTITION_AND_PRODUCER
 from waybill.settings import CONSUME_TIMING, JOIN_TIMING, Timing
 from waybill.sources.tables import stream_log
 from waybill.streaming.consuming import ConsumeJob
 from waybill.streaming.delivery import Receiver, Retries, forward_deliveries
 from waybill.streaming.joining import JoinJob
-from waybill.streaming.raw_log import PARTITION_AND_PRODUCER, OnError, TopicReader
+from waybill.streaming.raw_log import OnError, TopicReader
 
 # A folder in which raw log files land, or a stream in the raw log layout such as Kafka topics.
 RawLog = str | DataFrame
@@ -119,6 +120,6 @@ def wall_clock_join(
     A record's time is when it is read, and a session's updates are coalesced before they meet
     manifests. The output depends on when the job runs, so a replay does not reproduce it.
     """
-    unlagged = replace(timing, lag_ms=0)
+    unlagged = replace(timing, lag_ms=0, shared_clock=True)
     job = JoinJob(spark, output, checkpoint, unlagged, PARTITION_AND_PRODUCER, coalesce_updates=True)
     return Application(job, log, topic, wire, wall_clock=True, **options)

@@ -14,7 +14,7 @@ from waybill.operators.consuming import consume_and_number
 from waybill.operators.formats import RAW_COLUMNS, WireFormat, accepted
 from waybill.plans.concurrent import together
 from waybill.plans.ordered import ordered, running_sum
-from waybill.plans.staging import stage
+from waybill.plans.staging import stage, stage_and_count
 from waybill.settings import CONSUME_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.keyed_log import KeyedLog
@@ -23,30 +23,58 @@ from waybill.sources.stepwise import StepTable
 
 
 def send_requests(
-    requests: DataFrame, topic: str, wire: WireFormat, log_location: str, rejects_location: str
+    requests: DataFrame,
+    topic: str,
+    wire: WireFormat,
+    log_location: str,
+    rejects_location: str,
+    partitions: int | None = None,
 ) -> KeyedLog:
-    """Send a batch for each of a topic's requests that is not in the log yet.
+    """Send a batch for each of a topic's requests that is not in the log yet; a new log gets ``partitions``.
 
-    The log is the only record of what was sent, and an append is all or nothing, so the job can be
-    stopped anywhere and run again, on the same or on more requests.
+    An append is all or nothing and includes a receipt for each request. So the job can be stopped anywhere
+    and run again, on the same or on more requests, and it never reads an entry of an earlier run.
     """
     spark = requests.sparkSession
-    log, rejects = KeyedLog(Folder(spark, log_location)), StepTable(Folder(spark, rejects_location))
-    valid, invalid = framing.validate_requests(requests.where(F.col("topic") == topic))
-    rejects.append(rejects.without_known(invalid, ["request_id"]))
-
-    sent = log.read()
+    log, rejects = KeyedLog(Folder(spark, log_location), partitions), StepTable(Folder(spark, rejects_location))
+    sent = log.receipts()
     if sent is not None and not sent.where(F.col("topic") != topic).isEmpty():
         raise ValueError(f"{log_location} is the log of another topic than {topic!r}")
-    unsent = valid if sent is None else valid.join(sent.select("request_id").distinct(), "request_id", "left_anti")
-    size = unsent.count()
+
+    valid, invalid = framing.validate_requests(requests.where(F.col("topic") == topic))
+    (unsent, size), _ = together(
+        spark,
+        lambda: stage_and_count(valid if sent is None else valid.join(sent, "request_id", "left_anti")),
+        lambda: rejects.append(rejects.without_known(invalid, ["request_id"])),
+    )
     numbered = framing.number_requests(unsent, sent, size)
     messages = framing.expand_requests(log.place(numbered, framing.REQUEST_ORDER, size, framing.MESSAGES_PER_REQUEST))
     entries = as_entries(messages, wire, keep=["request_id", "kind", "log_partition", "log_offset"])
-    log.append_placed(entries, is_empty=not size)
+    log.append_placed(entries, is_empty=not size, receipt_keys=["topic", "request_id"])
     return log
 
 
+def request_outcomes(entries: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Judge each request among a sender's log ``entries`` by what a join application made of that log.
+
+    ``deliveries`` has a row per delivery or notice. The ``outcome`` is ``undelivered`` if the request's manifest
+    made none, ``delivered`` if one of them is exactly the request's own records, and otherwise ``wrong_records``.
+    """
+    own_record = "if(kind = 'data', log_offset, NULL)"
+    sent = entries.groupBy("request_id", "log_partition").agg(
+        F.expr("max(log_offset) AS manifest_seq"),
+        F.expr(f"min({own_record}) AS own_first"),
+        F.expr(f"max({own_record}) AS own_last"),
+    )
+    outcome = """CASE WHEN count(first_seq) = 0 THEN 'undelivered'
+        WHEN any(first_seq = own_first AND last_seq = own_last) THEN 'delivered' ELSE 'wrong_records' END AS outcome"""
+    return (
+        sent.join(deliveries, ["log_partition", "manifest_seq"], "left")
+        .groupBy("request_id")
+        .agg(F.expr("count(first_seq) AS deliveries"), F.expr(outcome))
+    )
+
+
 def first_schema_id(schema_versions: DataFrame, topic: str, default: int = 1) -> int:
     """The id under which a topic's first schema version is registered."""
     first_versions = schema_versions.where((F.col("topic") == topic) & (F.col("version_no") == 1))

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from waybill.jobs.conversion import ingest
 from waybill.operators import lookups as asking
 from waybill.operators.archives import STORE_KEY
-from waybill.operators.batches import RECORD_FIELDS, flatten_records, headers, with_records
+from waybill.operators.batches import RECORD_FIELDS, headers, in_one_row, with_records
 from waybill.operators.formats import WireFormat
 from waybill.operators.merging import PART_KEY, as_parts, merge_load
-from waybill.operators.routing import PRODUCER, by_arrival_time, data_records, latest_time
-from waybill.operators.sessions import SESSION_ID, changelog, number_chosen, number_records, sessions
+from waybill.operators.routing import PARTITION_AND_PRODUCER, PRODUCER, by_arrival_time, data_records, latest_time
+from waybill.operators.sessions import changelog, number_chosen, number_records, sessions
+from waybill.plans.concurrent import together
 from waybill.plans.staging import stage, stage_and_count, staging_scope
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.output import Output
 from waybill.sources.stepwise import StepTable, UpsertTable
+from waybill.streaming.store import SessionStore
 
 _BY_PRODUCER = ("producer_id", "start_ms", "first_pos")
 _ANSWER_FIELDS = (*RECORD_FIELDS, "body_producer_id")
@@ -48,10 +50,11 @@ def write_retained(
 
 
 def write_latest(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
-    """Write each producer's newest session to ``latest_sessions``."""
+    """Write each producer's newest session to ``latest_sessions``, as one row."""
     records = data_records(messages)
     newest = asking.latest(sessions(records, timing.gap_ms))
-    return output.write("latest_sessions", _chosen_with_records(newest, records, timing), sorted_by=_BY_PRODUCER)
+    whole = in_one_row(_chosen_with_records(newest, records, timing))
+    return output.write("latest_sessions", whole, sorted_by=PRODUCER)
 
 
 def write_current_batches(stored_sessions: DataFrame, output: Output) -> DataFrame:
@@ -80,11 +83,12 @@ def answer_from_messages(
     size = records.count()
     numbered = number_records(records, timing.gap_ms, order=order, size=size)
     parts = with_records(asking.final_snapshots(numbered), numbered, fields=_ANSWER_FIELDS)
-    table = output.write("sessions", parts, sorted_by=_BY_PRODUCER)
-
-    stored = flatten_records(table).select(*PRODUCER, *SESSION_ID, "pos", *_ANSWER_FIELDS)
-    answers = asking.answers(lookups, stored, timing.retention_ms, _ANSWER_FIELDS, size + lookups.count())
-    return output.write("answers", answers)
+    table, (asked, count) = together(
+        messages.sparkSession,
+        lambda: output.write("sessions", parts, sorted_by=_BY_PRODUCER),
+        lambda: stage_and_count(lookups),
+    )
+    return output.write("answers", asking.answers(asked, table, timing.retention_ms, size + count))
 
 
 def answer_lookups(
@@ -99,6 +103,15 @@ def answer_lookups(
     return answer_from_messages(messages, lookups, output, timing, order=("ts_ms", "log_partition", "seq"))
 
 
+def answer_from_store(checkpoint: str, lookups: DataFrame, output: Output) -> DataFrame:
+    """Write ``answers`` from the session store of the application that runs from ``checkpoint``, as it stands now.
+
+    Neither the log nor the store is touched. It is an error if the application has not completed a step yet.
+    """
+    store = SessionStore(Folder(lookups.sparkSession, checkpoint), PARTITION_AND_PRODUCER)
+    return output.write("answers", store.answer(lookups))
+
+
 class MergedSessions:
     """A session table that numbered loads of new records extend, each of them at most once.
 

@@ -57,13 +57,26 @@ def with_shared_records(
     """
     if size is None:
         batches, size = stage_batches(batches)
-    page, pages, full = [*keys, *SESSION_ID, "_page"], _pages_of(batches), _part_records(batches)
-    in_demand = busy_keys(pages, page, size, weight=f"least(record_count - _page * {full}, {full})")
+    page, pages = [*keys, *SESSION_ID, "_page"], _pages_of(batches)
+    in_demand = _in_demand(pages, page, size)
     used = pages.select(*page) if in_demand is None else pages.select(*page).distinct()
     nested = _nest_pages(_with_page(numbered).join(used, page, "left_semi"), page, fields)
     return _cut_to_size(join_salted(pages, nested, page, in_demand, salt=", ".join(batches.columns)))
 
 
+def with_stored_records(batches: DataFrame, parts: DataFrame, size: int, keys: Sequence[str] = PRODUCER) -> DataFrame:
+    """Like :func:`with_shared_records` for staged batches, copying from whole sessions that are stored as ``parts``."""
+    page, pages = [*keys, *SESSION_ID, "_page"], _pages_of(batches)
+    nested = _with_page(parts, "first_pos").select(*page, "first_pos", "records")
+    return _cut_to_size(join_salted(pages, nested, page, _in_demand(pages, page, size), salt=", ".join(batches.columns)))
+
+
+def in_one_row(parts: DataFrame) -> DataFrame:
+    """Join each batch's parts into one. The job fails on a batch beyond Spark's limit of 2 GiB for a row."""
+    joined = F.expr("flatten(sort_array(collect_list(struct(first_pos, records))).records) AS records")
+    return parts.groupBy(*parts.drop("first_pos", "records").columns).agg(F.expr("min(first_pos) AS first_pos"), joined)
+
+
 def without_records(batches: DataFrame) -> DataFrame:
     """Each batch as one part with an empty list, to be united with parts that have records."""
     return batches.selectExpr("*", "1L AS first_pos", "array() AS records")
@@ -96,8 +109,13 @@ def _part_records(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(PART_RECORDS_SETTING, str(DEFAULT_PART_RECORDS)))
 
 
-def _with_page(numbered: DataFrame) -> DataFrame:
-    return numbered.withColumn("_page", F.expr(f"(pos - 1) div {_part_records(numbered)}"))
+def _with_page(rows: DataFrame, position: str = "pos") -> DataFrame:
+    return rows.withColumn("_page", F.expr(f"({position} - 1) div {_part_records(rows)}"))
+
+
+def _in_demand(pages: DataFrame, page: Sequence[str], size: int) -> DataFrame | None:
+    full = _part_records(pages)
+    return busy_keys(pages, page, size, weight=f"least(record_count - _page * {full}, {full})")
 
 
 def _pages_of(batches: DataFrame) -> DataFrame:

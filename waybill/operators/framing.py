@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.routing import PRODUCER
 from waybill.plans.ordered import ordered, running_sum
-from waybill.plans.ranges import STRETCH, explode_range
+from waybill.plans.ranges import explode_range
 from waybill.plans.skew import busy_keys, join_salted
 from waybill.plans.staging import stage_and_measure
 
@@ -101,7 +101,7 @@ def expand_requests(numbered: DataFrame) -> DataFrame:
     is_data, offset = f"_index < {size}", f"log_offset - {size} + _index"
     place, segment = [], []
     if "log_offset" in numbered.columns:
-        place, segment = ["log_partition", f"{offset} AS log_offset"], ["log_partition", f"({offset}) div {STRETCH}"]
+        place, segment = ["log_partition", f"{offset} AS log_offset"], ["log_partition", offset]
     return explode_range(numbered, "_index", "0", size, spread=True, spread_by=segment).selectExpr(
         *place,
         "topic",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.batches import stage_batches, with_shared_records, without_records
+from waybill.operators.batches import flatten_records, stage_batches, with_stored_records, without_records
 from waybill.operators.matching import snapshot_summaries
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import SESSION_ID, SUMMARY
@@ -34,10 +34,10 @@ def retained(sessions: DataFrame, now_ms: Column, timing: Timing) -> DataFrame:
     )
 
 
-def latest(sessions: DataFrame) -> DataFrame:
-    """Each producer's session with the greatest end, then the greatest start."""
+def latest(sessions: DataFrame, tie_break: str = "start_ms") -> DataFrame:
+    """Each producer's session with the greatest end, then the greatest value of the SQL expression ``tie_break``."""
     others = [name for name in sessions.columns if name not in PRODUCER]
-    newest = F.max_by(F.struct(*others), F.struct("end_ms", "start_ms"))
+    newest = F.max_by(F.struct(*others), F.struct("end_ms", F.expr(tie_break)))
     return sessions.groupBy(*PRODUCER).agg(newest.alias("_latest")).select(*PRODUCER, "_latest.*")
 
 
@@ -85,12 +85,15 @@ def with_recency(found: DataFrame) -> DataFrame:
     return found.withColumn("recency", F.row_number().over(Window.partitionBy("lookup_id").orderBy(F.desc("end_ms"))))
 
 
-def answers(
-    lookups: DataFrame, numbered: DataFrame, retention_ms: int, fields: Sequence[str], size: int | None = None
-) -> DataFrame:
-    """Every lookup with the parts of its producer's newest retained session, or else with an empty batch."""
+def answers(lookups: DataFrame, parts: DataFrame, retention_ms: int, size: int | None = None) -> DataFrame:
+    """Every lookup with its producer's newest retained session among the stored ``parts``, or else an empty batch."""
+    numbered = flatten_records(parts).select(*PRODUCER, *SESSION_ID, "pos", "ts_ms", "seq")
     found, found_size = stage_batches(latest_as_of(lookups, numbered, retention_ms, size))
-    batches = with_shared_records(found, numbered, fields=fields, size=found_size)
+    return or_empty(lookups, found, with_stored_records(found, parts, found_size))
+
+
+def or_empty(lookups: DataFrame, found: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ``batches`` that answer the lookups among ``found``, and an empty batch for each other lookup."""
     others = lookups.join(found, "lookup_id", "left_anti").selectExpr("*", "false AS found", "0L AS record_count")
     return batches.withColumn("found", F.lit(True)).unionByName(without_records(others), allowMissingColumns=True)
 

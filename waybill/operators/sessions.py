@@ -25,6 +25,9 @@ SUMMARY = ("start_ms", "end_ms", "first_seq", "last_seq", "record_count")
 # With its keys, a session's first record identifies it for as long as it grows forward in time.
 SESSION_ID = ("start_ms", "first_seq")
 
+# An extra aggregate that names the partition by whose time a session expires.
+HOME_PARTITION = "max(log_partition) AS log_partition"
+
 _OPENS = "struct(start_ms, first_seq) AS _opens"
 
 
@@ -92,16 +95,19 @@ def extend(
     gap_ms: int,
     keys: Sequence[str] = PRODUCER,
     sums: Mapping[str, str] | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The summaries of the ``known`` sessions after ``records`` extend or bridge them, and of new ones.
 
     ``sums`` names further columns of the summaries, each the total of a SQL expression over records.
+    ``extra`` is as for :func:`sessions`.
     """
     sums = sums or {}
-    pieces = cells(records, gap_ms, keys, [f"sum({value}) AS {name}" for name, value in sums.items()]).drop("cell")
+    totals = [f"sum({value}) AS {name}" for name, value in sums.items()]
+    pieces = cells(records, gap_ms, keys, [*totals, *extra]).drop("cell")
     if known is not None:
         pieces = pieces.unionByName(known.select(*pieces.columns))
-    return merge_pieces(pieces, gap_ms, keys, [f"sum({name}) AS {name}" for name in sums])
+    return merge_pieces(pieces, gap_ms, keys, [*(f"sum({name}) AS {name}" for name in sums), *extra])
 
 
 def sessions_per_gap(records: DataFrame, gaps_ms: Sequence[int]) -> DataFrame:

@@ -18,14 +18,16 @@ def explode_range(
     """One row per whole number from ``first`` to ``last``, in column ``name``; none if ``last`` is less.
 
     A long range is expanded in stretches, so no row ever holds it whole. With ``spread`` the
-    stretches are shuffled first, so no task does either. They are dealt out in turn, or by the SQL
-    expressions ``spread_by``, in which ``name`` is a stretch's first number.
+    stretches are shuffled first, so no task does either. They are dealt out in turn, or in ranges of the
+    SQL expressions ``spread_by``, in which ``name`` is a stretch's first number.
     """
     stretches = rows.where(f"({first}) <= ({last})").withColumn(
         name, F.expr(f"explode(sequence(bigint({first}), bigint({last}), {STRETCH}L))")
     )
-    if spread:
-        stretches = stretches.repartition(shuffle_tasks(rows.sparkSession), *map(F.expr, spread_by))
+    if spread and spread_by:
+        stretches = stretches.repartitionByRange(shuffle_tasks(rows.sparkSession), *map(F.expr, spread_by))
+    elif spread:
+        stretches = stretches.repartition(shuffle_tasks(rows.sparkSession))
     return stretches.withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {STRETCH - 1}, {last})))"))
 
 

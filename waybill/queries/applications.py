@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.jobs import applications
+from waybill.jobs import applications, sending
 from waybill.jobs.applications import Application
-from waybill.jobs.state import answer_lookups
+from waybill.jobs.state import answer_from_store, answer_lookups
 from waybill.operators.batches import flatten_records, headers
 from waybill.operators.formats import JsonFormat, ProtobufFormat, WireFormat
+from waybill.operators.framing import validate_requests
 from waybill.operators.lookups import lookups_for
+from waybill.plans.concurrent import together
 from waybill.plans.staging import scratch_folder
-from waybill.queries.common import ARRIVAL, ReplayedRun, answered_records
+from waybill.queries.common import ARRIVAL, MIDWAY_MS, ReplayedRun, answered_records
+from waybill.settings import DAY
 from waybill.sources.output import Output
 from waybill.sources.tables import read_table
 from waybill.streaming.delivery import FolderReceiver
@@ -35,6 +39,43 @@ def json_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_join_with_lagging_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the JSON join application while its odd partitions are read two days behind the even ones.
+
+    This is how a broker serves a backlog. The application is not told of the lag, and makes the deliveries
+    of :func:`json_join_job` all the same. There is one row per delivered record.
+    """
+    lagging = f"{ARRIVAL} + pmod(log_partition, 2) * {2 * DAY}"
+    job = _run(applications.json_join, read_table(spark, tables_dir, "json_log"), "json", lagging).job
+    return flatten_records(job.deliveries.read().drop("body_producer_id")).selectExpr(
+        *_MANIFEST, "seq AS record_offset", "pos", "payload", "total_records", "completed_ms"
+    )
+
+
+def request_to_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send the requested JSON and Protobuf batches, stream each log through its join application, and judge each request.
+
+    ``deliveries`` counts what the request's manifest delivered. The ``outcome`` is ``delivered`` if one of them
+    was exactly its own records, ``wrong_records`` if none was, and ``undelivered`` without any.
+    """
+    requests = read_table(spark, tables_dir, "batch_requests")
+
+    def outcomes(build: Callable[..., Application], wire: WireFormat) -> DataFrame:
+        locations = map(Output.scratch(spark, "sender").location_of, ("log", "rejects"))
+        entries = sending.send_requests(requests, wire.name, wire, *locations).read()
+        job = _run(build, entries, wire.name, "log_offset").job
+        deliveries = job.deliveries.read()
+        return sending.request_outcomes(entries, deliveries if job.notices_only else headers(deliveries))
+
+    of_json, of_protobuf = together(
+        spark,
+        partial(outcomes, applications.json_join, JsonFormat()),
+        partial(outcomes, applications.protobuf_join, ProtobufFormat()),
+    )
+    asked = validate_requests(requests)[0].select("request_id", "topic", "producer_id", "record_count")
+    return asked.join(of_json.union(of_protobuf), "request_id")
+
+
 def protobuf_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the Protobuf log through the join application, and list its completion notices.
 
@@ -75,7 +116,7 @@ def consume_and_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     receiver = FolderReceiver(scratch_folder(spark, "receiver"))
     _run(applications.json_consume, read_table(spark, tables_dir, "json_log"), "json_v1", receiver=receiver)
-    return flatten_records(receiver.held(spark)).selectExpr(
+    return flatten_records(receiver.held(spark).withColumn("first_pos", F.expr("1L"))).selectExpr(
         "producer_id",
         "manifest.manifest_seq AS manifest_offset",
         "manifest.total_records",
@@ -120,14 +161,29 @@ def protobuf_state_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answer(spark, tables_dir, "proto_log", ProtobufFormat())
 
 
-def _run(build: Callable[..., Application], entries: DataFrame, topic: str, **options) -> Application:
-    """Replay a topic through an application, which is stopped and resumed after each slice."""
-    run = ReplayedRun.of(entries.where(F.col("topic") == topic), ARRIVAL, build.__name__)
-    application = build(
-        entries.sparkSession, run.input, run.output, run.checkpoint, topic=topic, on_error="quarantine", **options
-    )
+def live_store_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer all Protobuf lookups from the application's own store, halfway through the log and at its end.
+
+    An answer is the producer's newest session that the store holds at that ``moment``, whenever it was asked
+    for. There is one row per record, and an empty batch is one row at position 0.
+    """
+    entries = read_table(spark, tables_dir, "proto_log").where("topic = 'proto'")
+    asked = lookups_for(read_table(spark, tables_dir, "state_lookups"), "proto")
+    run, answered = ReplayedRun.of(entries, ARRIVAL, "live-lookups", cuts=[MIDWAY_MS]), []
+    for moment, _ in zip(("midway", "end"), run.replay, strict=True):
+        run.resume(applications.protobuf_join)
+        answers = answer_from_store(run.checkpoint, asked, Output((run.folder / moment).location))
+        answered.append(answered_records(answers).select(F.lit(moment).alias("moment"), "*"))
+    return answered[0].union(answered[1])
+
+
+def _run(
+    build: Callable[..., Application], entries: DataFrame, topic: str, position: str = ARRIVAL, **options
+) -> Application:
+    """Replay a topic in the order of ``position``, starting a new application for each slice, and return the last."""
+    run = ReplayedRun.of(entries.where(F.col("topic") == topic), position, build.__name__)
     for _ in run.replay:
-        application.catch_up()
+        application = run.resume(build, topic=topic, **options)
     return application
 
 

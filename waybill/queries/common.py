@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.jobs.applications import Application
 from waybill.operators.routing import by_arrival_time, by_send_time
 from waybill.plans.staging import scratch_folder
+from waybill.settings import SECOND
 from waybill.sources.folders import Folder
 from waybill.sources.replay import Replay, even_cuts
 from waybill.sources.tables import read_table, stream_as
@@ -21,6 +24,9 @@ DEFAULT_REPLAY_SLICES = 2
 
 ARRIVAL = "unix_millis(arrived_at)"
 
+# A busy moment halfway through the standard logs.
+MIDWAY_MS = int(datetime(2025, 3, 18, 0, 5, tzinfo=timezone.utc).timestamp()) * SECOND
+
 Job = TypeVar("Job", bound=StreamJob)
 
 
@@ -74,12 +80,19 @@ class ReplayedRun:
         """The slices as a stream in the layout of the standard ``table``."""
         return stream_as(self.folder.spark, self.input, table)
 
-    def drive(self, job: Job, stream: DataFrame) -> Job:
-        """Resume ``job`` once per slice."""
+    def drive(self, job_class: type[Job], stream: DataFrame, **job_options) -> Job:
+        """Start a new job for each slice, which knows only what the last one stored, and return the last."""
         for _ in self.replay:
+            job = job_class(self.folder.spark, self.output, self.checkpoint, **job_options)
             job.catch_up(stream)
         return job
 
+    def resume(self, build: Callable[..., Application], **options) -> Application:
+        """Start a new application on what has been released so far, quarantining unusable entries."""
+        application = build(self.folder.spark, self.input, self.output, self.checkpoint, on_error="quarantine", **options)
+        application.catch_up()
+        return application
+
 
 def replay_messages(
     spark: SparkSession,
@@ -91,4 +104,4 @@ def replay_messages(
 ) -> Job:
     """Stream the message log through a job in the order of ``position``, and return the finished job."""
     run = ReplayedRun.of(read_table(spark, tables_dir, "message_log"), position, job_class.__name__)
-    return run.drive(job_class(spark, run.output, run.checkpoint, **job_options), prepare(run.stream("message_log")))
+    return run.drive(job_class, prepare(run.stream("message_log")), **job_options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,31 @@ def produce_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resume_sender_with_new_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the JSON sender on the first two weeks of requests and then twice on all, and list the entries of its log.
+
+    The runs share nothing but the log. Each sends only the requests that are new, and continues every producer's
+    ``seq`` and every partition's offsets. ``run_no`` tells which run wrote an entry; the third has none to write.
+    """
+    output, requests, wire = Output.scratch(spark, "sender"), read_table(spark, tables_dir, "batch_requests"), JsonFormat()
+    early, written = requests.where("requested_at < TIMESTAMP '2025-03-18 00:00:00Z'"), {}
+    for run_no, given in enumerate((early, requests, requests), start=1):
+        log = sending.send_requests(given, "json", wire, output.location_of("log"), output.location_of("rejects"), 12)
+        for append in set(log.appends()) - set(written):
+            written[append] = log.read([append]).withColumn("run_no", F.lit(run_no))
+    return wire.decode(reduce(DataFrame.unionByName, written.values())).selectExpr(
+        *MESSAGE_ID,
+        "request_id",
+        "run_no",
+        "kind",
+        "payload",
+        "total_records",
+        "created_ms",
+        "log_partition AS out_partition",
+        "log_offset AS out_offset",
+    )
+
+
 def produce_protobuf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send the requested Protobuf batches with the standard frame.
 

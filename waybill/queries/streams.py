@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from dataclasses import replace
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from waybill.operators.batches import flatten_records, headers, payload_bytes
 from waybill.operators.routing import by_arrival_time, by_send_time, data_records
 from waybill.operators.sessions import SUMMARY, cells
-from waybill.queries.common import ARRIVAL, ReplayedRun, replay_messages
-from waybill.settings import JOIN_TIMING, SECOND
+from waybill.queries.common import ARRIVAL, MIDWAY_MS, ReplayedRun, replay_messages
+from waybill.settings import CONSUME_TIMING, JOIN_TIMING
 from waybill.sources.replay import even_cuts
 from waybill.sources.tables import read_table
 from waybill.streaming.consuming import ConsumeJob
 from waybill.streaming.delivery import DeliveryJob, FolderReceiver, Retries
 from waybill.streaming.disorder import LateSessionsJob, SessionChangelogJob
 from waybill.streaming.drills import UnreliableReceiver, crash_before_commit
+from waybill.streaming.grace import GraceJoinJob
 from waybill.streaming.hot_producers import HotProducersJob
 from waybill.streaming.joining import BACKFILL_STEP, FinalJoinJob, JoinJob, OverdueManifestsJob, SnapshotJoinJob
 from waybill.streaming.landing import LandingJob, StampingJob, from_sources
 from waybill.streaming.sessions import ClosedSessionsJob, CurrentBatchJob, SessionTableJob
+from waybill.streaming.store import SessionStore
 from waybill.streaming.windows import WindowedJob, closed_session_counts, final_notices
 
-CUTOVER_MS = int(datetime(2025, 3, 18, 0, 5, tzinfo=timezone.utc).timestamp()) * SECOND
+# These queries replay all partitions in step, and close and expire by the time of the whole table.
+_JOIN_IN_STEP = replace(JOIN_TIMING, shared_clock=True)
+_CONSUME_IN_STEP = replace(CONSUME_TIMING, shared_clock=True)
 
 _BOUNDS = ("producer_id", "start_ms", "end_ms")
 _MANIFEST = ("producer_id", "manifest_seq")
@@ -65,8 +69,9 @@ def exactly_once_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "message_log")
     still_growing = cells(data_records(by_arrival_time(log)), JOIN_TIMING.gap_ms).where("end_ms > start_ms")
     run = ReplayedRun.of(log, ARRIVAL, "session-table", cuts=even_cuts(still_growing, "start_ms", 3))
-    job, messages = SessionTableJob(spark, run.output, run.checkpoint), by_arrival_time(run.stream("message_log"))
+    messages = by_arrival_time(run.stream("message_log"))
     for released in run.replay:
+        job = SessionTableJob(spark, run.output, run.checkpoint)
         if released == len(run.replay) - 2:
             crash_before_commit(job, messages)
         else:
@@ -80,7 +85,7 @@ def stream_closed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     For consumers that cannot take corrections. The table holds each session's records; the rows
     returned show its bounds, its size and its first and last payload. Open sessions are not emitted.
     """
-    job = replay_messages(spark, tables_dir, ClosedSessionsJob)
+    job = replay_messages(spark, tables_dir, ClosedSessionsJob, timing=_JOIN_IN_STEP)
     is_last_part = "first_pos + size(records) > record_count"
     return (
         job.closed.read()
@@ -114,10 +119,9 @@ def materialize_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that the live join job's store holds when the log ends, read from outside the job.
 
     This is how an operator sees what a producer has sent lately: one row per record of each retained
-    session, open ones included.
+    session, open ones included. Retention runs by the newest record of the session's own partition.
     """
-    finished = replay_messages(spark, tables_dir, JoinJob, notices_only=True)
-    store = JoinJob(spark, finished.output.location, finished.checkpoint.location).store
+    store = SessionStore(replay_messages(spark, tables_dir, JoinJob, notices_only=True).checkpoint)
     return flatten_records(store.batches()).select(*_BOUNDS, "record_count", "pos", "seq", "payload")
 
 
@@ -152,6 +156,16 @@ def stream_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_join_with_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the eager rule by send time as records arrive out of order, and list the records of every delivery.
+
+    A record that comes within the grace period still merges into its session and can complete a batch;
+    ``snapshot_seq`` is the one that did. Records that come too late go to a side table.
+    """
+    deliveries = replay_messages(spark, tables_dir, GraceJoinJob, "seq", by_send_time).deliveries.read()
+    return flatten_records(deliveries).select(*_MANIFEST, "total_records", "snapshot_seq", "seq", "payload", "pos")
+
+
 def stream_complete_batches_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver the sessions that close with exactly a manifest's count; the end of the log closes the rest.
 
@@ -169,7 +183,7 @@ def stream_consume_with_expiry(spark: SparkSession, tables_dir: str) -> DataFram
     Sessions that no manifest claims leave the store after their retention, so it does not grow for
     ever. There is one row per session, and ``left_ms`` is when it left.
     """
-    job = replay_messages(spark, tables_dir, ConsumeJob)
+    job = replay_messages(spark, tables_dir, ConsumeJob, timing=_CONSUME_IN_STEP)
     session = ("producer_id", "first_seq", "start_ms", "end_ms", "record_count")
     delivered = headers(job.deliveries.read()).selectExpr(
         *session, "'delivered' AS outcome", "manifest_seq", "manifest_ms AS left_ms"
@@ -187,15 +201,10 @@ def sink_deliver_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = ReplayedRun.of(read_table(spark, tables_dir, "message_log"), ARRIVAL, "delivery")
     receiver = FolderReceiver(run.folder / "receiver")
-    job = DeliveryJob(spark, run.output, run.checkpoint, UnreliableReceiver(receiver), retries=Retries(3, 0))
-    run.drive(job, by_arrival_time(run.stream("message_log")))
-    batch = ("producer_id", "first_seq", "last_seq")
-    return (
-        receiver.held(spark)
-        .groupBy(*batch, "delivery_id")
-        .agg(F.sum(F.size("records")).alias("record_count"), F.sum(payload_bytes()).alias("payload_bytes"))
-        .select(*batch, "record_count", "payload_bytes", "delivery_id")
-    )
+    messages = by_arrival_time(run.stream("message_log"))
+    run.drive(DeliveryJob, messages, receiver=UnreliableReceiver(receiver), retries=Retries(3, 0))
+    sizes = F.expr("bigint(size(records)) AS record_count"), payload_bytes().alias("payload_bytes")
+    return receiver.held(spark).select("producer_id", "first_seq", "last_seq", *sizes, "delivery_id")
 
 
 def stream_overdue_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +213,7 @@ def stream_overdue_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     The eager rule is silent about batches that never complete. An alert comes at ``deadline_ms`` even
     if the producer sends nothing more, and ``best_count`` tells how far any of its sessions got.
     """
-    alerts = replay_messages(spark, tables_dir, OverdueManifestsJob).alerts.read()
+    alerts = replay_messages(spark, tables_dir, OverdueManifestsJob, timing=_JOIN_IN_STEP).alerts.read()
     return alerts.select(*_MANIFEST, "deadline_ms", "total_records", "best_count")
 
 
@@ -225,10 +234,9 @@ def backfill_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutover are handed over, and ``phase`` tells which side made each delivery.
     """
     log = read_table(spark, tables_dir, "message_log")
-    run = ReplayedRun.of(log.where(f"{ARRIVAL} > {CUTOVER_MS}"), ARRIVAL, "cutover")
-    job = JoinJob(spark, run.output, run.checkpoint)
-    job.backfill(by_arrival_time(log), CUTOVER_MS)
-    run.drive(job, by_arrival_time(run.stream("message_log")))
+    run = ReplayedRun.of(log.where(f"{ARRIVAL} > {MIDWAY_MS}"), ARRIVAL, "cutover")
+    JoinJob(spark, run.output, run.checkpoint).backfill(by_arrival_time(log), MIDWAY_MS)
+    job = run.drive(JoinJob, by_arrival_time(run.stream("message_log")))
 
     live_steps = [step for step in job.deliveries.steps() if step != BACKFILL_STEP]
     backfilled = job.deliveries.read([BACKFILL_STEP]).withColumn("phase", F.lit("backfill"))

@@ -39,7 +39,13 @@ FROM verified WHERE least((SELECT max(ts_ms) FROM records), (SELECT max(manifest
 
 MATERIALIZE_SESSIONS = f"""{BY_ARRIVAL_TIME}
 SELECT producer_id, start_ms, end_ms, record_count, pos, seq, payload
-FROM sessions JOIN numbered USING (producer_id, start_ms) WHERE (SELECT max(ts_ms) FROM messages) - end_ms < 600000
+FROM sessions JOIN numbered USING (producer_id, start_ms)
+JOIN (
+    SELECT producer_id, start_ms, max(log_partition) AS log_partition
+    FROM numbered JOIN records USING (producer_id, seq) GROUP BY producer_id, start_ms
+) USING (producer_id, start_ms)
+JOIN (SELECT log_partition, max(ts_ms) AS newest_ms FROM records GROUP BY log_partition) USING (log_partition)
+WHERE newest_ms - end_ms < 600000
 """
 
 STREAM_INTERVAL_JOIN = f"""{BY_ARRIVAL_TIME}

@@ -12,14 +12,16 @@ DAY = 24 * HOUR
 
 @dataclass(frozen=True)
 class Timing:
-    """Durations in milliseconds.
+    """Durations in milliseconds, and the clock by which a live job measures them.
 
     Attributes:
         gap_ms: Longest pause between two records of one session.
         grace_ms: How long a session stays open for late records after its gap has passed.
         window_ms: How far apart, in either direction, a manifest and its last record may lie.
         retention_ms: How long a session stays in the store after its last record.
-        lag_ms: How far one partition of a live stream may run behind the newest one.
+        lag_ms: How far a message of a live stream may lie behind the newest of its own partition.
+        shared_clock: Close and expire by the newest time of any partition, so that idle ones move on too.
+            This is only right for a stream whose partitions are read in step.
     """
 
     gap_ms: int = 2 * MINUTE
@@ -27,6 +29,7 @@ class Timing:
     window_ms: int = 4 * MINUTE
     retention_ms: int = 10 * MINUTE
     lag_ms: int = 0
+    shared_clock: bool = False
 
     def __post_init__(self) -> None:
         if self.gap_ms < 1 or self.window_ms < 1:

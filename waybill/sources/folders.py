@@ -48,6 +48,15 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
 
+    def date_in_name_order(self) -> None:
+        """Make the modification times of the children rise with their numbered names."""
+        file_system, path = self._resolve()
+        children = {status.getPath().getName(): status for status in file_system.listStatus(path)}
+        if len(children) > 1:
+            newest = max(status.getModificationTime() for status in children.values())
+            for age, name in enumerate(sorted(children, key=lambda name: (len(name), name), reverse=True)):
+                file_system.setTimes(children[name].getPath(), newest - age, -1)
+
     def draft(self) -> Folder:
         """A new child that readers ignore, to be filled and then published."""
         return self / f"_draft-{uuid.uuid4().hex}"

@@ -2,35 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.plans.concurrent import together
 from waybill.plans.ordered import ordered, running_sum
+from waybill.plans.skew import join_details
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
 
 DEFAULT_PARTITIONS = 12
 MESSAGE_ID = ("producer_id", "seq")
 
+# Published with each append, under a name that readers of the entries ignore.
+_OFFSETS, _RECEIPTS = "_ends/offsets", "_ends/receipts"
+_OFFSETS_LAYOUT = "log_partition INT, last_offset BIGINT"
+
 
 class KeyedLog:
-    """Entries keep their producer's order, and each partition's offsets run from 0 without gaps."""
+    """Entries keep their producer's order, and each partition's offsets run from 0 without gaps.
+
+    Each append also records where every partition and each of its producers got to, so the next one reads no
+    entry. The number of ``partitions`` is chosen with the first append and stays with the log.
+    """
+
+    def __init__(self, folder: Folder, partitions: int | None = None) -> None:
+        self._spark, self._table = folder.spark, StepTable(folder)
+        self.partitions = self._offsets().count() if self.appends() else partitions or DEFAULT_PARTITIONS
+        if partitions not in (None, self.partitions):
+            raise ValueError(f"{folder} has {self.partitions} partitions, not {partitions}")
+
+    def appends(self) -> list[int]:
+        """The numbers of the appends so far, from 0."""
+        return self._table.steps()
 
-    def __init__(self, folder: Folder, partitions: int = DEFAULT_PARTITIONS) -> None:
-        self.partitions = partitions
-        self._table = StepTable(folder)
+    def read(self, appends: Iterable[int] | None = None) -> DataFrame | None:
+        """The entries of all or of some appends, with ``log_partition`` and ``log_offset``; None before the first."""
+        return self._table.read(appends) if self.appends() else None
 
-    def read(self) -> DataFrame | None:
-        """Every entry with its ``log_partition`` and ``log_offset``; None before the first append."""
-        return self._table.read() if self._table.steps() else None
+    def receipts(self) -> DataFrame | None:
+        """The last ``seq`` of each producer in each append, per value of its ``receipt_keys``; None before the first."""
+        folders = [str(folder / _RECEIPTS) for folder in self._table.folders()]
+        return self._spark.read.parquet(*folders) if folders else None
 
     def append(self, entries: DataFrame) -> None:
-        """Append, all at once, the entries whose ``producer_id`` and ``seq`` the log does not hold yet."""
-        fresh = self._table.without_known(entries, MESSAGE_ID)
-        size = fresh.count()
-        self.append_placed(self.place(fresh, ("seq", "producer_id"), size), is_empty=not size)
+        """Append, all at once, the entries whose ``seq`` is beyond the last of their ``producer_id`` in the log."""
+        if (receipts := self.receipts()) is not None:
+            sent = receipts.groupBy("producer_id").agg(F.max("seq").alias("_sent"))
+            marked = join_details(entries, sent, ["producer_id"], "seq", "left")
+            entries = marked.where("_sent IS NULL OR seq > _sent").select(*entries.columns)
+        size = entries.count()
+        placed = self.place(entries, ("seq", "producer_id"), size)
+        self.append_placed(placed.repartitionByRange("log_partition", "log_offset"), is_empty=not size)
 
     def place(self, rows: DataFrame, order: Sequence[str], size: int, entries_each: str = "1") -> DataFrame:
         """Give about ``size`` rows their producer's ``log_partition`` and, in ``order``, its next ``log_offset``.
@@ -39,21 +64,38 @@ class KeyedLog:
         """
         homed = rows.withColumn("log_partition", F.expr(f"int(pmod(xxhash64(producer_id), {self.partitions}))"))
         ranked = ordered(homed, ["log_partition"], order, size).forward(_rank=running_sum(entries_each)).rows
-        offset = F.expr("coalesce(_last, -1) + _rank")
-        return self._with_last_offsets(ranked).withColumn("log_offset", offset).drop("_last", "_rank")
-
-    def append_placed(self, entries: DataFrame, is_empty: bool) -> None:
-        """Append, all at once, entries that have their offsets from :meth:`place`."""
-        if not is_empty:
-            foldered = entries.withColumn("partition", F.col("log_partition"))
-            self._table.append(foldered.sortWithinPartitions("partition", "log_offset"), ["partition"])
-        elif not self._table.steps():
-            # An empty file gives a new log its columns.
-            self._table.append(entries)
-
-    def _with_last_offsets(self, entries: DataFrame) -> DataFrame:
-        written = self.read()
-        if written is None:
-            return entries.withColumn("_last", F.lit(None).cast("bigint"))
-        one_per_partition = written.groupBy("log_partition").agg(F.max("log_offset").alias("_last"))
-        return entries.join(F.broadcast(one_per_partition), "log_partition", "left")
+        placed = ranked.join(F.broadcast(self._offsets()), "log_partition")
+        return placed.withColumn("log_offset", F.expr("last_offset + _rank")).drop("last_offset", "_rank")
+
+    def append_placed(self, entries: DataFrame, is_empty: bool, receipt_keys: Sequence[str] = ()) -> None:
+        """Append, all at once, entries that have their offsets from :meth:`place` and are range-partitioned by them.
+
+        A partition's files are dated in offset order, which is the order in which a stream picks them up.
+        """
+        if is_empty and self.appends():
+            return
+        earlier = self._offsets()
+        with self._table.drafting(self._table.next_step()) as draft:
+            if is_empty:
+                # An empty file gives a new log its columns.
+                entries.write.parquet(draft.location)
+            else:
+                foldered = entries.withColumn("partition", F.col("log_partition"))
+                foldered.sortWithinPartitions("partition", "log_offset").write.partitionBy("partition").parquet(str(draft))
+                for number in draft.numbers("partition"):
+                    (draft / f"partition={number}").date_in_name_order()
+            written = self._spark.read.option("recursiveFileLookup", True).schema(entries.schema).parquet(draft.location)
+            receipts = written.groupBy("producer_id", *receipt_keys).agg(F.max("seq").alias("seq"))
+            reached = earlier.union(written.select("log_partition", "log_offset"))
+            offsets = reached.groupBy("log_partition").agg(F.max("last_offset").alias("last_offset"))
+            together(
+                self._spark,
+                lambda: receipts.write.parquet(str(draft / _RECEIPTS)),
+                lambda: offsets.coalesce(1).write.parquet(str(draft / _OFFSETS)),
+            )
+
+    def _offsets(self) -> DataFrame:
+        """One row per partition with its last offset, which is -1 while it is empty."""
+        if folders := self._table.folders():
+            return self._spark.read.schema(_OFFSETS_LAYOUT).parquet(str(folders[-1] / _OFFSETS))
+        return self._spark.range(0, self.partitions, 1, 1).selectExpr("int(id) AS log_partition", "-1L AS last_offset")

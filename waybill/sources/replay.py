@@ -26,22 +26,23 @@ def even_cuts(rows: DataFrame, position: str, slices: int) -> list[int]:
 
 
 class Replay:
-    """Iterating releases the next slice into :attr:`inbox`. A slice ends with the rows at its cut."""
+    """Iterating releases the next slice into :attr:`inbox`. A slice ends with the rows at its cut, and may be empty."""
 
     def __init__(self, rows: DataFrame, position: str, cuts: Sequence[int], folder: Folder) -> None:
         self.inbox = folder / "inbox"
         self._waiting = folder / "waiting"
+        cuts = sorted(set(cuts))
         number = " + ".join(["0", *(f"int(({position}) > {cut})" for cut in cuts)])
         rows.withColumn(_SLICE, F.expr(number)).write.partitionBy(_SLICE).parquet(self._waiting.location)
-        if not self._waiting.numbers(_SLICE):
-            rows.write.parquet((self._waiting / f"{_SLICE}=0").location)
+        self._slices = range(len(cuts) + 1)
+        for empty in set(self._slices) - set(self._waiting.numbers(_SLICE)):
+            rows.limit(0).write.parquet((self._waiting / f"{_SLICE}={empty}").location)
         self.inbox.create()
-        self._slices = self._waiting.numbers(_SLICE)
 
     def __len__(self) -> int:
         return len(self._slices)
 
     def __iter__(self) -> Iterator[int]:
-        for released, number in enumerate(self._slices):
+        for number in self._slices:
             (self._waiting / f"{_SLICE}={number}").publish_as(self.inbox / f"{_SLICE}-{number}")
-            yield released
+            yield number

@@ -7,7 +7,9 @@ checkpoints this needs a file system that renames atomically, and one writer per
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ class StepTable:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._schema: StructType | None = None
-        self._made_in_this_run: set[int] = set()
+        self._run_mark = f"_run-{folder.spark.sparkContext.applicationId}"
 
     def steps(self, before: int | None = None) -> list[int]:
         """The numbers of all steps, or of those before one, ascending."""
@@ -41,20 +43,34 @@ class StepTable:
     def write(self, step: int, rows: DataFrame, folders: Sequence[str] = ()) -> None:
         """Add ``rows`` as ``step``, unless it is there. ``folders`` only name sub-folders and are not stored."""
         self._schema = rows.drop(*folders).schema
-        if self.has(step):
-            return
+        if not self.has(step):
+            with self.drafting(step) as draft:
+                rows.write.partitionBy(*folders).parquet(draft.location)
+
+    @contextmanager
+    def drafting(self, step: int) -> Iterator[Folder]:
+        """A hidden folder to fill, which becomes ``step`` on leaving and bears the mark of this run."""
         draft = self.folder.draft()
         try:
-            rows.write.partitionBy(*folders).parquet(draft.location)
+            yield draft
+            (draft / self._run_mark).create()
             draft.publish_as(self._folder_of(step))
         except Exception:
             draft.remove()
             raise
-        self._made_in_this_run.add(step)
+
+    def next_step(self) -> int:
+        """The number after that of the last step."""
+        return max(self.steps(), default=-1) + 1
 
     def append(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
         """Add ``rows`` as the next step."""
-        self.write(max(self.steps(), default=-1) + 1, rows, folders)
+        self.write(self.next_step(), rows, folders)
+
+    def supersede(self, step: int, rows: DataFrame) -> None:
+        """Write a full version. The one before it stays in case the step runs again, and older ones are discarded."""
+        self.write(step, rows)
+        self.discard(before=step - 1)
 
     def without_known(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``identity`` the table does not hold yet."""
@@ -73,15 +89,11 @@ class StepTable:
         steps = self.steps(before)
         return self.read(steps[-1:]) if steps else None
 
-    def can_discard(self, before: int) -> bool:
-        """Whether :meth:`discard` would remove anything."""
-        return any(made < before for made in self._made_in_this_run)
-
     def discard(self, before: int) -> None:
-        """Remove the older steps that this object wrote. Those of earlier runs are never removed."""
-        for step in [made for made in self._made_in_this_run if made < before]:
-            self._folder_of(step).remove()
-            self._made_in_this_run.remove(step)
+        """Remove the older steps that this Spark application wrote. Those of earlier runs are never removed."""
+        newest_first = map(self._folder_of, reversed(self.steps(before)))
+        for folder in takewhile(lambda step: (step / self._run_mark).exists(), newest_first):
+            folder.remove()
 
     def _folder_of(self, step: int) -> Folder:
         return self.folder / f"{STEP}={step}"
@@ -91,10 +103,12 @@ class UpsertTable:
     """A table with one row per key, in which a step costs what it changes.
 
     Steps write only their upserts and deletes. Reading applies them to the last full snapshot, and
-    a new snapshot is taken every ``snapshot_every`` steps.
+    a new snapshot is taken every ``snapshot_every`` steps. Snapshots are range-sorted by ``sorted_by``,
+    so that a filter on those columns skips most of their files.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(self, folder: Folder, key: Sequence[str], snapshot_every: int = 16, sorted_by: Sequence[str] = ()) -> None:
+        self.sorted_by = list(sorted_by)
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self._snapshots = StepTable(folder / "snapshots")
@@ -110,7 +124,7 @@ class UpsertTable:
             return
         snapshots = self._snapshots.steps()
         if not snapshots:
-            self._snapshots.write(step, upserts)
+            self._snapshot(step, upserts)
             return
         changes = upserts.withColumn("_alive", F.lit(True))
         if deletes is not None:
@@ -118,7 +132,7 @@ class UpsertTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._changes.write(step, changes.withColumn("_step", F.lit(step).cast("bigint")))
         if len(self._steps_after(snapshots[-1])) >= self.snapshot_every:
-            self._snapshots.write(step, self.read())
+            self._snapshot(step, self.read())
             self._snapshots.discard(before=snapshots[-1])
             self._changes.discard(before=snapshots[-1] + 1)
 
@@ -137,5 +151,8 @@ class UpsertTable:
         changed = changes.groupBy(*self.key).agg(newest).where("_row._alive").select(*self.key, "_row.*")
         return base.join(changes, self.key, "left_anti").unionByName(changed.drop("_alive")).select(*base.columns)
 
+    def _snapshot(self, step: int, rows: DataFrame) -> None:
+        self._snapshots.write(step, rows.orderBy(*self.sorted_by) if self.sorted_by else rows)
+
     def _steps_after(self, snapshot: int, before: int | None = None) -> list[int]:
         return [step for step in self._changes.steps(before) if step > snapshot]

@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from waybill.functions.clock import BEGINNING_MS
+from waybill.settings import Timing
 from waybill.sources.folders import Folder
+from waybill.sources.stepwise import StepTable
+
+# Stream time before and after a step, and after it going by data records alone.
+TIMES = ("previous_ms", "now_ms", "records_ms")
 
 
 class StreamClock:
-    """The newest message time after each step, kept as empty folders named ``<step>_<time>``.
+    """Each log partition's time, which runs ``timing.lag_ms`` behind its own newest message.
 
-    Stream time runs ``lag_ms`` behind the newest message. No message older than it is still to come.
+    Spark's watermark is one for all partitions, and would give up on those that are read more slowly.
+    The table that is broadcast here has one row per partition.
     """
 
-    def __init__(self, folder: Folder, lag_ms: int) -> None:
-        self._folder = folder
-        self._lag_ms = lag_ms
-        self._made_in_this_run: dict[int, Folder] = {}
-
-    def newest(self, before: int | None = None) -> int:
-        """The newest time of any message so far, or before a step."""
-        seen = (time_ms for step, time_ms in self._history().items() if before is None or step < before)
-        return max(seen, default=BEGINNING_MS)
-
-    def time(self, before: int | None = None) -> int:
-        """Stream time now, or before a step."""
-        return self.newest(before) - self._lag_ms
-
-    def advance(self, step: int, newest_ms: int | None) -> int:
-        """Record the newest time that ``step`` saw and return the stream time after it."""
-        reached = max(self.newest(before=step), BEGINNING_MS if newest_ms is None else newest_ms)
-        mark = self._mark(step, reached)
-        if not mark.exists():
-            mark.create()
-            self._made_in_this_run[step] = mark
-        return reached - self._lag_ms
-
-    def steps_since(self, time_ms: int, through: int) -> list[int]:
-        """The steps up to ``through``, and that one always, which may have seen a message this new."""
-        earlier = [step for step, seen in self._history().items() if seen >= time_ms and step < through]
-        return [*sorted(earlier), through]
+    def __init__(self, folder: Folder, timing: Timing) -> None:
+        self._times = StepTable(folder)
+        self._timing = timing
 
-    def last_step(self) -> int | None:
-        """The number of the last step that began; None before the first."""
-        return max(self._history(), default=None)
+    def advance(self, step: int, messages: DataFrame) -> None:
+        """Record the times that ``step`` reaches with its messages."""
+        behind = f"ts_ms - {self._timing.lag_ms}"
+        seen = messages.selectExpr(
+            "log_partition",
+            "ts_ms AS newest_ms",
+            f"{BEGINNING_MS} AS previous_ms",
+            f"{behind} AS now_ms",
+            f"if(kind = 'data' AND producer_id IS NOT NULL, {behind}, {BEGINNING_MS}) AS records_ms",
+        )
+        if (earlier := self._times.latest(before=step)) is not None:
+            seen = seen.unionByName(earlier.withColumn("previous_ms", F.col("now_ms")))
+        times = seen.groupBy("log_partition").agg(*(F.max(name).alias(name) for name in ("newest_ms", *TIMES)))
+        if self._timing.shared_clock:
+            furthest = times.agg(F.struct(*(F.max(name).alias(name) for name in TIMES))).scalar()
+            times = times.withColumn("_all", furthest).select("log_partition", "newest_ms", "_all.*")
+        self._times.supersede(step, times.coalesce(1))
 
-    def folders(self, before: int) -> list[Folder]:
-        """Where the times of the older steps are kept."""
-        return [self._mark(step, time_ms) for step, time_ms in sorted(self._history().items()) if step < before]
+    def timed(self, rows: DataFrame, step: int) -> DataFrame:
+        """Add the :data:`TIMES` of each row's ``log_partition`` at a step."""
+        return rows.join(F.broadcast(self._times.read([step]).drop("newest_ms")), "log_partition")
 
-    def discard(self, before: int) -> None:
-        """Remove the older times that this object recorded. Those of earlier runs are never removed."""
-        for step in [made for made in self._made_in_this_run if made < before]:
-            self._made_in_this_run.pop(step).remove()
+    def with_newest(self, rows: DataFrame, before: int) -> DataFrame:
+        """Add ``newest_ms``, the newest time that each row's partition had seen before a step other than the first."""
+        reached = self._times.latest(before).select("log_partition", "newest_ms")
+        placed = rows.join(F.broadcast(reached), "log_partition", "left")
+        return placed.withColumn("newest_ms", F.expr(f"coalesce(newest_ms, {BEGINNING_MS})"))
 
-    def _mark(self, step: int, time_ms: int) -> Folder:
-        return self._folder / f"{step}_{time_ms}"
+    def newest(self, before: int) -> int:
+        """The newest time that any partition had seen before a step."""
+        times = self._times.latest(before)
+        reached = [] if times is None else times.select("newest_ms").collect()
+        return max((partition.newest_ms for partition in reached), default=BEGINNING_MS)
 
-    def _history(self) -> dict[int, int]:
-        marks = (name.split("_") for name in self._folder.names())
-        return {int(step): int(time_ms) for step, time_ms in marks}
+    def last_step(self) -> int | None:
+        """The number of the last step that began; None before the first."""
+        return max(self._times.steps(), default=None)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import latency
 from waybill.operators import routing
 from waybill.operators.consuming import COMPLETE, INCOMPLETE, STORED, check_report, consume
-from waybill.operators.sessions import SUMMARY, number_from_ends
+from waybill.operators.sessions import SESSION_ID, number_from_ends
 from waybill.plans.concurrent import together
 from waybill.plans.staging import stage
 from waybill.settings import CONSUME_TIMING, Timing
 from waybill.sources.stepwise import StepTable
+from waybill.streaming.clock import TIMES
 from waybill.streaming.job import ClockedJob, Step
-from waybill.streaming.store import SessionStore
+from waybill.streaming.store import Contents, SessionStore
 
 
 class ConsumeJob(ClockedJob):
@@ -40,7 +42,7 @@ class ConsumeJob(ClockedJob):
     ) -> None:
         super().__init__(spark, output, checkpoint, timing)
         self.keys = tuple(keys)
-        self.store = SessionStore(self, timing.retention_ms, keys=keys)
+        self.store = SessionStore(self.checkpoint, keys)
         self.deliveries = StepTable(self.output / "deliveries")
         self.warnings = StepTable(self.output / "warnings")
         self.expired = StepTable(self.output / "expired")
@@ -50,27 +52,25 @@ class ConsumeJob(ClockedJob):
         outcomes = stage(
             consume(step.messages, self.timing, keys=self.keys, order=("ts_ms", "seq"), stored=held, size=step.size)
         )
-        status = F.col("status")
-        checks = check_report(routing.manifests(step.messages, self.keys), outcomes, self.keys)
-        left = outcomes.where(status == STORED).select(*self.keys, *SUMMARY)
-        together(
+        status, manifests = F.col("status"), routing.manifests(step.messages, self.keys)
+        grown, checks = together(
             self.spark,
-            lambda: self._journal(step, outcomes.where(status != INCOMPLETE)),
-            lambda: self.store.save(step.number, left),
-            lambda: self.warnings.write(step.number, checks.where(status != COMPLETE)),
+            lambda: self._grown(step, outcomes.where(status != INCOMPLETE)),
+            lambda: stage(check_report(manifests, outcomes, self.keys)),
         )
-
         complete = checks.where(status == COMPLETE).withColumn("latency_ms", latency("manifest_ms"))
-        dated = left.withColumn("expired_ms", F.col("end_ms") + self.timing.retention_ms)
-        orphans = dated.where(f"expired_ms <= {step.now_ms}")
+        left = grown.sessions.join(outcomes.where(status == STORED), [*self.keys, *SESSION_ID], "left_semi")
+        expires = f"end_ms + {self.timing.retention_ms}"
+        orphans = step.timed(left).withColumn("expired_ms", F.expr(expires)).where("expired_ms <= now_ms")
         together(
             self.spark,
-            lambda: self.deliveries.write(step.number, self.store.with_records(complete, step.number)),
-            lambda: self.expired.write(step.number, self.store.with_records(orphans, step.number)),
+            lambda: self.deliveries.write(step.number, grown.with_records(complete)),
+            lambda: self.expired.write(step.number, grown.with_records(orphans.drop(*TIMES))),
+            lambda: self.warnings.write(step.number, checks.where(status != COMPLETE)),
+            lambda: self.store.keep(step, replace(grown, sessions=left), f"{expires} > now_ms", lookback_ms=0),
         )
-        self.store.forget(step)
 
-    def _journal(self, step: Step, sessions: DataFrame) -> None:
-        """Journal the step's records with their places in ``sessions``, delivered or still stored."""
+    def _grown(self, step: Step, sessions: DataFrame) -> Contents:
+        """The store with the step's records in their places in ``sessions``, delivered or still stored."""
         numbered = number_from_ends(routing.data_records(step.messages), sessions, self.keys, step.size)
-        self.store.record(step.number, numbered, step.messages)
+        return self.store.including(step, numbered)

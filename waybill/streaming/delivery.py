@@ -11,7 +11,8 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import reduce
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.matching import delivery_id, first_matches
 from waybill.operators.routing import PRODUCER
+from waybill.plans.staging import stage, stage_and_measure
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
@@ -28,17 +30,20 @@ from waybill.streaming.joining import JoinJob
 
 _RECORDS = "ARRAY<STRUCT<ts_ms: BIGINT, seq: BIGINT, body_producer_id: STRING, payload: STRING>>"
 
-# What a receiver is called with, as a dict. A batch too large for one call comes in several, told
-# apart by ``first_pos``.
+# What a receiver is called with, as a dict that also has the number of the ``attempt``. A batch of any size is one
+# call: ``records`` is an iterator over its records in order, which is only valid during that call.
 DELIVERY_LAYOUT = (
     "delivery_id STRING, producer_id STRING, first_seq BIGINT, last_seq BIGINT, "
     "manifest STRUCT<manifest_seq: BIGINT, body_producer_id: STRING, total_records: INT, created_ms: BIGINT>, "
-    f"first_pos BIGINT, records {_RECORDS}"
+    f"records {_RECORDS}"
 )
 
 # Called on the executors. It signals failure by raising.
 Receiver = Callable[[dict], None]
 
+_CALL = ["delivery_id", "manifest_seq"]
+_RECEIPTS_PER_ARROW_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -47,39 +52,52 @@ class Retries:
     attempts: int = 5
     first_pause_seconds: float = 0.1
 
-    def call(self, receiver: Receiver, delivery: dict) -> int:
-        """Return the number of attempts that it took."""
-        for attempt in range(1, self.attempts):
-            try:
-                receiver(delivery)
-                return attempt
-            except Exception:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-        receiver(delivery)
-        return self.attempts
-
 
 def call_receiver(
     parts: DataFrame, receiver: Receiver, retries: Retries = Retries(), keys: Sequence[str] = PRODUCER
 ) -> DataFrame:
-    """One receipt per call. The calls are made when the result is computed.
+    """Call ``receiver`` once with each delivery, and return a receipt for each with the ``attempts`` that it took.
 
-    ``parts`` are the deliveries of any rule. Notices, which have no records, are sent with an empty list.
+    ``parts`` are the deliveries of any rule, and should be stored. Notices are sent without records. A batch
+    streams through its call part by part, so no task holds it whole; failed ones are read again in a further pass.
     """
-
-    def call_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            attempts = [retries.call(receiver, row.as_py()) for row in batch.to_struct_array()]
-            yield batch.select(["delivery_id", "first_pos"]).append_column("attempts", pa.array(attempts, pa.int32()))
-
     if "records" not in parts.columns:
         parts = parts.selectExpr("*", "1L AS first_pos", f"CAST(array() AS {_RECORDS}) AS records")
     manifest = "struct(manifest_seq, body_producer_id, total_records, created_ms) AS manifest"
-    return (
-        parts.withColumn("delivery_id", delivery_id(keys))
-        .selectExpr("delivery_id", "producer_id", "first_seq", "last_seq", manifest, "first_pos", "records")
-        .mapInArrow(call_all, "delivery_id STRING, first_pos BIGINT, attempts INT")
-    )
+    heading = f"struct(delivery_id, producer_id, first_seq, last_seq, {manifest}) AS heading"
+    waiting = calls = parts.withColumn("delivery_id", delivery_id(keys)).selectExpr(*_CALL, "first_pos", heading, "records")
+    receipts = []
+    for attempt in range(1, retries.attempts + 1):
+        tried = _call_each(waiting, receiver, attempt, is_last=attempt == retries.attempts)
+        tried, seen = stage_and_measure(tried, failed=F.count_if("failed"))
+        receipts.append(tried.where("NOT failed").select(*_CALL, F.lit(attempt).alias("attempts")))
+        if not seen["failed"]:
+            break
+        waiting = calls.join(tried.where("failed"), _CALL, "left_semi")
+        time.sleep(retries.first_pause_seconds * 2 ** (attempt - 1))
+    return reduce(DataFrame.union, receipts)
+
+
+def _call_each(calls: DataFrame, receiver: Receiver, attempt: int, is_last: bool) -> DataFrame:
+    def fails(parts: Iterator[pa.StructScalar]) -> bool:
+        first = next(parts)
+        records = (record for part in chain([first], parts) for record in part["records"].as_py())
+        try:
+            receiver({**first["heading"].as_py(), "attempt": attempt, "records": records})
+        except Exception:
+            if is_last:
+                raise
+            return True
+        return False
+
+    def call_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        by_call = groupby(parts, lambda part: {name: part[name].as_py() for name in _CALL})
+        for receipts in batched(({**call, "failed": fails(own)} for call, own in by_call), _RECEIPTS_PER_ARROW_BATCH):
+            yield pa.RecordBatch.from_pylist(receipts)
+
+    in_order = calls.repartition(*_CALL).sortWithinPartitions(*_CALL, "first_pos")
+    return in_order.mapInArrow(call_all, "delivery_id STRING, manifest_seq BIGINT, failed BOOLEAN")
 
 
 def forward_deliveries(job: JoinJob | ConsumeJob, receiver: Receiver, retries: Retries = Retries()) -> StepTable:
@@ -90,7 +108,8 @@ def forward_deliveries(job: JoinJob | ConsumeJob, receiver: Receiver, retries: R
     receipts = StepTable(job.output / "receipts")
 
     def forward(number: int) -> None:
-        receipts.write(number, call_receiver(job.deliveries.read([number]), receiver, retries, job.keys))
+        if not receipts.has(number):
+            receipts.write(number, call_receiver(job.deliveries.read([number]), receiver, retries, job.keys))
 
     job.after_step.append(forward)
     return receipts
@@ -114,7 +133,9 @@ class DeliveryJob(JoinJob):
         self.receipts = StepTable(self.output / "receipts")
 
     def _deliver(self, number: int, matches: DataFrame, add_records: Callable[[DataFrame], DataFrame]) -> None:
-        self.receipts.write(number, call_receiver(add_records(first_matches(matches)), self.receiver, self.retries))
+        if not self.receipts.has(number):
+            parts = stage(add_records(first_matches(matches)))
+            self.receipts.write(number, call_receiver(parts, self.receiver, self.retries))
 
 
 class FolderReceiver:
@@ -134,13 +155,13 @@ class FolderReceiver:
     def __call__(self, delivery: dict) -> None:
         files, root = self._connect()
         shelf = f"{root}/{delivery['delivery_id'][:2]}"
-        target = f"{shelf}/{delivery['delivery_id']}-{delivery['first_pos']}.json"
+        target = f"{shelf}/{delivery['delivery_id']}.json"
         if files.get_file_info(target).type != fs.FileType.NotFound:
             return
         files.create_dir(shelf)
         draft = f"{shelf}/_draft-{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as out:
-            out.write(json.dumps(delivery).encode())
+            out.write(json.dumps({**delivery, "records": list(delivery["records"])}).encode())
         files.move(draft, target)
 
     def held(self, spark: SparkSession) -> DataFrame:

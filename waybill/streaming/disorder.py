@@ -1,7 +1,7 @@
 """Sessions by send time, from a stream that comes in offset order while its times go back and forth.
 
 A late record can reach a session of any age, so these jobs keep every session's summary in a table
-and load only those near each step's records.
+and load only those near each step's records. The table is laid out by time, so older files are skipped.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.operators import routing
-from waybill.operators.disorder import changes_on_arrival, dropped_records, kept_records, too_late, with_stream_time
+from waybill.operators.disorder import (
+    changes_on_arrival,
+    dropped_records,
+    kept_records,
+    stream_times,
+    too_late,
+    with_stream_time,
+)
 from waybill.operators.routing import PRODUCER
 from waybill.operators.sessions import extend
 from waybill.plans.concurrent import together
@@ -32,7 +39,7 @@ class SendTimeJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing) -> None:
         super().__init__(spark, output, checkpoint)
         self.timing = timing
-        self.sessions = UpsertTable(self.output / "sessions", [*PRODUCER, "start_ms"])
+        self.sessions = UpsertTable(self.output / "sessions", [*PRODUCER, "start_ms"], sorted_by=["end_ms"])
 
     @abstractmethod
     def process(self, number: int, records: DataFrame, size: int, near: DataFrame | None) -> None:
@@ -100,12 +107,5 @@ class LateSessionsJob(SendTimeJob):
             self.spark,
             lambda: self.dropped.write(number, dropped),
             lambda: self.sessions.apply(number, merged, deletes=near),
-            lambda: self._save_stream_times(number, records, earlier),
+            lambda: self._stream_times.supersede(number, stream_times(records, earlier)),
         )
-
-    def _save_stream_times(self, number: int, records: DataFrame, earlier: DataFrame | None) -> None:
-        times = records.selectExpr("log_partition", "ts_ms AS stream_time_ms")
-        both = times if earlier is None else times.unionByName(earlier)
-        reached = both.groupBy("log_partition").agg(F.max("stream_time_ms").alias("stream_time_ms"))
-        self._stream_times.write(number, reached)
-        self._stream_times.discard(before=number - 1)

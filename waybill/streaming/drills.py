@@ -25,6 +25,8 @@ def crash_before_commit(job: ClockedJob, stream: DataFrame) -> None:
     except StreamingQueryException as failure:
         if RehearsedCrash.__name__ not in str(failure):
             raise
+    else:
+        raise RuntimeError("no step ran, so no crash was rehearsed")
     finally:
         job.after_step.remove(crash)
 
@@ -34,12 +36,9 @@ class UnreliableReceiver:
 
     def __init__(self, receiver: Receiver) -> None:
         self._receiver = receiver
-        self._last_call: tuple | None = None
 
     def __call__(self, delivery: dict) -> None:
-        call = (delivery["delivery_id"], delivery["first_pos"])
-        lot = delivery["delivery_id"][-1] if call != self._last_call else None
-        self._last_call = call
+        lot = delivery["delivery_id"][-1] if delivery["attempt"] == 1 else None
         if lot in ("0", "1"):
             raise ConnectionError("the request was lost")
         self._receiver(delivery)

@@ -33,6 +33,14 @@ _log = logging.getLogger(__name__)
 _starting = Lock()
 
 
+def obsolete_state(checkpoint: Folder) -> list[Folder]:
+    """The folders of a job's state that it will never read again, which are all but the last two steps.
+
+    A run removes those that it wrote itself. Each restart leaves two steps behind, for housekeeping to delete.
+    """
+    return [folder for name in sorted(checkpoint.names()) for folder in StepTable(checkpoint / name).folders()[:-2]]
+
+
 class StreamJob(ABC):
     """A streaming query with a folder for its tables and a folder from which it restarts."""
 
@@ -76,42 +84,42 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Intake:
-    """A staged micro-batch of messages, with its size and its span of ``ts_ms``, which is None if it is empty."""
+    """A staged micro-batch of messages, with its size and its least ``ts_ms``, which is None if it is empty."""
 
     messages: DataFrame
     size: int
     oldest_ms: int | None
-    newest_ms: int | None
 
     @classmethod
     def stage(cls, batch: DataFrame, spark: SparkSession, **further: Column) -> tuple[Intake, dict]:
         """Read a micro-batch from its source once, taking ``further`` whole-table aggregates on the way."""
-        messages, seen = stage_and_measure(
-            batch, spark, size=F.count("*"), oldest_ms=F.min("ts_ms"), newest_ms=F.max("ts_ms"), **further
-        )
-        return cls(messages, seen["size"], seen["oldest_ms"], seen["newest_ms"]), seen
+        messages, seen = stage_and_measure(batch, spark, size=F.count("*"), oldest_ms=F.min("ts_ms"), **further)
+        return cls(messages, seen["size"], seen["oldest_ms"]), seen
 
 
 @dataclass(frozen=True)
 class Step:
-    """One micro-batch of about ``size`` messages, and stream time before and after it."""
+    """One micro-batch of about ``size`` messages, by which the ``clock`` has advanced."""
 
     number: int
     messages: DataFrame
     size: int
-    previous_ms: int
-    now_ms: int
+    clock: StreamClock
+
+    def timed(self, rows: DataFrame) -> DataFrame:
+        """Add the stream times of each row's partition: ``previous_ms``, ``now_ms`` and ``records_ms``."""
+        return self.clock.timed(rows, self.number)
 
 
 class ClockedJob(StreamJob):
-    """A job over messages that come in the order of their ``ts_ms``.
+    """A job over messages that come, within each log partition, in the order of their ``ts_ms``.
 
-    Each producer's own messages must keep that order from step to step, while different producers
-    may be up to ``timing.lag_ms`` apart.
+    Partitions may be read at any speed. Each producer's own messages must keep their order from step to
+    step, while different producers of one partition may be up to ``timing.lag_ms`` apart.
 
     Attributes:
-        out_of_order: The messages that came behind stream time. They could have changed results
-            that were already out, so they are set aside here.
+        out_of_order: The messages that came behind their own partition's time. They could have changed
+            results that were already out, so they are set aside here.
         after_step: Functions to call with a step's number once its output is written. They run
             again if the step does.
     """
@@ -122,7 +130,7 @@ class ClockedJob(StreamJob):
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint)
         self.timing = timing
-        self.clock = StreamClock(self.checkpoint / "clock", timing.lag_ms)
+        self.clock = StreamClock(self.checkpoint / "clock", timing)
         self.out_of_order = StepTable(self.output / "out_of_order")
         self.after_step: list[Callable[[int], None]] = []
 
@@ -132,15 +140,16 @@ class ClockedJob(StreamJob):
 
     def take(self, number: int, intake: Intake) -> None:
         """Run step ``number`` on staged messages."""
-        messages, previous_ms = intake.messages, self.clock.time(before=number)
-        if intake.size and intake.oldest_ms < previous_ms:
-            self._set_aside(number, routing.keyed(messages).where(f"ts_ms < {previous_ms}"))
-            messages = messages.where(f"ts_ms >= {previous_ms}")
-        now_ms = self.clock.advance(number, intake.newest_ms)
-        self.process(Step(number, messages, intake.size, previous_ms, now_ms))
+        messages, lag_ms = intake.messages, self.timing.lag_ms
+        if intake.size and intake.oldest_ms < self.clock.newest(before=number) - lag_ms:
+            placed, is_behind = self.clock.with_newest(messages, before=number), F.expr(f"ts_ms < newest_ms - {lag_ms}")
+            self._set_aside(number, routing.keyed(placed).where(is_behind))
+            messages = placed.where(~is_behind).drop("newest_ms")
+        self.clock.advance(number, intake.messages)
+        self.process(Step(number, messages, intake.size, self.clock))
         for notify in self.after_step:
             notify(number)
-        _log.info("%s: step %d took %d messages, to stream time %d", self.output, number, intake.size, now_ms)
+        _log.info("%s: step %d took %d messages", self.output, number, intake.size)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream if self.reads_payloads else stream.withColumn("payload", F.lit(None).cast("string"))

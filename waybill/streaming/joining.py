@@ -8,19 +8,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import END_OF_TIME_MS, latency
+from waybill.functions.clock import latency
 from waybill.operators import routing
 from waybill.operators.batches import with_shared_records
 from waybill.operators.lookups import sessions_as_of
 from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import number_chosen, number_records, sessions
+from waybill.operators.sessions import HOME_PARTITION, number_chosen, number_records, sessions
 from waybill.plans.concurrent import together
-from waybill.plans.staging import staging_scope
+from waybill.plans.staging import stage, staging_scope
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable
+from waybill.streaming.clock import TIMES
 from waybill.streaming.job import ClockedJob, Step
-from waybill.streaming.store import STORED_RECORD, SessionStore
+from waybill.streaming.store import STORED_RECORD, Contents, SessionStore
 
 BACKFILL_STEP = -1
 
@@ -31,7 +32,7 @@ class JoinJob(ClockedJob):
     Attributes:
         deliveries: Each delivery with its manifest, its ``latency_ms`` and, unless the job only
             gives notices, its records.
-        store: The sessions of the retention period.
+        store: The sessions that end within the retention period before their partition's newest record.
     """
 
     def __init__(
@@ -49,13 +50,17 @@ class JoinJob(ClockedJob):
         self.keys = tuple(keys)
         self.notices_only = notices_only
         self.coalesce_updates = coalesce_updates
-        self.store = SessionStore(self, max(timing.retention_ms, timing.window_ms + 1), timing.window_ms, keys)
+        self.store = SessionStore(self.checkpoint, keys)
+        self._is_retained = f"records_ms - end_ms < {max(timing.retention_ms, timing.window_ms + 1)}"
         self.deliveries = StepTable(self.output / ("notices" if notices_only else "deliveries"))
 
     def process(self, step: Step) -> None:
-        self.store.grow_and_record(step)
-        self._deliver(step.number, self._new_matches(step), partial(self.store.with_records, through=step.number))
-        self.store.forget(step)
+        grown = self.store.grown(step, self.timing.gap_ms)
+        together(
+            self.spark,
+            lambda: self._deliver(step.number, self._new_matches(step, grown.messages), grown.with_records),
+            lambda: self.store.keep(step, grown, self._is_retained, self.timing.window_ms),
+        )
 
     def backfill(self, history: DataFrame, cutover_ms: int) -> None:
         """Process the messages up to ``cutover_ms`` as one batch, before the stream is first started.
@@ -67,7 +72,7 @@ class JoinJob(ClockedJob):
             raise RuntimeError("the stream has already run; a backfill must come first")
         past = history.where(f"ts_ms <= {cutover_ms}")
         with staging_scope():
-            together(self.spark, lambda: self._deliver_history(past), lambda: self._hand_over(past, cutover_ms))
+            together(self.spark, lambda: self._deliver_history(past), lambda: self._hand_over(past))
 
     def _deliver_history(self, past: DataFrame) -> None:
         numbered = number_records(routing.data_records(past), self.timing.gap_ms, self.keys)
@@ -75,15 +80,16 @@ class JoinJob(ClockedJob):
         add_records = partial(with_shared_records, numbered=numbered, keys=self.keys, fields=STORED_RECORD)
         self._deliver(BACKFILL_STEP, matches, add_records)
 
-    def _hand_over(self, past: DataFrame, cutover_ms: int) -> None:
+    def _hand_over(self, past: DataFrame) -> None:
         records, gap_ms = routing.data_records(past), self.timing.gap_ms
-        now_ms = self.clock.advance(BACKFILL_STEP, cutover_ms)
-        held = sessions(records, gap_ms, self.keys).where(f"end_ms > {now_ms - self.store.keep_ms}")
-        numbered = number_chosen(records, self.store.save(BACKFILL_STEP, held), gap_ms, self.keys)
-        self.store.record(BACKFILL_STEP, numbered, past.where(f"ts_ms >= {now_ms - self.store.lookback_ms}"))
-
-    def _new_matches(self, step: Step) -> DataFrame:
-        recent = self.store.recent_messages(step)
+        self.clock.advance(BACKFILL_STEP, past)
+        step = Step(BACKFILL_STEP, past, 0, self.clock)
+        home = [] if "log_partition" in self.keys else [HOME_PARTITION]
+        held = stage(step.timed(sessions(records, gap_ms, self.keys, home)).where(self._is_retained))
+        contents = self.store.including(step, number_chosen(records, held, gap_ms, self.keys))
+        self.store.keep(step, contents, self._is_retained, self.timing.window_ms)
+
+    def _new_matches(self, step: Step, recent: DataFrame) -> DataFrame:
         snapshots = snapshot_summaries(routing.data_records(recent), [*self.keys, "step_no"])
         if self.coalesce_updates:
             last = F.expr("max(struct(record_count, end_ms, last_seq)) AS last")
@@ -108,18 +114,21 @@ class SnapshotJoinJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, timing.gap_ms + 1, timing.window_ms)
+        self.store = SessionStore(self.checkpoint)
         self.pairs = StepTable(self.output / "pairs")
 
     def process(self, step: Step) -> None:
-        self.store.grow_and_record(step)
-        recent = self.store.recent_messages(step)
-        snapshots = snapshot_summaries(routing.data_records(recent), [*PRODUCER, "step_no"])
-        manifests = routing.manifests(recent, [*PRODUCER, "step_no AS manifest_step_no"])
+        gap_ms, window_ms = self.timing.gap_ms, self.timing.window_ms
+        grown = self.store.grown(step, gap_ms)
+        snapshots = snapshot_summaries(routing.data_records(grown.messages), [*PRODUCER, "step_no"])
+        manifests = routing.manifests(grown.messages, [*PRODUCER, "step_no AS manifest_step_no"])
         is_new = f"{step.number} IN (step_no, manifest_step_no)"
-        pairs = snapshot_pairs(snapshots, manifests, self.timing.window_ms, tile_by=["step_no"], tile_filter=is_new)
-        self.pairs.write(step.number, pairs.drop("step_no", "manifest_step_no"))
-        self.store.forget(step)
+        pairs = snapshot_pairs(snapshots, manifests, window_ms, tile_by=["step_no"], tile_filter=is_new)
+        together(
+            self.spark,
+            lambda: self.pairs.write(step.number, pairs.drop("step_no", "manifest_step_no")),
+            lambda: self.store.keep(step, grown, f"now_ms - end_ms <= {gap_ms}", window_ms, records=False),
+        )
 
 
 class FinalJoinJob(ClockedJob):
@@ -127,34 +136,37 @@ class FinalJoinJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, max(timing.close_ms, timing.window_ms) + 1, timing.close_ms + timing.window_ms)
+        self.store = SessionStore(self.checkpoint)
         self.deliveries = StepTable(self.output / "deliveries")
         self._finished = self.checkpoint / "finished"
 
     def process(self, step: Step) -> None:
         if self._finished.exists():
             raise RuntimeError("this job's input was declared finished; start again with a new checkpoint")
-        grown = self.store.grow_and_record(step)
-        verified = self._verified(grown, step.number, step.previous_ms, step.now_ms, new_step=step.number)
-        self.deliveries.write(step.number, verified)
-        self.store.forget(step)
+        grown, close_ms, window_ms = self.store.grown(step, self.timing.gap_ms), self.timing.close_ms, self.timing.window_ms
+        closed = step.timed(grown.sessions).where(f"now_ms - end_ms > {close_ms}")
+        is_new = f"previous_ms - end_ms <= {close_ms} OR step_no = {step.number}"
+        can_match = f"now_ms - end_ms <= {max(close_ms, window_ms)}"
+        together(
+            self.spark,
+            lambda: self.deliveries.write(step.number, self._verified(grown, closed, is_new)),
+            lambda: self.store.keep(step, grown, can_match, close_ms + window_ms),
+        )
 
     def finish(self) -> None:
         """Declare that the input has ended, which closes every open session. Call it after catching up."""
         self._finished.create()
         last = self.clock.last_step()
         if last is not None:
-            verified = self._verified(self.store.sessions(), last, self.clock.time(), END_OF_TIME_MS, new_step=last + 1)
-            self.deliveries.write(last + 1, verified)
+            held = self.store.contents()
+            still_open = self.clock.timed(held.sessions, last).where(f"now_ms - end_ms <= {self.timing.close_ms}")
+            self.deliveries.write(last + 1, self._verified(held, still_open, "true"))
 
-    def _verified(self, held: DataFrame, through: int, previous_ms: int, now_ms: int, new_step: int) -> DataFrame:
-        """Matches whose session has just closed, or whose manifest has just come for a closed one."""
-        close_ms = self.timing.close_ms
-        recent = self.store.messages_since(previous_ms - self.store.lookback_ms, through)
-        closed = held.where(f"end_ms < {now_ms - close_ms}")
-        matches = final_matches(closed, routing.manifests(recent, [*PRODUCER, "step_no"]), self.timing.window_ms)
-        new = matches.where(f"end_ms >= {previous_ms - close_ms} OR step_no = {new_step}").drop("step_no")
-        return self.store.with_records(new, through)
+    def _verified(self, contents: Contents, closed: DataFrame, is_new: str) -> DataFrame:
+        """A match is new if its session has just closed, or its manifest has just come for a closed one."""
+        manifests = routing.manifests(contents.messages, [*PRODUCER, "step_no"])
+        matches = final_matches(closed, manifests, self.timing.window_ms)
+        return contents.with_records(matches.where(is_new).drop("step_no", *TIMES))
 
 
 class OverdueManifestsJob(ClockedJob):
@@ -167,24 +179,24 @@ class OverdueManifestsJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, max(timing.gap_ms, 2 * timing.window_ms) + 1, 2 * timing.window_ms)
+        self.store = SessionStore(self.checkpoint)
         self.alerts = StepTable(self.output / "alerts")
 
     def process(self, step: Step) -> None:
         window_ms = self.timing.window_ms
-        grown = self.store.grow_and_record(step)
-        recent = self.store.recent_messages(step)
+        grown = self.store.grown(step, self.timing.gap_ms)
+        recent, deadline = grown.messages, f"ts_ms + {window_ms}"
         numbered, manifest = routing.data_records(recent), [*PRODUCER, "manifest_seq"]
 
-        due = routing.manifests(recent, [*PRODUCER, f"ts_ms + {window_ms} AS deadline_ms"]).where(
-            f"deadline_ms >= {step.previous_ms} AND deadline_ms < {step.now_ms}"
-        )
+        just_passed = f"{deadline} < now_ms AND ({deadline} >= previous_ms OR step_no = {step.number})"
+        due = routing.manifests(step.timed(recent).where(just_passed), [*PRODUCER, f"{deadline} AS deadline_ms"])
         overdue = due.join(eager_matches(numbered, due, window_ms).select(*manifest), manifest, "left_anti")
         at_deadline = due.selectExpr(*manifest, "deadline_ms AS asked_ms")
         best = (
-            sessions_as_of(at_deadline, numbered, grown, 2 * window_ms + 1, size=recent.count())
+            sessions_as_of(at_deadline, numbered, grown.sessions, 2 * window_ms + 1, size=recent.count())
             .groupBy(*manifest)
             .agg(F.max("record_count").alias("best_count"))
         )
         self.alerts.write(step.number, overdue.join(best, manifest, "left").fillna({"best_count": 0}))
-        self.store.forget(step)
+        in_reach = f"now_ms - end_ms <= {max(self.timing.gap_ms, 2 * window_ms)}"
+        self.store.keep(step, grown, in_reach, 2 * window_ms, records=False)

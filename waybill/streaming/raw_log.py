@@ -17,23 +17,20 @@ from waybill.operators.formats import (
     each_entry_once,
     stop_at_rejects,
 )
-from waybill.operators.routing import with_wall_clock
+from waybill.operators.routing import PARTITION_AND_PRODUCER, with_wall_clock
 from waybill.plans.staging import stage, staging_scope
 from waybill.sources.stepwise import StepTable
 from waybill.streaming.consuming import ConsumeJob
 from waybill.streaming.job import Intake, StreamJob
 from waybill.streaming.joining import JoinJob
 
-# A consumer of a raw log keeps its state per partition, even for a key that strays into a second one.
-PARTITION_AND_PRODUCER = ("log_partition", "producer_id")
-
 OnError = Literal["fail", "quarantine"]
 
 _ENTRY = ["log_partition", "seq"]
 
 
 class TopicReader(StreamJob):
-    """Decode a topic's entries, each once, and hand them to a job keyed by :data:`PARTITION_AND_PRODUCER`.
+    """Decode a topic's entries, each once, and hand them to a job keyed by partition and producer.
 
     Messages are clocked by their arrival or, with ``wall_clock``, by the moment they are read.
 
@@ -84,16 +81,15 @@ class TopicReader(StreamJob):
     def _without_earlier_entries(self, decoded: DataFrame, first_arrival_ms: int | None, number: int) -> DataFrame:
         """Drop the copies of entries that earlier steps read.
 
-        A copy bears its original's arrival time. So only entries that are no newer than those steps
+        A copy bears its original's arrival time. So only entries that are no newer than their partition was
         are checked, against what the job has kept anyway, and most steps have nothing to check.
         """
-        read_until_ms = self.job.clock.newest(before=number)
-        if first_arrival_ms is None or first_arrival_ms > read_until_ms:
+        if first_arrival_ms is None or first_arrival_ms > self.job.clock.newest(before=number):
             return decoded
-        known = self.job.store.messages_since(first_arrival_ms, number - 1).select(*_ENTRY)
-        recent_steps = self.job.clock.steps_since(first_arrival_ms, number - 1)
-        if with_rejects := [step for step in recent_steps if self.quarantine.has(step)]:
-            rejects = self.quarantine.read(with_rejects)
+        known = self.job.store.messages(before=number).select(*_ENTRY)
+        if with_rejects := self.quarantine.steps(before=number):
+            rejects = self.quarantine.read(with_rejects).where(f"arrived_at >= timestamp_millis({first_arrival_ms})")
             known = known.unionByName(rejects.selectExpr("log_partition", "log_offset AS seq"))
-        unknown = stage(decoded.where(f"arrived_ms <= {read_until_ms}").join(known, _ENTRY, "left_anti"))
-        return decoded.where(f"arrived_ms > {read_until_ms}").unionByName(unknown)
+        placed = self.job.clock.with_newest(decoded, before=number)
+        unknown = stage(placed.where("arrived_ms <= newest_ms").join(known, _ENTRY, "left_anti"))
+        return placed.where("arrived_ms > newest_ms").unionByName(unknown).drop("newest_ms")

@@ -10,9 +10,12 @@ from waybill.operators import routing
 from waybill.operators.lookups import latest
 from waybill.operators.matching import MANIFEST
 from waybill.operators.routing import PRODUCER
-from waybill.operators.sessions import extend
+from waybill.operators.sessions import HOME_PARTITION, extend
+from waybill.plans.concurrent import together
+from waybill.plans.staging import stage
 from waybill.settings import JOIN_TIMING, Timing
 from waybill.sources.stepwise import StepTable, UpsertTable
+from waybill.streaming.clock import TIMES
 from waybill.streaming.job import ClockedJob, Step
 from waybill.streaming.store import SessionStore
 
@@ -25,14 +28,17 @@ class ClosedSessionsJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, timing.close_ms + 1)
+        self.store = SessionStore(self.checkpoint)
         self.closed = StepTable(self.output / "closed_sessions")
 
     def process(self, step: Step) -> None:
-        grown = self.store.grow_and_record(step)
-        closing = grown.where(f"end_ms < {step.now_ms - self.timing.close_ms}")
-        self.closed.write(step.number, self.store.with_records(closing, step.number))
-        self.store.forget(step)
+        grown, is_open = self.store.grown(step, self.timing.gap_ms), f"now_ms - end_ms <= {self.timing.close_ms}"
+        closing = step.timed(grown.sessions).where(f"NOT ({is_open})").drop(*TIMES)
+        together(
+            self.spark,
+            lambda: self.closed.write(step.number, grown.with_records(closing)),
+            lambda: self.store.keep(step, grown, is_open, lookback_ms=0),
+        )
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return super()._writer(routing.keyed(stream).where("kind = 'data'"))
@@ -45,13 +51,17 @@ class SessionTableJob(ClockedJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.store = SessionStore(self, timing.gap_ms + 1)
+        self.store = SessionStore(self.checkpoint)
         self.table = UpsertTable(self.output / "sessions", [*PRODUCER, "start_ms"])
 
     def process(self, step: Step) -> None:
-        grown = self.store.grow(step, sums={"payload_bytes": "payload_bytes"})
-        self.table.apply(step.number, grown.where(f"end_ms >= {step.previous_ms}"))
-        self.store.forget(step)
+        held = self.store.sessions(before=step.number)
+        known = None if held is None else held.withColumn("_added", F.lit(0))
+        sums = {"payload_bytes": "payload_bytes", "_added": "1"}
+        records = routing.data_records(step.messages)
+        grown = stage(extend(known, records, self.timing.gap_ms, sums=sums, extra=[HOME_PARTITION]))
+        self.store.keep_sessions(step, grown.drop("_added"), f"now_ms - end_ms <= {self.timing.gap_ms}")
+        self.table.apply(step.number, grown.where("_added > 0").drop("_added"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return super()._writer(stream.withColumn("payload_bytes", F.expr("coalesce(octet_length(payload), 0)")))
@@ -85,4 +95,3 @@ class CurrentBatchJob(ClockedJob):
             .fillna({"record_count": 0})
         )
         self.table.apply(step.number, changed)
-        self.clock.discard(before=step.number - 1)

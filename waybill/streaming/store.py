@@ -1,129 +1,120 @@
-"""The session store of the live jobs: session summaries, and a journal of their messages."""
+"""The session store of the live jobs: session summaries, and the messages that are still needed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import END_OF_TIME_MS
 from waybill.operators import routing
-from waybill.operators.batches import TOTAL_RECORDS, with_shared_records
-from waybill.operators.lookups import latest
-from waybill.operators.sessions import SESSION_ID, extend, number_records
-from waybill.plans.concurrent import together
-from waybill.plans.staging import stage_and_measure
+from waybill.operators.batches import stage_batches, with_shared_records
+from waybill.operators.lookups import latest, or_empty
+from waybill.operators.routing import PRODUCER
+from waybill.operators.sessions import SESSION_ID, number_records
+from waybill.plans.skew import join_details
+from waybill.plans.staging import stage
 from waybill.sources.folders import Folder
 from waybill.sources.stepwise import StepTable
-from waybill.streaming.job import ClockedJob, Step
+from waybill.streaming.clock import TIMES
+from waybill.streaming.job import Step
 
 STORED_RECORD = ("ts_ms", "seq", "body_producer_id", "payload")
 
-_JOURNAL_COLUMNS = ("ts_ms", "seq", "kind", "body_producer_id", "payload", "total_records", "created_ms")
-_OLDEST_START = f"coalesce(min(start_ms), {END_OF_TIME_MS})"
+_PLACE = ("log_partition", *PRODUCER)
+_MESSAGE = (*_PLACE, *STORED_RECORD, "kind", "total_records", "created_ms", *SESSION_ID, "pos")
+
+
+class StoreNotReady(RuntimeError):
+    """No job has completed a step from this checkpoint."""
+
+
+@dataclass(frozen=True)
+class Contents:
+    """Session summaries, and messages with the ``step_no`` in which each came. Data records are numbered."""
+
+    sessions: DataFrame
+    messages: DataFrame
+    keys: tuple[str, ...]
+
+    def with_records(self, batches: DataFrame) -> DataFrame:
+        """Give batches their records."""
+        staged, size = stage_batches(batches)
+        records = routing.data_records(self.messages)
+        return with_shared_records(staged if size else staged.limit(0), records, self.keys, STORED_RECORD, size)
 
 
 class SessionStore:
-    """Sessions are kept for ``keep_ms`` of stream time after their last record.
+    """What a job holds under its ``checkpoint``. Any process can read it while the job runs.
 
-    Each step rewrites only the summaries. Its messages are added to the journal once, already
-    numbered, so continuing a long session costs no more than continuing a short one. The journal
-    reaches back to the start of the oldest session, and at least ``lookback_ms`` behind stream time.
+    Each step carries forward what is still needed and nothing else, and reads only the step before it.
+    The state is therefore the traffic of the retention period plus the sessions that are still open.
     """
 
-    def __init__(
-        self, job: ClockedJob, keep_ms: int, lookback_ms: int = 0, keys: Sequence[str] = routing.PRODUCER
-    ) -> None:
-        self.keep_ms = keep_ms
-        self.lookback_ms = lookback_ms
+    def __init__(self, checkpoint: Folder, keys: Sequence[str] = PRODUCER) -> None:
         self.keys = tuple(keys)
-        self._gap_ms = job.timing.gap_ms
-        self._clock = job.clock
-        self._summaries = StepTable(job.checkpoint / "sessions")
-        self._journal = StepTable(job.checkpoint / "journal")
+        self._summaries = StepTable(checkpoint / "sessions")
+        self._journal = StepTable(checkpoint / "journal")
 
     def sessions(self, before: int | None = None) -> DataFrame | None:
         """The summaries held now, or before a step; None if no step had run."""
-        saved = self._summaries.steps(before)
-        if not saved:
-            return None
-        now_ms = self._clock.time(before=saved[-1] + 1)
-        return self._summaries.read(saved[-1:]).where(f"end_ms > {now_ms - self.keep_ms}")
-
-    def batches(self, producers: Sequence[str] | None = None, latest_only: bool = False) -> DataFrame | None:
-        """The sessions held now, of all or of some producers, with their records; None if no step has run."""
-        last = max(set(self._summaries.steps()) & set(self._journal.steps()), default=None)
-        if last is None:
-            return None
-        held = self.sessions(before=last + 1)
-        asked = held if producers is None else held.where(F.col("producer_id").isin(list(producers)))
-        return self.with_records(latest(asked) if latest_only else asked, last)
-
-    def save(self, number: int, sessions: DataFrame) -> DataFrame:
-        """Make ``sessions`` the summaries after a step, and read them back."""
-        self._summaries.write(number, sessions)
-        return self._summaries.read([number])
-
-    def grow(self, step: Step, sums: Mapping[str, str] | None = None) -> DataFrame:
-        """Add the step's records to the sessions; the result includes those that expire in this step."""
-        held = self.sessions(before=step.number)
-        return self.save(step.number, extend(held, routing.data_records(step.messages), self._gap_ms, self.keys, sums))
-
-    def grow_and_record(self, step: Step) -> DataFrame:
-        """Like :meth:`grow`, and journal the step's messages too."""
-
-        def record() -> None:
-            records, held = routing.data_records(step.messages), self.sessions(before=step.number)
-            numbered = number_records(records, self._gap_ms, self.keys, earlier=held, size=step.size)
-            self.record(step.number, numbered, step.messages)
-
-        grown, _ = together(step.messages.sparkSession, lambda: self.grow(step), record)
-        return grown
-
-    def record(self, number: int, numbered: DataFrame, messages: DataFrame) -> None:
-        """Journal numbered records, and the manifests among ``messages``, as a step."""
-        manifests = routing.keyed(messages).where("kind = 'manifest'")
-        entries = numbered.withColumn("kind", F.lit("data")).unionByName(manifests, allowMissingColumns=True)
-        placed = (*SESSION_ID, "pos", f"{number}L AS step_no")
-        self._journal.write(number, entries.selectExpr(*self.keys, *_JOURNAL_COLUMNS, *placed))
-
-    def messages_since(self, time_ms: int, through: int) -> DataFrame:
-        """The journaled messages from a time on, with the ``step_no`` in which each came."""
-        return self._journal.read(self._clock.steps_since(time_ms, through)).where(f"ts_ms >= {time_ms}")
-
-    def recent_messages(self, step: Step) -> DataFrame:
-        """The journaled messages of a step and of the ``lookback_ms`` before it."""
-        return self.messages_since(step.previous_ms - self.lookback_ms, step.number)
-
-    def with_records(self, batches: DataFrame, through: int) -> DataFrame:
-        """Give batches their records, reading the journal no further back than their oldest start."""
-        staged, found = stage_and_measure(batches, oldest_ms=F.expr(_OLDEST_START), size=F.expr(TOTAL_RECORDS))
-        records = routing.data_records(self.messages_since(found["oldest_ms"], through))
-        return with_shared_records(staged, records, self.keys, STORED_RECORD, found["size"])
-
-    def forget(self, step: Step) -> None:
-        """Remove the state that this run wrote and that neither this step nor a later one can need."""
-        if self._summaries.can_discard(before=step.number - 1):
-            first_needed = self._first_needed_step(step.number)
-            self._summaries.discard(before=step.number - 1)
-            self._clock.discard(before=first_needed)
-            self._journal.discard(before=first_needed)
-
-    def obsolete_folders(self) -> list[Folder]:
-        """The state that earlier runs left and that is no longer needed, in the order in which it can be deleted."""
-        last = self._clock.last_step()
-        if last is None or not self._summaries.steps(before=last):
-            return []
-        first_needed = self._first_needed_step(last)
-        return [
-            *self._summaries.folders(before=last - 1),
-            *self._clock.folders(before=first_needed),
-            *self._journal.folders(before=first_needed),
-        ]
-
-    def _first_needed_step(self, number: int) -> int:
-        """The oldest step of the journal that step ``number`` can read, should it run again."""
-        oldest_start_ms = self.sessions(before=number).selectExpr(_OLDEST_START).first()[0]
-        needed_ms = min(self._clock.time(before=number) - self.lookback_ms, oldest_start_ms)
-        return self._clock.steps_since(needed_ms, number - 1)[0]
+        return self._summaries.latest(before)
+
+    def messages(self, before: int) -> DataFrame | None:
+        """The messages held before a step; None if no step had run."""
+        return self._journal.latest(before)
+
+    def contents(self) -> Contents:
+        """What the last complete step left."""
+        last = self._journal.steps()[-1:]
+        if not last:
+            raise StoreNotReady(f"there is no session store at {self._journal.folder} yet")
+        return Contents(self._summaries.read(last), self._journal.read(last), self.keys)
+
+    def batches(self, producers: Sequence[str] | None = None, latest_only: bool = False) -> DataFrame:
+        """The sessions held now, of all or of some producers, with their records."""
+        held = self.contents()
+        asked = held.sessions if producers is None else held.sessions.where(F.col("producer_id").isin(list(producers)))
+        return held.with_records(latest(asked) if latest_only else asked)
+
+    def answer(self, lookups: DataFrame) -> DataFrame:
+        """Every lookup (``lookup_id``, ``producer_id``) with its producer's newest session, or else an empty batch."""
+        held = self.contents()
+        newest = latest(held.sessions, tie_break="-log_partition")
+        found = stage(join_details(lookups, newest, PRODUCER, "lookup_id", details_size=held.sessions.count()))
+        return or_empty(lookups, found, held.with_records(found))
+
+    def grown(self, step: Step, gap_ms: int) -> Contents:
+        """The contents with a step's messages added and nothing forgotten yet."""
+        records, held = routing.data_records(step.messages), self.sessions(before=step.number)
+        return self.including(step, number_records(records, gap_ms, self.keys, earlier=held, size=step.size))
+
+    def including(self, step: Step, numbered: DataFrame) -> Contents:
+        """Like :meth:`grown`, given the step's records with their places in sessions."""
+        manifests = routing.keyed(step.messages).where("kind = 'manifest'")
+        new = numbered.withColumn("kind", F.lit("data")).unionByName(manifests, allowMissingColumns=True)
+        messages = stage(new.selectExpr(*_MESSAGE, f"{step.number}L AS step_no"))
+        reached = ("pos AS record_count", "ts_ms AS end_ms", "seq AS last_seq")
+        snapshots = routing.data_records(messages).selectExpr(*reached, *_PLACE, *SESSION_ID)
+        if (held := self.sessions(before=step.number)) is not None:
+            snapshots, messages = snapshots.unionByName(held), messages.unionByName(self.messages(before=step.number))
+        session = [*self.keys, *SESSION_ID]
+        furthest = F.max(F.struct(*snapshots.drop(*session).columns)).alias("_furthest")
+        return Contents(snapshots.groupBy(*session).agg(furthest).select(*session, "_furthest.*"), messages, self.keys)
+
+    def keep_sessions(self, step: Step, sessions: DataFrame, condition: str) -> DataFrame:
+        """Hold on to the summaries that meet a SQL ``condition``, which can use the clock's ``TIMES``."""
+        self._summaries.supersede(step.number, step.timed(sessions).where(condition).drop(*TIMES))
+        return self._summaries.read([step.number])
+
+    def keep(self, step: Step, contents: Contents, condition: str, lookback_ms: int, records: bool = True) -> None:
+        """Also hold on to the messages of the last ``lookback_ms`` and, with ``records``, to those of the summaries."""
+        held = self.keep_sessions(step, contents.sessions, condition)
+        messages, needed = step.timed(contents.messages), f"ts_ms >= now_ms - {lookback_ms}"
+        if records:
+            session = [*self.keys, *SESSION_ID]
+            marked = held.select(*session, F.lit(True).alias("_held"))
+            messages = join_details(messages, marked, session, "seq", "left", details_size=held.count())
+            needed += " OR _held"
+        self._journal.supersede(step.number, messages.where(needed).select(*_MESSAGE, "step_no"))
