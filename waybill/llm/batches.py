@@ -70,7 +70,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Recut batches that are sorted by the integer column ``key``, so that no group spans two pieces.
 
-    A piece holds at most one batch and one group. Many small groups then cost one round of array
+    A piece holds at most one batch and one group. Many small groups then share one set of array
     operations, where ``applyInArrow`` would make a call for each.
     """
     waiting: list[pa.RecordBatch] = []

@@ -67,12 +67,15 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
         .backward(remaining=running_sum("1"))
         .rows.selectExpr("conv_id", *_PREFIX, "remaining = 1 AS whole")
     )
-    distinct = prefixes.where("whole").groupBy(*_PREFIX).agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS copies"))
+    equal = prefixes.where("whole").groupBy(*_PREFIX)
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     continued = prefixes.where("NOT whole").select(*_PREFIX).distinct()
     return distinct.join(stage(continued), _PREFIX, "left_anti").select("conv_id", "n_turns", "copies")
 
 
-def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096) -> DataFrame:
+def format_chats(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096
+) -> DataFrame:
     """Render the :func:`maximal_conversations`, whose rules for odd rows hold here too.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``trained_spans``: the ranges of
@@ -113,7 +116,9 @@ def _turns(conversations: DataFrame) -> DataFrame:
 def _starts(strings: Column) -> Column:
     """Where each of ``strings`` starts when they are joined."""
     none_yet = F.array(F.lit(0)).cast("array<int>")
-    return F.aggregate(strings, none_yet, lambda seen, each: F.array_append(seen, F.element_at(seen, -1) + F.length(each)))
+    return F.aggregate(
+        strings, none_yet, lambda seen, each: F.array_append(seen, F.element_at(seen, -1) + F.length(each))
+    )
 
 
 def _trained_spans() -> Column:

@@ -188,7 +188,8 @@ def _probes(texts: DataFrame, bitmap: Broadcast, sizes: list[int], reach: int) -
 def _verified(candidates: DataFrame, reach: int) -> DataFrame:
     """The candidates that fit into their documents and hold enough of the window's shingles, word for word."""
     shingle_at = "slice({}, int(i), int(shingle_words))".format
-    shared = f"filter(sequence(1, window_words - shingle_words + 1), i -> {shingle_at('found')} = {shingle_at('wanted')})"
+    offsets = "sequence(1, window_words - shingle_words + 1)"
+    shared = f"filter({offsets}, i -> {shingle_at('found')} = {shingle_at('wanted')})"
     first_nearby = f"greatest(position - {reach}, 0)"
     return (
         candidates.withColumn("start", F.col("position") - F.col("offset"))

@@ -81,12 +81,13 @@ PATTERNS = (
     _pattern("secret", r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?([A-Za-z0-9_/+-]{16,})""", str),
     _pattern("secret", r"(?:AKIA|gh[opsu]_|sk_live_|xox[bp]-)([A-Za-z0-9-]{16,})", str),
     _pattern("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
-    _pattern("card", r"(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})", _card),
+    _pattern("card", r"(?<![0-9]\.)[0-9]{13,19}|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", _card),
     _pattern("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _bare),
     _pattern("ipv4", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _address),
     _pattern("ipv6", r"(?<!:)[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4}", _address),
     _pattern("phone", r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}", _phone),
-    _pattern("phone", r"\+1[0-9]{10}|\+[2-9](?:[ .()-]{0,2}[0-9]){9,12}|0[1-9](?:[0-9]{0,3}[ /-][0-9]{2,8}){1,4}", _phone),
+    _pattern("phone", r"\+1[0-9]{10}|\+[2-9](?:[ .()-]{0,2}[0-9]){9,12}", _phone),
+    _pattern("phone", r"0[1-9](?:[0-9]{0,3}[ /-][0-9]{2,8}){1,4}", _phone),
 )
 
 _GIVEN = frozenset(name.lower() for names in GIVEN_NAMES.values() for name in names)

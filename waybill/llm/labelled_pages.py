@@ -24,13 +24,17 @@ _RICH_STORY = (
 LAYOUTS = {
     "news article": (
         f"<header><h1>{{1-3}}</h1><nav>{_LINKS}</nav></header><div class=ad>{{2-60}}</div>"
-        f"<article><h1>{{+1-14}}</h1>{_RICH_STORY}</article><aside><p>{{5-90}}</p>{_TEASERS}</aside><footer>{{3-60}}</footer>"
+        f"<article><h1>{{+1-14}}</h1>{_RICH_STORY}</article>"
+        f"<aside><p>{{5-90}}</p>{_TEASERS}</aside><footer>{{3-60}}</footer>"
+    ),
+    "short note": (
+        f"<nav>{_LINKS}</nav><div>{{2-40}}</div><article><h1>{{+1-8}}</h1>[<p>{{+1-12}}</p>]</article><p>{{3-40}}</p>"
     ),
-    "short note": f"<nav>{_LINKS}</nav><div>{{2-40}}</div><article><h1>{{+1-8}}</h1>[<p>{{+1-12}}</p>]</article><p>{{3-40}}</p>",
     "blog post with comments": (
         f"<div class=cookie-bar><p>{{15-60}}</p></div><main><article><header><h1>{{+2-12}}</h1></header>{_STORY}"
         f"<div class=promo><p>{{5-50}}</p></div>[<p>{{+1-90}}</p>]{_TEASERS}<footer>{{2-12}}</footer></article>"
-        "<section id=comments><h2>{1-2}</h2>[<article><p>{3-120}</p></article>]<form><p>{4-20}</p></form></section></main>"
+        "<section id=comments><h2>{1-2}</h2>[<article><p>{3-120}</p></article>]"
+        "<form><p>{4-20}</p></form></section></main>"
     ),
     "article with unnamed surroundings": (
         f"<div>{_LINKS}</div><div><p>{{10-60}}</p></div><article><h1>{{+2-12}}</h1>{_STORY}{_LINKS}</article>"
@@ -44,25 +48,30 @@ LAYOUTS = {
     "named divisions": (
         f"<div id=header>{{1-8}}</div><div class=menu>{_LINKS}</div><div class=notice>{{10-50}}</div><div id=content>"
         f"<h1>{{+1-14}}</h1>{_RICH_STORY}<div class=advert>{{3-40}}</div><p>{{+1-90}}</p></div>"
-        "<div class=comments>[<div><p>{3-120}</p></div>]</div><div class=sidebar><p>{10-90}</p></div><div id=footer>{3-50}</div>"
+        "<div class=comments>[<div><p>{3-120}</p></div>]</div>"
+        "<div class=sidebar><p>{10-90}</p></div><div id=footer>{3-50}</div>"
     ),
     "short page in named divisions": (
         f"<div class=nav>{_LINKS}</div><div><h1>{{+1-10}}</h1>[<p>{{+1-25}}</p>]</div><div class=footer>{{3-50}}</div>"
     ),
     "unnamed divisions": (
-        f"<div><a href=#>{{1-3}}</a></div><div>{{2-9}}</div><div>{_LINKS}</div><div><h1>{{+1-14}}</h1>{_RICH_STORY}{_LINKS}</div>"
-        f"<div><h3>{{1-3}}</h3>{_TEASERS}</div><div><p>{{8-40}} <a href=#>{{1-3}}</a></p></div><div><p>{{3-25}}</p></div>"
+        f"<div><a href=#>{{1-3}}</a></div><div>{{2-9}}</div><div>{_LINKS}</div>"
+        f"<div><h1>{{+1-14}}</h1>{_RICH_STORY}{_LINKS}</div><div><h3>{{1-3}}</h3>{_TEASERS}</div>"
+        "<div><p>{8-40} <a href=#>{1-3}</a></p></div><div><p>{3-25}</p></div>"
     ),
     "unnamed divisions with comments": (
-        f"<div>{{8-35}}</div><div>[<a href=#>{{1-2}}</a> ]</div><div><h1>{{+2-14}}</h1></div><div>{_STORY}{_STORY}</div>"
+        "<div>{8-35}</div><div>[<a href=#>{1-2}</a> ]</div>"
+        f"<div><h1>{{+2-14}}</h1></div><div>{_STORY}{_STORY}</div>"
         "<div><h3>{1-2}</h3>[<div><div><a href=#>{1-2}</a> {1-4}</div><p>{3-50}</p></div>]</div><div>{3-25}</div>"
     ),
     "a division per paragraph": (
-        f"<div>{_LINKS}</div><div><h1>{{+3-14}}</h1><div>{{+55-150}}</div>[<div>{{+45-150}}</div>]<div>{{+55-150}}</div></div>"
+        f"<div>{_LINKS}</div>"
+        "<div><h1>{+3-14}</h1><div>{+55-150}</div>[<div>{+45-150}</div>]<div>{+55-150}</div></div>"
         f"<div>{_TEASERS}</div><div>{{3-20}}</div>"
     ),
     "table layout": (
-        f"<table><tr><td>{{1-8}}</td></tr><tr><td>{_LINKS}</td><td><h2>{{+2-10}}</h2>{{+40-120}}[<br><br>{{+3-120}}]</td>"
+        f"<table><tr><td>{{1-8}}</td></tr><tr><td>{_LINKS}</td>"
+        "<td><h2>{+2-10}</h2>{+40-120}[<br><br>{+3-120}]</td>"
         "<td>{2-12}</td></tr><tr><td>{3-12} <a href=#>{1-2}</a></td></tr></table>"
     ),
     "bare document": f"<p>[<a href=#>{{1-2}}</a> ]</p><h1>{{+1-10}}</h1>[<p>{{+1-150}}</p>]<hr>{_LINKS}",

@@ -26,7 +26,8 @@ def train_block_classifier(labelled: DataFrame, max_blocks: int = 100_000) -> Tr
 
     def example(block: Column, index: Column) -> Column:
         is_main = F.col("main_text").contains(F.concat(F.lit(" "), block["text"], F.lit(" ")))
-        return F.struct(is_main.alias("is_main"), *(value.alias(name) for name, value in _features(block, index).items()))
+        features = (value.alias(name) for name, value in _features(block, index).items())
+        return F.struct(is_main.alias("is_main"), *features)
 
     pages = labelled.select(_blocks().alias("blocks"), main_text.alias("main_text"))
     examples = pages.select(F.inline(F.transform("blocks", example)))

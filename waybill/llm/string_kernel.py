@@ -69,7 +69,7 @@ class Landmarks:
         order = np.argsort(keys)
         self._landmark, self._values, self._starts = landmark[order], values[order], run_starts(keys[order])
         self._holders = np.diff(self._starts, append=[len(keys)] * 2)
-        self._index = KeyIndex(keys[order][self._starts])
+        self._index = KeyIndex.of(keys[order][self._starts])
 
     def compare(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
@@ -78,7 +78,8 @@ class Landmarks:
             found = self._index.find(keys)
             entry, number = unroll(self._holders[found])
             held = self._starts[found[entry]] + number
-            np.add.at(matrix.ravel(), word[entry] * len(self.words) + self._landmark[held], values[entry] * self._values[held])
+            cells = word[entry] * len(self.words) + self._landmark[held]
+            np.add.at(matrix.ravel(), cells, values[entry] * self._values[held])
         return matrix
 
     def whitening(self) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -53,7 +52,8 @@ def replace_personal_data(documents: DataFrame, secret: bytes) -> DataFrame:
     )
     rewritten = affected.join(by_row, "row", "left").select("doc_id", _rewritten(secret).alias("new"))
     untouched = found.where("size(mentions) = 0").select("doc_id", "text", F.array().cast(_SPANS))
-    return rewritten.select("doc_id", "new.*").union(untouched).withColumn("n_entities", F.size("entities").cast("long"))
+    every = rewritten.select("doc_id", "new.*").union(untouched)
+    return every.withColumn("n_entities", F.size("entities").cast("long"))
 
 
 def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
@@ -70,7 +70,8 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
 
     state = entities.select("kind", "value", F.lit(None).cast("string").alias("surrogate"))
     for first, stop in pairwise(_ATTEMPTS):
-        taken = state.selectExpr("kind", "explode(array_compact(array(value, surrogate))) AS wanted", "-1 AS attempt", "value")
+        in_use = "explode(array_compact(array(value, surrogate))) AS wanted"
+        taken = state.selectExpr("kind", in_use, "-1 AS attempt", "value")
         claims = (
             state.where("surrogate IS NULL")
             .withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
@@ -84,7 +85,8 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
             .groupBy("kind", "winner.value")
             .agg(F.min_by("wanted", "winner.attempt").alias("won"))
         )
-        settled = state.join(won, ["kind", "value"], "left").selectExpr("kind", "value", "coalesce(surrogate, won) AS surrogate")
+        joined = state.join(won, ["kind", "value"], "left")
+        settled = joined.selectExpr("kind", "value", "coalesce(surrogate, won) AS surrogate")
         state, measured = stage_and_measure(settled, waiting=F.expr("count_if(surrogate IS NULL)"))
         if not measured["waiting"]:
             return state

@@ -7,6 +7,7 @@ keys fit into one machine.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,36 +58,45 @@ class Tally:
         return len(starts)
 
 
-class KeyIndex:
+class KeyIndex(NamedTuple):
     """An open-addressing hash table that looks up a whole array of signed 64-bit keys at once."""
 
-    def __init__(self, keys: np.ndarray) -> None:
+    keys: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> KeyIndex:
         """Index distinct ``keys``. Earlier ones get the better slots, so the most frequent should come first."""
-        self.absent = len(keys)
-        self._keys = np.append(keys, 0)
-        self._bits = (4 * len(keys)).bit_length() + 1
-        self._slots = np.full(1 << self._bits, self.absent, np.int32)
-        waiting, slot = np.arange(len(keys), dtype=np.int32), self._home(keys)
+        slots = np.full(2 << (4 * len(keys)).bit_length(), len(keys), np.int32)
+        index = cls(np.append(keys, 0), slots)
+        waiting, slot = np.arange(len(keys), dtype=np.int32), index.home(keys)
         while len(waiting):
-            free = self._slots[slot] == self.absent
-            np.minimum.at(self._slots, slot[free], waiting[free])
-            lost = self._slots[slot] != waiting
-            waiting, slot = waiting[lost], (slot[lost] + 1) % len(self._slots)
+            free = slots[slot] == index.absent
+            np.minimum.at(slots, slot[free], waiting[free])
+            lost = slots[slot] != waiting
+            waiting, slot = waiting[lost], (slot[lost] + 1) % len(slots)
+        return index
+
+    @property
+    def absent(self) -> int:
+        """The place of every key that is not indexed, one after the last."""
+        return len(self.keys) - 1
+
+    def home(self, keys: np.ndarray) -> np.ndarray:
+        """The slot at which the search for each key begins."""
+        return (keys.view(np.uint64) * GOLDEN >> 65 - len(self.slots).bit_length()).view(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the indexed ones, or :attr:`absent`."""
-        slot = self._home(keys)
-        found = self._slots.take(slot)
-        pending = np.flatnonzero(self._keys.take(found) != keys)
+        slot = self.home(keys)
+        found = self.slots.take(slot)
+        pending = np.flatnonzero(self.keys.take(found) != keys)
         while len(pending := pending[found[pending] != self.absent]):
-            slot[pending] = (slot[pending] + 1) % len(self._slots)
-            found[pending] = self._slots[slot[pending]]
-            pending = pending[self._keys[found[pending]] != keys[pending]]
+            slot[pending] = (slot[pending] + 1) % len(self.slots)
+            found[pending] = self.slots[slot[pending]]
+            pending = pending[self.keys[found[pending]] != keys[pending]]
         return found
 
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
-
 
 def count_keys(documents: DataFrame, keys_of: KeysOf, training: Column) -> DataFrame:
     """Each ``key`` of the documents' texts, with its ``occurrences`` in all and its ``count`` in the training rows."""
@@ -125,10 +135,11 @@ def sum_over_keys(
     common = table.where(F.col("occurrences") >= least).select("key", "occurrences", *values).toArrow()
     common = common.sort_by([("occurrences", "descending"), ("key", "ascending")])
     columns = {name: np.append(common[name].to_numpy(), 0.0) for name in values}
-    shared = documents.sparkSession.sparkContext.broadcast((KeyIndex(common["key"].to_numpy()), columns))
+    # Only plain arrays are broadcast, so that executors need not have this package.
+    shared = documents.sparkSession.sparkContext.broadcast((columns, *KeyIndex.of(common["key"].to_numpy())))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, columns = shared.value
+        columns, index = shared.value[0], KeyIndex(*shared.value[1:])
         for batch in text_slices(batches):
             keys, bounds = keys_of(batch["text"].to_pylist())
             found = index.find(keys)

@@ -45,7 +45,7 @@ def eight_bytes_at(data: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``k`` is ``data[starts[k]:ends[k]]``, and text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Word ``k`` is ``data[starts[k]:ends[k]]``, and text ``i`` has the words ``bounds[i]:bounds[i + 1]``."""
 
     data: bytes
     starts: np.ndarray
