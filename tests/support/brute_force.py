@@ -199,7 +199,8 @@ def live_store_lookup_job(folder):
             for producer, own in grouped(partition, "producer_id").items():
                 held[producer] += [session for session in cut_sessions(own) if newest_ms - session[-1]["ts"] < 600_000]
         for lookup in lookups:
-            session = max(held[lookup["producer_id"]], key=lambda own: (own[-1]["ts"], -own[-1]["log_partition"]), default=[])
+            sessions = held[lookup["producer_id"]]
+            session = max(sessions, key=lambda own: (own[-1]["ts"], -own[-1]["log_partition"]), default=[])
             if not session:
                 yield {**lookup, "moment": moment, "pos": 0, "payload": None, "start_ms": None, "end_ms": None}
             for pos, record in enumerate(session, 1):
@@ -223,10 +224,12 @@ def join_with_grace(messages: list[dict]) -> Iterator[dict]:
                     if now - session[-1]["ts"] <= 130_000:
                         stores[key] = [session, *others]
                         snapshots[key].append((message["seq"], session))
-                        pairs = [(each, message["seq"], session) for each in manifests[key] if now - each["ts"] <= 240_000]
+                        waiting = [manifest for manifest in manifests[key] if now - manifest["ts"] <= 240_000]
+                        pairs = [(manifest, message["seq"], session) for manifest in waiting]
                 for manifest, snapshot_seq, session in pairs:
                     if len(session) == manifest["total_records"] and abs(session[-1]["ts"] - manifest["ts"]) <= 240_000:
-                        delivery = {"manifest_seq": manifest["seq"], "total_records": len(session), "snapshot_seq": snapshot_seq}
+                        delivery = {"manifest_seq": manifest["seq"], "snapshot_seq": snapshot_seq}
+                        delivery["total_records"] = len(session)
                         yield from ({**record, **delivery, "pos": pos} for pos, record in enumerate(session, 1))
 
 

@@ -80,7 +80,9 @@ def test_a_producer_in_time_order_settles_in_two_passes_whatever_its_manifests_d
     dice = random.Random(0)
     scripts = {
         "early and retried": " ".join(f"D{at} M{at}:2" for at in range(300)),
-        "any count": " ".join(f"D{at} M{at}:{dice.randrange(12)} M{at}:{dice.choice([3, 7])} M{at}:11" for at in range(200)),
+        "any count": " ".join(
+            f"D{at} M{at}:{dice.randrange(12)} M{at}:{dice.choice([3, 7])} M{at}:11" for at in range(200)
+        ),
     }
     with mock.patch.object(islands, "_walk", wraps=islands._walk) as walk:
         assert outcomes_in_blocks(spark, scripts) == outcomes_one_by_one(scripts)

@@ -151,7 +151,11 @@ def test_a_partition_loses_nothing_because_another_is_a_day_ahead(spark, inbox,
 
 @pytest.mark.parametrize(
     ("build", "wire"),
-    [(applications.json_join, JsonFormat()), (applications.protobuf_join, ProtobufFormat()), (applications.json_consume, JsonFormat())],
+    [
+        (applications.json_join, JsonFormat()),
+        (applications.protobuf_join, ProtobufFormat()),
+        (applications.json_consume, JsonFormat()),
+    ],
 )
 def test_a_senders_log_is_delivered_whole_one_file_per_step(spark, tmp_path, build, wire):
     rows = [
@@ -160,7 +164,8 @@ def test_a_senders_log_is_delivered_whole_one_file_per_step(spark, tmp_path, bui
     ]
     log = f"{tmp_path}/log"
     sending.send_requests(as_table(spark, "batch_requests", rows), "t", wire, log, f"{tmp_path}/rejects", partitions=2)
-    application = build(spark, stream_log(spark, log, 1), f"{tmp_path}/out", f"{tmp_path}/restart", topic="t", wire=wire)
+    file_by_file = stream_log(spark, log, max_bytes_per_step=1)
+    application = build(spark, file_by_file, f"{tmp_path}/out", f"{tmp_path}/restart", topic="t", wire=wire)
     application.catch_up()
     assert len(application.job.deliveries.steps()) > 1 and not application.job.out_of_order.steps()
     assert sorted(tuples(application.job.deliveries.read(), "created_ms")) == [(at * 10**6,) for at in range(12)]
@@ -172,7 +177,8 @@ def test_a_producer_that_never_pauses_keeps_no_expired_record_of_another_in_stat
         inbox.send(" ".join(f"D{at}" for at in range(start, start + 700, 100)), "endless")
         job = JoinJob(spark, inbox.output, inbox.checkpoint, notices_only=True)
         job.catch_up(inbox.messages)
-    assert set(tuples(spark.read.parquet(f"{inbox.checkpoint}/journal"), "step", "producer_id")) == {(1, "endless"), (2, "endless")}
+    journal = spark.read.parquet(f"{inbox.checkpoint}/journal")
+    assert set(tuples(journal, "step", "producer_id")) == {(1, "endless"), (2, "endless")}
     assert tuples(job.store.batches(), "records.payload") == [([f"D{at}" for at in range(0, 2100, 100)],)]
 
 
@@ -214,7 +220,8 @@ def test_large_batches_reach_a_receiver_whole_under_one_id_after_failed_calls(sp
         held(delivery)
 
     def batch(producer: str, size: int, payload_bytes: int):
-        fields = f"if(id < {size}, 'data', 'manifest') AS kind", f"lpad(id, {payload_bytes}) AS payload", f"{size} AS total_records"
+        kind = f"if(id < {size}, 'data', 'manifest') AS kind"
+        fields = kind, f"lpad(id, {payload_bytes}) AS payload", f"{size} AS total_records"
         ids = f"'{producer}' AS producer_id", "'' AS body_producer_id"
         return spark.range(size + 1).selectExpr(*ids, "id AS seq", "id AS ts_ms", "0L AS created_ms", *fields)
 

@@ -102,9 +102,10 @@ def test_a_sender_run_again_sends_only_new_requests(spark, tmp_path):
 
 def test_a_sender_keeps_its_partition_count_and_reads_no_old_entry(spark, tmp_path):
     def send(requests: int, partitions: int | None) -> KeyedLog:
-        rows = [{"request_id": at, "producer_id": "p", "record_count": 1, "topic": "json", "requested_at": 0} for at in range(requests)]
+        asked = {"producer_id": "p", "record_count": 1, "topic": "json", "requested_at": 0}
+        table = as_table(spark, "batch_requests", [{**asked, "request_id": at} for at in range(requests)])
         locations = f"{tmp_path}/log", f"{tmp_path}/rejects"
-        return sending.send_requests(as_table(spark, "batch_requests", rows), "json", JsonFormat(), *locations, partitions)
+        return sending.send_requests(table, "json", JsonFormat(), *locations, partitions)
 
     send(1, partitions=1)
     # The entries are corrupted on purpose, so that any attempt to read them fails.
@@ -120,7 +121,8 @@ def test_the_files_of_a_partition_are_dated_in_offset_order(spark, tmp_path):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
     KeyedLog(Folder(session, tmp_path)).append(session.range(400).selectExpr("'p' AS producer_id", "id AS seq"))
     files = sorted(tmp_path.glob("step=0/partition=*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
-    assert len(files) > 1 and [at for file in files for at in pq.read_table(file)["log_offset"].to_pylist()] == list(range(400))
+    offsets = [at for file in files for at in pq.read_table(file)["log_offset"].to_pylist()]
+    assert len(files) > 1 and offsets == list(range(400))
 
 
 def test_a_sender_fills_each_partition_without_gaps_in_the_order_of_the_requests(tiny, folders, tmp_path):

@@ -68,7 +68,8 @@ def test_a_callers_descriptor_decides_the_field_numbers(spark):
     }
     messages = spark.createDataFrame(list(wanted), f"{MESSAGE}, encoding STRING, attempt INT")
     written = wire.encode(messages)
-    assert {row[:9]: row.msg_value for row in written.collect()} == {row: bytes.fromhex(text) for row, text in wanted.items()}
+    values = {row[:9]: row.msg_value for row in written.collect()}
+    assert values == {row: bytes.fromhex(text) for row, text in wanted.items()}
     assert tuples(wire.decode(written.select("topic", "msg_key", "msg_value")), *messages.columns) == list(wanted)
     with pytest.raises(ValueError, match="lacks the fields"):
         Schema(record=RENUMBERED_SCHEMA.record[:2])

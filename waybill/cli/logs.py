@@ -42,8 +42,8 @@ def add_commands(commands) -> None:
     options.add_wire(parser)
 
     parser = add_command(commands, "migrate", _migrate, log="raw Protobuf log", output=OUTPUT)
-    parser.add_argument("--to-descriptor", type=options.schema_file, required=True, help="descriptor set of the new schema")
     options.add_wire(parser, "proto")
+    parser.add_argument("--to-descriptor", type=options.schema_file, required=True, help="that of the new schema")
 
     options.add_wire(add_command(commands, "archive", _archive, sessions="table of stored sessions", output=OUTPUT))
     options.add_wire(add_command(commands, "reload", _reload, archive="table of archived values", output=OUTPUT))
@@ -85,7 +85,8 @@ def _transcode(spark: SparkSession, args: Namespace) -> None:
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a Protobuf log under another schema and schema id, keeping keys, order and times."""
     source = options.wire(args, "proto")
-    conversion.migrate(read_log(spark, args.log), source, replace(source, schema=args.to_descriptor), Output(args.output))
+    target = replace(source, schema=args.to_descriptor)
+    conversion.migrate(read_log(spark, args.log), source, target, Output(args.output))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:

@@ -68,7 +68,7 @@ def add_wire(parser: ArgumentParser, default: str = "json") -> None:
     parser.add_argument("--format", choices=("json", "proto"), default=default, help="wire format")
     parser.add_argument("--trusted-prefix", default=TRUSTED_PREFIX, help="JSON type names must start with this")
     parser.add_argument("--schema-id", type=int, default=1, help="id written in Protobuf frames")
-    parser.add_argument("--descriptor", type=schema_file, default=Schema(), help="descriptor set of your Protobuf schema")
+    parser.add_argument("--descriptor", type=schema_file, default=Schema(), help="your Protobuf descriptor set")
 
 
 def schema_file(path: str) -> Schema:

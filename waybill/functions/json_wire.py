@@ -71,8 +71,12 @@ def is_beyond_limits(source: Column) -> Column:
     """Whether text that did not parse is too long or too deep for the parser, and so may be valid all the same."""
     text = F.make_valid_utf8(source.cast("string"))
     bare = F.regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.)*+"?', "")
-    steps = F.transform(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0), lambda mark: mark.isin("[", "{").cast("int") * 2 - 1)
-    depth = F.aggregate(steps, F.lit(0), lambda so_far, step: F.when(so_far > MAX_DEPTH, so_far).otherwise(so_far + step))
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+
+    def nested(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    depth = F.aggregate(brackets, F.lit(0), nested)
     long_name, long_number = rf'"[^"]{{{MAX_NAME_LENGTH},}}+"\s*:', rf"(?<![0-9.])[0-9.]{{{MAX_DIGITS}}}"
     return (F.length(source) > MAX_DEPTH) & (
         (F.length(source) > MAX_TEXT_BYTES) | (depth > MAX_DEPTH) | text.rlike(long_name) | bare.rlike(long_number)

@@ -62,7 +62,8 @@ class Schema:
             return Field(field.name, repeated + type_name, field.number)
 
         files = FileDescriptorSet.FromString(descriptor_set).file
-        messages = [{field.name: declared(field) for field in each.field} for file in files for each in file.message_type]
+        types = [message for file in files for message in file.message_type]
+        messages = [{field.name: declared(field) for field in message.field} for message in types]
 
         def having(*names: str) -> dict[str, Field]:
             return next((fields for fields in messages if fields.keys() >= set(names)), {})

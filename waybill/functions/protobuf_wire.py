@@ -102,7 +102,8 @@ def write_envelope(record: str, manifest: str, schema: Schema) -> Column:
 
 def write_batch(records: str, manifest: str, schema: Schema) -> Column:
     """A batch of the columns that hold a list of records and a manifest, which may be null."""
-    record, declared = (_message_sql(fields, "item") for fields in attrgetter("record", "manifest")(schema.standard_part))
+    standard = schema.standard_part
+    record, declared = _message_sql(standard.record, "item"), _message_sql(standard.manifest, "item")
     parts = {
         schema.batch_records: f"transform({records}, item -> {record})",
         schema.batch_manifest: f"transform(array_compact(array({manifest})), item -> {declared})",

@@ -122,7 +122,8 @@ class ProtobufFormat:
         held, parts = opened.schema["envelope"].dataType, {}
         for part, fields in (("record", self.schema.record), ("manifest", self.schema.manifest)):
             shared = [field for field in fields if field.column in held[part].dataType.names]
-            parts[f"_{part}"] = F.when(F.isnotnull(f"envelope.{part}"), protobuf_wire.write_message(shared, f"envelope.{part}"))
+            encoded = protobuf_wire.write_message(shared, f"envelope.{part}")
+            parts[f"_{part}"] = F.when(F.isnotnull(f"envelope.{part}"), encoded)
         value = F.concat(self._frame_header(), protobuf_wire.write_envelope(*parts, self.schema))
         return opened.withColumns(parts).withColumn("msg_value", value).drop("envelope", *parts)
 
@@ -132,7 +133,8 @@ class ProtobufFormat:
         for field in (field for field in self.schema.manifest if field not in standard.manifest):
             further[field.column] = F.when(F.isnull("envelope.record"), F.col("envelope.manifest")[field.column])
         for field in (field for field in self.schema.record if field not in standard.record):
-            further[field.column] = F.coalesce(F.col("envelope.record")[field.column], further.get(field.column, F.lit(None)))
+            of_manifest = further.get(field.column, F.lit(None))
+            further[field.column] = F.coalesce(F.col("envelope.record")[field.column], of_manifest)
         opened = self.open_envelopes(entries).withColumns(further)
         return _route_by_presence(opened.withColumnRenamed("envelope", "_body"), F.col("status"))
 

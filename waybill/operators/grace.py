@@ -101,9 +101,12 @@ def snapshots_on_arrival(
     return snapshots.drop(BLOCK), starts.where(f"{BLOCK} = {_CLOSING}").drop(BLOCK)
 
 
-def number_in_snapshots(records: DataFrame, snapshots: DataFrame, gap_ms: int, keys: Sequence[str], size: int) -> DataFrame:
-    """The anchored ``records`` of each ``snapshot_seq`` among ``snapshots``, about ``size`` in all, with their ``pos``."""
+def number_in_snapshots(
+    records: DataFrame, snapshots: DataFrame, gap_ms: int, keys: Sequence[str], size: int
+) -> DataFrame:
+    """The anchored ``records`` of each ``snapshot_seq`` among ``snapshots``, about ``size`` in all, with ``pos``."""
     spans = snapshots.select(*keys, "snapshot_seq", "from_ms", "end_ms").distinct()
     own = records.drop("from_ms", *SUMMARY)
-    members = stage(join_within(own, "anchor_ms", spans, "from_ms", "end_ms", keys, gap_ms).where("seq <= snapshot_seq"))
+    within = join_within(own, "anchor_ms", spans, "from_ms", "end_ms", keys, gap_ms)
+    members = stage(within.where("seq <= snapshot_seq"))
     return ordered(members, [*keys, "snapshot_seq"], ("ts_ms", "seq"), size).forward(pos=running_sum("1")).rows

@@ -53,7 +53,7 @@ def stream_join_with_lagging_partitions(spark: SparkSession, tables_dir: str) ->
 
 
 def request_to_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the requested JSON and Protobuf batches, stream each log through its join application, and judge each request.
+    """Send the requested batches, stream each topic's log through its join application, and judge each request.
 
     ``deliveries`` counts what the request's manifest delivered. The ``outcome`` is ``delivered`` if one of them
     was exactly its own records, ``wrong_records`` if none was, and ``undelivered`` without any.

@@ -89,7 +89,8 @@ class ReplayedRun:
 
     def resume(self, build: Callable[..., Application], **options) -> Application:
         """Start a new application on what has been released so far, quarantining unusable entries."""
-        application = build(self.folder.spark, self.input, self.output, self.checkpoint, on_error="quarantine", **options)
+        locations = self.input, self.output, self.checkpoint
+        application = build(self.folder.spark, *locations, on_error="quarantine", **options)
         application.catch_up()
         return application
 

@@ -39,7 +39,8 @@ def resume_sender_with_new_requests(spark: SparkSession, tables_dir: str) -> Dat
     The runs share nothing but the log. Each sends only the requests that are new, and continues every producer's
     ``seq`` and every partition's offsets. ``run_no`` tells which run wrote an entry; the third has none to write.
     """
-    output, requests, wire = Output.scratch(spark, "sender"), read_table(spark, tables_dir, "batch_requests"), JsonFormat()
+    output, wire = Output.scratch(spark, "sender"), JsonFormat()
+    requests = read_table(spark, tables_dir, "batch_requests")
     early, written = requests.where("requested_at < TIMESTAMP '2025-03-18 00:00:00Z'"), {}
     for run_no, given in enumerate((early, requests, requests), start=1):
         log = sending.send_requests(given, "json", wire, output.location_of("log"), output.location_of("rejects"), 12)

@@ -148,7 +148,8 @@ def migrate_protobuf_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fields that later versions added, ``encoding`` and ``attempt``, are carried over. Frames get schema id 500.
     """
     source, target = ProtobufFormat(schema=LATEST_SCHEMA), ProtobufFormat(schema_id=500, schema=RENUMBERED_SCHEMA)
-    log = conversion.migrate(read_table(spark, tables_dir, "proto_log"), source, target, Output.scratch(spark, "migrated"))
+    entries = read_table(spark, tables_dir, "proto_log")
+    log = conversion.migrate(entries, source, target, Output.scratch(spark, "migrated"))
     fields = ("kind", "body_producer_id", "payload", "encoding", "total_records", "created_ms", "attempt")
     return target.decode(log).selectExpr(*ENTRY_ID, "producer_id", VALUE_HEX, *fields)
 

@@ -43,7 +43,7 @@ class KeyedLog:
         return self._table.read(appends) if self.appends() else None
 
     def receipts(self) -> DataFrame | None:
-        """The last ``seq`` of each producer in each append, per value of its ``receipt_keys``; None before the first."""
+        """Each producer's last ``seq`` per append and value of its ``receipt_keys``; None before the first append."""
         folders = [str(folder / _RECEIPTS) for folder in self._table.folders()]
         return self._spark.read.parquet(*folders) if folders else None
 
@@ -81,10 +81,12 @@ class KeyedLog:
                 entries.write.parquet(draft.location)
             else:
                 foldered = entries.withColumn("partition", F.col("log_partition"))
-                foldered.sortWithinPartitions("partition", "log_offset").write.partitionBy("partition").parquet(str(draft))
+                in_order = foldered.sortWithinPartitions("partition", "log_offset")
+                in_order.write.partitionBy("partition").parquet(draft.location)
                 for number in draft.numbers("partition"):
                     (draft / f"partition={number}").date_in_name_order()
-            written = self._spark.read.option("recursiveFileLookup", True).schema(entries.schema).parquet(draft.location)
+            reader = self._spark.read.option("recursiveFileLookup", True).schema(entries.schema)
+            written = reader.parquet(draft.location)
             receipts = written.groupBy("producer_id", *receipt_keys).agg(F.max("seq").alias("seq"))
             reached = earlier.union(written.select("log_partition", "log_offset"))
             offsets = reached.groupBy("log_partition").agg(F.max("last_offset").alias("last_offset"))

@@ -107,7 +107,9 @@ class UpsertTable:
     so that a filter on those columns skips most of their files.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], snapshot_every: int = 16, sorted_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, folder: Folder, key: Sequence[str], snapshot_every: int = 16, sorted_by: Sequence[str] = ()
+    ) -> None:
         self.sorted_by = list(sorted_by)
         self.key = list(key)
         self.snapshot_every = snapshot_every

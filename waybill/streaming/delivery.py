@@ -65,7 +65,8 @@ def call_receiver(
         parts = parts.selectExpr("*", "1L AS first_pos", f"CAST(array() AS {_RECORDS}) AS records")
     manifest = "struct(manifest_seq, body_producer_id, total_records, created_ms) AS manifest"
     heading = f"struct(delivery_id, producer_id, first_seq, last_seq, {manifest}) AS heading"
-    waiting = calls = parts.withColumn("delivery_id", delivery_id(keys)).selectExpr(*_CALL, "first_pos", heading, "records")
+    identified = parts.withColumn("delivery_id", delivery_id(keys))
+    waiting = calls = identified.selectExpr(*_CALL, "first_pos", heading, "records")
     receipts = []
     for attempt in range(1, retries.attempts + 1):
         tried = _call_each(waiting, receiver, attempt, is_last=attempt == retries.attempts)

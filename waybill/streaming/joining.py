@@ -143,7 +143,8 @@ class FinalJoinJob(ClockedJob):
     def process(self, step: Step) -> None:
         if self._finished.exists():
             raise RuntimeError("this job's input was declared finished; start again with a new checkpoint")
-        grown, close_ms, window_ms = self.store.grown(step, self.timing.gap_ms), self.timing.close_ms, self.timing.window_ms
+        close_ms, window_ms = self.timing.close_ms, self.timing.window_ms
+        grown = self.store.grown(step, self.timing.gap_ms)
         closed = step.timed(grown.sessions).where(f"now_ms - end_ms > {close_ms}")
         is_new = f"previous_ms - end_ms <= {close_ms} OR step_no = {step.number}"
         can_match = f"now_ms - end_ms <= {max(close_ms, window_ms)}"
