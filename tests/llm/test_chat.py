@@ -6,6 +6,7 @@ from random import Random
 
 from tests.llm.support import table
 from tests.support.scripts import tuples
+from waybill.llm.__main__ import main
 from waybill.llm.chat import format_chats, maximal_conversations
 
 TURN = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -53,3 +54,9 @@ def test_a_long_conversation_continues_in_parts(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert format_chats(table(spark, [], TURN)).isEmpty()
+
+
+def test_the_command_line_writes_every_turn_of_the_table(spark, folders, tmp_path):
+    main(["collapsed_chats", "--tables", folders["sf0.001"], "--output", f"{tmp_path}/chats"])
+    written = sum(row.text.count("<|im_start|>") for row in spark.read.parquet(f"{tmp_path}/chats").collect())
+    assert written == spark.read.parquet(f"{folders['sf0.001']}/conversations.parquet").count()
