@@ -81,7 +81,8 @@ def test_a_long_session_keeps_its_records_until_it_closes_and_is_then_forgotten(
         job.catch_up(inbox.messages)
     assert tuples(job.closed.read(), "records.payload") == [(["D0", "D100", "D200"],)]
     assert tuples(job.store.sessions(), "producer_id", "record_count") == [("q", 3)]
-    assert tuples(spark.read.parquet(f"{inbox.checkpoint}/journal").distinct(), "producer_id") == [("q",)] * 3
+    in_any_version = spark.read.parquet(f"{inbox.checkpoint}/journal").drop("step").distinct()
+    assert tuples(in_any_version, "producer_id") == [("q",)] * 3
 
 
 def test_final_rule_waits_for_the_close_and_takes_a_later_manifest(spark, inbox):
