@@ -47,8 +47,15 @@ def test_the_story_is_found_with_semantic_named_or_anonymous_markup(spark, class
         f"<div class=sidebar>{prose(8, 80)}</div></div><div class=site-footer>{other}</div>",
         f"<div class=a1>{MENU}</div><div class=a2>{PARAGRAPHS}</div>"
         f"<div class=a3>{MENU}</div><div class=a4>{other}</div>",
+        f"<div>{MENU}</div><div>{''.join(f'<div>{text}</div>' for text in STORY)}</div><div>{other}</div>",
+        f"<main><div>{other}</div><article>{PARAGRAPHS}</article><section><p>{other}<p>{other}</section></main>",
     ]
-    assert extracted(spark, classifier, pages) == ["\n".join(STORY)] * 3
+    assert extracted(spark, classifier, pages) == ["\n".join(STORY)] * len(pages)
+
+
+def test_neighbours_decide_between_blocks_that_look_alike(spark, classifier):
+    page = f"<p>{STORY[0]}<h3>Part two</h3><p>{STORY[2]}<h3>Read more</h3>{MENU}"
+    assert extracted(spark, classifier, [page]) == [f"{STORY[0]}\nPart two\n{STORY[2]}"]
 
 
 def test_odd_pages(spark, classifier):

@@ -23,7 +23,7 @@ class Split:
 Tree = Split | bool
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int = 8, leaf_rows: int = 3) -> Tree:
+def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int = 12, leaf_rows: int = 8) -> Tree:
     """Fit boolean ``labels`` with at most ``depth`` tests in a row and at least ``leaf_rows`` rows in a leaf."""
     majority = bool(2 * labels.sum() > len(labels))
     if depth == 0 or labels.all() or not labels.any():

@@ -6,10 +6,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 BLOCK_FIELDS = (
-    "text STRING, words INT, link_density DOUBLE, container_share DOUBLE, "
+    "text STRING, words INT, link_density DOUBLE, container_share DOUBLE, with_title INT, "
     "is_heading INT, is_paragraph INT, is_furniture INT, article INT"
 )
 
@@ -33,7 +34,9 @@ _FURNITURE = frozenset(
     "responses share sharing signup social sponsor sponsored subscribe toolbar".split()
 )
 _LAYOUT = frozenset("banner form header masthead rail side sidebar topbar widget".split())
-_ARTICLE = frozenset({"article", "main"})
+
+# Names for the main text, by how closely they usually fit it.
+_ARTICLE_MARKS = {"main": 1, "content": 2, "entry": 3, "post": 3, "story": 3, "article": 4}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -55,43 +58,78 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     container: int = -1
+    outer_container: int = -1
     is_furniture: bool = False
     is_layout: bool = False
-    in_article: bool = False
+    mark: int = 0
     in_link: bool = False
     is_unseen: bool = False
 
 
+class _Block(NamedTuple):
+    """A block, whose plain words are those that are neither linked nor part of the page's furniture."""
+
+    element: _Element
+    text: str
+    words: int
+    link_density: float
+    plain_words: float
+
+
 def text_blocks(page: str) -> list[tuple]:
     """The page's blocks in order, with the :data:`BLOCK_FIELDS`.
 
     ``link_density`` is the share of a block's characters inside links. ``container_share`` is the share of the
-    page's plain words that lie in the same container. ``article`` is 1 inside a marked article, -1 outside
-    one and 0 if the page marks none.
+    page's plain words that lie in the same container, and ``with_title`` says that its chief heading does too.
+    ``article`` is the closest-fitting mark of main text on the page, negative for a block outside it, or else 0.
     """
-    blocks, plain_words = [], Counter()
-    for element, pieces, linked in _runs(page):
-        if words := "".join(pieces).split():
-            text = " ".join(words)
-            link_density = linked / (len(text) - len(words) + 1)
-            is_furniture = element.is_furniture or element.is_layout
-            plain_words[element.container] += 0 if is_furniture else len(words) * (1 - link_density)
-            blocks.append((element, text, len(words), link_density, is_furniture))
+    blocks = [_block(*run) for run in _runs(page) if any(map(str.strip, run[1]))]
+    sizes = Counter(container for each, *_ in blocks for container in (each.container, each.outer_container))
+    # A container around a single block serves as a paragraph of the one around it.
+    homes = [each.container if sizes[each.container] > 1 else each.outer_container for each, *_ in blocks]
+    plain_words = Counter()
+    for home, block in zip(homes, blocks):
+        plain_words[home] += block.plain_words
+
+    plain = [(block.element, home) for home, block in zip(homes, blocks) if block.plain_words]
+    headings = [(element.block, element.mark, home) for element, home in plain if element.block in ("h1", "h2")]
+    _, title_mark, title_home = min(headings, key=itemgetter(0), default=(None, 0, None))
     total = max(plain_words.total(), 1)
-    marks_article = any(element.in_article and not is_furniture for element, *_, is_furniture in blocks)
+    mark = _trusted_mark(blocks, title_mark, total)
     return [
         (
-            *measures,
-            plain_words[element.container] / total,
+            text,
+            words,
+            link_density,
+            plain_words[home] / total,
+            int(home == title_home),
             int(element.block in _HEADINGS),
             int(element.block == "p"),
-            int(is_furniture),
-            1 if element.in_article else -marks_article,
+            int(element.is_furniture or element.is_layout),
+            mark if element.mark >= mark else -mark,
         )
-        for element, *measures, is_furniture in blocks
+        for home, (element, text, words, link_density, _) in zip(homes, blocks)
     ]
 
 
+def _trusted_mark(blocks: list[_Block], title_mark: int, total: float) -> int:
+    """The closest mark around half of the plain words, or around the title and a paragraph. Bylines have marks too."""
+    for mark in sorted({block.element.mark for block in blocks}, reverse=True):
+        inside = [block for block in blocks if block.element.mark >= mark and block.plain_words]
+        has_story = title_mark >= mark and any(block.element.block == "p" for block in inside)
+        if has_story or 2 * sum(block.plain_words for block in inside) >= total:
+            return mark
+    return 0
+
+
+def _block(element: _Element, pieces: list[str], linked: int) -> _Block:
+    words = "".join(pieces).split()
+    text = " ".join(words)
+    link_density = linked / (len(text) - len(words) + 1)
+    plain_words = 0 if element.is_furniture or element.is_layout else len(words) * (1 - link_density)
+    return _Block(element, text, len(words), link_density, plain_words)
+
+
 def _runs(page: str) -> Iterator[tuple[_Element, list[str], int]]:
     """The text between block tags: its element, its pieces and its linked characters. Two line breaks also end it."""
     stack, open_tags = [_Element()], Counter()
@@ -135,19 +173,21 @@ def _opened(parent: _Element, tag: str, attributes: str, number: int) -> _Elemen
     if tag not in _BLOCKS:
         return parent._replace(tag=tag, in_link=parent.in_link or "href" in values, is_unseen=is_unseen)
     if tag in ("html", "body", "main") or "main" in values.get("role", ""):
-        return _Element(tag, tag, number, in_article=tag not in ("html", "body"))
+        return _Element(tag, tag, number, number, mark=0 if tag in ("html", "body") else _ARTICLE_MARKS["main"])
 
     described = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = {tag, *re.findall("[a-z]+", _MODIFIER.sub("", described))} if values else {tag}
-    if parent.in_article:
+    mark = max(parent.mark, *(_ARTICLE_MARKS.get(name, 0) for name in names))
+    if parent.mark:
         names.discard("header")
     return _Element(
         tag=tag,
         block=tag,
         container=number if tag in _CONTAINERS else parent.container,
+        outer_container=parent.container if tag in _CONTAINERS else parent.outer_container,
         is_furniture=parent.is_furniture or not names.isdisjoint(_FURNITURE),
-        is_layout=tag not in _ARTICLE and (parent.is_layout or not names.isdisjoint(_LAYOUT)),
-        in_article=parent.in_article or tag in _ARTICLE,
+        is_layout=tag != "article" and (parent.is_layout or not names.isdisjoint(_LAYOUT)),
+        mark=mark,
         in_link=parent.in_link,
         is_unseen=is_unseen,
     )

@@ -51,6 +51,36 @@ LAYOUTS = {
         "<div class=comments>[<div><p>{3-120}</p></div>]</div>"
         "<div class=sidebar><p>{10-90}</p></div><div id=footer>{3-50}</div>"
     ),
+    "post with unnamed surroundings": (
+        f"<div>{_LINKS}</div><div>{{5-40}}</div><div class=post><h1>{{+1-12}}</h1><div>[<p>{{+1-150}}</p>]</div></div>"
+        "<div>[<p>{5-90}</p>]</div><div>{3-30}</div>"
+    ),
+    "short content with unnamed surroundings": (
+        f"<div>{_LINKS}</div><div id=content><h1>{{+1-12}}</h1>[<p>{{+1-60}}</p>]</div>"
+        f"<div><p>{{5-90}}</p>{_LINKS}</div>"
+    ),
+    "wrapper around story and column": (
+        f"<nav>{_LINKS}</nav><div class=site-content><div><h1>{{+1-12}}</h1>{_STORY}{_STORY}</div>"
+        f"<div><h3>{{1-3}}</h3><p>{{5-50}}</p>{_TEASERS}</div></div><footer>{{3-40}}</footer>"
+    ),
+    "short page in unnamed divisions": (
+        f"<div>{_LINKS}</div><div>{{5-40}}</div><div><h1>{{+1-10}}</h1>[<p>{{+1-80}}</p>]</div>"
+        "<div>[<div><a href=#>{1-2}</a><p>{5-90}</p></div>]</div>"
+        f"<div><p>{{5-50}}</p>{_LINKS}</div><div>{{3-30}}</div>"
+    ),
+    "short divisions with inserts": (
+        f"<div>{_LINKS}</div><div>{{3-30}}</div><div><h1>{{+1-10}}</h1>[<div>{{+1-60}}</div>]"
+        "<div class=ad>{2-80}</div>[<div>{+1-60}</div><p class=sponsored>{2-80}</p>]</div><div>{3-30}</div>"
+    ),
+    "article with inserts": (
+        "<article><h1>{+1-10}</h1>[<p>{+1-150}</p><aside>{2-90}</aside>]"
+        "<p><a href=#>{+1-8}</a></p>[<p>{+1-150}</p><div class=ad><h3>{1-4}</h3><p>{2-60}</p></div>]"
+        "<form><h3>{1-6}</h3></form></article>"
+    ),
+    "story without a title": (
+        f"<div>{_LINKS}</div><div>{{3-25}}</div><div>[<p>{{+1-150}}</p>]<p>{{+40-150}}</p>[<p>{{+1-150}}</p>]</div>"
+        "<div>{3-25}</div>"
+    ),
     "short page in named divisions": (
         f"<div class=nav>{_LINKS}</div><div><h1>{{+1-10}}</h1>[<p>{{+1-25}}</p>]</div><div class=footer>{{3-50}}</div>"
     ),
@@ -66,7 +96,7 @@ LAYOUTS = {
     ),
     "a division per paragraph": (
         f"<div>{_LINKS}</div>"
-        "<div><h1>{+3-14}</h1><div>{+55-150}</div>[<div>{+45-150}</div>]<div>{+55-150}</div></div>"
+        "<div><h1>{+3-14}</h1>[<div>{+1-150}</div>]<div>{+30-150}</div></div>"
         f"<div>{_TEASERS}</div><div>{{3-20}}</div>"
     ),
     "table layout": (
@@ -74,7 +104,15 @@ LAYOUTS = {
         "<td><h2>{+2-10}</h2>{+40-120}[<br><br>{+3-120}]</td>"
         "<td>{2-12}</td></tr><tr><td>{3-12} <a href=#>{1-2}</a></td></tr></table>"
     ),
+    "one flat column": (
+        f"<p>{{1-8}}</p>{_LINKS}<p>{{1-6}}</p>{_LINKS}<h1>{{+2-12}}</h1>{_RICH_STORY}{_STORY}"
+        f"[<h3>{{1-4}}</h3>{_TEASERS}]<p>{{3-15}}</p>"
+    ),
     "bare document": f"<p>[<a href=#>{{1-2}}</a> ]</p><h1>{{+1-10}}</h1>[<p>{{+1-150}}</p>]<hr>{_LINKS}",
+    "article without a footer": f"<nav>{_LINKS}</nav><article><h1>{{+1-12}}</h1>[<p>{{+1-150}}</p>]</article>",
+    "division without a footer": f"<div>{_LINKS}</div><div><h1>{{+1-12}}</h1>[<p>{{+1-150}}</p>]</div>",
+    "article between menus": f"{_LINKS}<article>[<p>{{+1-30}}</p>]</article>{_LINKS}",
+    "fragment": "[<p>{+1-150}</p>][<div>{+1-150}</div>]",
     "plain text": "{+1-200}",
 }
 

@@ -12,7 +12,7 @@ from waybill.llm.batches import text_bytes, text_or_empty
 from waybill.llm.decision_tree import Tree, decide, grow_tree
 from waybill.llm.html_blocks import BLOCK_FIELDS, text_blocks
 
-_OWN_FEATURES = ("words", "link_density", "container_share", "is_heading", "is_paragraph", "is_furniture", "article")
+_OWN_FEATURES = "words link_density container_share with_title is_heading is_paragraph is_furniture article".split()
 _NEIGHBOUR_FEATURES = ("words", "link_density")
 
 
