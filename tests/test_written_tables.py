@@ -8,7 +8,7 @@ from tests.support.runs import session_with
 from tests.support.scripts import Inbox, as_table, messages_of, tuples
 from waybill.analysis import audits, recovery, tuning
 from waybill.jobs import backfill, conversion, sending, state
-from waybill.operators.batches import PART_RECORDS_SETTING
+from waybill.operators.batches import PART_RECORDS_SETTING, flatten_records
 from waybill.operators.formats import JsonFormat, ProtobufFormat
 from waybill.sources.output import Output
 from waybill.streaming.disorder import LateSessionsJob
@@ -99,7 +99,7 @@ def test_a_repaired_batch_keeps_the_first_of_each_payload(spark):
 
 def test_a_stalled_batch_is_put_together_in_order(spark):
     recovered = recovery.recover_split(messages_of(spark, {"p": "D0 D1 D200 M201:3"}))
-    assert tuples(recovered, "records.payload", "sessions") == [(["D0", "D1", "D200"], 2)]
+    assert tuples(flatten_records(recovered), "pos", "payload") == [(1, "D0"), (2, "D1"), (3, "D200")]
 
 
 def test_a_second_batch_without_a_pause_gets_foreign_records(spark):
