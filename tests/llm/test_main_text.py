@@ -89,8 +89,8 @@ def test_the_query_returns_the_articles_of_the_table(spark, folders):
 
 
 def test_the_tree_splits_on_the_feature_that_tells():
-    features = {"noise": np.arange(12) % 2, "words": np.arange(12)}
-    assert grow_tree(features, features["words"] > 4) == Split("words", 4.5, False, True)
+    features = {"noise": np.arange(40) % 2, "words": np.arange(40)}
+    assert grow_tree(features, features["words"] > 14) == Split("words", 14.5, False, True)
     assert grow_tree({"words": np.zeros(0)}, np.zeros(0, bool)) is False
 
 

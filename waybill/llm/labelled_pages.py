@@ -81,6 +81,8 @@ LAYOUTS = {
         f"<div>{_LINKS}</div><div>{{3-25}}</div><div>[<p>{{+1-150}}</p>]<p>{{+40-150}}</p>[<p>{{+1-150}}</p>]</div>"
         "<div>{3-25}</div>"
     ),
+    "story between menus": f"<div>{_LINKS}</div><div>{_STORY}</div><div>{_LINKS}</div><div>{{3-25}}</div>",
+    "divisions between menus": f"{_LINKS}<div><div>{{+20-150}}</div>[<div>{{+1-150}}</div>]</div>{_LINKS}",
     "short page in named divisions": (
         f"<div class=nav>{_LINKS}</div><div><h1>{{+1-10}}</h1>[<p>{{+1-25}}</p>]</div><div class=footer>{{3-50}}</div>"
     ),
