@@ -81,8 +81,8 @@ LAYOUTS = {
         f"<div>{_LINKS}</div><div>{{3-25}}</div><div>[<p>{{+1-150}}</p>]<p>{{+40-150}}</p>[<p>{{+1-150}}</p>]</div>"
         "<div>{3-25}</div>"
     ),
-    "story between menus": f"<div>{_LINKS}</div><div>{_STORY}</div><div>{_LINKS}</div><div>{{3-25}}</div>",
-    "divisions between menus": f"{_LINKS}<div><div>{{+20-150}}</div>[<div>{{+1-150}}</div>]</div>{_LINKS}",
+    "story between menus": f"<div>{_LINKS}</div><div>{_STORY}</div><div>{_LINKS}</div>[<div>{{5-30}}</div>]",
+    "divisions between menus": f"{_LINKS}<div><div>{{+20-150}}</div>[<div>{{+20-150}}</div>]</div>{_LINKS}{{10-60}}",
     "short page in named divisions": (
         f"<div class=nav>{_LINKS}</div><div><h1>{{+1-10}}</h1>[<p>{{+1-25}}</p>]</div><div class=footer>{{3-50}}</div>"
     ),
@@ -113,6 +113,7 @@ LAYOUTS = {
     "bare document": f"<p>[<a href=#>{{1-2}}</a> ]</p><h1>{{+1-10}}</h1>[<p>{{+1-150}}</p>]<hr>{_LINKS}",
     "article without a footer": f"<nav>{_LINKS}</nav><article><h1>{{+1-12}}</h1>[<p>{{+1-150}}</p>]</article>",
     "division without a footer": f"<div>{_LINKS}</div><div><h1>{{+1-12}}</h1>[<p>{{+1-150}}</p>]</div>",
+    "sections without a footer": "<article><h1>{+1-12}</h1>[<section><h2>{+1-6}</h2><p>{+5-150}</p></section>]",
     "article between menus": f"{_LINKS}<article>[<p>{{+1-30}}</p>]</article>{_LINKS}",
     "fragment": "[<p>{+1-150}</p>][<div>{+1-150}</div>]",
     "plain text": "{+1-200}",
