@@ -125,4 +125,5 @@ def curriculum_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document and when, in order of first use."""
     documents = read_corpus_table(spark, tables_dir, "documents")
     positioned = assign_positions(documents, rotating_schedules(documents, MIX_SCHEDULES), MIX_BUDGET)
-    return positioned.drop("document").orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+    report = positioned.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
