@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -182,7 +183,9 @@ def _bags(labelled: DataFrame) -> DataFrame:
             texts = batch["text"].to_pylist()
             (tokens, bounds), shingles = _tokens(texts), WeightedSets.of_shingles(texts, 5)
             bags = pa.array(shingles.elements[shingles.bounds[:-1]].view(np.int64))
-            words = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)
+            distinct = [tokens[start:stop].unique() for start, stop in pairwise(bounds.tolist())]
+            offsets = bounds_of(list(map(len, distinct))).astype(np.int32)
+            words = pa.ListArray.from_arrays(offsets, pa.concat_arrays(distinct))
             yield batch.append_column("bag", bags).append_column("words", words)
 
     texts = labelled.select(text_bytes(), F.col("toxic").cast("boolean")).where("toxic IS NOT NULL")
