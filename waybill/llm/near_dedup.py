@@ -24,7 +24,7 @@ from waybill.llm.batches import run_starts, text_bytes, text_slices, whole_group
 from waybill.llm.bitmaps import split_by_ids
 from waybill.llm.components import connected_components
 from waybill.llm.probminhash import WeightedSets, band_keys
-from waybill.plans.skew import join_details
+from waybill.plans.skew import busy_keys, join_details, join_salted
 from waybill.plans.staging import stage, stage_and_count, stage_and_measure
 
 # A text loads its block like this many further shingles, which bounds the number of texts in a block.
@@ -124,14 +124,17 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _cells(nodes: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket with another, once for each ``leader`` of such buckets."""
     entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    shared, count = stage_and_count(entries.groupBy("bucket").count().where("count > 1"))
-    members = stage(
-        join_details(entries, shared, ["bucket"], "node", details_size=count).select(
-            "bucket", "node", "load", F.sum("count").over(Window.partitionBy("node")).alias("collisions")
-        )
+    shared, measured = stage_and_measure(
+        entries.groupBy("bucket").count().where("count > 1"),
+        buckets=F.count("*"),
+        members=F.expr("coalesce(sum(count), 0)"),
     )
+    crowded = busy_keys(shared, ["bucket"], measured["members"], weight="count")
+    collisions = F.sum("count").over(Window.partitionBy("node"))
+    members = stage(join_salted(entries, shared, ["bucket"], crowded, "node").withColumn("collisions", collisions))
     leaders = members.groupBy("bucket").agg(F.expr("max_by(node, struct(collisions, -node)) AS leader"))
-    return join_details(members, leaders, ["bucket"], "node", details_size=count).select("leader", "node", "load").distinct()
+    followers = join_details(members, leaders, ["bucket"], "node", details_size=measured["buckets"])
+    return followers.select("leader", "node", "load").distinct()
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
