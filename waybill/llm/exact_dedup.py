@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import text_or_empty
 from waybill.llm.bitmaps import split_by_ids
-from waybill.plans.skew import busy_keys, join_salted
-from waybill.plans.staging import stage_and_count
+from waybill.plans.skew import join_details
+from waybill.plans.staging import stage, stage_and_count
 
 
 def without_white_space(text: Column) -> Column:
@@ -40,9 +40,9 @@ def exact_duplicates(
 
     prefix = F.xxhash64(F.substring(content, 1, prefix_bytes))
     sketches = texts.select("doc_id", F.length(content).alias("length"), prefix.alias("prefix"))
-    survivors, size = stage_and_count(sketches.withColumn("row", F.monotonically_increasing_id()))
+    survivors = stage(sketches.withColumn("row", F.monotonically_increasing_id()))
     for keys in (["length"], ["length", "prefix"]):
-        survivors, size = stage_and_count(_not_alone(survivors, keys, size))
+        survivors, size = stage_and_count(_not_alone(survivors, keys))
 
     suspects, unique = split_by_ids(texts, survivors, size)
     alone = unique.select(
@@ -51,17 +51,16 @@ def exact_duplicates(
     return _by_digest(suspects.select("doc_id", F.length("text").alias("chars"), digest)).unionByName(alone)
 
 
-def _not_alone(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+def _not_alone(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that share their ``keys`` with another."""
-    shared = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return join_salted(rows, shared, keys, busy_keys(rows, keys, size), "row")
+    shared, count = stage_and_count(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    return join_details(rows, shared, keys, "row", details_size=count)
 
 
 def _by_digest(digests: DataFrame) -> DataFrame:
-    rows, size = stage_and_count(digests.withColumn("row", F.monotonically_increasing_id()))
-    groups = rows.groupBy("text_sha256").agg(
-        F.count("*").alias("group_size"), F.expr("min(struct(-chars, doc_id IS NULL, doc_id, row)) AS best")
-    )
-    return join_salted(rows, groups, ["text_sha256"], busy_keys(rows, ["text_sha256"], size), "row").selectExpr(
+    rows = stage(digests.withColumn("row", F.monotonically_increasing_id()))
+    best = F.expr("min(struct(-chars, doc_id IS NULL, doc_id, row)) AS best")
+    groups, count = stage_and_count(rows.groupBy("text_sha256").agg(F.count("*").alias("group_size"), best))
+    return join_details(rows, groups, ["text_sha256"], "row", details_size=count).selectExpr(
         "doc_id", "best.doc_id AS keep_id", "group_size", "row = best.row AS kept", "text_sha256"
     )
