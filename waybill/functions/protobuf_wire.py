@@ -194,6 +194,10 @@ def _varint(number: str) -> str:
     Unrolling the loop would make the generated method too large for the JVM to compile.
     """
     rest = f"shiftrightunsigned({number}, done)"
-    byte = f"lpad(hex({rest} & 127 | if(({rest} & -128) = 0, 0, 128)), 2, '0')"
-    several = f"array_join(transform(sequence(0, length(bin({number})) - 1, 7), done -> {byte}), '')"
-    return f"unhex(if({number} BETWEEN 0 AND 127, hex({number}), {several}))"
+    byte = _byte(f"{rest} & 127 | if(({rest} & -128) = 0, 0, 128)")
+    several = f"aggregate(sequence(0, length(bin({number})) - 1, 7), X'', (bytes, done) -> concat(bytes, {byte}))"
+    return f"if({number} BETWEEN 0 AND 127, {_byte(number)}, {several})"
+
+
+def _byte(value: str) -> str:
+    return f"substring(X'{bytes(range(256)).hex()}', int({value}) + 1, 1)"
