@@ -23,9 +23,10 @@ STEP = "step"
 class StepTable:
     """An append-only table with one ``step=N`` folder per step. Any Parquet reader can read it."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, layout: str | None = None) -> None:
+        """A known ``layout`` saves reading it from the files."""
         self.folder = folder
-        self._schema: StructType | None = None
+        self._schema: StructType | str | None = layout
         self._run_mark = f"_run-{folder.spark.sparkContext.applicationId}"
 
     def steps(self, before: int | None = None) -> list[int]:

@@ -13,6 +13,8 @@ from waybill.sources.stepwise import StepTable
 # Stream time before and after a step, and after it going by data records alone.
 TIMES = ("previous_ms", "now_ms", "records_ms")
 
+_LAYOUT = "log_partition INT, newest_ms BIGINT, previous_ms BIGINT, now_ms BIGINT, records_ms BIGINT"
+
 
 class StreamClock:
     """Each log partition's time, which runs ``timing.lag_ms`` behind its own newest message.
@@ -22,14 +24,14 @@ class StreamClock:
     """
 
     def __init__(self, folder: Folder, timing: Timing) -> None:
-        self._times = StepTable(folder)
+        self._times = StepTable(folder, _LAYOUT)
         self._timing = timing
 
     def advance(self, step: int, messages: DataFrame) -> None:
         """Record the times that ``step`` reaches with its messages."""
         behind = f"ts_ms - {self._timing.lag_ms}"
         seen = messages.selectExpr(
-            "log_partition",
+            "int(log_partition) AS log_partition",
             "ts_ms AS newest_ms",
             f"{BEGINNING_MS} AS previous_ms",
             f"{behind} AS now_ms",

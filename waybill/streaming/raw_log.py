@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from waybill.operators.formats import (
     stop_at_rejects,
 )
 from waybill.operators.routing import PARTITION_AND_PRODUCER, with_wall_clock
+from waybill.plans.concurrent import together
 from waybill.plans.staging import stage, staging_scope
 from waybill.sources.stepwise import StepTable
 from waybill.streaming.consuming import ConsumeJob
@@ -61,9 +63,12 @@ class TopicReader(StreamJob):
                 self._decode(entries), self.spark, rejects=F.count("rejected"), first_arrival_ms=F.min("arrived_ms")
             )
             fresh = self._without_earlier_entries(intake.messages, seen["first_arrival_ms"], number)
+            usable = replace(intake, messages=fresh.where("rejected IS NULL").drop("rejected"))
+            actions = [partial(self.job.take, number, usable)]
             if seen["rejects"]:
-                self.quarantine.write(number, fresh.where("rejected IS NOT NULL").select("rejected.*"))
-            self.job.take(number, replace(intake, messages=fresh.where("rejected IS NULL").drop("rejected")))
+                rejects = fresh.where("rejected IS NOT NULL").select("rejected.*")
+                actions.append(partial(self.quarantine.write, number, rejects))
+            together(self.spark, *actions)
 
     def _decode(self, entries: DataFrame) -> DataFrame:
         """Dropping copies shuffles by offset, which also spreads a busy partition before it is decoded."""
