@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows
 # Names that the operators use for their own columns.
 CLASHING = (
     "bitmap blocks bucket count digest document key kept length listed margins mentions node page place position "
-    "range row score size stored_at target toxic window"
+    "range row score size stored_at target text_key toxic window"
 ).split()
 
 _SYLLABLES = "an be cor dal en fi gor hu ix jo ka lem né or pa ru sa ti ul ve".split()

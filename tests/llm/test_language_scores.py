@@ -108,6 +108,19 @@ def test_the_query_holds_a_seventh_out(spark, folders):
     assert np.median([row.bits_per_byte for row in scores.values() if row.held_out]) < 3
 
 
+def test_different_texts_under_one_id_or_none_are_each_scored(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "a b c d"), (None, "a"), (None, "b b c"), (None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    scored = ctw_language_scores(spark, str(tmp_path)).collect()
+    trained = {row.doc_id for row in scored if not row.held_out}
+    expected = textbook_scores([text for doc_id, text in rows if doc_id in trained], depth=4)
+    assert len(scored) == len(set(rows))
+    assert {(row.doc_id, row.n_tokens): (row.copies, row.score) for row in scored} == {
+        (doc_id, len((text or "").split()) + 1): (copies, pytest.approx(expected(text)))
+        for (doc_id, text), copies in Counter(rows).items()
+    }
+
+
 def test_no_documents_give_no_scores(spark):
     frame = documents(spark, [])
     assert ctw_scores(frame, frame.doc_id > 0).isEmpty() and unigram_scores(frame, frame.doc_id > 0).isEmpty()

@@ -16,6 +16,9 @@ ARROW_BATCH_BYTES = 4 << 20
 # The arrays derived from this much text stay in a core's cache.
 SLICE_BYTES = 1 << 18
 
+# The columns in which only the repeated rows of one document agree.
+DOCUMENT = ("doc_id", "text_key")
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Set a job's Arrow batch size to suit whole documents, unless the session has chosen one."""
@@ -33,6 +36,11 @@ def text_bytes(column: str | Column = "text") -> Column:
     return text_or_empty(column).cast("binary").alias("text")
 
 
+def text_key(column: str | Column = "text") -> Column:
+    """A hash of the whole text, which tells apart documents that share an id or have none."""
+    return F.xxhash64(text_bytes(column)).alias("text_key")
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

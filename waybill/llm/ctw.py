@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import bounds_of, run_starts, whole_groups
+from waybill.llm.batches import DOCUMENT, bounds_of, run_starts, whole_groups
 from waybill.llm.tallies import COMMON_KEYS, count_keys, sum_over_keys
 from waybill.llm.words import eight_bytes_at
 from waybill.plans.staging import stage
@@ -40,13 +40,13 @@ def ctw_scores(documents: DataFrame, training: Column, depth: int = 4, common_ke
     The model sees the UTF-8 bytes of a text, with A-Z lower-cased, and then an end mark. Contexts reach
     ``depth`` bytes back. Every context of the corpus is counted and none is pruned.
 
-    Returns ``doc_id``, ``n_bytes`` (with the end mark), ``score`` (the log10 probability of the text)
-    and ``bits_per_byte``, its code length: low for ordinary text and high for noise.
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``copies``, ``n_bytes`` (with the end mark), ``score`` (the
+    log10 probability of the text) and ``bits_per_byte``, its code length: low for ordinary text and high for noise.
 
     A null text is empty and costs the end mark alone. Texts of any length are scored whole. A null
     ``training`` is false, and without training rows every byte costs 8 bits. Repeated rows each count
-    in training. Rows that share an id, null included, give one row with their mean. Other columns are
-    ignored, and no rows give no rows.
+    in training, and give one row with the number of their ``copies``. Different texts under one id, null
+    included, are each scored by themselves. Other columns are ignored, and no rows give no rows.
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be between {BRANCH_DEPTH} and {MAX_DEPTH}")
@@ -69,7 +69,7 @@ def ctw_scores(documents: DataFrame, training: Column, depth: int = 4, common_ke
 
     table = stage(branches.mapInArrow(predict, "key BIGINT, occurrences BIGINT, score DOUBLE"))
     return sum_over_keys(documents, keys_of, table, ["score"], common_keys).selectExpr(
-        "doc_id", "bigint(n_keys) AS n_bytes", "score", "-score / log10(2) / n_keys AS bits_per_byte"
+        *DOCUMENT, "copies", "n_keys AS n_bytes", "score", "-score / log10(2) / n_keys AS bits_per_byte"
     )
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import limit_arrow_batches
+from waybill.llm.batches import DOCUMENT, limit_arrow_batches
 from waybill.llm.chat import format_chats
 from waybill.llm.ctw import ctw_scores
 from waybill.llm.curriculum import Budget, assign_positions, rotating_schedules
@@ -51,9 +51,12 @@ def ctw_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability under context-tree weighting and under word counts; a seventh is held out."""
     limit_arrow_batches(spark)
     documents, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(7, 2)
-    baseline = unigram_scores(documents, ~held_out).select("doc_id", held_out.alias("held_out"), *_BASELINE_COLUMNS)
-    scores = ctw_scores(documents, ~held_out).selectExpr("doc_id AS scored_id", "score", "n_bytes", "bits_per_byte")
-    return baseline.join(scores, F.expr("doc_id <=> scored_id")).drop("scored_id")
+    document = F.struct(*DOCUMENT).alias("document")
+    baseline = unigram_scores(documents, ~held_out).select(document, *_BASELINE_COLUMNS)
+    scores = ctw_scores(documents, ~held_out).select("*", document)
+    return scores.join(baseline, "document").select(
+        "doc_id", held_out.alias("held_out"), *_BASELINE_COLUMNS, "score", "n_bytes", "bits_per_byte", "copies"
+    )
 
 
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

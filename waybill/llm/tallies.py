@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import run_starts, text_bytes, text_slices
+from waybill.llm.batches import DOCUMENT, run_starts, text_bytes, text_key, text_slices
 from waybill.llm.words import GOLDEN
 from waybill.plans.staging import stage
 
@@ -125,11 +125,11 @@ def count_keys(documents: DataFrame, keys_of: KeysOf, training: Column) -> DataF
 def sum_over_keys(
     documents: DataFrame, keys_of: KeysOf, table: DataFrame, values: Sequence[str], common_keys: int = COMMON_KEYS
 ) -> DataFrame:
-    """For each ``doc_id``, ``n_keys`` and the sums of the ``values`` that ``table`` gives its text's keys.
+    """For each ``doc_id`` and ``text_key``, ``n_keys`` and the sums of the ``values`` that ``table`` gives those keys.
 
     ``table`` has a row for every key of the documents, with its ``occurrences``. The ``common_keys`` most
     frequent are broadcast and looked up in place. The others are joined, and being rare they make no hot
-    key. Rows that share an id, null included, are taken for copies: they give one row, with their mean.
+    key. Rows that agree in id and text give one row, with the number of their ``copies``.
     """
     least = _least_common(table, common_keys)
     common = table.where(F.col("occurrences") >= least).select("key", "occurrences", *values).toArrow()
@@ -146,14 +146,18 @@ def sum_over_keys(
             rare = np.flatnonzero(found == index.absent)
             sums = {name: np.add.reduceat(column.take(found), bounds[:-1]) for name, column in columns.items()}
             rare_keys = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), keys[rare])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_keys": np.diff(bounds), "rare": rare_keys, **sums})
-
-    row = ", ".join(["doc_id BIGINT, n_keys BIGINT, rare ARRAY<BIGINT>", *(f"{name} DOUBLE" for name in values)])
-    looked_up = stage(documents.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(look_up, row))
-    rare_rows = looked_up.select("doc_id", F.explode("rare").alias("key"))
-    joined = rare_rows.join(table.where(F.col("occurrences") < least), "key").select("doc_id", *values)
+            document = {name: batch[name] for name in DOCUMENT}
+            yield pa.record_batch({**document, "n_keys": np.diff(bounds), "rare": rare_keys, **sums})
+
+    fields = ["doc_id BIGINT, text_key BIGINT, n_keys BIGINT, rare ARRAY<BIGINT>", *map("{} DOUBLE".format, values)]
+    texts = documents.select(F.col("doc_id").cast("long"), text_key(), text_bytes())
+    looked_up = stage(texts.mapInArrow(look_up, ", ".join(fields)))
+    rare_rows = looked_up.select(*DOCUMENT, F.explode("rare").alias("key"))
+    joined = rare_rows.join(table.where(F.col("occurrences") < least), "key").select(*DOCUMENT, *values)
     parts = looked_up.drop("rare").unionByName(joined, allowMissingColumns=True)
-    return parts.groupBy("doc_id").agg(*((F.sum(name) / F.count("n_keys")).alias(name) for name in ("n_keys", *values)))
+    copies = F.count("n_keys")
+    of_one_copy = ((F.sum(name) / copies).alias(name) for name in values)
+    return parts.groupBy(*DOCUMENT).agg(copies.alias("copies"), F.max("n_keys").alias("n_keys"), *of_one_copy)
 
 
 def _least_common(table: DataFrame, most: int) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import DOCUMENT
 from waybill.llm.tallies import COMMON_KEYS, count_keys, sum_over_keys
 from waybill.llm.words import Words
 from waybill.plans.staging import stage_and_measure
@@ -19,7 +20,7 @@ def unigram_scores(documents: DataFrame, training: Column, common_keys: int = CO
     Tokens are the words between white space, with A-Z lower-cased, and one end token. They are told apart
     by 64-bit hashes. A token seen c times among N training tokens of V kinds has probability (c + 1) / (N + V + 1).
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (those with c above 0), ``train_tokens`` (N) and
+    Returns ``doc_id``, ``text_key``, ``n_tokens``, ``n_known`` (those with c above 0), ``train_tokens`` (N) and
     ``base_score``, the log10 probability. Odd rows are treated as in :func:`waybill.llm.ctw.ctw_scores`.
     """
     counts, totals = stage_and_measure(
@@ -30,8 +31,8 @@ def unigram_scores(documents: DataFrame, training: Column, common_keys: int = CO
     probability = (F.col("count") + 1) / (totals["tokens"] + totals["kinds"] + 1)
     table = counts.withColumns({"base_score": F.log10(probability), "known": F.expr("double(count > 0)")})
     return sum_over_keys(documents, _tokens, table, ["base_score", "known"], common_keys).selectExpr(
-        "doc_id",
-        "bigint(n_keys) AS n_tokens",
+        *DOCUMENT,
+        "n_keys AS n_tokens",
         "bigint(known) AS n_known",
         f"{totals['tokens']}L AS train_tokens",
         "base_score",
