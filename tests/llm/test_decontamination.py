@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -61,6 +62,14 @@ def test_only_documents_with_a_whole_window_go(spark):
     assert left.columns == frame.columns and sorted(row[:2] for row in left.collect()) == clean
 
 
+def test_a_leak_does_not_take_clean_texts_with_the_same_id_or_none_along(spark):
+    clean, leaked = [(1, "clean"), (None, "clean too"), (None, None)], [(1, PASSAGE), (None, f"so {PASSAGE}")]
+    frame, items = documents(spark, clean + leaked), table(spark, ITEMS, ITEM)
+    found = sorted((row.n_words, row.doc_id, row.n_hit) for row in find_contamination(frame, items).collect())
+    assert found == [(0, None, 0), (1, 1, 0), (2, None, 0), (12, 1, 12), (13, None, 12)]
+    assert Counter(row[:2] for row in decontaminate(frame, items).collect()) == Counter(clean)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, ITEMS, ITEM)).isEmpty()
     (row,) = find_contamination(documents(spark, [(1, PASSAGE)]), table(spark, [], ITEM)).collect()

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.batches import DOCUMENT, text_key
 from waybill.plans.staging import stage, stage_and_count
 
 # Spark's bitmap aggregate fills pages of 2 ** 15 bits.
@@ -63,16 +64,18 @@ def split_by_ids(documents: DataFrame, ids: DataFrame, size: int) -> tuple[DataF
     return KeyBitmap.of(ids, id_hash, size).split(documents, id_hash)
 
 
-def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``; null matches null.
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents that ``unwanted`` does not list, once each, by ``doc_id`` and ``text_key``; null matches null.
 
     Only the texts that are about to go, and a few more, are shuffled.
     """
-    ids, size = stage_and_count(unwanted.select("doc_id", F.lit(True).alias("listed")).distinct())
+    ids, size = stage_and_count(unwanted.select(*DOCUMENT))
     suspects, others = split_by_ids(documents, ids, size)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("key")
+    listed = ids.select(F.struct(*DOCUMENT).alias("key"), F.lit(True).alias("listed"))
     # An anti-join would be pushed below the bitmap test, and so shuffle every text.
-    checked = suspects.join(ids, suspects["doc_id"].eqNullSafe(ids["doc_id"]), "left")
-    return others.union(checked.where(ids["listed"].isNull()).select(suspects["*"]))
+    checked = suspects.select(key, F.struct("*").alias("document")).join(listed, "key", "left")
+    return others.union(checked.where("listed IS NULL").select("document.*"))
 
 
 def _address(key_hash: Column, bits: int) -> tuple[Column, Column]:

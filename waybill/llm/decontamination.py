@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import text_bytes, text_slices, unroll
-from waybill.llm.bitmaps import KeyBitmap, may_hold, without_ids
+from waybill.llm.batches import DOCUMENT, text_bytes, text_key, text_slices, unroll
+from waybill.llm.bitmaps import KeyBitmap, may_hold, without_documents
 from waybill.llm.tallies import Tally
 from waybill.llm.words import AT_PUNCTUATION, Words, rolling_hashes
 from waybill.plans.skew import join_details
@@ -26,7 +26,7 @@ from waybill.plans.staging import stage, stage_and_count, stage_and_measure
 # Every shingle of the corpus is tested against the bitmaps, so they are kept very sparse.
 _BITS_PER_SHINGLE = 2048
 
-_PROBE_ROW = "doc_id BIGINT, n_words BIGINT, position BIGINT, shingle BIGINT, nearby BINARY"
+_PROBE_ROW = "doc_id BIGINT, text_key BIGINT, n_words BIGINT, position BIGINT, shingle BIGINT, nearby BINARY"
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     (the occurrences as word ranges, from 0 and without their ends), ``item_ids`` and ``contaminated``.
 
     A null text has no words, and items without words or without an id match nothing. Texts of any
-    length are searched whole. Repeated items count once. Rows that share a ``doc_id``, null included,
-    give one row with the occurrences of all. Other columns are ignored. No documents give no rows, and an
-    empty benchmark leaves every document clean.
+    length are searched whole. Repeated items count once, and repeated documents give one row. Different
+    texts under one ``doc_id``, null included, each give their own. Other columns are ignored. No documents
+    give no rows, and an empty benchmark leaves every document clean.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes())
+    return _contamination(documents, benchmark, overlap).drop("text_key")
+
+
+def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The rows, with all their columns, whose own text :func:`find_contamination` finds clean, whatever their ids."""
+    return without_documents(documents, _contamination(documents, benchmark, overlap).where("contaminated"))
+
+
+def _contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    texts, salt = documents.select(F.col("doc_id").cast("long"), text_key(), text_bytes()), ", ".join(DOCUMENT)
     item_windows, n_windows = stage_and_count(_item_windows(benchmark, overlap.window_words))
     shingles, measured = stage_and_measure(
         _window_shingles(item_windows, overlap.shingle_words), count=F.count("*"), sizes=F.collect_set("shingle_words")
@@ -73,17 +82,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     prefixes, count = stage_and_count(_prefixes(shingles, rarity, overlap.containment))
     probes = stage(_probes(texts, _broadcast_bitmap(prefixes, count), measured["sizes"], overlap.window_words - 1))
 
-    candidates = join_details(probes.where("shingle IS NOT NULL"), prefixes, ["shingle"], "doc_id", details_size=count)
+    candidates = join_details(probes.where("shingle IS NOT NULL"), prefixes, ["shingle"], salt, details_size=count)
     occurrences = stage(_verified(candidates, overlap.window_words - 1))
-    items = join_details(occurrences.drop("span"), item_windows, ["window"], "doc_id", details_size=n_windows)
+    items = join_details(occurrences.drop("span"), item_windows, ["window"], salt, details_size=n_windows)
     return _per_document(probes.where("shingle IS NULL"), occurrences, items)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The documents, with all their columns, whose id :func:`find_contamination` finds clean."""
-    return without_ids(documents, find_contamination(documents, benchmark, overlap).where("contaminated"))
-
-
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, as their words one space apart."""
 
@@ -169,17 +173,17 @@ def _probes(texts: DataFrame, bitmap: Broadcast, sizes: list[int], reach: int) -
     """A row without a shingle for each document, and one for each prefix shingle with the words within ``reach``."""
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_words", "position", "shingle", "nearby"]
+        names = [*DOCUMENT, "n_words", "position", "shingle", "nearby"]
         for batch in text_slices(batches):
-            words, ids = Words.of(batch["text"].to_pylist(), AT_PUNCTUATION), batch["doc_id"]
+            words, ids = Words.of(batch["text"].to_pylist(), AT_PUNCTUATION), batch.select(DOCUMENT)
             blank = [pa.nulls(len(batch), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
-            found = [pa.record_batch([ids, words.counts, *blank], names)]
+            found = [pa.record_batch([*ids.columns, words.counts, *blank], names)]
             for first, shingles in _passing(words, bitmap.value, sizes):
                 text = words.owners(first)
                 start, stop = words.bounds[text], words.bounds[text + 1]
                 nearby = map(words.phrase, np.maximum(first - reach, start), np.minimum(first + reach + 1, stop))
-                columns = [ids.take(text), stop - start, first - start, shingles, pa.array(nearby, pa.binary())]
-                found.append(pa.record_batch(columns, names))
+                columns = [stop - start, first - start, shingles, pa.array(nearby, pa.binary())]
+                found.append(pa.record_batch([*ids.take(text).columns, *columns], names))
             yield pa.concat_batches(found)
 
     return texts.mapInArrow(probe, _PROBE_ROW)
@@ -199,7 +203,7 @@ def _verified(candidates: DataFrame, reach: int) -> DataFrame:
         .withColumn("skipped", F.expr(f"int(greatest(start - {first_nearby}, 0))"))
         .withColumn("found", F.expr("slice(split(string(nearby), ' '), skipped + 1, int(window_words))"))
         .where(f"found = wanted OR size({shared}) >= needed")
-        .select("doc_id", "window", F.expr("struct(start, start + window_words AS end) AS span"))
+        .select(*DOCUMENT, "window", F.expr("struct(start, start + window_words AS end) AS span"))
     )
 
 
@@ -212,14 +216,14 @@ def _per_document(documents: DataFrame, occurrences: DataFrame, items: DataFrame
             greatest(span.end, sum.reached) AS reached),
         sum -> sum.words)"""
     return (
-        documents.select("doc_id", "n_words")
+        documents.select(*DOCUMENT, "n_words")
         .unionByName(occurrences.drop("window"), allowMissingColumns=True)
         .unionByName(items.drop("window"), allowMissingColumns=True)
-        .groupBy("doc_id")
+        .groupBy(*DOCUMENT)
         .agg(
             F.max("n_words").alias("n_words"),
             F.sort_array(F.collect_set("span")).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .selectExpr("doc_id", "n_words", f"{covered} AS n_hit", "spans", "item_ids", "size(spans) > 0 AS contaminated")
+        .selectExpr(*DOCUMENT, "n_words", f"{covered} AS n_hit", "spans", "item_ids", "size(spans) > 0 AS contaminated")
     )
