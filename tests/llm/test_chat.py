@@ -60,3 +60,14 @@ def test_the_command_line_writes_every_turn_of_the_table(spark, folders, tmp_pat
     main(["collapsed_chats", "--tables", folders["sf0.001"], "--output", f"{tmp_path}/chats"])
     written = sum(row.text.count("<|im_start|>") for row in spark.read.parquet(f"{tmp_path}/chats").collect())
     assert written == spark.read.parquet(f"{folders['sf0.001']}/conversations.parquet").count()
+
+
+def test_parts_count_turns_however_they_are_numbered(spark):
+    # Made-up turns: one conversation is numbered by the clock, and the other not at all.
+    timed = [(1, 1_700_000_000, "user", "first"), (1, 1_700_090_000, "assistant", "second")]
+    unnumbered = [(2, None, "user", f"line {number}") for number in range(7)]
+    rows = table(spark, timed + unnumbered * 2, "conv_id BIGINT, turn INT, role STRING, text STRING")
+    parts = format_chats(rows, part_turns=3).orderBy("conv_id", "part").collect()
+    sizes = [(row.conv_id, row.part, row.text.count("<|im_start|>")) for row in parts]
+    assert sizes == [(1, 0, 2), (2, 0, 3), (2, 1, 3), (2, 2, 1)]
+    assert "".join(row.text for row in parts[1:]) == format_chats(rows).where("conv_id = 2").first().text

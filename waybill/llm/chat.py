@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import text_or_empty
+from waybill.llm.bitmaps import KeyBitmap
 from waybill.plans.ordered import ordered, running_sum
 from waybill.plans.staging import bind, stage, stage_and_count
 
@@ -19,6 +20,7 @@ UNKNOWN_ROLE = "unknown"
 
 # What identifies the first turns of a conversation: their number and two independent rolling hashes.
 _PREFIX = ["n_turns", "first_hash", "second_hash"]
+_TURN = ["conv_id", "turn", "digest"]
 
 
 @dataclass(frozen=True)
@@ -58,19 +60,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     role is ``unknown`` and a null turn number is -1. Different turns with one number are ordered by their
     digests. Texts of any length are hashed whole. Other columns are ignored, and no rows give no rows.
     """
-    digests, size = stage_and_count(_turns(conversations).select("conv_id", "turn", "digest").distinct())
-    term = "CAST(xxhash64({}, n_turns, digest) AS DECIMAL(20, 0))"
-    prefixes = stage(
-        ordered(digests, ["conv_id"], ["turn", "digest"], size)
-        .forward(n_turns=running_sum("1"))
-        .forward(first_hash=running_sum(term.format(1)), second_hash=running_sum(term.format(2)))
-        .backward(remaining=running_sum("1"))
-        .rows.selectExpr("conv_id", *_PREFIX, "remaining = 1 AS whole")
-    )
-    equal = prefixes.where("whole").groupBy(*_PREFIX)
-    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    continued = prefixes.where("NOT whole").select(*_PREFIX).distinct()
-    return distinct.join(stage(continued), _PREFIX, "left_anti").select("conv_id", "n_turns", "copies")
+    return _maximal(_prefixes(_turns(conversations)))
 
 
 def format_chats(
@@ -80,11 +70,13 @@ def format_chats(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``trained_spans``: the ranges of
     code points, from 0 and without their ends, that the trained role wrote. A conversation is one row,
-    part 0, unless its turn numbers reach ``part_turns``. It then continues in further parts, which add
-    up to the whole text, so that no task has to hold a conversation without end.
+    part 0, unless it has more than ``part_turns`` turns, however they are numbered. It then continues in
+    further parts, which add up to the whole text, so that no task has to hold a conversation without end.
     """
-    turns = _turns(conversations).withColumn("part", F.expr(f"greatest(turn, 0) div {part_turns}"))
-    parts = turns.select("conv_id", "part").distinct().join(maximal_conversations(conversations), "conv_id")
+    turns = _turns(conversations)
+    prefixes = _prefixes(turns).withColumn("part", F.expr(f"(n_turns - 1) div {part_turns}"))
+    openings = prefixes.where(f"(n_turns - 1) % {part_turns} = 0").select("conv_id", "part")
+    parts = openings.join(_maximal(prefixes), "conv_id")
     piece = F.struct(
         "turn",
         "digest",
@@ -93,7 +85,8 @@ def format_chats(
         (F.col("role") == template.trained_role).alias("trained"),
     )
     gathered = (
-        turns.join(parts, ["conv_id", "part"])
+        _with_part(turns, prefixes)
+        .join(parts, ["conv_id", "part"])
         .groupBy("conv_id", "part", "n_turns", "copies")
         .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
     )
@@ -113,6 +106,37 @@ def _turns(conversations: DataFrame) -> DataFrame:
     return filled.withColumn("digest", F.expr("left(sha2(concat(length(role), ':', role, text), 256), 32)"))
 
 
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn with the hashes of its conversation so far, and whether that is the ``whole`` of it."""
+    digests, size = stage_and_count(turns.select(*_TURN).distinct())
+    term = "CAST(xxhash64({}, n_turns, digest) AS DECIMAL(20, 0))"
+    return stage(
+        ordered(digests, ["conv_id"], ["turn", "digest"], size)
+        .forward(n_turns=running_sum("1"))
+        .forward(first_hash=running_sum(term.format(1)), second_hash=running_sum(term.format(2)))
+        .backward(remaining=running_sum("1"))
+        .rows.selectExpr(*_TURN, *_PREFIX, "remaining = 1 AS whole")
+    )
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    equal = prefixes.where("whole").groupBy(*_PREFIX)
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    continued = prefixes.where("NOT whole").select(*_PREFIX).distinct()
+    return distinct.join(stage(continued), _PREFIX, "left_anti").select("conv_id", "n_turns", "copies")
+
+
+def _with_part(turns: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of conversations with several parts are shuffled to learn it."""
+    later, conversation = prefixes.where("part > 0").select(*_TURN, "part"), F.xxhash64("conv_id")
+    in_first_part = F.lit(0).cast("long")
+    if not (long_ones := prefixes.where("whole AND part > 0").count()):
+        return turns.withColumn("part", in_first_part)
+    long, short = KeyBitmap.of(later, conversation, long_ones).split(turns, conversation)
+    placed = long.join(later, _TURN, "left").unionByName(short, allowMissingColumns=True)
+    return placed.withColumn("part", F.coalesce("part", in_first_part))
+
+
 def _starts(strings: Column) -> Column:
     """Where each of ``strings`` starts when they are joined."""
     none_yet = F.array(F.lit(0)).cast("array<int>")
