@@ -41,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay. Rows that share an id, null included, go together.
+    Null and empty texts stay. Each row is judged by its own text, even if its id is shared or null.
     """
     limit_arrow_batches(spark)
     return decontaminate(docs, read_corpus_table(spark, tables_dir, "benchmark"))
