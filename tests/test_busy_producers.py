@@ -13,6 +13,7 @@ from tests.support.runs import session_with
 from tests.support.scripts import as_table, messages_of, script_rows, tuples
 from waybill.operators import consuming, disorder, islands
 from waybill.operators.batches import flatten_records, with_shared_records
+from waybill.operators.lookups import ended_as_of
 from waybill.operators.matching import eager_matches, final_matches, snapshot_pairs, snapshot_summaries
 from waybill.operators.routing import by_send_time, data_records, manifests
 from waybill.operators.sessions import number_records, sessions
@@ -195,3 +196,18 @@ def test_adaptive_execution_splits_a_storm_of_retried_manifests(spark, match):
     per_task = match(data_records(messages), manifests(messages)).groupBy(F.spark_partition_id())
     sizes = [task.size for task in per_task.agg(F.count("*").alias("size"), F.max("manifest_seq")).collect()]
     assert sum(sizes) == 40_000 and max(sizes) < 40_000 / 3
+
+
+def test_storms_of_retries_and_of_lookups_at_one_instant_are_shared_among_tasks(spark):
+    session = session_with(spark, {**NO_BROADCASTS, BLOCK_ROWS_SETTING: "40"})
+    messages = messages_of(session, {"stormy": "D0 D1" + " M2:2" * 2_000, "calm": "D0 M1:1"})
+    finished = sessions(data_records(messages), JOIN_TIMING.gap_ms)
+    lookups = manifests(messages).selectExpr("manifest_seq AS lookup_id", "producer_id", "manifest_ms AS asked_ms")
+    for join in (
+        lambda size: final_matches(finished, manifests(messages), JOIN_TIMING.window_ms, size=size),
+        lambda size: ended_as_of(lookups, finished, JOIN_TIMING.retention_ms, size),
+    ):
+        salted, plain = join(None), join(0)
+        assert salted.columns == plain.columns and tuples(salted, "*") == tuples(plain, "*")
+        per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 2_001 and max(per_task) < 700

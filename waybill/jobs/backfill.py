@@ -19,14 +19,14 @@ from waybill.sources.output import Output
 def deliver_eagerly(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
     """Write the eager rule's ``deliveries``: a session's first n records for each manifest that declares n."""
     numbered = number_records(data_records(messages), timing.gap_ms)
-    matches = eager_matches(numbered, manifests(messages), timing.window_ms)
+    matches = eager_matches(numbered, manifests(messages), timing.window_ms, size=None)
     return output.write("deliveries", with_shared_records(matches, numbered))
 
 
 def deliver_finished(messages: DataFrame, output: Output, timing: Timing = JOIN_TIMING) -> DataFrame:
     """Write the final rule's ``deliveries``: the whole sessions whose size a manifest declares."""
     records = data_records(messages)
-    matches = final_matches(sessions(records, timing.gap_ms), manifests(messages), timing.window_ms)
+    matches = final_matches(sessions(records, timing.gap_ms), manifests(messages), timing.window_ms, size=None)
     return output.write("deliveries", with_shared_records(matches, number_records(records, timing.gap_ms)))
 
 

@@ -64,9 +64,10 @@ def latest_as_of(lookups: DataFrame, numbered: DataFrame, retention_ms: int, siz
     )
 
 
-def ended_as_of(lookups: DataFrame, sessions: DataFrame, retention_ms: int) -> DataFrame:
-    """Each lookup with the sessions that had ended by ``asked_ms`` and were still retained."""
-    return join_within(lookups, "asked_ms", sessions, "end_ms", f"end_ms + {retention_ms - 1}", PRODUCER, retention_ms)
+def ended_as_of(lookups: DataFrame, sessions: DataFrame, retention_ms: int, size: int | None = None) -> DataFrame:
+    """Each of about ``size`` lookups with the sessions that had ended by ``asked_ms`` and were still retained."""
+    last_ms = f"end_ms + {retention_ms - 1}"
+    return join_within(lookups, "asked_ms", sessions, "end_ms", last_ms, PRODUCER, retention_ms, size=size)
 
 
 def sessions_as_of(
@@ -74,7 +75,7 @@ def sessions_as_of(
 ) -> DataFrame:
     """Each lookup with every session that the store held for its producer; the newest may be half-grown."""
     columns = [*lookups.columns, *SUMMARY]
-    ended = ended_as_of(lookups, sessions, retention_ms).select(*columns)
+    ended = ended_as_of(lookups, sessions, retention_ms, size).select(*columns)
     return ended.unionByName(latest_as_of(lookups, numbered, retention_ms, size)).distinct()
 
 

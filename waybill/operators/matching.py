@@ -31,26 +31,31 @@ def snapshot_summaries(numbered: DataFrame, keep: Sequence[str] = PRODUCER) -> D
 
 
 def final_matches(
-    sessions: DataFrame, manifests: DataFrame, window_ms: int, keys: Sequence[str] = PRODUCER
+    sessions: DataFrame, manifests: DataFrame, window_ms: int, keys: Sequence[str] = PRODUCER, size: int | None = 0
 ) -> DataFrame:
-    """One row per session and manifest that match, with ``completed_ms``, the later of their times."""
+    """One row per session and manifest that match, with ``completed_ms``, the later of their times.
+
+    Given about the ``size`` of ``manifests``, or None to count them, a storm of retries is spread over many tasks.
+    """
     declared = manifests.where("total_records > 0").withColumn("record_count", F.expr("bigint(total_records)"))
-    return join_window(sessions, declared, window_ms, [*keys, "record_count"]).withColumn(
+    return join_window(sessions, declared, window_ms, [*keys, "record_count"], size).withColumn(
         "completed_ms", F.greatest("manifest_ms", "end_ms")
     )
 
 
 def eager_matches(
-    numbered: DataFrame, manifests: DataFrame, window_ms: int, keys: Sequence[str] = PRODUCER
+    numbered: DataFrame, manifests: DataFrame, window_ms: int, keys: Sequence[str] = PRODUCER, size: int | None = 0
 ) -> DataFrame:
     """One row per delivery: the final rule applied to every snapshot of every session."""
-    return final_matches(snapshot_summaries(numbered, keys), manifests, window_ms, keys)
+    return final_matches(snapshot_summaries(numbered, keys), manifests, window_ms, keys, size)
 
 
-def join_window(summaries: DataFrame, manifests: DataFrame, window_ms: int, on: Sequence[str]) -> DataFrame:
+def join_window(
+    summaries: DataFrame, manifests: DataFrame, window_ms: int, on: Sequence[str], size: int | None = 0
+) -> DataFrame:
     """Join summaries to the manifests that agree in ``on`` and lie within the window of their end."""
     opens, closes = f"manifest_ms - {window_ms}", f"manifest_ms + {window_ms}"
-    return join_within(summaries, "end_ms", manifests, opens, closes, on, 2 * window_ms)
+    return join_within(summaries, "end_ms", manifests, opens, closes, on, 2 * window_ms, bursty="spans", size=size)
 
 
 def snapshot_pairs(
@@ -107,7 +112,7 @@ def attach_manifests(sessions: DataFrame, manifests: DataFrame, window_ms: int)
     """Every session, with its earliest matching manifest nested in ``manifest``, or null."""
     session = [*PRODUCER, "start_ms"]
     earliest = (
-        final_matches(sessions, manifests, window_ms)
+        final_matches(sessions, manifests, window_ms, size=None)
         .groupBy(*session)
         .agg(F.min(F.struct(*MANIFEST)).alias("manifest"), F.count("*").alias("matching_manifests"))
     )

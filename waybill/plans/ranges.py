@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.plans.skew import shuffle_tasks
+from waybill.plans.skew import busy_keys, join_salted, shuffle_tasks
 
 STRETCH = 65_536
 
@@ -32,19 +33,30 @@ def explode_range(
 
 
 def join_within(
-    points: DataFrame, at: str, spans: DataFrame, first: str, last: str, on: Sequence[str], bucket_ms: int
+    points: DataFrame,
+    at: str,
+    spans: DataFrame,
+    first: str,
+    last: str,
+    on: Sequence[str],
+    bucket_ms: int,
+    bursty: Literal["points", "spans"] = "points",
+    size: int | None = 0,
 ) -> DataFrame:
     """Join each point to the spans that agree in ``on`` and cover it: ``first <= at <= last``.
 
     The time bucket is part of the join key, so a busy key is spread over its whole history and a
     point only meets the spans near it. Choose ``bucket_ms`` close to the usual length of a span.
+
+    A storm can still fill one bucket. Given about the ``size`` of the ``bursty`` side, or None to count it,
+    such buckets are found from a sample and salted. With the default of 0 they are left to adaptive execution.
     """
     covered = spans.withColumn(
         "_bucket", F.expr(f"explode(sequence(floor(({first}) / {bucket_ms}), floor(({last}) / {bucket_ms})))")
     )
-    return (
-        points.withColumn("_bucket", F.expr(f"floor(({at}) / {bucket_ms})"))
-        .join(covered, [*on, "_bucket"])
-        .where(f"({at}) BETWEEN ({first}) AND ({last})")
-        .drop("_bucket")
-    )
+    placed, keys = points.withColumn("_bucket", F.expr(f"floor(({at}) / {bucket_ms})")), [*on, "_bucket"]
+    joined = placed.join(covered, keys)
+    many, few = (placed, covered) if bursty == "points" else (covered, placed)
+    if (storms := busy_keys(many, keys, size)) is not None:
+        joined = join_salted(many, few, keys, storms, salt=", ".join(many.columns)).select(*joined.columns)
+    return joined.where(f"({at}) BETWEEN ({first}) AND ({last})").drop("_bucket")

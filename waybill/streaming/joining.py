@@ -76,7 +76,8 @@ class JoinJob(ClockedJob):
 
     def _deliver_history(self, past: DataFrame) -> None:
         numbered = number_records(routing.data_records(past), self.timing.gap_ms, self.keys)
-        matches = eager_matches(numbered, routing.manifests(past, self.keys), self.timing.window_ms, self.keys)
+        manifests = routing.manifests(past, self.keys)
+        matches = eager_matches(numbered, manifests, self.timing.window_ms, self.keys, size=None)
         add_records = partial(with_shared_records, numbered=numbered, keys=self.keys, fields=STORED_RECORD)
         self._deliver(BACKFILL_STEP, matches, add_records)
 
@@ -97,7 +98,7 @@ class JoinJob(ClockedJob):
             snapshots = snapshots.selectExpr("* EXCEPT (last)", "last.*")
         manifests = routing.manifests(recent, [*self.keys, "step_no AS manifest_step_no"])
         return (
-            final_matches(snapshots, manifests, self.timing.window_ms, self.keys)
+            final_matches(snapshots, manifests, self.timing.window_ms, self.keys, step.size)
             .where(f"{step.number} IN (step_no, manifest_step_no)")
             .drop("step_no", "manifest_step_no")
         )
