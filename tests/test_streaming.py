@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
 import time
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,7 +31,7 @@ from waybill.streaming.grace import GraceJoinJob
 from waybill.streaming.job import obsolete_state
 from waybill.streaming.joining import FinalJoinJob, JoinJob, OverdueManifestsJob
 from waybill.streaming.landing import LandingJob, StampingJob, from_sources
-from waybill.streaming.sessions import ClosedSessionsJob
+from waybill.streaming.sessions import ClosedSessionsJob, CurrentBatchJob
 from waybill.streaming.store import StoreNotReady
 
 
@@ -336,3 +338,23 @@ def test_stamps_survive_a_restart(spark, inbox):
     job.catch_up(inbox.messages)
     first, second = tuples(job.stamped(), "seq", "consumed_ms")
     assert first == before and second[1] > first[1]
+
+
+def test_a_step_asks_the_table_of_current_batches_only_for_its_own_buckets(spark, inbox, capsys):
+    job = CurrentBatchJob(spark, inbox.output, inbox.checkpoint)
+    for producer in ("p", "q", "r"):
+        inbox.send("D0", producer)
+    job.catch_up(inbox.messages)
+    inbox.send("D1", producer=None)
+    job.catch_up(inbox.messages)
+
+    inbox.send("D2 M3:2")
+    with mock.patch.object(job.table, "apply", wraps=job.table.apply) as apply:
+        job.catch_up(inbox.messages)
+    current = tuples(job.table.read(), "producer_id", "record_count", "is_complete")
+    assert current == [("p", 2, True), ("q", 1, False), ("r", 1, False)]
+
+    apply.call_args.args[1].explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if "current_batches" in part]
+    bucket = job.table.read().where("producer_id = 'p'").first().bucket
+    assert scans and all(re.search(rf"PushedFilters: .*EqualTo\(bucket,{bucket}\)", scan) for scan in scans)

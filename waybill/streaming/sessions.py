@@ -19,6 +19,9 @@ from waybill.streaming.clock import TIMES
 from waybill.streaming.job import ClockedJob, Step
 from waybill.streaming.store import SessionStore
 
+# Also the bound on the numbers that a step collects to say which part of a table it needs.
+KEY_BUCKETS = 4_096
+
 
 class ClosedSessionsJob(ClockedJob):
     """Emit each session with its records, once its gap and grace have passed.
@@ -68,20 +71,25 @@ class SessionTableJob(ClockedJob):
 
 
 class CurrentBatchJob(ClockedJob):
-    """Keep a :attr:`table` of each producer's last session and last manifest, and whether they match."""
+    """Keep a :attr:`table` of each producer's last session and last manifest, and whether they match.
+
+    The table is laid out by ``bucket``, a hash of the producer, and a step reads only its own producers' buckets.
+    """
 
     reads_payloads = False
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, timing: Timing = JOIN_TIMING) -> None:
         super().__init__(spark, output, checkpoint, timing)
-        self.table = UpsertTable(self.output / "current_batches", PRODUCER)
+        self.table = UpsertTable(self.output / "current_batches", ["bucket", *PRODUCER], sorted_by=["bucket"])
 
     def process(self, step: Step) -> None:
-        messages = routing.keyed(step.messages)
+        messages, bucket = routing.keyed(step.messages), F.pmod(F.xxhash64(*PRODUCER), F.lit(KEY_BUCKETS))
         manifests = routing.manifests(messages).select(*PRODUCER, F.struct(*MANIFEST).alias("manifest"))
         current, known = self.table.read(before=step.number), None
         if current is not None:
-            touched = current.join(messages.select(*PRODUCER).distinct(), list(PRODUCER), "left_semi")
+            buckets = messages.agg(F.collect_set(bucket)).first()[0]
+            near = current.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            touched = near.join(messages.select(*PRODUCER).distinct(), list(PRODUCER), "left_semi")
             known = touched.where("record_count > 0")
             manifests = manifests.unionByName(touched.select(*PRODUCER, "manifest"))
 
@@ -91,7 +99,7 @@ class CurrentBatchJob(ClockedJob):
         changed = (
             latest(extend(known, routing.data_records(messages), self.timing.gap_ms))
             .join(last_manifests, list(PRODUCER), "full")
-            .withColumn("is_complete", F.expr(f"coalesce({agree}, false)"))
+            .withColumns({"is_complete": F.expr(f"coalesce({agree}, false)"), "bucket": bucket})
             .fillna({"record_count": 0})
         )
         self.table.apply(step.number, changed)
